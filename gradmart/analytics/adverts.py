@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradmart.functions.dates import week_start
 from gradmart.functions.geo import is_located
 from gradmart.functions.money import positive
-from gradmart.operators.picking import last_row_per_key
+from gradmart.operators.picking import drop_nulls_after_computing, last_row_per_key
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
 
 SIGHTING_ORDER = ("fetched_at", "posting_no")
@@ -32,7 +32,7 @@ def adverts_with_pay(costs: DataFrame, postings: DataFrame, *columns: str) -> Da
 
 def paid_adverts(costs: DataFrame, postings: DataFrame, *columns: str) -> DataFrame:
     """The ``adverts_with_pay`` that do state pay."""
-    return adverts_with_pay(costs, postings, *columns).where(F.col("pay").isNotNull())
+    return drop_nulls_after_computing(adverts_with_pay(costs, postings, *columns), "pay")
 
 
 def located_adverts(postings: DataFrame, *columns: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from gradmart.analytics.adverts import identified
 from gradmart.functions.dates import week_start
+from gradmart.functions.money import positive
+from gradmart.operators.picking import drop_nulls_after_computing
 from gradmart.operators.totals import rollup_by_depth
 from gradmart.sources.tables import AppendTable
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
@@ -12,8 +14,8 @@ from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
 # 2^14 entries or registers give a standard error of about 0.8%, in at most 128 KiB per sketch.
 _SKETCH_BITS = 14
 
-# An estimated quantile lies within this fraction of a group's rows of the true rank.
-_RANK_ERROR = 0.001
+# A KLL sketch of this size puts a quantile within about 0.3% of a group's rows of its true rank.
+_QUANTILE_SKETCH_SIZE = 1000
 
 # Counters kept for frequent employers. A count is then off by under 0.03% of all rows.
 _EMPLOYER_COUNTERS = 10_000
@@ -35,10 +37,12 @@ def approx_distinct_postings(postings: DataFrame) -> DataFrame:
 def approx_salary_quantiles(costs: DataFrame, postings: DataFrame) -> DataFrame:
     """Estimated quartiles and 95th percentile of dollar pay per country and category, over all paid postings."""
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-    paid = normalize_salaries(postings, rate_lookup(costs)).where("salary_mean_usd > 0")
-    estimates = F.percentile_approx("salary_mean_usd", list(fractions.values()), round(1 / _RANK_ERROR))
-    groups = paid.groupBy("country_name", "category").agg(F.count("*").alias("paid_rows"), estimates.alias("pay"))
-    return groups.withColumns({name: F.get("pay", index) for index, name in enumerate(fractions)}).drop("pay")
+    converted = normalize_salaries(postings, rate_lookup(costs))
+    paid = drop_nulls_after_computing(converted.withColumn("pay", positive("salary_mean_usd")), "pay")
+    sketch = F.kll_sketch_agg_bigint("pay", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    groups = paid.groupBy("country_name", "category").agg(F.count("*").alias("paid_rows"), sketch)
+    estimates = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(at)) for name, at in fractions.items()}
+    return groups.withColumns(estimates).drop("sketch")
 
 
 def approx_frequent_employers(postings: DataFrame, share: float = 0.002) -> DataFrame:

@@ -10,7 +10,7 @@ from gradmart.operators.picking import last_row_per_key
 from gradmart.operators.quantiles import exact_medians
 from gradmart.operators.running import group_sum, max_before, running, sum_so_far
 from gradmart.schemas import COST_PLACE
-from gradmart.session import concurrently
+from gradmart.session import checkpoint, concurrently
 
 # Below this many paid adverts, a city's median pay is too uncertain to rank it by.
 MIN_PAID_ADVERTS = 5
@@ -36,7 +36,7 @@ def best_payback_programs(costs: DataFrame, postings: DataFrame, places: int = 5
 def cost_pay_frontier(costs: DataFrame, postings: DataFrame) -> DataFrame:
     """Per level, the cities for which no other is at least as cheap and as well paid, and better in one of the two."""
     offers = _rankable_offers(costs, postings).where(F.col("level").isNotNull())
-    cities = exact_medians(offers, ["level", *COST_PLACE, "median_pay"], {"median_cost": "total_cost"})
+    cities = checkpoint(exact_medians(offers, ["level", *COST_PLACE, "median_pay"], {"median_cost": "total_cost"}))
     # From cheap to dear, and within one price from high pay to low, only an earlier city can beat a later one, and if
     # any does then so does the best paid so far. That replaces comparing all pairs by one running maximum.
     merit = F.struct("median_pay", (-F.col("median_cost")).alias("cheapness"))
@@ -48,7 +48,7 @@ def cost_pay_frontier(costs: DataFrame, postings: DataFrame) -> DataFrame:
 
 def city_affordability(costs: DataFrame, postings: DataFrame) -> DataFrame:
     """Cities ranked within their country by pay at a living-cost index of 100, with the share that rent takes."""
-    cities = _city_budgets(costs, postings).selectExpr(
+    cities = checkpoint(_city_budgets(costs, postings)).selectExpr(
         "*", "100 * median_pay / median_index AS adjusted_pay", "12 * median_rent / median_pay AS rent_share"
     )
     one = F.lit(1)

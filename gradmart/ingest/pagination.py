@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from gradmart.functions.addresses import KEYWORD, search_url
 from gradmart.functions.documents import accept_repeated_keys, document_part
 from gradmart.ingest.worklists import MAX_PAGES
-from gradmart.sources.search import REQUEST_KEY, Transport, latest_responses
+from gradmart.operators.picking import last_row_per_key
+from gradmart.sources.search import REQUEST_KEY, Transport
 from gradmart.sources.tables import AppendTable
 
 OK = "ok"
@@ -58,7 +59,7 @@ def fetch_paginated(
             break
         load = f"page-{page}"
         requests = pending.withColumn("page", F.lit(page)).withColumn("url", url)
-        responses.append(with_outcome(transport.send(requests)), load)
+        responses.append(with_outcome(transport.send(requests, page)), load)
         pending = responses.read([load]).where(F.col("outcome") == OK).select(*locations.columns)
     return responses.read()
 
@@ -69,7 +70,7 @@ def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     Bodies are judged before the shuffle and do not travel; join on ``response_id`` to get them back.
     """
     judged = with_outcome(pages.where(F.col("page").between(1, max_pages)))
-    good = latest_responses(judged.select(*REQUEST_KEY, "response_id", "result_count")).where("result_count > 0")
+    latest = last_row_per_key(judged.select(*REQUEST_KEY, "response_id", "result_count"), REQUEST_KEY, ["response_id"])
     # A location has at most ``max_pages`` rows here.
     good_so_far = F.row_number().over(Window.partitionBy("country_code", "city_name").orderBy("page"))
-    return good.withColumn("_good", good_so_far).where("_good = page").drop("_good")
+    return latest.where("result_count > 0").withColumn("_good", good_so_far).where("_good = page").drop("_good")

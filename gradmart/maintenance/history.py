@@ -1,11 +1,14 @@
 """Adverts as a slowly changing dimension of type 2."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.analytics.adverts import identified
 from gradmart.operators.picking import last_row_per_key
 from gradmart.operators.running import max_before, min_after, running, sum_so_far
+from gradmart.operators.skew import find_hot_keys
 from gradmart.schemas import ADVERT_TERMS
 
 
@@ -19,9 +22,8 @@ def posting_history(postings: DataFrame) -> DataFrame:
     moments = last_row_per_key(sightings, ["job_id", "fetched_at"], ["posting_no"]).select(
         "job_id", F.col("fetched_at").alias("valid_from"), F.struct(*ADVERT_TERMS).alias("terms")
     )
-    compared = running(moments, ["job_id"], ["valid_from"], previous=max_before(F.struct("valid_from", "terms")))
+    per_advert = partial(running, keys=["job_id"], order=["valid_from"], hot=find_hot_keys(sightings, ["job_id"]))
+    compared = per_advert(moments, previous=max_before(F.struct("valid_from", "terms")))
     starts = compared.where("previous.terms IS DISTINCT FROM terms").drop("previous")
-    versions = running(
-        starts, ["job_id"], ["valid_from"], number=sum_so_far(F.lit(1)), valid_to=min_after(F.col("valid_from"))
-    )
+    versions = per_advert(starts, number=sum_so_far(F.lit(1)), valid_to=min_after(F.col("valid_from")))
     return versions.selectExpr("job_id", "int(number) AS version_no", "terms.*", "valid_from", "valid_to")

@@ -95,9 +95,9 @@ def _with_baseline(rows: DataFrame, row_id: str, amount: str, country: str) -> D
     national, overall = concurrently(
         rows.sparkSession,
         lambda: Lookup(exact_medians(train, [country], {"baseline": amount}), [country]),
-        lambda: exact_medians(train, [], {"baseline": amount}).first()["baseline"],
+        lambda: exact_medians(train.withColumn(country, F.lit("all")), [country], {"baseline": amount}).first(),
     )
-    return national.attach(rows, [row_id]).fillna({"baseline": overall or 1.0})
+    return national.attach(rows, [row_id]).fillna({"baseline": overall["baseline"] if overall else 1.0})
 
 
 def _with_term_effects(rows: DataFrame) -> DataFrame:

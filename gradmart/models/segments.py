@@ -24,8 +24,9 @@ def segment_study_cities(costs: DataFrame, segments: int = 5, starts: int = 4) -
     # The seeds pick starting points by position, so the layout of the rows is pinned down.
     medians = city_cost_medians(costs, **_MEDIANS).dropna()
     cities = checkpoint(medians.repartition(shuffle_partitions(spark), *COST_PLACE).sortWithinPartitions(*COST_PLACE))
-    if cities.isEmpty():
-        return cities.withColumn("segment", F.lit(None).cast("int"))
+    segments = min(segments, cities.select(*map(F.log, _MEDIANS)).distinct().count())
+    if segments < 2:
+        return cities.withColumn("segment", F.lit(1))
 
     points = cities.withColumn("features", _standardized_logarithms(cities))
     attempts = (KMeans(k=segments, seed=seed, initSteps=segments, maxIter=50, tol=0.01) for seed in range(starts))
@@ -40,9 +41,9 @@ def segment_study_cities(costs: DataFrame, segments: int = 5, starts: int = 4) -
 
 def _standardized_logarithms(cities: DataFrame) -> Column:
     logarithms = [F.log(name) for name in _MEDIANS]
-    moments = cities.agg(*(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logarithms))
+    moments = (F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logarithms)
     scaled = (
         (value - mean) / spread if varies else F.lit(0.0)
-        for value, (mean, spread, varies) in zip(logarithms, moments.first())
+        for value, (mean, spread, varies) in zip(logarithms, cities.agg(*moments).first())
     )
     return array_to_vector(F.array(*scaled))

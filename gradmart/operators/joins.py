@@ -1,19 +1,24 @@
 """Equi-joins in which null matches null, and lookups that stay balanced under a hot key."""
 
+import itertools
 import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from gradmart.session import checkpoint, shuffle_partitions
+from gradmart.operators.skew import find_hot_keys
+from gradmart.session import measured_checkpoint
 
 # How many of the most frequent keys a lookup salts. Any further key holds under 1% of the rows, and is left to
 # Spark's adaptive skew handling.
 _SALTED_KEYS = 100
 
+# Shards reach tasks by hash, so several small ones per task even out better than one large one.
+_SHARDS_PER_TASK = 8
+
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, treating null as a value. The keys appear once in the result."""
@@ -35,24 +40,28 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = checkpoint(table)
-        self.is_small = _size_in_bytes(self.table) <= broadcast_limit(table.sparkSession)
+        self.table, size = measured_checkpoint(table, _size_in_bytes(table))
+        self.is_empty = size == 0
+        self.is_small = size <= broadcast_limit(table.sparkSession)
 
     def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table onto ``rows`` as a ``left``, ``inner``, ``left_semi`` or ``left_anti`` join.
 
-        ``spread_by`` names columns that tell apart the rows of one key. Salt is a hash of them rather than a random
-        number, so that a retried task sends every row where the first attempt sent it.
+        ``spread_by`` names columns that tell apart the rows of one key, or none if no key can have many rows. Salt is
+        a hash of them rather than a random number, so a retried task sends every row where its first attempt did.
         """
         if self.is_small:
             return join_matching_nulls(rows, F.broadcast(self.table), self.keys, how)
-        shards = F.lit(1)
-        if hot := _shards_of_hot_keys(rows, self.keys):
-            by_hash = F.create_map(*(F.lit(number).cast("long") for pair in hot.items() for number in pair))
-            shards = F.coalesce(by_hash[F.xxhash64(*self.keys)], shards)
+        hot = find_hot_keys(rows, self.keys) if spread_by else None
+        if not hot:
+            return join_matching_nulls(rows, self.table.hint("merge"), self.keys, how)
+
+        hottest = itertools.islice(hot.tasks_filled.items(), _SALTED_KEYS)
+        by_hash = ", ".join(f"{key}L, {math.ceil(tasks * _SHARDS_PER_TASK)}L" for key, tasks in hottest)
+        shards = F.coalesce(F.expr(f"map({by_hash})")[hot.key_hash()], F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shards))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
-        return join_matching_nulls(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+        return join_matching_nulls(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -62,20 +71,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _size_in_bytes(table: DataFrame) -> Column:
     sizes = [f"{8 * (len(table.columns) + 1)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             sizes.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-
-
-def _shards_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Key hash to number of tasks, for keys with more rows than one task's fair share. One pass, no row shuffled."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {_SALTED_KEYS}, 10000)").first()
-    tasks = shuffle_partitions(rows.sparkSession)
-    # Four shards for each fair share keep the tasks even although shards reach them by hash.
-    return {key: math.ceil(4 * tasks * count / total) for key, count in frequent if count * tasks > total}
+    return F.expr(f"sum({' + '.join(sizes)})")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.session import checkpoint
+from gradmart.session import measured_checkpoint
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of position within the partition.
 _POSITION_BITS = 33
@@ -19,10 +19,12 @@ def row_sequence(rows: DataFrame, order: Sequence[str], name: str, start: int =
     of each partition is collected, to turn positions into numbers.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
+    placed, last = measured_checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()), F.max(partition))
+    if last == 0:
+        return placed.withColumn(name, F.col(name) + start)
     sizes = dict(placed.groupBy(partition).count().collect())
-    first_numbers = np.cumsum([start, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))])
+    first_numbers = np.cumsum([start, *(sizes.get(index, 0) for index in range(last))])
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
     return placed.withColumn(name, F.lit(first_numbers)[partition] + position)
 

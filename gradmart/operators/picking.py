@@ -1,6 +1,7 @@
-"""One row per key, chosen by an order.
+"""Choosing rows.
 
-These are aggregates rather than ranking windows, so each task reduces its share of a hot key before the shuffle.
+One row per key is picked by an aggregate rather than a ranking window, so each task reduces its share of a hot key
+before the shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +20,15 @@ def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _pick(rows, keys, order, F.max)
 
 
+def drop_nulls_after_computing(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in which a computed column is not null.
+
+    Spark would push a plain filter below the computation by copying all of it, with every shared step written out
+    again. A generator that yields nothing for a null stays where it is, so the column is computed once.
+    """
+    return rows.withColumn(column, F.expr(f"explode(if(`{column}` IS NULL, NULL, array(`{column}`)))"))
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]) -> DataFrame:
     # The remaining columns trail the order, so even a tie is settled the same way on every run.
     rest = [name for name in rows.columns if name not in (*keys, *order)]

@@ -1,18 +1,24 @@
 """Exact quantiles per group.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task's memory. Here values are counted first,
-ranked by a running total that may span many tasks, and only the two around each wanted position are kept.
+Spark's ``percentile`` gathers every distinct value of a group in one task's memory. Here values are counted first, and
+only groups that prove to have few enough go that way. In a larger group they are ranked by a running total that spans
+many tasks, and just the two around each wanted position are kept.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.operators.running import group_sum, running, sum_so_far
+from gradmart.operators.joins import Lookup
+from gradmart.operators.running import group_sum, running_in_slices, sum_so_far
+from gradmart.session import measured_checkpoint
 
 ALL_ROWS = "*"
 
+# The most distinct values of one group that a task holds in memory.
+MAX_VALUES_IN_MEMORY = 200_000
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -28,17 +34,29 @@ def exact_quantiles(
     sources = list(dict.fromkeys(source for source, _ in quantiles.values()))
     values = F.array(*(F.col(source).cast("double") for source in sources))
     stacked = rows.select(*keys, F.posexplode(values).alias("_source", "_value"))
-    tallies = stacked.groupBy(*keys, "_source", "_value").agg(
-        F.count("*").alias("_rows"), F.count("_value").alias("_weight")
-    )
-    weight = F.col("_weight")
-    ranked = running(tallies, [*keys, "_source"], ["_value"], _reached=sum_so_far(weight), _total=group_sum(weight))
+    by_value = stacked.groupBy(*keys, "_source", "_value").agg(F.count("*").alias("_rows"))
+    tallies, distinct_values = measured_checkpoint(by_value, F.count("*"))
 
-    results = [_quantile(sources.index(source), fraction).alias(name) for name, (source, fraction) in quantiles.items()]
-    for name, source in (counts or {}).items():
-        index, tally = (0, "_rows") if source == ALL_ROWS else (sources.index(source), "_weight")
-        results.append(F.sum(F.when(F.col("_source") == index, F.col(tally))).alias(name))
-    return ranked.groupBy(*keys).agg(*results)
+    def summarize(part: DataFrame, quantile: Callable[[int, float], Column]) -> DataFrame:
+        results = [quantile(sources.index(source), at).alias(name) for name, (source, at) in quantiles.items()]
+        for name, source in (counts or {}).items():
+            counted = "_source = 0" if source == ALL_ROWS else f"_source = {sources.index(source)} AND _value IS NOT NULL"
+            results.append(F.expr(f"sum(if({counted}, _rows, 0))").alias(name))
+        return part.groupBy(*keys).agg(*results)
+
+    if distinct_values <= MAX_VALUES_IN_MEMORY:
+        return summarize(tallies, _gathered_quantile)
+    sizes = tallies.groupBy(*keys).agg(F.count("*").alias("_values"))
+    large = Lookup(sizes.where(F.col("_values") > MAX_VALUES_IN_MEMORY), keys)
+    if large.is_empty:
+        return summarize(tallies, _gathered_quantile)
+
+    small_groups, large_groups = (large.attach(tallies, ["_value"], how) for how in ("left_anti", "left_semi"))
+    weight = F.expr("if(_value IS NULL, 0, _rows)")
+    ranked = running_in_slices(
+        large_groups, [*keys, "_source"], ["_value"], _reached=sum_so_far(weight), _total=group_sum(weight)
+    )
+    return summarize(small_groups, _gathered_quantile).unionByName(summarize(ranked, _ranked_quantile))
 
 
 def exact_medians(
@@ -48,7 +66,11 @@ def exact_medians(
     return exact_quantiles(rows, keys, {name: (source, 0.5) for name, source in medians.items()}, counts)
 
 
-def _quantile(source: int, fraction: float) -> Column:
+def _gathered_quantile(source: int, fraction: float) -> Column:
+    return F.expr(f"percentile(if(_source = {source}, _value, NULL), {fraction}D, _rows)")
+
+
+def _ranked_quantile(source: int, fraction: float) -> Column:
     position = F.when(F.col("_source") == source, (F.col("_total") - 1) * fraction)
     below = F.min(F.when(F.col("_reached") > F.floor(position), F.col("_value")))
     above = F.min(F.when(F.col("_reached") > F.ceil(position), F.col("_value")))

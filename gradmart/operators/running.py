@@ -1,9 +1,9 @@
 """Running aggregates over ordered groups of any size.
 
-A window partitioned by key gives each group to a single task. Here the rows are instead cut into slices of about
-equal size along (keys, order), so a large group spans many slices. The window runs within each slice, and what a
-group holds in its other slices is carried in from a summary. Only the first and last group of a slice can reach
-beyond it, so that summary has at most two rows per slice, whatever the data, and is broadcast.
+A window partitioned by key gives each group to a single task, which is right for all but the hot keys. Their rows are
+instead cut into slices of about equal size along (keys, order), so that a large group spans many slices. The window
+runs within each slice, and what a group holds in its other slices is carried in from a summary. Only the first and
+last group of a slice can reach beyond it, so that summary has at most two rows per slice and is broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradmart.operators.joins import join_matching_nulls
+from gradmart.operators.skew import HotKeys, find_hot_keys
 from gradmart.session import checkpoint
 
 _SLICE = "_slice"
@@ -51,8 +52,24 @@ def min_after(value: Column) -> Measure:
     return Measure(F.min, value, _after, _after, F.least)
 
 
-def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, taken within each group of ``keys`` in ascending ``order``."""
+def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, taken within each group of ``keys`` in ascending ``order``.
+
+    Finding the ``hot`` keys reads ``rows`` once more, so pass them in where a cheaper table shows them.
+    """
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    group = Window.partitionBy(*keys)
+    plain = {name: m.aggregate(m.value).over(m.row_frame(group, order)) for name, m in measures.items()}
+    if not hot:
+        return rows.withColumns(plain)
+    crowded = running_in_slices(rows.where(hot.include_row()), keys, order, **measures)
+    return rows.where(~hot.include_row()).withColumns(plain).unionByName(crowded)
+
+
+def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """``running`` for rows whose groups are known to be large."""
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     group, group_in_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, _SLICE)
 

@@ -117,6 +117,6 @@ def _fetch_and_land(worklist: DataFrame, transport: Transport, landing_folder: s
         {"staged_code": F.col("country_code"), "country_code": F.trim("country_code"), "city_name": F.trim("city")}
     )
     good_body = F.when(succeeded(), F.col("body")).alias("body")
-    answers = checkpoint(transport.send(requests).select("staged_code", "city", "file_name", good_body))
+    answers = checkpoint(transport.send(requests, 1).select("staged_code", "city", "file_name", good_body))
     land_documents(answers.where(F.col("body").isNotNull()), landing_folder)
     return answers.selectExpr("staged_code AS country_code", "city", "file_name", "bigint(length(body)) AS body_chars")

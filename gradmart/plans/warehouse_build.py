@@ -3,16 +3,14 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradmart.ingest.cost_files import SOURCE_FILE, read_cost_exports
-from gradmart.ingest.flatten import flatten_postings
-from gradmart.ingest.pagination import OK, fetch_paginated
-from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES, location_worklist
+from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES
 from gradmart.operators.numbering import row_sequence
-from gradmart.schemas import AS_POSTING_PLACE, COST_COLUMNS, COST_HEADERS
+from gradmart.plans.live_search import fetch_live_postings
+from gradmart.schemas import COST_COLUMNS, COST_HEADERS
 from gradmart.session import checkpoint, scratch_folder
-from gradmart.sources.countries import country_lookup, join_countries
+from gradmart.sources.countries import country_lookup
 from gradmart.sources.database import Database
 from gradmart.sources.search import Transport
 from gradmart.sources.tables import new_load_name
@@ -20,9 +18,6 @@ from gradmart.warehouse.star import STAR_TABLES, Warehouse
 
 LOAD_LOG = "warehouse_loads"
 
-# A position within a page is a 32-bit integer, so numbers this far apart keep pages from overlapping.
-_POSITIONS_PER_PAGE = 2**31
-
 
 def build_warehouse(
     spark: SparkSession,
@@ -45,11 +40,8 @@ def build_warehouse(
     records = row_sequence(read_cost_exports(spark, exports_folder), [SOURCE_FILE, "record_no"], "row_no")
     costs = records.select("row_no", *COST_HEADERS).toDF("row_no", *COST_COLUMNS)
 
-    locations = location_worklist(costs, mapping, seed).withColumnsRenamed(AS_POSTING_PLACE)
-    responses = fetch_paginated(locations, transport, crawl_folder or scratch_folder(spark, "crawl"), max_pages)
-    pages = join_countries(responses.where(F.col("outcome") == OK), mapping.drop("country_name"), "country_code")
-    posting_no = (F.col("location_rank") * max_pages + F.col("page")) * _POSITIONS_PER_PAGE + F.col("position")
-    postings = checkpoint(flatten_postings(pages).withColumn("posting_no", posting_no))
+    crawl_folder = crawl_folder or scratch_folder(spark, "crawl")
+    postings = checkpoint(fetch_live_postings(costs, mapping, transport, crawl_folder, max_pages, seed))
 
     warehouse, load = Warehouse(spark, target), load or new_load_name()
     warehouse.append(costs, postings, load)

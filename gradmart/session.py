@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # No result depends on these settings; they only make jobs faster or tidier.
 DEFAULT_SETTINGS = {
@@ -64,6 +64,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """``checkpoint``, and the value of an aggregate over the rows, taken in the same pass; 0 if there are none."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get.get("measure") or 0
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that small jobs do not leave the cluster idle, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

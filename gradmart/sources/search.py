@@ -29,18 +29,14 @@ class Transport(Protocol):
 
     service_url: str
 
-    def send(self, pending: DataFrame) -> DataFrame:
-        """Answer each row (``REQUEST_KEY``, ``url`` and any other columns) once, adding ``status`` and ``body``.
+    def send(self, pending: DataFrame, page: int) -> DataFrame:
+        """Request one ``page`` for each row (``country_code``, ``city_name``, ``url`` and any other columns).
 
-        Both are null where the call itself failed. The result is lazy, so store it before using it twice.
+        Adds ``status`` and ``body``, both null where the call itself failed. The result is lazy, so store it before
+        using it twice.
         """
 
 
-def latest_responses(pages: DataFrame) -> DataFrame:
-    """The last recorded answer to each request."""
-    return last_row_per_key(pages, REQUEST_KEY, ["response_id"])
-
-
 @dataclass(frozen=True)
 class RecordedTransport:
     """Answers from a table of recorded responses, to rebuild from an earlier crawl without calling the service."""
@@ -48,11 +44,13 @@ class RecordedTransport:
     pages: DataFrame
     service_url: str = EXAMPLE_SERVICE_URL
 
-    def send(self, pending: DataFrame) -> DataFrame:
+    def send(self, pending: DataFrame, page: int) -> DataFrame:
         """Join each request to its last recording; one that was never recorded counts as a failed call."""
-        answers = latest_responses(self.pages.select(*REQUEST_KEY, "response_id", "status", "body"))
+        location = ["country_code", "city_name"]
+        recorded = self.pages.where(F.col("page") == page).select(*location, "response_id", "status", "body")
+        answers = last_row_per_key(recorded, location, ["response_id"]).drop("response_id")
         # Compressed bodies look small enough to broadcast long after they have stopped being so.
-        return pending.join(answers.drop("response_id").hint("merge"), list(REQUEST_KEY), "left")
+        return pending.join(answers.hint("merge"), location, "left")
 
 
 @dataclass(frozen=True)
@@ -72,8 +70,8 @@ class HttpTransport:
     timeout_seconds: float = 30.0
     open_session: Callable[[], requests.Session] = requests.Session
 
-    def send(self, pending: DataFrame) -> DataFrame:
-        """GET every row's ``url``."""
+    def send(self, pending: DataFrame, page: int) -> DataFrame:
+        """GET every row's ``url``, which already names the page."""
         dealt = pending.repartition(self.connections, "url").withColumn("_connection", F.spark_partition_id())
         answered = dealt.mapInArrow(self._call_in_turn, f"{dealt.schema.toDDL()}, status int, body string")
         return answered.drop("_connection")

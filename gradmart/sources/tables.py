@@ -153,7 +153,7 @@ class KeyedTable:
         if columns is not None:
             stored = stored.select(*self.keys, *columns, LOAD)
         if live:
-            stored = Lookup(rows.select(*self.keys).distinct(), self.keys).attach(stored, [LOAD], "left_semi")
+            stored = Lookup(rows.select(*self.keys).distinct(), self.keys).attach(stored, [], "left_semi")
         return self._newest(stored, live)
 
     def _newest(self, stored: DataFrame, live: Sequence[str]) -> DataFrame:

@@ -1,0 +1,71 @@
+"""The Spark session and the data folders that tests share."""
+
+import os
+import uuid
+
+import pytest
+
+from gradmart.operators import quantiles, skew
+from gradmart.session import build_session
+from gradmart.sources.database import Database
+from tests.awkward import awkward_tables
+from tests.support import sample_folder, write_inputs
+
+
+@pytest.fixture(scope="session")
+def spark():
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def spread_out(spark, monkeypatch):
+    """Make small data behave like large: nothing is broadcast or coalesced, and every frequent key counts as hot.
+
+    The time zone is an unusual one too, since no result may depend on it.
+    """
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 6)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables_dir(request):
+    """Ordinary tables under ordinary settings, and awkward ones on the paths that only large data takes."""
+    if request.param == "awkward":
+        request.getfixturevalue("spread_out")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def database(spark):
+    """An empty database inside Spark's own process."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", os.devnull)
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2)
