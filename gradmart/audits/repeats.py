@@ -53,8 +53,8 @@ def repeated_postings_audit(postings: DataFrame) -> DataFrame:
 
 def company_name_matches(postings: DataFrame) -> DataFrame:
     """Every pair of employer names that are equal (``distance`` 0) or one edit apart (1), ignoring case and spacing."""
-    names = postings.select(named_company().alias("name")).distinct().withColumn("plain", plain_name("name"))
-    names = checkpoint(names.where(F.length("plain") >= MIN_NAME_LENGTH))
+    employers = postings.select(named_company().alias("name")).distinct()
+    names = checkpoint(employers.withColumn("plain", plain_name("name"))).where(F.length("plain") >= MIN_NAME_LENGTH)
     shared = names.groupBy("plain").count().where("count > 1").selectExpr("plain AS a", "plain AS b")
     forms = checkpoint(one_edit_pairs(names, "plain").unionByName(shared))
 

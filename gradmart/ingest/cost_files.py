@@ -13,7 +13,7 @@ from gradmart.functions.text import decimal_number
 from gradmart.operators.joins import Lookup
 from gradmart.schemas import COST_AMOUNT_HEADERS, COST_HEADERS, COST_NUMBER_HEADERS, COST_TEXT_WIDTHS
 from gradmart.session import checkpoint
-from gradmart.sources.delimited import BACKSLASH_ESCAPES, DOUBLED_QUOTES, csv_records, named_cells
+from gradmart.sources.delimited import BACKSLASH_ESCAPES, DOUBLED_QUOTES, csv_records
 from gradmart.sources.files import list_files, read_files
 
 SOURCE_FILE = "source_file"
@@ -25,6 +25,7 @@ MISSING_VALUE_TOKENS = (
 )
 
 _TEXTS = len(COST_TEXT_WIDTHS)
+_HEADER_OK = "array_min(occurrences) = 1 AND array_max(occurrences) = 1"
 _FINDINGS = ("header_ok", "is_ragged", "bad_numbers", "long_cells")
 
 
@@ -46,11 +47,11 @@ def parse_cost_exports(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFram
     An amount column that a file lacks altogether is 0, whereas an empty or unreadable cell is null.
     """
     records = csv_records(files.select(file_id, "csv_text"), file_id, COST_HEADERS, DOUBLED_QUOTES)
-    present = F.transform(named_cells(), lambda cell: F.when(~cell.isin(*MISSING_VALUE_TOKENS), cell))
+    present = F.transform("cells", lambda cell: F.when(~cell.isin(*MISSING_VALUE_TOKENS), cell))
     parsed = records.where("record_no > 0").withColumn("cells", present).withColumn("numbers", _numbers())
     columns = _typed_columns()
     for name in COST_AMOUNT_HEADERS:
-        columns[name] = F.when(F.get("places", COST_HEADERS.index(name)) == 0, 0.0).otherwise(columns[name])
+        columns[name] = F.when(F.get("occurrences", COST_HEADERS.index(name)) == 0, 0.0).otherwise(columns[name])
     return parsed.withColumns(columns).select(file_id, "record_no", *COST_HEADERS)
 
 
@@ -68,6 +69,32 @@ def validate_cost_uploads(files: DataFrame, file_id: str = SOURCE_FILE) -> DataF
     return _verdicts(_examined_records(files.select(file_id, "csv_text"), file_id), file_id)
 
 
+def faulty_upload_cells(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFrame:
+    """Where exactly uploads go wrong, for their senders to correct: one row per ``fault``, by record and column.
+
+    A header (record 0) may have a ``missing_column`` or a ``repeated_column``, and a record may be ``ragged``. In the
+    other records of a file with a sound header, a cell's ``text`` may be ``not_a_number`` or ``too_long``.
+    """
+    records = csv_records(files.select(file_id, "csv_text"), file_id, COST_HEADERS, BACKSLASH_ESCAPES)
+    cells = records.select("*", F.posexplode("cells").alias("place", "text"))
+    place, text, occurrences = F.col("place"), F.col("text"), F.get("occurrences", F.col("place"))
+    in_header = F.when(occurrences == 0, "missing_column").when(occurrences > 1, "repeated_column")
+    unreadable = (place >= _TEXTS) & (text != "") & decimal_number(text).isNull()
+    too_long = F.length(text) > F.get(F.lit(list(COST_TEXT_WIDTHS.values())), place)
+    fault = (
+        F.when(F.col("record_no") == 0, in_header)
+        .when(F.col("is_ragged"), F.when(place == 0, "ragged"))
+        .when(F.expr(_HEADER_OK), F.when(unreadable, "not_a_number").when(too_long, "too_long"))
+    )
+    return cells.select(
+        file_id,
+        "record_no",
+        F.when(~F.col("is_ragged"), F.get(F.lit(list(COST_HEADERS)), place)).alias("column_name"),
+        fault.alias("fault"),
+        F.expr("if(record_no > 0 AND NOT is_ragged, text, NULL)").alias("text"),
+    ).where(F.col("fault").isNotNull())
+
+
 def check_uploads(files: DataFrame, file_id: str = SOURCE_FILE) -> CheckedUploads:
     """Parse uploads once and separate them. Accepted rows keep their file's other columns and gain ``record_no``."""
     records = checkpoint(_examined_records(files, file_id))
@@ -79,12 +106,10 @@ def check_uploads(files: DataFrame, file_id: str = SOURCE_FILE) -> CheckedUpload
 def _examined_records(files: DataFrame, file_id: str) -> DataFrame:
     """Every record, headers included so that each file has a row, typed for staging and with its findings."""
     widths = list(COST_TEXT_WIDTHS.values())
-    declared = F.filter("header", lambda name: name.isin(*COST_HEADERS))
     records = csv_records(files, file_id, COST_HEADERS, BACKSLASH_ESCAPES).withColumns(
         {
-            "header_ok": (F.array_min("places") > 0) & (F.size(declared) == len(COST_HEADERS)),
-            "is_ragged": F.size("cells") != F.size("header"),
-            "cells": F.transform(named_cells(), lambda cell: F.when(cell != "", cell)),
+            "header_ok": F.expr(_HEADER_OK),
+            "cells": F.transform("cells", lambda cell: F.when(cell != "", cell)),
         }
     )
     checked = F.expr("record_no > 0 AND header_ok AND NOT is_ragged")
@@ -95,7 +120,7 @@ def _examined_records(files: DataFrame, file_id: str) -> DataFrame:
     columns["bad_numbers"] = F.when(checked, unreadable).otherwise(0)
     columns["long_cells"] = F.when(checked, F.size(too_long)).otherwise(0)
     typed = records.withColumn("numbers", _numbers()).withColumns(columns)
-    return typed.drop("header", "places", "cells", "numbers")
+    return typed.drop("occurrences", "cells", "numbers")
 
 
 def _verdicts(records: DataFrame, file_id: str) -> DataFrame:

@@ -33,7 +33,7 @@ def results_of(body: Column) -> Column:
 
 
 def explode_results(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per object among its results: its ``position``, from 1, and the ``posting`` itself."""
+    """Replace ``body`` by one row per object among its results: its ``position``, from 1, and the ``posting``."""
     accept_repeated_keys(documents.sparkSession)
     elements = documents.select("*", F.posexplode(results_of(F.col("body"))).alias("position", "posting"))
     is_object = F.try_variant_get("posting", "$", "struct<>").isNotNull()

@@ -1,12 +1,13 @@
-"""Paging through search results until a page is empty or fails."""
+"""Fetching search results: the first page alone, or page after page until one is empty or fails."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.functions.addresses import KEYWORD, search_url
 from gradmart.functions.documents import accept_repeated_keys, document_part
-from gradmart.ingest.worklists import MAX_PAGES
+from gradmart.ingest.worklists import MAX_PAGES, request_urls
 from gradmart.operators.picking import last_row_per_key
+from gradmart.session import checkpoint
 from gradmart.sources.search import REQUEST_KEY, Transport
 from gradmart.sources.tables import AppendTable
 
@@ -64,6 +65,18 @@ def fetch_paginated(
     return responses.read()
 
 
+def fetch_raw_documents(worklist: DataFrame, transport: Transport) -> DataFrame:
+    """Request page 1 once for each row of a ``city_worklist``, adding the answer's ``status`` and whole ``body``.
+
+    The service is asked for the trimmed code and city, while the worklist and its file names keep them as staged.
+    """
+    requests = request_urls(worklist, transport.service_url, pages=1).withColumns(
+        {"staged_code": F.col("country_code"), "country_code": F.trim("country_code"), "city_name": F.trim("city")}
+    )
+    answers = transport.send(requests, 1)
+    return checkpoint(answers.selectExpr("staged_code AS country_code", "city", "file_name", "status", "body"))
+
+
 def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The stored responses that a crawl would have used: each location's unbroken run of good pages from page 1.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradmart.ingest import cost_files, flatten, pagination, worklists
+from gradmart.ingest import cost_files, flatten, landed, pagination, worklists
 from gradmart.schemas import AS_POSTING_PLACE, POSTING_PLACE
 from gradmart.session import checkpoint, scratch_folder
 from gradmart.sources.countries import join_countries
@@ -35,11 +35,23 @@ def fetch_paginated(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.drop("body")
 
 
+def fetch_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded answer, failed or not, to the weekly request for each staged city."""
+    costs, mapping, pages = read_inputs(spark, data_dir, "education_costs", "country_mapping", "search_pages")
+    return pagination.fetch_raw_documents(worklists.city_worklist(costs, mapping), RecordedTransport(pages))
+
+
 def limit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded pages that a crawl would have used."""
     return pagination.limit_pages(read_input(spark, data_dir, "search_pages"))
 
 
+def explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting in a successful recorded answer as JSON, including the fields that the warehouse ignores."""
+    postings = flatten.explode_results(read_input(spark, data_dir, "search_pages").where(pagination.succeeded()))
+    return postings.selectExpr("response_id", "position", "to_json(posting) AS posting")
+
+
 def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row for each posting in each successful recorded answer."""
     pages, mapping = read_inputs(spark, data_dir, "search_pages", "country_mapping")
@@ -51,3 +63,14 @@ def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_cost_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each uploaded cost file, whether staging would accept it and what is wrong with it."""
     return cost_files.validate_cost_uploads(read_input(spark, data_dir, "cost_uploads"), "upload_id")
+
+
+def faulty_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each header name, record and cell for which an upload is rejected or cut."""
+    return cost_files.faulty_upload_cells(read_input(spark, data_dir, "cost_uploads"), "upload_id")
+
+
+def unusable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed documents that cannot yield postings, with the reason."""
+    located = landed.with_location(*read_inputs(spark, data_dir, "landed_documents", "country_mapping"))
+    return landed.unusable_documents(located).select("document_id", "file_name", "landed_at", "reason").distinct()

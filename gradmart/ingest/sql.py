@@ -77,6 +77,13 @@ FETCH_PAGINATED = f"""
     QUALIFY page <= min(if(outcome = 'ok', 5, page)) OVER (PARTITION BY country_code, city_name)
 """
 
+FETCH_RAW_DOCUMENTS = f"""
+    SELECT w.country_code, city, file_name, status, body
+    FROM ({CITY_WORKLIST}) w
+    LEFT JOIN ({LATEST_RESPONSES}) r
+           ON r.country_code = trim(w.country_code, ' ') AND city_name = trim(city, ' ') AND page = 1
+"""
+
 LIMIT_PAGES = f"""
     WITH good AS (SELECT * FROM ({LATEST_RESPONSES}) WHERE results > 0 AND page BETWEEN 1 AND 5)
     SELECT country_code, city_name, page, response_id, results::INT AS result_count
@@ -92,3 +99,18 @@ FLATTEN_POSTINGS = f"""
            salary_max, salary_currency, latitude, longitude, contract_time, category, created_at, url
     FROM ({flat_postings(_SUCCESSFUL_PAGES)})
 """
+
+LOCATED_DOCUMENTS = """
+    SELECT DISTINCT *,
+           if(file_name GLOB '*_?*_raw.json', file_name[strpos(file_name, '_') + 1 : -10], NULL) AS city_name
+    FROM landed_documents LEFT JOIN country_mapping ON country_code = split_part(file_name, '_', 1)
+"""
+
+UNUSABLE_DOCUMENTS = f"""
+    SELECT document_id, file_name, landed_at,
+           CASE WHEN city_name IS NULL THEN 'malformed_name'
+                WHEN country_name IS NULL THEN 'unmapped_country'
+                WHEN json_type(if(json_valid(body), body, NULL), '$.results') IS DISTINCT FROM 'ARRAY'
+                     THEN 'no_results_array' END AS reason
+    FROM ({LOCATED_DOCUMENTS}) WHERE reason IS NOT NULL
+"""

@@ -25,7 +25,7 @@ def location_worklist(costs: DataFrame, mapping: DataFrame, seed: int = DEFAULT_
 
 
 def city_worklist(costs: DataFrame, mapping: DataFrame) -> DataFrame:
-    """``country_code`` and ``city`` of each searchable location, and the ``file_name`` that its document lands under."""
+    """``country_code`` and ``city`` of each searchable location, and the ``file_name`` of its document."""
     cities = supported_locations(costs, mapping).where(F.col("city").isNotNull())
     return cities.select("country_code", "city", landing_file_name("country_code", "city").alias("file_name"))
 

@@ -15,7 +15,8 @@ MERGE_COMPANY_DIMENSION = """
 
 MERGE_LANDED_POSTINGS = f"""
     WITH source AS (
-        SELECT * FROM ({flat_postings("SELECT *, NULL AS currency_code FROM landed_documents")}) WHERE job_id IS NOT NULL
+        SELECT * FROM ({flat_postings("SELECT *, NULL AS currency_code FROM landed_documents")})
+        WHERE job_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY landed_at DESC, document_id DESC, position DESC) = 1),
     compared AS (
         SELECT job_id, struct_pack(s.title, s.company, s.salary_min, s.salary_max) AS arrived,

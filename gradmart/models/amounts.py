@@ -42,7 +42,8 @@ def impute_missing_salaries(costs: DataFrame, postings: DataFrame) -> Prediction
     adverts = latest_adverts(postings, *POSTING_PLACE, *described, "salary_min", "salary_max")
     paid = normalize_salaries(adverts, rate_lookup(costs), ["job_id"]).withColumnRenamed("salary_mean_usd", "pay")
     terms = F.array_union(words(F.coalesce("title", F.lit(""))), _labels("contract_time", "category"))
-    examples = paid.select("job_id", "pay", *POSTING_PLACE, advert_split(F.col("pay") > 0).alias("split"), terms.alias("terms"))
+    split = advert_split(F.col("pay") > 0)
+    examples = paid.select("job_id", "pay", *POSTING_PLACE, split.alias("split"), terms.alias("terms"))
     return _predict(examples, "job_id", "pay", "predicted_pay", [POSTING_PLACE])
 
 
@@ -58,8 +59,8 @@ def estimate_missing_tuition(costs: DataFrame) -> Predictions:
         .when(F.col("row_no") % 5 == 0, TEST)
         .otherwise(TRAIN)
     )
-    school = (*COST_PLACE, "university")
-    examples = costs.select("row_no", tuition, *school, split.alias("split"), _labels("program", "level").alias("terms"))
+    school, terms = (*COST_PLACE, "university"), _labels("program", "level")
+    examples = costs.select("row_no", tuition, *school, split.alias("split"), terms.alias("terms"))
     return _predict(examples, "row_no", "tuition_usd", "predicted_tuition", [COST_PLACE, school])
 
 

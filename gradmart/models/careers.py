@@ -24,7 +24,8 @@ _PRIOR_ADVERTS = 5
 def program_career_paths(costs: DataFrame, postings: DataFrame) -> DataFrame:
     """Per ``subject`` (a program's words) and occupation: the adverts that link them, and their share of the subject's.
 
-    ``lift`` is that share over the occupation's share of all adverts; above 1, the subject is asked for unusually often.
+    ``lift`` is that share over the occupation's share of all adverts. Above 1, the occupation asks for the subject
+    more often than others do.
     """
     adverts = _with_known_occupation(latest_adverts(postings, "title"), postings)
     links = checkpoint(_links(costs, adverts))

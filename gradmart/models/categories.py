@@ -29,14 +29,16 @@ def classify_job_category(postings: DataFrame) -> Predictions:
     adverts = checkpoint(latest_adverts(postings, "title", "category").select("job_id", "category", split, title_words))
 
     sizes = adverts.where(in_split(TRAIN)).groupBy("category").agg((-F.count("*")).alias("rarity"))
-    labels = row_sequence(sizes, ["rarity", "category"], "label", start=0).selectExpr("category", "double(label) AS label")
+    numbered = row_sequence(sizes, ["rarity", "category"], "label", start=0)
+    labels = numbered.selectExpr("category", "double(label) AS label")
     if labels.isEmpty():
         predicted = adverts.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
         encoded = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS).transform(adverts)
         examples = Lookup(labels, ["category"]).attach(encoded.where(in_split(TRAIN)), ["job_id"])
         classified = NaiveBayes(smoothing=_SMOOTHING).fit(examples).transform(encoded)
-        predicted = Lookup(labels.toDF("predicted_category", "prediction"), ["prediction"]).attach(classified, ["job_id"])
+        names = Lookup(labels.toDF("predicted_category", "prediction"), ["prediction"])
+        predicted = names.attach(classified, ["job_id"])
 
     rows = checkpoint(predicted.select("job_id", "category", "split", "predicted_category"))
     commonest = labels.where("label = 0").select("category").scalar()

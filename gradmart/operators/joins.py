@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from gradmart.operators.skew import find_hot_keys
-from gradmart.session import measured_checkpoint
+from gradmart.session import measured_checkpoint, shuffle_partitions
 
 # How many of the most frequent keys a lookup salts. Any further key holds under 1% of the rows, and is left to
 # Spark's adaptive skew handling.
@@ -19,6 +19,9 @@ _SALTED_KEYS = 100
 # Shards reach tasks by hash, so several small ones per task even out better than one large one.
 _SHARDS_PER_TASK = 8
 
+# While a task's part of a shuffled table is this small it is held in memory, which spares sorting the rows.
+_HASHED_BYTES_PER_TASK = 32 * 2**20
+
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, treating null as a value. The keys appear once in the result."""
@@ -43,25 +46,30 @@ class Lookup:
         self.table, size = measured_checkpoint(table, _size_in_bytes(table))
         self.is_empty = size == 0
         self.is_small = size <= broadcast_limit(table.sparkSession)
+        fits_in_tasks = size <= _HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession)
+        self._shuffled_join = "shuffle_hash" if fits_in_tasks else "merge"
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, spread_by: Sequence[str], how: str = "left", keys_as_in: DataFrame | None = None
+    ) -> DataFrame:
         """Join the table onto ``rows`` as a ``left``, ``inner``, ``left_semi`` or ``left_anti`` join.
 
         ``spread_by`` names columns that tell apart the rows of one key, or none if no key can have many rows. Salt is
         a hash of them rather than a random number, so a retried task sends every row where its first attempt did.
+        Hot keys are looked for in ``rows``, or in ``keys_as_in`` if that shows them at less cost.
         """
         if self.is_small:
             return join_matching_nulls(rows, F.broadcast(self.table), self.keys, how)
-        hot = find_hot_keys(rows, self.keys) if spread_by else None
+        hot = find_hot_keys(rows if keys_as_in is None else keys_as_in, self.keys) if spread_by else None
         if not hot:
-            return join_matching_nulls(rows, self.table.hint("merge"), self.keys, how)
+            return join_matching_nulls(rows, self.table.hint(self._shuffled_join), self.keys, how)
 
         hottest = itertools.islice(hot.tasks_filled.items(), _SALTED_KEYS)
         by_hash = ", ".join(f"{key}L, {math.ceil(tasks * _SHARDS_PER_TASK)}L" for key, tasks in hottest)
         shards = F.coalesce(F.expr(f"map({by_hash})")[hot.key_hash()], F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shards))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
-        return join_matching_nulls(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return join_matching_nulls(salted, copies.hint(self._shuffled_join), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

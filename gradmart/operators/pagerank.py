@@ -1,10 +1,10 @@
 """Weighted PageRank on a bipartite graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.operators.joins import Lookup
-from gradmart.session import checkpoint, concurrently
+from gradmart.session import checkpoint, concurrently, shuffle_partitions
 
 EDGES_PER_SHARD = 100_000
 
@@ -18,45 +18,54 @@ def bipartite_pagerank(
 
     Every node starts at 1/N, and in each iteration all nodes divide their score among their neighbours by weight.
     Scores only ever cross from one side to the other, so the left side's final scores depend on just one side per
-    iteration, and only that half is computed. The edges of a node with more than ``edges_per_shard`` neighbours are
-    split into shards, each of which receives its own copy of the node's score.
+    iteration, and only that half is computed. The edges are partitioned once and stay in place while scores move.
+    Those of a node with more than ``edges_per_shard`` neighbours are split into shards that each receive its score.
     """
-    if iterations < 1:
-        raise ValueError("PageRank needs at least one iteration.")
     spark = edges.sparkSession
     edges = checkpoint(edges)
-    left, right = concurrently(spark, lambda: _side(edges, "left"), lambda: _side(edges, "right"))
+    left, right = concurrently(spark, lambda: _nodes(edges, "left"), lambda: _nodes(edges, "right"))
     degrees = left.table.select("left_degree").union(right.table.select("right_degree")).toDF("degree")
     nodes, greatest_degree = degrees.agg(F.count("*"), F.max("degree")).first()
     has_hubs = (greatest_degree or 0) > edges_per_shard
-    links = checkpoint(right.attach(left.attach(edges, ["right"]), ["left"]))
+    address = ["id", "shard"] if has_hubs else ["id"]
+    links = checkpoint(right.attach(left.attach(edges, ["right"]), ["left"]).drop("left", "right"))
+
+    def shards(degree: str) -> Column:
+        return F.ceil(F.col(degree) / edges_per_shard)
 
     def routes(source: str, target: str) -> DataFrame:
-        return links.select(
-            F.col(source).alias("node"),
-            F.pmod(F.xxhash64(target), F.ceil(F.col(f"{source}_degree") / edges_per_shard)).alias("shard"),
-            F.col(target).alias("target"),
-            F.col(f"{target}_degree").alias("target_degree"),
-            (F.col("weight") / F.col(f"{source}_weight")).alias("share"),
-        )
-
-    towards_left, towards_right = routes("right", "left"), routes("left", "right")
+        outgoing = links.select(
+            f"{source}_id",
+            F.pmod(F.xxhash64(f"{target}_id"), shards(f"{source}_degree")),
+            f"{target}_id",
+            f"{target}_degree",
+            F.col("weight") / F.col(f"{source}_weight"),
+        ).toDF("id", "shard", "target", "target_degree", "share")
+        return outgoing.repartition(shuffle_partitions(spark), *address).sortWithinPartitions(*address).persist()
+
     even_share = 1 / max(nodes, 1)
-    shards = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("neighbours") / edges_per_shard) - 1))
-    received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
-
-    first_side = right if iterations % 2 else left
-    scores = first_side.table.toDF("node", "neighbours", "score").withColumn("score", F.lit(even_share))
-    for steps_left in reversed(range(iterations)):
-        senders, on = (scores.withColumn("shard", shards), ["node", "shard"]) if has_hubs else (scores, ["node"])
-        # Naming the strategy keeps Spark from broadcasting scores on the strength of a stale size estimate.
-        sent = (towards_right if steps_left % 2 else towards_left).join(senders.hint("merge"), on)
-        scores = sent.groupBy("target", "target_degree").agg(received).toDF("node", "neighbours", "score")
-        if steps_left % _STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return scores
-
-
-def _side(edges: DataFrame, side: str) -> Lookup:
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), shards("degree") - 1))
+    received = F.max("target_degree"), (1 - damping) * even_share + damping * F.expr("sum(score * share)")
+
+    first, first_nodes = ("right", right) if iterations % 2 else ("left", left)
+    scores = first_nodes.table.select(f"{first}_id", f"{first}_degree", F.lit(even_share)).toDF("id", "degree", "score")
+    directions = routes("right", "left"), routes("left", "right")
+    try:
+        for steps_left in reversed(range(iterations)):
+            senders = scores.withColumn("shard", every_shard) if has_hubs else scores
+            # Naming the strategy keeps Spark from broadcasting scores on the strength of a stale size estimate.
+            sent = directions[steps_left % 2].join(senders.hint("merge"), address)
+            scores = sent.groupBy("target").agg(*received).toDF("id", "degree", "score")
+            if steps_left % _STEPS_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores)
+    finally:
+        for direction in directions:
+            direction.unpersist()
+    names = left.table.select("left_id", "left").toDF("id", "node")
+    return scores.join(names, "id").select("node", F.col("degree").alias("neighbours"), "score")
+
+
+def _nodes(edges: DataFrame, side: str) -> Lookup:
+    """One side's nodes with their degree, weight and a number, which is cheaper to shuffle than a name."""
     totals = edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree"), F.sum("weight").alias(f"{side}_weight"))
-    return Lookup(totals, [side])
+    return Lookup(totals.withColumn(f"{side}_id", F.monotonically_increasing_id()), [side])

@@ -19,6 +19,8 @@ ALL_ROWS = "*"
 # The most distinct values of one group that a task holds in memory.
 MAX_VALUES_IN_MEMORY = 200_000
 
+_NON_NULL_ROWS = "if(_value IS NULL, 0, _rows)"
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -40,8 +42,8 @@ def exact_quantiles(
     def summarize(part: DataFrame, quantile: Callable[[int, float], Column]) -> DataFrame:
         results = [quantile(sources.index(source), at).alias(name) for name, (source, at) in quantiles.items()]
         for name, source in (counts or {}).items():
-            counted = "_source = 0" if source == ALL_ROWS else f"_source = {sources.index(source)} AND _value IS NOT NULL"
-            results.append(F.expr(f"sum(if({counted}, _rows, 0))").alias(name))
+            index, counted = (0, "_rows") if source == ALL_ROWS else (sources.index(source), _NON_NULL_ROWS)
+            results.append(F.expr(f"sum(if(_source = {index}, {counted}, 0))").alias(name))
         return part.groupBy(*keys).agg(*results)
 
     if distinct_values <= MAX_VALUES_IN_MEMORY:
@@ -52,7 +54,7 @@ def exact_quantiles(
         return summarize(tallies, _gathered_quantile)
 
     small_groups, large_groups = (large.attach(tallies, ["_value"], how) for how in ("left_anti", "left_semi"))
-    weight = F.expr("if(_value IS NULL, 0, _rows)")
+    weight = F.expr(_NON_NULL_ROWS)
     ranked = running_in_slices(
         large_groups, [*keys, "_source"], ["_value"], _reached=sum_so_far(weight), _total=group_sum(weight)
     )

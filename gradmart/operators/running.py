@@ -18,38 +18,59 @@ from gradmart.session import checkpoint
 
 _SLICE = "_slice"
 
-_Frame = Callable[[WindowSpec, Sequence[str]], WindowSpec]
-
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate, its frame among a slice's rows and among a group's slices, and how the two results combine."""
+    """A window function that can be computed in slices.
+
+    ``within`` computes it over rows that are partitioned and ordered by the given window. ``summary`` aggregates a
+    slice, ``across`` computes over the ordered summaries what other slices contribute, and ``combine`` joins the two.
+    """
 
-    aggregate: Callable[[Column], Column]
-    value: Column
-    row_frame: _Frame
-    slice_frame: _Frame
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    across: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def sum_so_far(value: Column) -> Measure:
     """The sum of a non-null value over the group's rows up to this one, including it and rows tied with it."""
-    return Measure(F.sum, value, _so_far, _before, lambda local, carried: local + F.coalesce(carried, F.lit(0)))
+    return Measure(
+        within=F.sum(value).over,
+        summary=F.sum(value),
+        across=lambda sums, slices: F.sum(sums).over(_before(slices)),
+        combine=lambda local, carried: local + F.coalesce(carried, F.lit(0)),
+    )
 
 
 def group_sum(value: Column) -> Measure:
     """The sum over the whole group."""
-    return Measure(F.sum, value, _whole, _whole, lambda local, carried: F.coalesce(carried, local))
+    return Measure(
+        within=lambda rows: F.sum(value).over(_whole(rows)),
+        summary=F.sum(value),
+        across=lambda sums, slices: F.sum(sums).over(_whole(slices)),
+        combine=lambda local, carried: F.coalesce(carried, local),
+    )
 
 
 def max_before(value: Column) -> Measure:
     """The greatest value among the group's earlier rows. For a struct led by the order, that is the previous row."""
-    return Measure(F.max, value, _before, _before, F.greatest)
+    return Measure(
+        within=lambda rows: F.max(value).over(_before(rows)),
+        summary=F.max(value),
+        across=lambda greatest, slices: F.max(greatest).over(_before(slices)),
+        combine=F.greatest,
+    )
 
 
-def min_after(value: Column) -> Measure:
-    """The least value among the group's later rows. For a struct led by the order, that is the next row."""
-    return Measure(F.min, value, _after, _after, F.least)
+def next_value(column: str) -> Measure:
+    """The first non-null value among the group's later rows, of a column that never falls along the order."""
+    return Measure(
+        within=_next_non_null(column).over,
+        summary=F.min(column),
+        across=lambda firsts, slices: _next_non_null(firsts).over(slices),
+        combine=F.coalesce,
+    )
 
 
 def running(
@@ -60,8 +81,8 @@ def running(
     Finding the ``hot`` keys reads ``rows`` once more, so pass them in where a cheaper table shows them.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    group = Window.partitionBy(*keys)
-    plain = {name: m.aggregate(m.value).over(m.row_frame(group, order)) for name, m in measures.items()}
+    group = Window.partitionBy(*keys).orderBy(*order)
+    plain = {name: measure.within(group) for name, measure in measures.items()}
     if not hot:
         return rows.withColumns(plain)
     crowded = running_in_slices(rows.where(hot.include_row()), keys, order, **measures)
@@ -71,36 +92,25 @@ def running(
 def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """``running`` for rows whose groups are known to be large."""
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    group, group_in_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, _SLICE)
-
-    summary = sliced.groupBy(*keys, _SLICE).agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-    carried = summary.select(
-        *keys,
-        _SLICE,
-        F.count("*").over(group).alias("_slices"),
-        *(m.aggregate(F.col(name)).over(m.slice_frame(group, [_SLICE])).alias(name) for name, m in measures.items()),
-    )
-    spanning = F.broadcast(carried.where("_slices > 1").drop("_slices"))
+    slices_of_group = Window.partitionBy(*keys).orderBy(_SLICE)
+    rows_of_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
-    combined = {
-        name: m.combine(m.aggregate(m.value).over(m.row_frame(group_in_slice, order)), F.col(name))
-        for name, m in measures.items()
-    }
-    return join_matching_nulls(sliced, spanning, [*keys, _SLICE], "left").withColumns(combined).drop(_SLICE)
+    summaries = sliced.groupBy(*keys, _SLICE).agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+    carried = {name: measure.across(name, slices_of_group) for name, measure in measures.items()}
+    spans = summaries.withColumns({"_slices": F.count("*").over(_whole(slices_of_group)), **carried})
+    spanning = F.broadcast(spans.where("_slices > 1").drop("_slices"))
 
-
-def _whole(window: WindowSpec, _order: Sequence[str]) -> WindowSpec:
-    return window
+    combined = {name: measure.combine(measure.within(rows_of_slice), F.col(name)) for name, measure in measures.items()}
+    return join_matching_nulls(sliced, spanning, [*keys, _SLICE], "left").withColumns(combined).drop(_SLICE)
 
 
-def _so_far(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    return window.orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+def _before(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _before(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _whole(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _after(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
-    # Spark recomputes a frame that ends at the last row for every row; the reversed frame grows instead.
-    return window.orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+def _next_non_null(column: str) -> Column:
+    return F.expr(f"lead(`{column}`) IGNORE NULLS")

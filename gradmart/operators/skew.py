@@ -17,7 +17,7 @@ _MAX_KEYS = 100_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys`` by their hash, hottest first, each with the number of tasks that its rows would fill."""
+    """The hot values of ``keys`` by their hash, hottest first, with the number of tasks that each would fill."""
 
     keys: Sequence[str]
     tasks_filled: dict[int, float]

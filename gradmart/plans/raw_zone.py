@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gradmart.functions.dates import date_key, posting_date, week_start
 from gradmart.ingest.flatten import flatten_postings
 from gradmart.ingest.landed import distinct_documents, unusable_documents, with_location
-from gradmart.ingest.pagination import succeeded
-from gradmart.ingest.worklists import city_worklist, request_urls
+from gradmart.ingest.pagination import fetch_raw_documents, succeeded
+from gradmart.ingest.worklists import city_worklist
 from gradmart.plans.staging import CostStaging, stage_education_costs
 from gradmart.session import checkpoint, concurrently
 from gradmart.sources import folders
@@ -111,12 +111,6 @@ def load_landed_postings(
 
 
 def _fetch_and_land(worklist: DataFrame, transport: Transport, landing_folder: str) -> DataFrame:
-    first_pages = request_urls(worklist, transport.service_url, pages=1)
-    # The service is asked for the trimmed code and city, while the worklist and the file name keep them as staged.
-    requests = first_pages.withColumns(
-        {"staged_code": F.col("country_code"), "country_code": F.trim("country_code"), "city_name": F.trim("city")}
-    )
-    good_body = F.when(succeeded(), F.col("body")).alias("body")
-    answers = checkpoint(transport.send(requests, 1).select("staged_code", "city", "file_name", good_body))
+    answers = fetch_raw_documents(worklist, transport).withColumn("body", F.when(succeeded(), F.col("body")))
     land_documents(answers.where(F.col("body").isNotNull()), landing_folder)
-    return answers.selectExpr("staged_code AS country_code", "city", "file_name", "bigint(length(body)) AS body_chars")
+    return answers.selectExpr("country_code", "city", "file_name", "bigint(length(body)) AS body_chars")

@@ -1,13 +1,10 @@
 """What the raw-zone queries compute, stated in DuckDB SQL for the tests to compare against."""
 
-from gradmart.ingest.sql import CITY_WORKLIST, LATEST_RESPONSES, flat_postings
+from gradmart.ingest.sql import FETCH_RAW_DOCUMENTS, LOCATED_DOCUMENTS, flat_postings
 from gradmart.warehouse.sql import DATE_KEY, converted
 
 _FIRST_PAGES = f"""
-    SELECT w.country_code, city, file_name, if(status < 400, body, NULL) AS body
-    FROM ({CITY_WORKLIST}) w
-    LEFT JOIN ({LATEST_RESPONSES}) r
-           ON r.country_code = trim(w.country_code, ' ') AND city_name = trim(city, ' ') AND page = 1
+    SELECT country_code, city, file_name, if(status < 400, body, NULL) AS body FROM ({FETCH_RAW_DOCUMENTS})
 """
 
 INGEST_RAW_POSTINGS = f"SELECT * FROM ({_FIRST_PAGES}) WHERE body IS NOT NULL"
@@ -22,12 +19,7 @@ RESUME_RAW_INGEST = f"""
     FROM (SELECT *, file_name IN (FROM this_week) AS landed FROM ({_FIRST_PAGES}))
 """
 
-_WELL_NAMED_DOCUMENTS = """
-    SELECT DISTINCT document_id, country_name, currency_code, body,
-           file_name[strpos(file_name, '_') + 1 : length(file_name) - length('_raw.json')] AS city_name
-    FROM landed_documents JOIN country_mapping ON country_code = split_part(file_name, '_', 1)
-    WHERE ends_with(file_name, '_raw.json') AND city_name != ''
-"""
+_WELL_NAMED_DOCUMENTS = f"SELECT * FROM ({LOCATED_DOCUMENTS}) WHERE country_name IS NOT NULL AND city_name IS NOT NULL"
 
 LOAD_LANDED_POSTINGS = f"""
     SELECT document_id, position::INT AS position, country_name, city_name, job_id, title, company, contract_time,

@@ -62,16 +62,21 @@ def copy_to_database(warehouse: Warehouse, load: str, database: Database) -> lis
     logged = database.query(f"""SELECT "table" FROM "{LOAD_LOG}" WHERE "load" = '{load}'""").collect()
     due = [name for name in STAR_TABLES if (name,) not in logged]
     for name in due:
-        rows, transit = warehouse.read(name, load), f'"transit_{uuid.uuid4().hex}"'
-        database.append(rows.limit(0), f'"{name}"')
+        _copy_table(warehouse.read(name, load), name, load, database)
+    return due
+
+
+def _copy_table(rows: DataFrame, name: str, load: str, database: Database) -> None:
+    transit, columns = f'"transit_{uuid.uuid4().hex}"', ", ".join(f'"{column}"' for column in rows.columns)
+    for table in (f'"{name}"', transit):
+        database.append(rows.limit(0), table)
+    try:
         database.append(rows, transit)
         if database.query(f'SELECT COUNT(*) AS "rows" FROM {transit}').first()[0] != rows.count():
-            database.transact(f"DROP TABLE {transit}")
             raise RuntimeError(f"A retried task repeated rows of {name}. Nothing was added to it; copy again.")
-        columns = ", ".join(f'"{column}"' for column in rows.columns)
         database.transact(
             f'INSERT INTO "{name}" ({columns}) SELECT {columns} FROM {transit}',
             f"""INSERT INTO "{LOAD_LOG}" VALUES ('{load}', '{name}')""",
-            f"DROP TABLE {transit}",
         )
-    return due
+    finally:
+        database.transact(f"DROP TABLE {transit}")

@@ -30,9 +30,10 @@ DOUBLED_QUOTES = Dialect(quoted_text=r'(?:[^"]++|"")*+', escaped_character=r'"("
 def csv_records(files: DataFrame, file_id: str, names: Sequence[str], dialect: Dialect) -> DataFrame:
     """Split each ``csv_text`` into records, keeping the file's other columns.
 
-    Adds ``record_no`` (from 1; the header is 0), ``cells`` (the record's unquoted texts), ``header`` (the header's)
-    and ``places`` (where each of ``names`` first stands in the header, from 1, or 0). Lines end in LF or CRLF, blank
-    lines are skipped, and a quoted field may span lines. An empty file gives one header row without names.
+    Adds ``record_no`` (from 1; the header is 0), ``cells`` (the record's unquoted texts in the order of ``names``, null
+    where the header or the record lacks one), ``is_ragged`` (whether its field count differs from the header's) and
+    ``occurrences`` (how often the header has each name; the first counts). Lines end in LF or CRLF, blank lines are
+    skipped, and a quoted field may span lines. An empty file gives one header row without names.
 
     Only finding the record boundaries needs a file in one piece. Cells are split after the records have been spread
     over the cluster in chunks, so one very large file does not hold up the job.
@@ -43,21 +44,22 @@ def csv_records(files: DataFrame, file_id: str, names: Sequence[str], dialect: D
 
     split = files.select(*kept, F.regexp_extract_all("csv_text", F.lit(record), 1).alias("records"))
     headed = split.withColumn("header", _cells(F.coalesce(F.get("records", 0), F.lit("")), dialect))
-    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name).cast("int"))
-    records = headed.withColumn("places", places).select(
-        *kept, "header", "places", F.posexplode_outer("records").alias("record_no", "record")
+    wanted = F.lit(list(names))
+    layout = {
+        "width": F.size("header"),
+        "places": F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1),
+        "occurrences": F.transform(wanted, lambda name: F.size("header") - F.size(F.array_remove("header", name))),
+    }
+    lines = headed.withColumns(layout).select(*kept, *layout, F.posexplode_outer("records").alias("number", "record"))
+    chunk = F.floor(F.col("number") / _RECORDS_PER_CHUNK)
+    spread = lines.repartition(shuffle_partitions(files.sparkSession), file_id, chunk)
+    return spread.withColumn("fields", _cells(F.coalesce("record", F.lit("")), dialect)).selectExpr(
+        *kept,
+        "bigint(coalesce(number, 0)) AS record_no",
+        f"array({', '.join(f'get(fields, places[{index}])' for index in range(len(names)))}) AS cells",
+        "size(fields) != width AS is_ragged",
+        "occurrences",
     )
-    records = records.fillna({"record_no": 0, "record": ""})
-    chunk = F.floor(F.col("record_no") / _RECORDS_PER_CHUNK)
-    spread = records.repartition(shuffle_partitions(files.sparkSession), file_id, chunk)
-    return spread.select(
-        *kept, "header", "places", F.col("record_no").cast("long"), _cells(F.col("record"), dialect).alias("cells")
-    )
-
-
-def named_cells() -> Column:
-    """A record's cells in the order of the wanted names; null where the header or the record lacks one."""
-    return F.transform("places", lambda place: F.get("cells", place - 1))
 
 
 def _cells(record: Column, dialect: Dialect) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradmart.ingest.pagination import succeeded, with_outcome
 from gradmart.operators.joins import Lookup
-from gradmart.operators.running import min_after, running
+from gradmart.operators.running import next_value, running
 from gradmart.sources.search import REQUEST_KEY
 from gradmart.sources.tables import AppendTable, KeyedTable, batch_load_name
 from gradmart.streaming.runs import catch_up, maintain_aggregate, read_deliveries
@@ -19,7 +19,7 @@ _REQUEST_FIELDS = "response_id bigint, country_code string, city_name string, pa
 
 
 def stream_fetch_health(spark: SparkSession, inbox: str, target: str) -> DataFrame:
-    """Keep the failed, throttled and unreadable responses of every half hour, in windows that start ten minutes apart."""
+    """Keep the failed, throttled and unreadable responses of half-hour windows that start ten minutes apart."""
     responses = with_outcome(read_deliveries(spark, inbox, "search_pages")).select("fetched_at", "status", "outcome")
     windows = responses.groupBy(F.window("fetched_at", "30 minutes", "10 minutes")).agg(
         F.count("*").alias("responses"),
@@ -58,9 +58,9 @@ def stream_fetch_recoveries(spark: SparkSession, inbox: str, target: str) -> Dat
 
 def match_recoveries(responses: DataFrame) -> DataFrame:
     """The ``failed`` responses with ``recovered_by`` and ``recovered_at``, found by one sweep rather than by pairs."""
-    success = F.when(~F.col("failed"), F.struct("fetched_at", "response_id"))
+    marked = responses.withColumn("if_good", F.when(~F.col("failed"), F.struct("fetched_at", "response_id")))
     # At equal times a success sorts before a failure, so it does not count as coming after it.
-    swept = running(responses, REQUEST_KEY, ["fetched_at", "failed", "response_id"], success=min_after(success))
+    swept = running(marked, REQUEST_KEY, ["fetched_at", "failed", "response_id"], success=next_value("if_good"))
     in_time = F.when(F.col("success.fetched_at") <= F.col("fetched_at") + F.lit(RECOVERY_PERIOD), F.col("success"))
     recovery = {"recovered_by": in_time["response_id"], "recovered_at": in_time["fetched_at"]}
-    return swept.where("failed").withColumns(recovery).drop("success")
+    return swept.where("failed").withColumns(recovery).drop("if_good", "success")

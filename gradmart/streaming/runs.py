@@ -9,7 +9,7 @@ from gradmart.sources.tables import KeyedTable
 
 
 def read_deliveries(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """A stream of the Parquet files, with the columns of input table ``table``, that appear anywhere below ``inbox``."""
+    """A stream of the Parquet files, with the columns of input table ``table``, that appear below ``inbox``."""
     return spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(inbox)
 
 

@@ -4,7 +4,7 @@ Facts find their territory by country and city alone, so a place with k living-c
 times. ``gradmart.audits.places.territory_fanout_audit`` measures the effect.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,35 @@ from gradmart.warehouse.dimensions import ATTRIBUTE_COLUMNS, MAJOR_COLUMNS
 REJECTED_POSTING_FIELDS = "posting_no bigint, job_id string, country_name string, city_name string, reason string"
 
 
-def fact_education_cost(
-    costs: DataFrame, territories: DataFrame, majors: DataFrame, currencies: DataFrame
-) -> DataFrame:
-    """One numbered row per cost row and territory of its place. ``Exchange_Rate`` is a key, not a rate."""
+def with_cost_keys(costs: DataFrame, territories: DataFrame, majors: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Each cost row, once per territory of its place, with ``location``, ``UniversitiesID`` and ``CurrencyID``."""
     lookups = concurrently(
         costs.sparkSession,
-        partial(territory_lookup, territories, COST_PLACE),
-        partial(_key_lookup, majors, "UniversitiesID", MAJOR_COLUMNS),
         partial(_key_lookup, currencies, "CurrencyID", {"exchange_rate": "Money"}),
+        partial(_key_lookup, majors, "UniversitiesID", MAJOR_COLUMNS),
+        partial(territory_lookup, territories, COST_PLACE),
     )
-    keys = _attach_all(costs, lookups, "row_no").select(
+    return _attach_all(costs, lookups, "row_no")
+
+
+def with_posting_keys(
+    postings: DataFrame, territories: DataFrame, companies: DataFrame, attributes: DataFrame
+) -> DataFrame:
+    """Each posting, once per territory, with ``location``, ``CompaniesID`` and ``ContractTypeID``, null if unknown."""
+    lookups = concurrently(
+        postings.sparkSession,
+        partial(_key_lookup, attributes, "ContractTypeID", ATTRIBUTE_COLUMNS),
+        partial(_key_lookup, companies, "CompaniesID", {"company": "CompanyName"}),
+        partial(territory_lookup, territories, POSTING_PLACE),
+    )
+    return _attach_all(postings, lookups, "posting_no")
+
+
+def fact_education_cost(
+    costs: DataFrame, territories: DataFrame, majors: DataFrame, currencies: DataFrame
+) -> DataFrame:
+    """One numbered row per cost row and territory of its place. ``Exchange_Rate`` is a key, not a rate."""
+    keys = with_cost_keys(costs, territories, majors, currencies).select(
         "row_no",
         F.col("UniversitiesID").alias("University"),
         "location",
@@ -46,14 +64,9 @@ def fact_job_postings(
 
     Postings without a company or a territory are left out; ``rejected_job_facts`` lists them.
     """
-    lookups = concurrently(
-        converted.sparkSession,
-        partial(territory_lookup, territories, POSTING_PLACE),
-        partial(_key_lookup, companies, "CompaniesID", {"company": "CompanyName"}),
-        partial(_key_lookup, attributes, "ContractTypeID", ATTRIBUTE_COLUMNS),
-    )
     dated = converted.withColumn("created_at", date_key(posting_date("created_at")))
-    return _attach_all(dated.where(F.col("company").isNotNull()), lookups, "posting_no").selectExpr(
+    keyed = with_posting_keys(dated, territories, companies, attributes)
+    return keyed.where("location IS NOT NULL AND CompaniesID IS NOT NULL AND ContractTypeID IS NOT NULL").selectExpr(
         "job_id",
         "title",
         "location",
@@ -92,7 +105,5 @@ def _key_lookup(dimension: DataFrame, key: str, columns: dict[str, str]) -> Look
 
 
 def _attach_all(rows: DataFrame, lookups: list[Lookup], row_id: str) -> DataFrame:
-    # The territory, which is listed first, multiplies rows and is therefore joined last.
-    for lookup in reversed(lookups):
-        rows = lookup.attach(rows, [row_id], "inner")
-    return rows
+    """Join the lookups in turn. Callers put the territory last, because it multiplies rows."""
+    return reduce(lambda keyed, lookup: lookup.attach(keyed, [row_id], keys_as_in=rows), lookups, rows)

@@ -1,5 +1,8 @@
 """The warehouse's tables and loads as queries over a folder of input tables."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,26 +53,28 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_education_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study-cost fact, with keys to program, territory and currency."""
     costs = read_input(spark, data_dir, "education_costs")
-    keyed = concurrently(
-        spark,
-        lambda: dimensions.territory_keys(costs),
-        lambda: dimensions.dim_major(costs),
-        lambda: dimensions.currency_keys(costs),
-    )
-    return facts.fact_education_cost(costs, *keyed)
+    return facts.fact_education_cost(costs, *concurrently(spark, *_cost_dimensions(costs)))
 
 
 def fact_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job-posting fact, with dollar salaries and keys to territory, company, attributes and date."""
     costs, postings = read_inputs(spark, data_dir, "education_costs", "job_postings")
-    parts = concurrently(
-        spark,
-        lambda: salaries.normalize_salaries(postings, salaries.rate_lookup(costs)),
-        lambda: dimensions.territory_keys(costs),
-        lambda: dimensions.dim_companies(postings),
-        lambda: dimensions.dim_attributes(postings),
-    )
-    return facts.fact_job_postings(*parts)
+    rates, *keyed = concurrently(spark, partial(salaries.rate_lookup, costs), *_posting_dimensions(costs, postings))
+    return facts.fact_job_postings(salaries.normalize_salaries(postings, rates), *keyed)
+
+
+def trace_cost_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension keys that each cost row resolves to, to trace a fact row back to its source."""
+    costs = read_input(spark, data_dir, "education_costs")
+    keyed = facts.with_cost_keys(costs, *concurrently(spark, *_cost_dimensions(costs)))
+    return keyed.selectExpr("row_no", "location AS TeritoryID", "UniversitiesID", "CurrencyID")
+
+
+def trace_posting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension keys that each posting resolves to, or fails to, to trace a fact row back to its source."""
+    costs, postings = read_inputs(spark, data_dir, "education_costs", "job_postings")
+    keyed = facts.with_posting_keys(postings, *concurrently(spark, *_posting_dimensions(costs, postings)))
+    return keyed.selectExpr("posting_no", "location AS TeritoryID", "CompaniesID", "ContractTypeID")
 
 
 def rejected_job_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +102,16 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         written = warehouse.append(costs, postings, load, max_tables)
         written_by = F.when(F.col("table_name").isin(written), run).otherwise(written_by)
     return warehouse.summary(load).select("table_name", "load_order", written_by.alias("written_by_run"), "row_count")
+
+
+def _cost_dimensions(costs: DataFrame) -> list[Callable[[], DataFrame]]:
+    builders = (dimensions.territory_keys, dimensions.dim_major, dimensions.currency_keys)
+    return [partial(build, costs) for build in builders]
+
+
+def _posting_dimensions(costs: DataFrame, postings: DataFrame) -> list[Callable[[], DataFrame]]:
+    return [
+        partial(dimensions.territory_keys, costs),
+        partial(dimensions.dim_companies, postings),
+        partial(dimensions.dim_attributes, postings),
+    ]

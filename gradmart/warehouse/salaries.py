@@ -30,7 +30,7 @@ def normalize_salaries(postings: DataFrame, rates: Lookup, row_id: Sequence[str]
 
 
 def with_dollar_salaries(rated: DataFrame) -> DataFrame:
-    """Set ``salary_min_usd``, ``salary_max_usd`` and ``salary_mean_usd`` from the local bounds and ``exchange_rate``."""
+    """Set ``salary_min_usd``, ``salary_max_usd`` and ``salary_mean_usd`` from the bounds and ``exchange_rate``."""
     rate = F.col("exchange_rate")
     bounds = rated.withColumns({f"{name}_usd": to_usd(F.col(name), rate) for name in ("salary_min", "salary_max")})
     return bounds.withColumn("salary_mean_usd", salary_midpoint(F.col("salary_min_usd"), F.col("salary_max_usd")))

@@ -3,7 +3,9 @@
 POSTING_DATE = r"if(regexp_matches(created_at, '^\d{4}-\d{2}-\d{2}'), try_cast(created_at[:10] AS DATE), NULL)"
 DATE_KEY = f"coalesce(strftime({POSTING_DATE}, '%Y%m%d')::INT, 0)"
 
-FIRST_RATES = "SELECT country AS country_name, first(exchange_rate ORDER BY row_no) AS rate FROM education_costs GROUP BY 1"
+FIRST_RATES = """
+    SELECT country AS country_name, first(exchange_rate ORDER BY row_no) AS rate FROM education_costs GROUP BY 1
+"""
 
 
 def converted(postings: str, rates: str = FIRST_RATES) -> str:
@@ -67,10 +69,8 @@ DIM_DATE = f"""
     FROM job_postings WHERE DateID != 0
 """
 
-FACT_EDUCATION_COST = f"""
-    SELECT row_number() OVER (ORDER BY row_no, TeritoryID) AS EducationID, UniversitiesID AS University,
-           TeritoryID AS location, tuition_usd AS Tuition_USD, visa_fee_usd AS Visa_Fee_USD,
-           insurance_usd AS Insurance_USD, rent_usd AS Rent_USD, CurrencyID AS Exchange_Rate
+_KEYED_COSTS = f"""
+    SELECT e.*, TeritoryID, UniversitiesID, CurrencyID
     FROM education_costs e
     JOIN ({DIM_TERRITORY}) t ON e.country IS NOT DISTINCT FROM t.Country AND e.city IS NOT DISTINCT FROM t.City
     JOIN ({DIM_MAJOR}) m
@@ -79,15 +79,31 @@ FACT_EDUCATION_COST = f"""
     JOIN ({DIM_CURRENCY}) c ON e.exchange_rate IS NOT DISTINCT FROM c.Money
 """
 
+_KEYED_POSTINGS = f"""
+    SELECT p.*, TeritoryID, CompaniesID, ContractTypeID
+    FROM ({CONVERTED_POSTINGS}) p
+    LEFT JOIN ({DIM_TERRITORY}) ON country_name = Country AND city_name IS NOT DISTINCT FROM City
+    LEFT JOIN ({DIM_COMPANIES}) ON p.company = CompanyName
+    JOIN ({DIM_ATTRIBUTES})
+      ON contract_time IS NOT DISTINCT FROM ContractTime AND category IS NOT DISTINCT FROM JobCategory
+"""
+
+TRACE_COST_KEYS = f"SELECT row_no, TeritoryID, UniversitiesID, CurrencyID FROM ({_KEYED_COSTS})"
+
+TRACE_POSTING_KEYS = f"SELECT posting_no, TeritoryID, CompaniesID, ContractTypeID FROM ({_KEYED_POSTINGS})"
+
+FACT_EDUCATION_COST = f"""
+    SELECT row_number() OVER (ORDER BY row_no, TeritoryID) AS EducationID, UniversitiesID AS University,
+           TeritoryID AS location, tuition_usd AS Tuition_USD, visa_fee_usd AS Visa_Fee_USD,
+           insurance_usd AS Insurance_USD, rent_usd AS Rent_USD, CurrencyID AS Exchange_Rate
+    FROM ({_KEYED_COSTS})
+"""
+
 FACT_JOB_POSTINGS = f"""
     SELECT job_id, title, TeritoryID AS location, ContractTypeID AS contract_attributes, salary_min_usd AS salary_min,
            salary_mean_usd AS salary_mean, salary_max_usd AS salary_max, url, CompaniesID AS company,
            {DATE_KEY} AS created_at, 1 AS is_active
-    FROM ({CONVERTED_POSTINGS}) p
-    JOIN ({DIM_TERRITORY}) ON country_name = Country AND city_name IS NOT DISTINCT FROM City
-    JOIN ({DIM_COMPANIES}) ON p.company = CompanyName
-    JOIN ({DIM_ATTRIBUTES})
-      ON contract_time IS NOT DISTINCT FROM ContractTime AND category IS NOT DISTINCT FROM JobCategory
+    FROM ({_KEYED_POSTINGS}) WHERE TeritoryID IS NOT NULL AND CompaniesID IS NOT NULL
 """
 
 REJECTED_JOB_FACTS = """

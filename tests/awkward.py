@@ -11,7 +11,7 @@ from gradmart.schemas import COST_COLUMNS, COST_HEADERS
 from tests.support import day
 
 LONG_CITY = "Ж" * 250
-CITIES = ["Port", "Port", "Port", "Port ", "", None, "a/b+c%2F:d_e", "Zürich", "Zürich", "~*😀", "～", LONG_CITY]
+CITIES = ["Port", "Port", "Port", "Port ", "", None, "a/b+c%2F:d_e", "Zürich", "Zu\u0308rich", "~*😀", "～", LONG_CITY]
 COUNTRIES = ["Aland", "Aland", "Aland", "Bland", "Cland", "Dland", "ALAND", "", "Nowhere"]
 COMPANIES = [
     "Acme Group", "ACME  GROUP", " acme group", "Acme Groups", "Acme Grop", "Acme Grouq", "Éclair Ltd", "éclair Ltd",
@@ -26,6 +26,7 @@ CREATED = [
     "2026-6-1", " 2026-06-01", "last week", "", None,
 ]
 POSITIONS = [(10.0, 179.97), (10.0, -179.97), (89.96, 10.0), (89.96, -170.0), (-0.01, -0.01), (-0.01, -0.01)]
+LAST_POSTING = {"job_id": None, "fetched_at": day(75)}
 DAMAGED_BODIES = [
     "", "\n", "<html>", '{"results": [{"id": "1"}', '{"results": [{"id": "1"}]} junk', '{"results": [{"id": "1"}]}]',
     "null", '[{"results": [{}]}]', "{}", '{"results": null}', '{"results": []}', '{"results": {"id": "1"}}',
@@ -43,7 +44,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "education_costs": _numbered(draw, "row_no", _first_rates(draw) + [_cost(draw) for _ in range(150)] * 2),
         "cost_uploads": _numbered(draw, "upload_id", [_cost_file(draw, '\\"', "\\\\") for _ in range(30)]),
         "cost_exports": _numbered(draw, "export_id", [_cost_file(draw, '""', "\\") for _ in range(20)]),
-        "job_postings": _numbered(draw, "posting_no", [_posting(draw) for _ in range(1500)] + [{"fetched_at": day(75)}]),
+        "job_postings": _numbered(draw, "posting_no", [_posting(draw) for _ in range(1500)] + [LAST_POSTING]),
         "search_pages": _numbered(draw, "response_id", [_response(draw) for _ in range(400)]),
         "landed_documents": documents + documents[:10],
         "loaded_companies": _numbered(draw, "companies_id", [{"company_name": name} for name in ("Tiny", "Tiny", "X")]),

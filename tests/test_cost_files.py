@@ -1,15 +1,17 @@
 """Reading cost files. The damaged files here are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 
 from gradmart.ingest import queries
-from gradmart.ingest.cost_files import check_uploads, parse_cost_exports, read_cost_exports
+from gradmart.ingest.cost_files import check_uploads, faulty_upload_cells, parse_cost_exports, read_cost_exports
 from gradmart.maintenance.queries import upsert_education_costs
 from gradmart.plans.staging import CostStaging, stage_education_costs
 from gradmart.schemas import COST_COLUMNS, COST_HEADERS
 from gradmart.sources.inputs import read_input
 from tests.plain_csv import examine_upload, export_rows
-from tests.support import HEADER, assert_same_rows, read_rows, write_texts
+from tests.support import HEADER, assert_same_rows, read_rows, table, write_texts
 
 RECORD = "UK,London,Alpha,Law,Master,1,30000,80,1800,500,800,0.8"
 
@@ -31,6 +33,20 @@ def test_uploads_match_a_plain_reader(spark, tables_dir):
     assert_same_rows(staged.select("upload_id", "record_no", *COST_HEADERS), expected)
 
 
+def test_faulty_cells_add_up_to_the_verdicts(spark, tables_dir):
+    faults = Counter((row.upload_id, row.fault) for row in queries.faulty_upload_cells(spark, tables_dir).collect())
+    for file in read_rows(tables_dir, "cost_uploads"):
+        kinds = ("missing_column", "repeated_column", "ragged", "not_a_number", "too_long")
+        missing, repeated, *in_records = (faults[file["upload_id"], kind] for kind in kinds)
+        assert (missing + repeated == 0, *in_records) == examine_upload(file["csv_text"])[0][1:5]
+
+
+def test_a_faulty_cell_is_named_and_quoted(spark):
+    uploads = table(spark, "cost_uploads", [{"csv_text": f"{HEADER}\nUK\n{RECORD.replace('1800', 'ask')}"}])
+    expected = [(1, 1, None, "ragged", None), (1, 2, "Rent_USD", "not_a_number", "ask")]
+    assert_same_rows(faulty_upload_cells(uploads, "upload_id"), expected)
+
+
 def test_upsert_matches_applying_the_rows_one_by_one(spark, tables_dir):
     def by_offer(rows):
         return {row[:6]: row for row in rows}
@@ -48,7 +64,7 @@ def test_upsert_matches_applying_the_rows_one_by_one(spark, tables_dir):
 
 def test_stray_quotes_byte_order_marks_and_huge_fields(spark, tmp_path):
     huge = '""x,\n' * 50_000
-    text = f'﻿City,University\n5" Town,"Old" Hall\nLone\rReturn,"{huge}"\n"Unclosed,Last'
+    text = f'\ufeffCity,University\n5" Town,"Old" Hall\nLone\rReturn,"{huge}"\n"Unclosed,Last'
     rows = read_cost_exports(spark, write_texts(tmp_path, {"costs.csv": text})).orderBy("record_no").collect()
     assert [(row.City, row.University) for row in rows] == [
         ('5" Town', "Old Hall"),

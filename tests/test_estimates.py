@@ -60,7 +60,8 @@ def assert_frequent_employers(found, counts):
     total, reported = counts.total(), {row.company for row in found}
     assert {name for name, count in counts.items() if count >= 0.002 * total} <= reported
     assert all(counts[name] >= 0.001 * total for name in reported)
-    assert all(row.total_rows == total and abs(row.estimated_rows - counts[row.company]) <= 0.001 * total for row in found)
+    for row in found:
+        assert row.total_rows == total and abs(row.estimated_rows - counts[row.company]) <= 0.001 * total
 
 
 def test_frequent_employers(spark, tables_dir):
@@ -87,7 +88,8 @@ def test_rolling_adverts(spark, tables_dir):
 
     rows = queries.approx_rolling_adverts(spark, tables_dir).collect()
     assert {row[:2]: row.posting_rows for row in rows} == {week: len(ids) for week, ids in seen.items()}
-    assert all(close(row.adverts_4_weeks, distinct(row, 28)) and close(row.adverts_to_date, distinct(row, 999)) for row in rows)
+    for row in rows:
+        assert close(row.adverts_4_weeks, distinct(row, 28)) and close(row.adverts_to_date, distinct(row, 999))
 
 
 def test_weekly_summaries_merge_across_loads_and_stay_small(spark, tmp_path):

@@ -8,7 +8,7 @@ from gradmart.functions.dates import date_key, posting_date, week_start
 from gradmart.functions.money import coerce_rate, salary_midpoint, to_usd
 from gradmart.functions.text import decimal_number, plain_name, words
 
-LONGEST = 2**63 - 1
+LIMIT = 2**63 - 1
 
 
 def check(spark, schema, expression, cases):
@@ -38,7 +38,7 @@ def test_salaries_are_truncated_before_and_after_averaging(spark):
 
 
 def test_midpoint_does_not_overflow(spark):
-    cases = [(LONGEST, LONGEST, LONGEST), (LONGEST, LONGEST - 1, LONGEST - 1), (-LONGEST, -LONGEST - 1, -LONGEST), (-4, 3, 0)]
+    cases = [(LIMIT, LIMIT, LIMIT), (LIMIT, LIMIT - 1, LIMIT - 1), (-LIMIT, -LIMIT - 1, -LIMIT), (-4, 3, 0)]
     check(spark, "low long, high long", salary_midpoint(F.col("low"), F.col("high")), cases)
 
 

@@ -19,8 +19,8 @@ def test_merging_companies_again_adds_nothing(spark, tmp_path):
 
 def test_current_postings_ignore_a_repeated_batch_and_a_late_older_row(spark, tmp_path):
     sightings = [("a", 8, None), ("b", 1, "only"), ("a", 0, "older"), (None, 9, "no id")]
-    postings = table(spark, "job_postings", [{"job_id": i, "fetched_at": day(at), "title": t} for i, at, t in sightings])
-    current = CurrentPostings(spark, str(tmp_path))
+    seen = [{"job_id": job_id, "fetched_at": day(at), "title": title} for job_id, at, title in sightings]
+    postings, current = table(spark, "job_postings", seen), CurrentPostings(spark, str(tmp_path))
     for batch, rows in [(0, "posting_no <= 2"), (1, "posting_no > 2"), (1, "posting_no > 2"), (0, "posting_no <= 2")]:
         current.apply(postings.where(rows), batch)
     found = current.read().select("job_id", "title", "first_seen", "last_seen", "sightings", "is_active")
@@ -42,7 +42,7 @@ def test_landed_adverts_update_only_when_newer(spark, tmp_path):
 
 
 def test_merging_uploads_again_changes_nothing(spark, tmp_path):
-    costs = table(spark, "education_costs", [{"city": "York", "tuition_usd": 1.0}, {"city": "York", "tuition_usd": 2.0}])
+    costs = table(spark, "education_costs", [{"city": "York", "tuition_usd": tuition} for tuition in (1.0, 2.0)])
     uploads = table(spark, "cost_uploads", [{"csv_text": f"{HEADER}\n,York,,,,,,,,,,\n,Bath,,,,,5,,,,,"}])
     for actions in (("updated", "inserted"), ("unchanged", "unchanged")):
         merged = upsert_education_costs(costs, uploads, str(tmp_path)).select("City", "Tuition_USD", "action")

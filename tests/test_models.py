@@ -88,7 +88,8 @@ def test_segments_are_tight_ordered_and_repeatable(spark, sample_dir):
 @pytest.mark.parametrize("tuitions", [[1.0], [1.0, 2.0], [1.0] * 60 + [1.001, 1.002, 1.003, 9000.0]])
 def test_few_distinct_cities_each_get_a_segment(spark, tuitions):
     same = {"country": "UK", "rent_usd": 0.1, "living_cost_index": 0.3}
-    costs = table(spark, "education_costs", [{**same, "city": str(n), "tuition_usd": t} for n, t in enumerate(tuitions)])
+    cities = [{**same, "city": str(number), "tuition_usd": tuition} for number, tuition in enumerate(tuitions)]
+    costs = table(spark, "education_costs", cities)
     found = segments.segment_study_cities(costs).select("median_tuition", "segment").distinct()
     assert_same_rows(found, [(tuition, segment) for segment, tuition in enumerate(sorted(set(tuitions)), 1)])
 
@@ -132,7 +133,7 @@ def test_titles_of_the_same_work_share_an_occupation(spark):
         "***": (None, None),
     }
     common = {"Data Analyst": ("data analyst", None), "Data Engineer": ("data engineer", None)}
-    postings = adverts(spark, *((10, title, 1.0) for title in common), *((1, title, 1.0) for title in [*variants, None]))
+    postings = adverts(spark, *((10 if title in common else 1, title, 1.0) for title in [*common, *variants, None]))
     assert {row.title: row[1:3] for row in occupations.title_occupations(postings).collect()} == variants | common
 
 
@@ -140,11 +141,16 @@ def test_a_program_gets_the_pay_of_adverts_that_never_name_it(spark):
     postings = adverts(spark, (5, "Actuary, Statistics", None), (4, "Actuary", 300.0), (11, "Clerk", 100.0))
     price = {"duration_years": 1.0, "tuition_usd": 400.0, "rent_usd": 0.0, "visa_fee_usd": 0.0, "insurance_usd": 0.0}
     courses = [("UK", "STATISTICS"), ("UK", "Drama"), ("Peru", "Statistics")]
-    costs = table(spark, "education_costs", [{**price, "country": country, "program": name} for country, name in courses])
+    costs = table(spark, "education_costs", [{**price, "country": land, "program": name} for land, name in courses])
 
     matched = careers.match_programs_to_careers(costs, postings)
-    expected = [("STATISTICS", "actuary", 9, 200.0, 2.0), ("Drama", None, 0, 100.0, 4.0), ("Statistics", "actuary", 9, None, None)]
-    assert_same_rows(matched.select("program", "main_career", "career_adverts", "expected_pay", "payback_years"), expected)
+    expected = [
+        ("STATISTICS", "actuary", 9, 200.0, 2.0),
+        ("Drama", None, 0, 100.0, 4.0),
+        ("Statistics", "actuary", 9, None, None),
+    ]
+    columns = ("program", "main_career", "career_adverts", "expected_pay", "payback_years")
+    assert_same_rows(matched.select(*columns), expected)
     assert_same_rows(careers.program_career_paths(costs, postings), [("statistics", "actuary", 5, 9, 1.0, 20 / 9)])
     pay = [("actuary", "UK", 300.0, 3.0, 4), ("clerk", "UK", 100.0, 1.0, 11)]
     assert_same_rows(occupations.occupation_pay_by_country(costs, postings), pay)

@@ -17,7 +17,7 @@ from gradmart.operators.numbering import row_sequence, shuffle_rows, surrogate_k
 from gradmart.operators.pagerank import bipartite_pagerank
 from gradmart.operators.proximity import within_radius
 from gradmart.operators.quantiles import ALL_ROWS, exact_quantiles
-from gradmart.operators.running import group_sum, max_before, min_after, running, sum_so_far
+from gradmart.operators.running import group_sum, max_before, next_value, running, sum_so_far
 from gradmart.operators.spelling import one_edit_pairs
 from gradmart.operators.totals import rollup_by_depth
 from tests.support import assert_same_rows
@@ -95,7 +95,7 @@ def test_running_measures_cross_slices(spark):
         so_far=sum_so_far(value),
         total=group_sum(value),
         best=max_before(value),
-        next_at=min_after(F.col("at")),
+        next_at=next_value("at"),
     )
 
     def expected(key, at, own):

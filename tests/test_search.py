@@ -3,6 +3,7 @@
 import json
 import sys
 import time
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -92,7 +93,7 @@ def test_paging_stops_at_the_first_bad_page_and_sends_nothing_twice(spark, servi
         "Silent": ["failed"],
     }
     expected = [(city, page, outcome) for city in outcomes for page, outcome in enumerate(outcomes[city], 1)]
-    locations = spark.createDataFrame([("gb", city) for city in [*script, None]], "country_code string, city_name string")
+    locations = spark.createDataFrame([("gb", city) for city in [*script, None]], ["country_code", "city_name"])
     for _ in range(2):
         responses = fetch_paginated(locations, service.transport(script), str(tmp_path / "crawl"))
         assert_same_rows(responses.select("city_name", "page", "outcome"), expected)
@@ -100,7 +101,8 @@ def test_paging_stops_at_the_first_bad_page_and_sends_nothing_twice(spark, servi
     calls = service.calls()
     assert_same_rows([(call["city"], call["page"]) for call in calls], [row[:2] for row in expected])
     assert all(call["params"] == CREDENTIALS for call in calls)
-    assert "https://jobs.example/gb/search/2?results_per_page=50&where=Long&what=data" in [call["url"] for call in calls]
+    urls = [call["url"] for call in calls]
+    assert "https://jobs.example/gb/search/2?results_per_page=50&where=Long&what=data" in urls
     assert "made-up" not in f"{responses.collect()} {service.transport({})}"
 
 
@@ -124,7 +126,8 @@ def test_landing_replaces_on_success_and_keeps_on_failure(spark, service, tmp_pa
     uploads = write_texts(tmp_path / "uploads", {"a/costs.csv": HEADER + records})
     transport = service.transport({"York": [(200, "<html>\n")], "Bath": [(503, "busy")], "São Paulo": [(200, "")]})
 
-    documents = refresh_raw_zone(spark, uploads, str(tmp_path / "staged"), country_lookup(spark), transport, str(landing))
+    mapping = country_lookup(spark)
+    documents = refresh_raw_zone(spark, uploads, str(tmp_path / "staged"), mapping, transport, str(landing))
     expected = [
         ("gb_York_raw.json", "<html>\n", "replaced"),
         ("gb_Bath_raw.json", "old", "kept_failed"),
@@ -154,8 +157,9 @@ def test_resuming_asks_only_for_what_this_week_lacks(spark, service, tmp_path):
 
 
 def test_any_name_and_body_survive_landing(spark, tmp_path):
-    names = ["", ".", "..", "_x", "../up", "a/b", "a%2Fb", "%-", "%-/%-", "a:b*[c]", "nul\0", "x.gz", "😀/" * 150, "." * 300]
-    documents = [(name, body) for name, body in zip(names, ["", "\n", "a\r\nb", "﻿😀", "\0"] * 3)]
+    names = ["", ".", "..", "_x", "../up", "a/b", "a%2Fb", "%-", "%-/%-", "a:b*[c]", "nul\0", "x.gz"]
+    names += ["😀/" * 150, "." * 300]
+    documents = [(name, body) for name, body in zip(names, ["", "\n", "a\r\nb", "\ufeff😀", "\0"] * 3)]
     folder = tmp_path / "with space%20"
     assert land_documents(spark.createDataFrame(documents, "file_name string, body string"), str(folder)) == len(names)
     assert_same_rows(read_documents(spark, str(folder)).select("file_name", "body"), documents)
@@ -186,6 +190,16 @@ def test_unusable_documents_are_quarantined_with_a_reason(spark, tmp_path):
     assert_same_rows(loaded.quarantine.select("document_id", "reason"), reasons)
 
 
+def test_exploded_results_keep_every_field(spark, tables_dir):
+    expected = {}
+    for page in read_rows(tables_dir, "search_pages"):
+        with suppress(ValueError, TypeError, KeyError):
+            elements = json.loads(page["body"])["results"] if page["status"] < 400 else []
+            expected |= {(page["response_id"], n): one for n, one in enumerate(elements, 1) if isinstance(one, dict)}
+    found = queries.explode_results(spark, tables_dir).collect()
+    assert {row[:2]: json.loads(row.posting) for row in found} == expected
+
+
 def test_the_last_of_two_equal_keys_counts(spark):
     documents = spark.createDataFrame([('{"results": [{"title": "first", "title": "last"}]}',)], "body string")
     assert flatten_postings(documents).first().title == "last"
@@ -195,5 +209,6 @@ def test_location_worklist_ranks_every_supported_location_once(spark, tables_dir
     codes = {row["country_name"]: row["country_code"] for row in read_rows(tables_dir, "country_mapping")}
     costs = [row for row in read_rows(tables_dir, "education_costs") if row["country"] in codes]
     worklist = queries.location_worklist(spark, tables_dir).collect()
-    assert_same_rows([row[:3] for row in worklist], {(row["country"], row["city"], codes[row["country"]]) for row in costs})
+    expected = {(row["country"], row["city"], codes[row["country"]]) for row in costs}
+    assert_same_rows([row[:3] for row in worklist], expected)
     assert sorted(row.location_rank for row in worklist) == list(range(1, len(worklist) + 1))

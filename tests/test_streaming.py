@@ -133,14 +133,15 @@ def test_recoveries_are_found_in_any_order_of_arrival(stream):
 
 def test_an_older_document_never_replaces_a_newer_one(stream):
     batches = [(1, "a", day(7), "new"), (2, "b", day(0), "old")], [(3, "a", day(0), "late"), (4, "b", day(0), "")]
-    latest = stream(deliveries.stream_latest_documents, "landed_documents", "document_id file_name landed_at body", *batches)
+    columns = "document_id file_name landed_at body"
+    latest = stream(deliveries.stream_latest_documents, "landed_documents", columns, *batches)
     assert_same_rows(latest, [("a", 1, day(7), "new"), ("b", 4, day(0), "")])
 
 
 def test_a_document_is_staged_once_across_runs(spark, stream, tmp_path):
     first, late = (9, "n" * 300, "{}\n"), (2, "n", "{}\n")
-    job = deliveries.ingest_weekly_incremental
-    staged = stream(job, "landed_documents", "document_id file_name body", [first, first], [first, late], [late]).collect()
+    job, batches = deliveries.ingest_weekly_incremental, ([first, first], [first, late], [late])
+    staged = stream(job, "landed_documents", "document_id file_name body", *batches).collect()
     assert_same_rows([row[:4] for row in staged], [(9, 1, "{}\n", "n" * 255), (2, 2, "{}\n", "n")])
     assert len({row.LoadDate for row in staged} - {None}) == 2
 

@@ -1,7 +1,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from gradmart.session import shared_folder
 from gradmart.sources.tables import AppendTable, KeyedTable, PartitionedTable
@@ -12,7 +11,7 @@ FIELDS = "name string, amount bigint"
 
 def test_a_load_appears_once_and_a_failed_one_not_at_all(spark, tmp_path):
     table = AppendTable(spark, tmp_path / "table", FIELDS)
-    failing = spark.range(8).select(F.lit("x").alias("name"), F.expr("if(id < 7, id, raise_error('lost'))").alias("amount"))
+    failing = spark.range(8).selectExpr("'x' AS name", "if(id < 7, id, raise_error('lost')) AS amount")
     with pytest.raises(Exception, match="lost"):
         table.append(failing, "first")
     table.draft(spark.createDataFrame([("never published", 0)], FIELDS))

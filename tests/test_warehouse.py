@@ -32,7 +32,7 @@ def posting(job_id, company, created, **more):
 
 ANSWERS = {
     ("gb", "London"): results(
-        posting("1", "Acme", "2026-06-01T08:00:00Z", salary_min=40001, salary_max=60002, latitude=51.5, longitude=-0.25),
+        posting("1", "Acme", "2026-06-01T08:00Z", salary_min=40001, salary_max=60002, latitude=51.5, longitude=-0.25),
         {"id": "2", "salary_min": 30001},
     ),
     ("ca", "London"): results(
@@ -139,8 +139,9 @@ def test_a_load_that_dies_before_publishing_a_table_is_finished_exactly(spark, t
     restarted = Warehouse(spark, str(tmp_path))
     assert restarted.append(costs, postings, "weekly") == list(STAR_TABLES)[4:]
     assert restarted.append(costs, postings, "weekly") == []
-    statements = [sql.DIM_TERRITORY, sql.DIM_MAJOR, sql.DIM_COMPANIES, sql.DIM_ATTRIBUTES, sql.DIM_DATE, sql.DIM_CURRENCY]
-    for name, statement in zip(STAR_TABLES, [*statements, sql.FACT_EDUCATION_COST, sql.FACT_JOB_POSTINGS]):
+    first_run = [sql.DIM_TERRITORY, sql.DIM_MAJOR, sql.DIM_COMPANIES, sql.DIM_ATTRIBUTES]
+    second_run = [sql.DIM_DATE, sql.DIM_CURRENCY, sql.FACT_EDUCATION_COST, sql.FACT_JOB_POSTINGS]
+    for name, statement in zip(STAR_TABLES, first_run + second_run):
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)).drop("load"), statement, data_dir)
 
 
