@@ -20,6 +20,9 @@ _QUANTILE_SKETCH_SIZE = 1000
 # Counters kept for frequent employers. A count is then off by under 0.03% of all rows.
 _EMPLOYER_COUNTERS = 10_000
 
+# A large group has a sketch from every input split. These are first merged in lanes of this many, on different tasks.
+SPLITS_PER_LANE = 256
+
 
 def approx_distinct_postings(postings: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct adverts and employers per country and category, per country, and overall.
@@ -28,7 +31,7 @@ def approx_distinct_postings(postings: DataFrame) -> DataFrame:
     """
     levels, counted = ("country_name", "category"), {"adverts": "job_id", "companies": "company"}
     sketches = (F.theta_sketch_agg(_hashed(column), _SKETCH_BITS).alias(name) for name, column in counted.items())
-    groups = postings.groupBy(*levels).agg(F.count("*").alias("posting_rows"), *sketches)
+    groups = postings.groupBy(*levels, _lane()).agg(F.count("*").alias("posting_rows"), *sketches)
     estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted)
     rows = F.coalesce(F.sum("posting_rows"), F.lit(0)).alias("posting_rows")
     return rollup_by_depth(groups, levels, [rows, *estimates])
@@ -40,7 +43,9 @@ def approx_salary_quantiles(costs: DataFrame, postings: DataFrame) -> DataFrame:
     converted = normalize_salaries(postings, rate_lookup(costs))
     paid = drop_nulls_after_computing(converted.withColumn("pay", positive("salary_mean_usd")), "pay")
     sketch = F.kll_sketch_agg_bigint("pay", _QUANTILE_SKETCH_SIZE).alias("sketch")
-    groups = paid.groupBy("country_name", "category").agg(F.count("*").alias("paid_rows"), sketch)
+    lanes = paid.groupBy("country_name", "category", _lane()).agg(F.count("*").alias("paid_rows"), sketch)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch")
+    groups = lanes.groupBy("country_name", "category").agg(F.sum("paid_rows").alias("paid_rows"), merged)
     estimates = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(at)) for name, at in fractions.items()}
     return groups.withColumns(estimates).drop("sketch")
 
@@ -50,9 +55,12 @@ def approx_frequent_employers(postings: DataFrame, share: float = 0.002) -> Data
     if share < 20 / _EMPLOYER_COUNTERS:
         raise ValueError(f"The sketch cannot tell shares below {20 / _EMPLOYER_COUNTERS} apart.")
     cut = 0.75 * share
-    sketch = postings.where(F.col("company").isNotNull()).selectExpr(
-        f"approx_top_k(company, {int(2 / cut)}, {_EMPLOYER_COUNTERS}) AS frequent", "count(*) AS total_rows"
-    )
+    by_lane = postings.where(F.col("company").isNotNull()).groupBy(_lane())
+    counters = F.expr(f"approx_top_k_accumulate(company, {_EMPLOYER_COUNTERS})")
+    lanes = by_lane.agg(counters.alias("counters"), F.count("*").alias("rows"))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(counters, {_EMPLOYER_COUNTERS}), {int(2 / cut)})")
+    # Without a grouping, Spark would also combine in the tasks that have no lane, and fail there.
+    sketch = lanes.groupBy(F.lit(True)).agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
     employers = sketch.selectExpr("inline(frequent) AS (company, estimated_rows)", "total_rows")
     return employers.where(F.col("estimated_rows") >= cut * F.col("total_rows"))
 
@@ -65,21 +73,28 @@ class WeeklySummaries:
 
     def add(self, postings: DataFrame, load: str | None = None) -> None:
         """Summarize postings that have not been added before; a named ``load`` is added only once."""
-        weeks = identified(postings).groupBy("country_name", week_start("fetched_at").alias("week_start"))
+        by_lane = identified(postings).groupBy("country_name", week_start("fetched_at").alias("week_start"), _lane())
         ids = F.hll_sketch_agg(_hashed("job_id"), _SKETCH_BITS)
-        self.table.append(weeks.agg(F.count("*").alias("posting_rows"), ids.alias("ids")), load)
+        self.table.append(_merged_weeks(by_lane.agg(F.count("*").alias("posting_rows"), ids.alias("ids"))), load)
 
     def rolling_adverts(self) -> DataFrame:
         """Estimated distinct adverts per country over four calendar weeks and to date, from the summaries alone."""
-        by_week = self.table.read().groupBy("country_name", "week_start")
-        weeks = by_week.agg(F.sum("posting_rows").alias("posting_rows"), F.hll_union_agg("ids").alias("ids"))
         in_order = Window.partitionBy("country_name").orderBy(F.unix_date("week_start"))
         days_back = {"adverts_4_weeks": -21, "adverts_to_date": Window.unboundedPreceding}
         estimates = {
             name: F.hll_sketch_estimate(F.hll_union_agg("ids").over(in_order.rangeBetween(start, 0)))
             for name, start in days_back.items()
         }
-        return weeks.withColumns(estimates).drop("ids")
+        return _merged_weeks(self.table.read()).withColumns(estimates).drop("ids")
+
+
+def _merged_weeks(summaries: DataFrame) -> DataFrame:
+    by_week = summaries.groupBy("country_name", "week_start")
+    return by_week.agg(F.sum("posting_rows").alias("posting_rows"), F.hll_union_agg("ids").alias("ids"))
+
+
+def _lane() -> Column:
+    return F.floor(F.spark_partition_id() / SPLITS_PER_LANE).alias("lane")
 
 
 def _hashed(text: str) -> Column:

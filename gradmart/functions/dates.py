@@ -12,16 +12,17 @@ def posting_date(text: Column | str) -> Column:
     return F.when(written.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), written.try_cast("date"))
 
 
-def date_key(date: Column | str) -> Column:
-    """A date as the integer yyyyMMdd, or ``MISSING_DATE_KEY``."""
-    return F.coalesce(F.year(date) * 10000 + F.month(date) * 100 + F.day(date), F.lit(MISSING_DATE_KEY))
-
-
 def date_text(date: Column) -> Column:
     """A date as the text yyyy-MM-dd."""
     return date.cast("string")
 
 
+def date_key(date: Column) -> Column:
+    """A date as the integer yyyyMMdd, or ``MISSING_DATE_KEY``."""
+    # Taking year, month and day apart would make Spark compute the date three times.
+    return F.coalesce(F.replace(date_text(date), F.lit("-")).cast("int"), F.lit(MISSING_DATE_KEY))
+
+
 def week_start(moment: Column | str) -> Column:
     """The Monday of the week in which a timestamp lies."""
     return F.trunc(F.to_date(moment), "week")

@@ -32,12 +32,9 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string, variant>")
 
 
-def json_text(value: Column, path: str, if_absent: Column | None = None) -> Column:
-    """The text at ``path``. An explicit null stays null; only a key that is not there gives ``if_absent``."""
-    text = F.try_variant_get(value, path, "string")
-    if if_absent is None:
-        return text
-    return F.when(F.try_variant_get(value, path, "variant").isNull(), if_absent).otherwise(text)
+def text_or_default(value: Column, if_absent: Column) -> Column:
+    """A JSON value as text. An explicit null stays null; only a key that is not there gives ``if_absent``."""
+    return F.when(value.isNull(), if_absent).otherwise(value.cast("string"))
 
 
 def json_type(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradmart.schemas import UNKNOWN_NAME
 
-_DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_NOT_DECIMAL = "[^0-9eE.+ -]"
 
 
 def decimal_number(text: Column) -> Column:
@@ -16,7 +16,7 @@ def decimal_number(text: Column) -> Column:
     A bare cast is too lenient: it also reads ``NaN``, ``Infinity``, ``12d`` and hexadecimal.
     """
     number = text.try_cast("double")
-    return F.when((F.abs(number) < float("inf")) & text.rlike(_DECIMAL_NUMBER), number)
+    return F.when((F.abs(number) < float("inf")) & ~text.rlike(_NOT_DECIMAL), number)
 
 
 def words(text: Column | str, digits: bool = False) -> Column:

@@ -4,6 +4,7 @@
 warehouse build and are read leniently: whatever cannot be read becomes null.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.text import decimal_number
 from gradmart.operators.joins import Lookup
-from gradmart.schemas import COST_AMOUNT_HEADERS, COST_HEADERS, COST_NUMBER_HEADERS, COST_TEXT_WIDTHS
+from gradmart.operators.numbering import row_sequence
+from gradmart.schemas import COST_AMOUNT_HEADERS, COST_COLUMNS, COST_HEADERS, COST_NUMBER_HEADERS, COST_TEXT_WIDTHS
 from gradmart.session import checkpoint
-from gradmart.sources.delimited import BACKSLASH_ESCAPES, DOUBLED_QUOTES, csv_records
-from gradmart.sources.files import list_files, read_files
+from gradmart.sources.delimited import BACKSLASH_ESCAPES, DOUBLED_QUOTES, csv_records, read_csv_files
+from gradmart.sources.files import list_files
 
 SOURCE_FILE = "source_file"
 
@@ -24,8 +26,9 @@ MISSING_VALUE_TOKENS = (
     "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN", "#N/A N/A",
 )
 
-_TEXTS = len(COST_TEXT_WIDTHS)
-_HEADER_OK = "array_min(occurrences) = 1 AND array_max(occurrences) = 1"
+# Row numbers leave this much room for each file, so that only the files need sorting and not their records.
+_RECORDS_PER_FILE = 2**33
+
 _FINDINGS = ("header_ok", "is_ragged", "bad_numbers", "long_cells")
 
 
@@ -36,28 +39,42 @@ class CheckedUploads(NamedTuple):
     rejected: DataFrame
 
 
-def read_cost_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``source_file`` (the relative path) and ``csv_text`` of each file at any depth. A missing folder is an error."""
-    return read_files(list_files(spark, folder), folder, "csv_text").withColumnRenamed("path", SOURCE_FILE)
-
-
-def parse_cost_exports(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFrame:
+def parse_cost_exports(files: DataFrame, file_id: str) -> DataFrame:
     """``file_id``, ``record_no`` and the twelve typed columns for every record, each file read by its own header.
 
     An amount column that a file lacks altogether is 0, whereas an empty or unreadable cell is null.
     """
-    records = csv_records(files.select(file_id, "csv_text"), file_id, COST_HEADERS, DOUBLED_QUOTES)
-    present = F.transform("cells", lambda cell: F.when(~cell.isin(*MISSING_VALUE_TOKENS), cell))
-    parsed = records.where("record_no > 0").withColumn("cells", present).withColumn("numbers", _numbers())
-    columns = _typed_columns()
+    records = csv_records(files, file_id, COST_HEADERS, DOUBLED_QUOTES).where("record_no > 0")
+    columns = {name: F.when(~F.col(name).isin(*MISSING_VALUE_TOKENS), F.col(name)) for name in COST_TEXT_WIDTHS}
+    columns |= {name: decimal_number(F.col(name)) for name in COST_NUMBER_HEADERS}
     for name in COST_AMOUNT_HEADERS:
         columns[name] = F.when(F.get("occurrences", COST_HEADERS.index(name)) == 0, 0.0).otherwise(columns[name])
-    return parsed.withColumns(columns).select(file_id, "record_no", *COST_HEADERS)
+    return records.withColumns(columns).select(file_id, "record_no", *COST_HEADERS)
 
 
 def read_cost_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_cost_exports`` for the files of a folder."""
-    return parse_cost_exports(read_cost_folder(spark, folder))
+    """``parse_cost_exports`` for the files at any depth of a folder, each known by its path as ``source_file``.
+
+    A missing folder is an error.
+    """
+    files = read_csv_files(list_files(spark, folder), folder, DOUBLED_QUOTES)
+    return parse_cost_exports(files.withColumnRenamed("path", SOURCE_FILE), SOURCE_FILE)
+
+
+def read_cost_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of exports as an ``education_costs`` table, ordered by path and then by record."""
+    files = read_csv_files(row_sequence(list_files(spark, folder), ["path"], "file_no"), folder, DOUBLED_QUOTES)
+    return as_cost_rows(parse_cost_exports(files, "file_no"), F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no"))
+
+
+def as_cost_rows(records: DataFrame, row_no: Column | str) -> DataFrame:
+    """Parsed records under the column names of the ``education_costs`` table."""
+    return records.select(row_no, *COST_HEADERS).toDF("row_no", *COST_COLUMNS)
+
+
+def read_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """``source_file`` and ``csv_text`` of the upload at each row's ``path`` below ``folder``."""
+    return read_csv_files(files.select("path"), folder, BACKSLASH_ESCAPES).withColumnRenamed("path", SOURCE_FILE)
 
 
 def validate_cost_uploads(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFrame:
@@ -66,7 +83,7 @@ def validate_cost_uploads(files: DataFrame, file_id: str = SOURCE_FILE) -> DataF
     A file is accepted if its header names each declared column once, no record is ragged and every numeric cell is
     empty or a decimal number. Over-long text is counted but only cut, not rejected.
     """
-    return _verdicts(_examined_records(files.select(file_id, "csv_text"), file_id), file_id)
+    return _verdicts(_examined_records(files, file_id), file_id)
 
 
 def faulty_upload_cells(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFrame:
@@ -75,16 +92,17 @@ def faulty_upload_cells(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFra
     A header (record 0) may have a ``missing_column`` or a ``repeated_column``, and a record may be ``ragged``. In the
     other records of a file with a sound header, a cell's ``text`` may be ``not_a_number`` or ``too_long``.
     """
-    records = csv_records(files.select(file_id, "csv_text"), file_id, COST_HEADERS, BACKSLASH_ESCAPES)
-    cells = records.select("*", F.posexplode("cells").alias("place", "text"))
+    has_fault = F.expr("is_ragged OR if(header_ok, bad_numbers + long_cells > 0, record_no = 0)")
+    suspects = F.posexplode(F.when(has_fault, F.col("cells"))).alias("place", "text")
+    cells = _examined_records(files, file_id).select("*", suspects)
     place, text, occurrences = F.col("place"), F.col("text"), F.get("occurrences", F.col("place"))
     in_header = F.when(occurrences == 0, "missing_column").when(occurrences > 1, "repeated_column")
-    unreadable = (place >= _TEXTS) & (text != "") & decimal_number(text).isNull()
+    unreadable = (place >= len(COST_TEXT_WIDTHS)) & (text != "") & decimal_number(text).isNull()
     too_long = F.length(text) > F.get(F.lit(list(COST_TEXT_WIDTHS.values())), place)
     fault = (
         F.when(F.col("record_no") == 0, in_header)
         .when(F.col("is_ragged"), F.when(place == 0, "ragged"))
-        .when(F.expr(_HEADER_OK), F.when(unreadable, "not_a_number").when(too_long, "too_long"))
+        .when(F.col("header_ok"), F.when(unreadable, "not_a_number").when(too_long, "too_long"))
     )
     return cells.select(
         file_id,
@@ -97,30 +115,29 @@ def faulty_upload_cells(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFra
 
 def check_uploads(files: DataFrame, file_id: str = SOURCE_FILE) -> CheckedUploads:
     """Parse uploads once and separate them. Accepted rows keep their file's other columns and gain ``record_no``."""
-    records = checkpoint(_examined_records(files, file_id))
+    records = checkpoint(_examined_records(files, file_id).drop("cells", "occurrences"))
     rejected = Lookup(_verdicts(records, file_id).where("NOT accepted"), [file_id])
     rows = rejected.attach(records.where("record_no > 0").drop(*_FINDINGS), ["record_no"], "left_anti")
     return CheckedUploads(rows, rejected.table)
 
 
 def _examined_records(files: DataFrame, file_id: str) -> DataFrame:
-    """Every record, headers included so that each file has a row, typed for staging and with its findings."""
-    widths = list(COST_TEXT_WIDTHS.values())
-    records = csv_records(files, file_id, COST_HEADERS, BACKSLASH_ESCAPES).withColumns(
-        {
-            "header_ok": F.expr(_HEADER_OK),
-            "cells": F.transform("cells", lambda cell: F.when(cell != "", cell)),
-        }
-    )
+    """Every record typed for staging, with its raw ``cells`` and findings. Headers stay, so each file has a row."""
+    raw = {
+        "cells": F.array(*COST_HEADERS),
+        "header_ok": F.expr("array_min(occurrences) = 1 AND array_max(occurrences) = 1"),
+        "filled": _count_true(f"{name} != ''" for name in COST_NUMBER_HEADERS),
+        "long_cells": _count_true(f"length({name}) > {width}" for name, width in COST_TEXT_WIDTHS.items()),
+    }
+    texts = {name: F.expr(f"if({name} = '', NULL, left({name}, {width}))") for name, width in COST_TEXT_WIDTHS.items()}
+    numbers = {name: decimal_number(F.col(name)) for name in COST_NUMBER_HEADERS}
+    typed = csv_records(files, file_id, COST_HEADERS, BACKSLASH_ESCAPES).withColumns(raw | texts | numbers)
+
     checked = F.expr("record_no > 0 AND header_ok AND NOT is_ragged")
-    unreadable = F.size(F.array_compact(_numeric_cells())) - F.size(F.array_compact("numbers"))
-    too_long = F.filter(F.lit(widths), lambda width, index: F.length(F.get("cells", index)) > width)
-    columns = _typed_columns()
-    columns.update({name: F.substring(columns[name], 1, width) for name, width in COST_TEXT_WIDTHS.items()})
-    columns["bad_numbers"] = F.when(checked, unreadable).otherwise(0)
-    columns["long_cells"] = F.when(checked, F.size(too_long)).otherwise(0)
-    typed = records.withColumn("numbers", _numbers()).withColumns(columns)
-    return typed.drop("occurrences", "cells", "numbers")
+    unreadable = F.col("filled") - _count_true(f"{name} IS NOT NULL" for name in COST_NUMBER_HEADERS)
+    counts = {"bad_numbers": unreadable, "long_cells": F.col("long_cells")}
+    findings = {name: F.when(checked, count).otherwise(0) for name, count in counts.items()}
+    return typed.withColumns(findings).drop("filled")
 
 
 def _verdicts(records: DataFrame, file_id: str) -> DataFrame:
@@ -134,14 +151,5 @@ def _verdicts(records: DataFrame, file_id: str) -> DataFrame:
     return findings.withColumn("accepted", F.expr("header_ok AND ragged_records = 0 AND bad_numbers = 0"))
 
 
-def _numeric_cells() -> Column:
-    return F.slice("cells", _TEXTS + 1, len(COST_NUMBER_HEADERS))
-
-
-def _numbers() -> Column:
-    return F.transform(_numeric_cells(), decimal_number)
-
-
-def _typed_columns() -> dict[str, Column]:
-    texts = {name: F.get("cells", index) for index, name in enumerate(COST_TEXT_WIDTHS)}
-    return texts | {name: F.get("numbers", index) for index, name in enumerate(COST_NUMBER_HEADERS)}
+def _count_true(conditions: Iterable[str]) -> Column:
+    return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in conditions))

@@ -3,41 +3,51 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.functions.documents import accept_repeated_keys, document_part, json_text
+from gradmart.functions.documents import accept_repeated_keys, document_part, text_or_default
 from gradmart.functions.money import currency_or_dollar
 from gradmart.functions.text import decimal_number
 from gradmart.schemas import UNKNOWN_LABEL, UNKNOWN_NAME
 
 # The columns of a flat posting, and where the search service puts each.
 POSTING_PATHS = {
-    "job_id": "$.id",
-    "title": "$.title",
-    "company": "$.company.display_name",
-    "salary_min": "$.salary_min",
-    "salary_max": "$.salary_max",
-    "salary_currency": "$.salary_currency_code",
-    "latitude": "$.latitude",
-    "longitude": "$.longitude",
-    "contract_time": "$.contract_time",
-    "category": "$.category.label",
-    "created_at": "$.created",
-    "url": "$.redirect_url",
+    "job_id": "id",
+    "title": "title",
+    "company": "company.display_name",
+    "salary_min": "salary_min",
+    "salary_max": "salary_max",
+    "salary_currency": "salary_currency_code",
+    "latitude": "latitude",
+    "longitude": "longitude",
+    "contract_time": "contract_time",
+    "category": "category.label",
+    "created_at": "created",
+    "url": "redirect_url",
 }
 
+# Keys that have a default are read as variants, to tell an absent one from a null. Numbers are read as text, since a
+# direct cast would take ``true`` for 1.
+_RESULT = """struct<
+    id: string, title: variant, company: struct<display_name: variant>, salary_min: string, salary_max: string,
+    salary_currency_code: variant, latitude: string, longitude: string, contract_time: variant,
+    category: struct<label: variant>, created: string, redirect_url: string>"""
+
 _NUMBERS = ("salary_min", "salary_max", "latitude", "longitude")
 
+# A position within a document is a 32-bit integer, so numbers this far apart keep documents from overlapping.
+_POSITIONS_PER_DOCUMENT = 2**31
+
 
-def results_of(body: Column) -> Column:
-    """The ``results`` array of a body that is a JSON object with one; otherwise null."""
-    return document_part(body, ".results", "array<variant>")
+def results_of(body: Column, element_type: str = "struct<>") -> Column:
+    """The ``results`` array of a body that is a JSON object with one; otherwise null.
+
+    An element that is not of ``element_type`` is null. The default type keeps nothing of an object, for counting.
+    """
+    return document_part(body, ".results", f"array<{element_type}>")
 
 
 def explode_results(documents: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per object among its results: its ``position``, from 1, and the ``posting``."""
-    accept_repeated_keys(documents.sparkSession)
-    elements = documents.select("*", F.posexplode(results_of(F.col("body"))).alias("position", "posting"))
-    is_object = F.try_variant_get("posting", "$", "struct<>").isNotNull()
-    return elements.drop("body").where(is_object).withColumn("position", F.col("position") + 1)
+    """Replace ``body`` by one row per object among its results: its ``position``, from 1, and the whole ``posting``."""
+    return _results(documents, "variant").where(F.try_variant_get("posting", "$", "struct<>").isNotNull())
 
 
 def flatten_postings(documents: DataFrame) -> DataFrame:
@@ -55,7 +65,19 @@ def flatten_postings(documents: DataFrame) -> DataFrame:
         "contract_time": F.lit(UNKNOWN_LABEL),
         "category": F.lit(UNKNOWN_LABEL),
     }
-    posting = F.col("posting")
-    texts = {name: json_text(posting, path, defaults.get(name)) for name, path in POSTING_PATHS.items()}
-    numbers = {name: decimal_number(F.col(name)) for name in _NUMBERS}
-    return explode_results(documents).withColumns(texts).withColumns(numbers).drop("posting", "currency_code")
+    columns = {name: F.col(f"posting.{path}") for name, path in POSTING_PATHS.items()}
+    columns |= {name: text_or_default(columns[name], default) for name, default in defaults.items()}
+    columns |= {name: decimal_number(columns[name]) for name in _NUMBERS}
+    objects = _results(documents, _RESULT).where(F.col("posting").isNotNull())
+    return objects.withColumns(columns).drop("posting", "currency_code")
+
+
+def posting_number(document_number: Column) -> Column:
+    """A ``posting_no`` that orders flattened postings by their document's number, then by position. It has gaps."""
+    return (document_number * _POSITIONS_PER_DOCUMENT + F.col("position")).alias("posting_no")
+
+
+def _results(documents: DataFrame, element_type: str) -> DataFrame:
+    accept_repeated_keys(documents.sparkSession)
+    elements = F.posexplode(results_of(F.col("body"), element_type)).alias("position", "posting")
+    return documents.select("*", elements).drop("body").withColumn("position", F.col("position") + 1)

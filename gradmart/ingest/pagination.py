@@ -28,7 +28,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     object) and ``empty`` (it has no results).
     """
     accept_repeated_keys(responses.sparkSession)
-    parsed = F.when(succeeded(), document_part(F.col("body"), "", "struct<results: array<variant>>"))
+    parsed = F.when(succeeded(), document_part(F.col("body"), "", "struct<results: array<struct<>>>"))
     status, results = F.col("status"), F.coalesce(F.array_size("_parsed.results"), F.lit(0))
     outcome = (
         F.when(status.isNull(), "failed")

@@ -1,13 +1,10 @@
 """Adverts as a slowly changing dimension of type 2."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.analytics.adverts import identified
-from gradmart.operators.running import max_before, next_value, running, sum_so_far
-from gradmart.operators.skew import find_hot_keys
+from gradmart.operators.running import Measured, max_before, next_value, running_passes, sum_so_far
 from gradmart.schemas import ADVERT_TERMS
 
 
@@ -17,14 +14,16 @@ def posting_history(postings: DataFrame) -> DataFrame:
     A version starts whenever the title, employer or a salary bound differs from the sighting before, in the order of
     fetching rather than of arrival. Of several sightings at one moment, the last to arrive counts.
     """
-    order = ("valid_from", "posting_no")
     sightings = identified(postings).select(
         "job_id", F.col("fetched_at").alias("valid_from"), "posting_no", F.struct(*ADVERT_TERMS).alias("terms")
     )
+    versions = running_passes(sightings, ["job_id"], ["valid_from", "posting_no"], _versions)
+    return versions.selectExpr("job_id", "int(number) AS version_no", "terms.*", "valid_from", "valid_to")
+
+
+def _versions(sightings: DataFrame, measured: Measured) -> DataFrame:
     # All three passes share one order, so an ordinary advert's rows are shuffled and sorted only once.
-    per_advert = partial(running, keys=["job_id"], order=order, hot=find_hot_keys(sightings, ["job_id"]))
-    moments = per_advert(sightings, later=next_value("valid_from")).where("later IS DISTINCT FROM valid_from")
-    compared = per_advert(moments.drop("later"), previous=max_before(F.struct("valid_from", "terms")))
+    moments = measured(sightings, later=next_value("valid_from")).where("later IS DISTINCT FROM valid_from")
+    compared = measured(moments.drop("later"), previous=max_before(F.struct("valid_from", "terms")))
     starts = compared.where("previous.terms IS DISTINCT FROM terms").drop("previous")
-    versions = per_advert(starts, number=sum_so_far(F.lit(1)), valid_to=next_value("valid_from"))
-    return versions.selectExpr("job_id", "int(number) AS version_no", "terms.*", "valid_from", "valid_to")
+    return measured(starts, number=sum_so_far(F.lit(1)), valid_to=next_value("valid_from"))

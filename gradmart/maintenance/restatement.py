@@ -47,7 +47,7 @@ def restate_salaries(table: PartitionedTable, costs: DataFrame) -> DataFrame:
             _total("was.salary_mean_usd").alias("old_sum"),
         )
     )
-    table.replace(restated(table.read(only=effects.where("old_rate != new_rate"))))
+    table.replace(restated(table.read(only=effects.where("old_rate != new_rate"))), regroup=False)
 
     totals = F.count("*").alias("posting_rows"), _total("salary_mean_usd").alias("new_sum")
     report = effects.join(table.read().groupBy("country_name").agg(*totals), "country_name")

@@ -7,6 +7,7 @@ and those of groups, of which there may be millions, as shrunken means of what i
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
@@ -35,16 +36,33 @@ _LARGEST_RATIO = 10.0
 # Learned values are rounded far above the noise that the order of floating-point sums causes.
 _DIGITS = 6
 
+# The reported median errors are within one part in this many of the middle rank.
+_ERROR_ACCURACY = 1000
+
+
+class _Model(NamedTuple):
+    """The columns that a model works on.
+
+    ``terms`` is an array of texts computed from the ``described`` columns. ``hierarchy`` starts with the country, and
+    each further column divides the groups of the ones before it.
+    """
+
+    row_id: str
+    amount: str
+    prediction: str
+    described: Sequence[str]
+    terms: Column
+    hierarchy: Sequence[str]
+
 
 def impute_missing_salaries(costs: DataFrame, postings: DataFrame) -> Predictions:
     """Each advert's dollar ``pay`` and the ``predicted_pay`` for its title, contract, category and city."""
     described = ("title", "contract_time", "category")
     adverts = latest_adverts(postings, *POSTING_PLACE, *described, "salary_min", "salary_max")
     paid = normalize_salaries(adverts, rate_lookup(costs), ["job_id"]).withColumnRenamed("salary_mean_usd", "pay")
+    examples = paid.select("job_id", "pay", advert_split(F.col("pay") > 0).alias("split"), *POSTING_PLACE, *described)
     terms = F.array_union(words(F.coalesce("title", F.lit(""))), _labels("contract_time", "category"))
-    split = advert_split(F.col("pay") > 0)
-    examples = paid.select("job_id", "pay", *POSTING_PLACE, split.alias("split"), terms.alias("terms"))
-    return _predict(examples, "job_id", "pay", "predicted_pay", [POSTING_PLACE])
+    return _predict(examples, _Model("job_id", "pay", "predicted_pay", described, terms, POSTING_PLACE))
 
 
 def estimate_missing_tuition(costs: DataFrame) -> Predictions:
@@ -59,59 +77,66 @@ def estimate_missing_tuition(costs: DataFrame) -> Predictions:
         .when(F.col("row_no") % 5 == 0, TEST)
         .otherwise(TRAIN)
     )
-    school, terms = (*COST_PLACE, "university"), _labels("program", "level")
-    examples = costs.select("row_no", tuition, *school, split.alias("split"), terms.alias("terms"))
-    return _predict(examples, "row_no", "tuition_usd", "predicted_tuition", [COST_PLACE, school])
+    school, described = (*COST_PLACE, "university"), ("program", "level")
+    model = _Model("row_no", "tuition_usd", "predicted_tuition", described, _labels(*described), school)
+    return _predict(costs.select("row_no", tuition, split.alias("split"), *school, *described), model)
 
 
 def _labels(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(f"#{column}"), plain_name(column)) for column in columns))
 
 
-def _predict(examples: DataFrame, row_id: str, amount: str, name: str, groups: Sequence[Sequence[str]]) -> Predictions:
-    """Fit on the train rows and predict for all. ``groups`` go from coarse to fine, each led by the country."""
-    rows = _with_baseline(checkpoint(examples), row_id, amount, country=groups[0][0])
-    deviation = F.log(amount) - F.log("baseline")
+def _predict(examples: DataFrame, model: _Model) -> Predictions:
+    """Fit on the train rows and predict for all."""
+    rows = _with_baseline(checkpoint(examples), model)
+    deviation = F.log(model.amount) - F.log("baseline")
     learnable = in_split(TRAIN) & (F.abs(deviation) < math.log(_LARGEST_RATIO))
-    rows = _with_term_effects(rows.withColumn("deviation", F.when(learnable, deviation)))
-    for group in groups:
-        rows = _with_group_effect(checkpoint(rows), row_id, group)
-    predicted = rows.withColumn(name, F.col("baseline") * F.exp("effect"))
+    rows = rows.withColumn("deviation", F.when(learnable, deviation))
+    rows = Lookup(_term_effects(rows, model), model.described).attach(rows, [model.row_id]).drop(*model.described)
+    for depth in range(2, len(model.hierarchy) + 1):
+        rows = _with_group_effect(checkpoint(rows), model.row_id, model.hierarchy[:depth])
+    predicted = rows.withColumn(model.prediction, F.col("baseline") * F.exp("effect"))
 
     def error(estimate: str) -> Column:
-        return F.percentile_approx(F.abs(F.log(estimate) - F.log(amount)), 0.5)
+        return F.percentile_approx(F.abs(F.log(estimate) - F.log(model.amount)), 0.5, _ERROR_ACCURACY)
 
     report = predicted.where(in_split(TEST)).agg(
         F.lit("median_abs_log_error").alias("metric"),
         F.count("*").alias("test_rows"),
-        error(name).alias("model_score"),
+        error(model.prediction).alias("model_score"),
         error("baseline").alias("baseline_score"),
     )
-    return Predictions(predicted.select(row_id, amount, "split", name), report)
+    return Predictions(predicted.select(model.row_id, model.amount, "split", model.prediction), report)
 
 
-def _with_baseline(rows: DataFrame, row_id: str, amount: str, country: str) -> DataFrame:
+def _with_baseline(rows: DataFrame, model: _Model) -> DataFrame:
     """Add ``baseline``: the country's median train amount, or else the overall one, or 1 with nothing to learn from."""
+    country, median = model.hierarchy[0], {"baseline": model.amount}
     train = rows.where(in_split(TRAIN))
     national, overall = concurrently(
         rows.sparkSession,
-        lambda: Lookup(exact_medians(train, [country], {"baseline": amount}), [country]),
-        lambda: exact_medians(train.withColumn(country, F.lit("all")), [country], {"baseline": amount}).first(),
+        lambda: Lookup(exact_medians(train, [country], median), [country]),
+        lambda: exact_medians(train.withColumn(country, F.lit("all")), [country], median).first(),
     )
-    return national.attach(rows, [row_id]).fillna({"baseline": overall["baseline"] if overall else 1.0})
+    return national.attach(rows, [model.row_id]).fillna({"baseline": overall["baseline"] if overall else 1.0})
 
 
-def _with_term_effects(rows: DataFrame) -> DataFrame:
-    """Replace ``terms`` by ``effect``, their joint estimate of the row's deviation."""
-    known = F.col("deviation").isNotNull()
-    counts = rows.where(known).select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row["term"] for row in counts.orderBy(F.desc("count"), "term").limit(_TERMS).collect()]
+def _term_effects(rows: DataFrame, model: _Model) -> DataFrame:
+    """Each distinct description with its ``effect``: the deviation that its terms lead one to expect.
+
+    Rows that are described alike enter the regression as one, weighted by their number.
+    """
+    learned = F.avg("deviation").alias("deviation"), F.count("deviation").alias("examples")
+    descriptions = checkpoint(rows.groupBy(*model.described).agg(*learned).withColumn("terms", model.terms))
+    known = descriptions.where("examples > 0")
+    uses = known.select(F.explode("terms").alias("term"), "examples").groupBy("term").agg(F.sum("examples").alias("n"))
+    vocabulary = [row["term"] for row in uses.orderBy(F.desc("n"), "term").limit(_TERMS).collect()]
     if not vocabulary:
-        return rows.withColumn("effect", F.lit(0.0)).drop("terms")
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features").transform(rows)
-    regression = LinearRegression(labelCol="deviation", predictionCol="effect", regParam=_RIDGE, solver="normal")
-    explained = regression.fit(encoded.where(known)).transform(encoded)
-    return explained.withColumn("effect", F.round("effect", _DIGITS)).drop("terms", "features")
+        return descriptions.select(*model.described, F.lit(0.0).alias("effect"))
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    regression = LinearRegression(labelCol="deviation", weightCol="examples", regParam=_RIDGE, solver="normal")
+    explained = regression.fit(encoder.transform(known)).transform(encoder.transform(descriptions))
+    return explained.select(*model.described, F.round("prediction", _DIGITS).alias("effect"))
 
 
 def _with_group_effect(rows: DataFrame, row_id: str, group: Sequence[str]) -> DataFrame:

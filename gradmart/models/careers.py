@@ -8,10 +8,10 @@ program.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.analytics.adverts import adverts_with_pay, latest_adverts
+from gradmart.analytics.adverts import adverts_with_pay
 from gradmart.analytics.pay import with_relative_pay
 from gradmart.analytics.study_costs import priced_offers
-from gradmart.models.occupations import with_occupation
+from gradmart.models.occupations import occupations_of, title_occupations, with_occupation
 from gradmart.operators.joins import Lookup
 from gradmart.operators.phrases import phrase_of, with_mentioned_phrases
 from gradmart.operators.quantiles import ALL_ROWS, exact_medians
@@ -27,20 +27,22 @@ def program_career_paths(costs: DataFrame, postings: DataFrame) -> DataFrame:
     ``lift`` is that share over the occupation's share of all adverts. Above 1, the occupation asks for the subject
     more often than others do.
     """
-    adverts = _with_known_occupation(latest_adverts(postings, "title"), postings)
-    links = checkpoint(_links(costs, adverts))
+    titles = checkpoint(title_occupations(postings).where("occupation IS NOT NULL"))
+    links = checkpoint(_links(costs, titles))
+    sizes = titles.groupBy("occupation").agg(F.sum("adverts").alias("occupation_adverts"))
     subjects, occupations = concurrently(
         costs.sparkSession,
         lambda: Lookup(links.groupBy("phrase").agg(F.sum("evidence").alias("all_evidence")), ["phrase"]),
-        lambda: Lookup(adverts.groupBy("occupation").agg(F.count("*").alias("occupation_adverts")), ["occupation"]),
+        lambda: Lookup(sizes, ["occupation"]),
     )
-    return occupations.attach(subjects.attach(links, ["occupation"]), ["phrase"]).selectExpr(
+    paths = occupations.attach(subjects.attach(links, ["occupation"]), ["phrase"])
+    return paths.withColumn("all_adverts", titles.agg(F.sum("adverts")).scalar()).selectExpr(
         "phrase AS subject",
         "occupation",
         "evidence AS evidence_adverts",
         "occupation_adverts",
         "evidence / all_evidence AS share",
-        f"share * {adverts.count()} / occupation_adverts AS lift",
+        "share * all_adverts / occupation_adverts AS lift",
     )
 
 
@@ -51,19 +53,19 @@ def match_programs_to_careers(costs: DataFrame, postings: DataFrame) -> DataFram
     ``evidence_adverts`` that name the program. ``career_adverts`` counts all adverts of those occupations. With no
     evidence the national median stands in; in a country without paid adverts there is no estimate.
     """
-    spark = costs.sparkSession
-    compared = with_relative_pay(adverts_with_pay(costs, postings, "title"))
-    adverts = _with_known_occupation(compared, postings)
     course = ("country", "program", "level")
     named_offers = priced_offers(costs).where(F.col("program").isNotNull())
-    national_pay = compared.selectExpr("country_name AS country", "national_pay").distinct()
-    courses, countries, occupations = concurrently(
-        spark,
+    adverts = with_relative_pay(adverts_with_pay(costs, postings, "title"))
+    titles, courses, countries = concurrently(
+        costs.sparkSession,
+        lambda: checkpoint(occupations_of(adverts).where("occupation IS NOT NULL")),
         lambda: exact_medians(named_offers, course, {"median_cost": "total_cost"}, {"offers": ALL_ROWS}),
-        lambda: Lookup(national_pay, ["country"]),
-        lambda: exact_medians(adverts, ["occupation"], {"premium": "relative_pay"}, {"adverts": ALL_ROWS}),
+        lambda: Lookup(adverts.selectExpr("country_name AS country", "national_pay").distinct(), ["country"]),
+    )
+    occupations, links = concurrently(
+        costs.sparkSession, lambda: _premiums(with_occupation(adverts, titles)), lambda: _links(costs, titles)
     )
-    by_program = Lookup(occupations, ["occupation"]).attach(_links(costs, adverts), ["phrase"]).groupBy("phrase")
+    by_program = occupations.attach(links, ["phrase"]).groupBy("phrase")
     careers = by_program.agg(
         F.min(F.struct(-F.col("evidence"), "occupation"))["occupation"].alias("main_career"),
         F.count("*").alias("careers"),
@@ -84,12 +86,14 @@ def match_programs_to_careers(costs: DataFrame, postings: DataFrame) -> DataFram
     )
 
 
-def _with_known_occupation(adverts: DataFrame, postings: DataFrame) -> DataFrame:
-    return checkpoint(with_occupation(adverts, postings).where(F.col("occupation").isNotNull()))
+def _premiums(adverts: DataFrame) -> Lookup:
+    """Each occupation's number of ``adverts`` and its ``premium``, their median relative pay."""
+    premiums = exact_medians(adverts, ["occupation"], {"premium": "relative_pay"}, {"adverts": ALL_ROWS})
+    return Lookup(premiums, ["occupation"])
 
 
-def _links(costs: DataFrame, adverts: DataFrame) -> DataFrame:
+def _links(costs: DataFrame, titles: DataFrame) -> DataFrame:
     """The ``evidence`` for each program's ``phrase`` and ``occupation``: the adverts of one that name the other."""
     subjects = costs.select("program").distinct().select(phrase_of("program").alias("phrase"))
-    mentions = with_mentioned_phrases(adverts, "title", subjects, ["job_id"])
-    return mentions.groupBy("phrase", "occupation").agg(F.count("*").alias("evidence"))
+    mentions = with_mentioned_phrases(titles, "title", subjects, ["title"])
+    return mentions.groupBy("phrase", "occupation").agg(F.sum("adverts").alias("evidence"))

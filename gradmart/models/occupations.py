@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.analytics.adverts import latest_adverts, paid_adverts
+from gradmart.analytics.adverts import adverts_with_pay, latest_adverts
 from gradmart.analytics.pay import with_relative_pay
 from gradmart.operators.components import connected_components
 from gradmart.operators.joins import Lookup
@@ -29,13 +29,18 @@ _TRAILING_NOTES = r"""(?s)(?:[,;:(\["|–—]|\s[-/]\s).*"""
 
 
 def title_occupations(postings: DataFrame) -> DataFrame:
-    """Each distinct advert ``title`` with its ``occupation``, its ``seniority`` and its number of ``adverts``.
+    """``occupations_of`` the adverts among the postings, each under its latest title."""
+    return occupations_of(latest_adverts(postings, "title"))
+
+
+def occupations_of(adverts: DataFrame) -> DataFrame:
+    """Each distinct ``title`` with its ``occupation``, its ``seniority`` and its number of ``adverts``.
 
     A title is first reduced to its role, without rank and without notes in brackets or after a separator. A rare role
     is then taken for a variant of a much commoner one that it contains or misspells, and each family of variants is
     an occupation, named after its commonest role. A title that names no work has no occupation.
     """
-    counted = latest_adverts(postings, "title").groupBy("title").agg(F.count("*").alias("adverts"))
+    counted = adverts.groupBy("title").agg(F.count("*").alias("adverts"))
     ranked = counted.where(F.col("title").isNotNull()).withColumn("role", _ranked_role())
     parts = {
         "seniority": F.nullif(F.regexp_extract("role", _SENIORITY, 1), F.lit("")),
@@ -52,16 +57,17 @@ def title_occupations(postings: DataFrame) -> DataFrame:
     return grouped.select("title", "occupation", "seniority", "adverts")
 
 
-def with_occupation(adverts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add the ``occupation`` of each advert's title, as learned from all ``postings``."""
-    return Lookup(title_occupations(postings).select("title", "occupation"), ["title"]).attach(adverts, ["job_id"])
+def with_occupation(adverts: DataFrame, titles: DataFrame) -> DataFrame:
+    """The adverts whose title has an ``occupation`` among the ``titles`` from ``occupations_of``, with that column."""
+    known = titles.where("occupation IS NOT NULL").select("title", "occupation")
+    return Lookup(known, ["title"]).attach(adverts, ["job_id"], "inner")
 
 
 def occupation_pay_by_country(costs: DataFrame, postings: DataFrame) -> DataFrame:
     """Median dollar pay for the same work in each country, and how it stands to that country's overall median."""
-    adverts = with_occupation(with_relative_pay(paid_adverts(costs, postings, "title")), postings)
+    adverts = with_relative_pay(adverts_with_pay(costs, postings, "title"))
     return exact_medians(
-        adverts.where(F.col("occupation").isNotNull()),
+        with_occupation(adverts.where("pay IS NOT NULL"), occupations_of(adverts)),
         ["occupation", "country_name"],
         {"median_pay": "pay", "national_ratio": "relative_pay"},
         {"paid_adverts": ALL_ROWS},

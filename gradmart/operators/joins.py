@@ -23,10 +23,17 @@ _SHARDS_PER_TASK = 8
 _HASHED_BYTES_PER_TASK = 32 * 2**20
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same name, treating null as a value. The keys appear once in the result."""
+def join_matching_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] | None = None
+) -> DataFrame:
+    """Join on columns of the same name, treating null as a value. The keys appear once in the result.
+
+    If only some keys are ``nullable`` on both sides, naming them lets Spark compare the others directly, which is
+    faster and makes use of a partitioning that the rows already have.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    equals = {key: "<=>" if nullable is None or key in nullable else "=" for key in keys}
+    matches = F.expr(" AND ".join(f"`{key}` {equals[key]} `{alias}`" for key, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), matches, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
@@ -43,11 +50,13 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, size = measured_checkpoint(table, _size_in_bytes(table))
+        null_counts = (F.expr(f"count_if(`{key}` IS NULL)") for key in keys)
+        self.table, [size, *nulls] = measured_checkpoint(table, _size_in_bytes(table), *null_counts)
         self.is_empty = size == 0
         self.is_small = size <= broadcast_limit(table.sparkSession)
+        self._nullable = list(itertools.compress(keys, nulls))
         fits_in_tasks = size <= _HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession)
-        self._shuffled_join = "shuffle_hash" if fits_in_tasks else "merge"
+        self._strategy = "broadcast" if self.is_small else "shuffle_hash" if fits_in_tasks else "merge"
 
     def attach(
         self, rows: DataFrame, spread_by: Sequence[str], how: str = "left", keys_as_in: DataFrame | None = None
@@ -58,18 +67,18 @@ class Lookup:
         a hash of them rather than a random number, so a retried task sends every row where its first attempt did.
         Hot keys are looked for in ``rows``, or in ``keys_as_in`` if that shows them at less cost.
         """
-        if self.is_small:
-            return join_matching_nulls(rows, F.broadcast(self.table), self.keys, how)
-        hot = find_hot_keys(rows if keys_as_in is None else keys_as_in, self.keys) if spread_by else None
+        may_be_skewed = spread_by and not self.is_small
+        hot = find_hot_keys(rows if keys_as_in is None else keys_as_in, self.keys) if may_be_skewed else None
         if not hot:
-            return join_matching_nulls(rows, self.table.hint(self._shuffled_join), self.keys, how)
+            return join_matching_nulls(rows, self.table.hint(self._strategy), self.keys, how, self._nullable)
 
         hottest = itertools.islice(hot.tasks_filled.items(), _SALTED_KEYS)
         by_hash = ", ".join(f"{key}L, {math.ceil(tasks * _SHARDS_PER_TASK)}L" for key, tasks in hottest)
         shards = F.coalesce(F.expr(f"map({by_hash})")[hot.key_hash()], F.lit(1))
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shards))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
-        return join_matching_nulls(salted, copies.hint(self._shuffled_join), [*self.keys, "_salt"], how).drop("_salt")
+        joined = join_matching_nulls(salted, copies.hint(self._strategy), [*self.keys, "_salt"], how, self._nullable)
+        return joined.drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -20,7 +20,7 @@ def row_sequence(rows: DataFrame, order: Sequence[str], name: str, start: int =
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    placed, last = measured_checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()), F.max(partition))
+    placed, [last] = measured_checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()), F.max(partition))
     if last == 0:
         return placed.withColumn(name, F.col(name) + start)
     sizes = dict(placed.groupBy(partition).count().collect())

@@ -37,7 +37,7 @@ def exact_quantiles(
     values = F.array(*(F.col(source).cast("double") for source in sources))
     stacked = rows.select(*keys, F.posexplode(values).alias("_source", "_value"))
     by_value = stacked.groupBy(*keys, "_source", "_value").agg(F.count("*").alias("_rows"))
-    tallies, distinct_values = measured_checkpoint(by_value, F.count("*"))
+    tallies, [distinct_values] = measured_checkpoint(by_value, F.count("*"))
 
     def summarize(part: DataFrame, quantile: Callable[[int, float], Column]) -> DataFrame:
         results = [quantile(sources.index(source), at).alias(name) for name, (source, at) in quantiles.items()]

@@ -8,6 +8,7 @@ last group of a slice can reach beyond it, so that summary has at most two rows
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from gradmart.operators.joins import join_matching_nulls
 from gradmart.operators.skew import HotKeys, find_hot_keys
 from gradmart.session import checkpoint
 
+# Takes rows and named measures, and returns the rows with a column for each.
+Measured = Callable[..., DataFrame]
+
 _SLICE = "_slice"
 
 
@@ -80,13 +84,30 @@ def running(
 
     Finding the ``hot`` keys reads ``rows`` once more, so pass them in where a cheaper table shows them.
     """
+    return running_passes(rows, keys, order, lambda part, measured: measured(part, **measures), hot)
+
+
+def running_passes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    passes: Callable[[DataFrame, Measured], DataFrame],
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """``running`` for measures that build on each other, with the hot groups set apart only once.
+
+    ``passes`` is called with some of the groups and a function that adds measures to their rows.
+    """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     group = Window.partitionBy(*keys).orderBy(*order)
-    plain = {name: measure.within(group) for name, measure in measures.items()}
+
+    def in_one_window(part: DataFrame, **measures: Measure) -> DataFrame:
+        return part.withColumns({name: measure.within(group) for name, measure in measures.items()})
+
     if not hot:
-        return rows.withColumns(plain)
-    crowded = running_in_slices(rows.where(hot.include_row()), keys, order, **measures)
-    return rows.where(~hot.include_row()).withColumns(plain).unionByName(crowded)
+        return passes(rows, in_one_window)
+    crowded = passes(rows.where(hot.include_row()), partial(running_in_slices, keys=keys, order=order))
+    return passes(rows.where(~hot.include_row()), in_one_window).unionByName(crowded)
 
 
 def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gradmart.session import shuffle_partitions
@@ -11,9 +11,6 @@ from gradmart.session import shuffle_partitions
 # A key with no more rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
 
-# The most keys that Spark's sketch will report.
-_MAX_KEYS = 100_000
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,11 +34,12 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more rows than one task's fair share, of which there are fewer than there are tasks.
 
-    This takes one pass over the key columns with a frequent-items sketch; no row is shuffled.
+    This takes one pass over the key columns, and shuffles only a hash and a count for each key that a task meets.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    wanted = min(tasks, _MAX_KEYS)
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(key, {wanted}, {max(1000, 10 * wanted)})").first()
-    threshold = max(MIN_HOT_ROWS, total / tasks)
-    return HotKeys(keys, {key: count * tasks / total for key, count in frequent if count > threshold})
+    tasks, observation = shuffle_partitions(rows.sparkSession), Observation()
+    counts = rows.groupBy(F.xxhash64(*keys)).count().observe(observation, F.sum("count").alias("rows"))
+    frequent = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count")).limit(tasks).collect()
+    if not frequent:
+        return HotKeys(keys, {})
+    fair_share = observation.get["rows"] / tasks
+    return HotKeys(keys, {key: count / fair_share for key, count in frequent if count > fair_share})

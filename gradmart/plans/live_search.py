@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.ingest.flatten import POSTING_PATHS, flatten_postings
+from gradmart.ingest.flatten import POSTING_PATHS, flatten_postings, posting_number
 from gradmart.ingest.pagination import OK, fetch_paginated
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES, location_worklist
 from gradmart.schemas import AS_POSTING_PLACE, POSTING_PLACE
 from gradmart.sources.countries import join_countries
 from gradmart.sources.search import Transport
 
-# A position within a page is a 32-bit integer, so numbers this far apart keep pages from overlapping.
-_POSITIONS_PER_PAGE = 2**31
-
 
 def fetch_live_postings(
     costs: DataFrame,
@@ -30,5 +27,5 @@ def fetch_live_postings(
     locations = location_worklist(costs, mapping, seed).withColumnsRenamed(AS_POSTING_PLACE)
     responses = fetch_paginated(locations, transport, crawl_folder, max_pages)
     pages = join_countries(responses.where(F.col("outcome") == OK), mapping.drop("country_name"), "country_code")
-    posting_no = (F.col("location_rank") * max_pages + F.col("page")) * _POSITIONS_PER_PAGE + F.col("position")
-    return flatten_postings(pages).select(posting_no.alias("posting_no"), *POSTING_PLACE, *POSTING_PATHS)
+    posting_no = posting_number(F.col("location_rank") * max_pages + F.col("page"))
+    return flatten_postings(pages).select(posting_no, *POSTING_PLACE, *POSTING_PATHS)

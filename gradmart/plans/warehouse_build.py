@@ -4,16 +4,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradmart.ingest.cost_files import SOURCE_FILE, read_cost_exports
+from gradmart.ingest.cost_files import read_cost_rows
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES
-from gradmart.operators.numbering import row_sequence
 from gradmart.plans.live_search import fetch_live_postings
-from gradmart.schemas import COST_COLUMNS, COST_HEADERS
-from gradmart.session import checkpoint, scratch_folder
+from gradmart.session import scratch_folder
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.database import Database
 from gradmart.sources.search import Transport
-from gradmart.sources.tables import new_load_name
+from gradmart.sources.tables import new_load_name, scratch_table
 from gradmart.warehouse.star import STAR_TABLES, Warehouse
 
 LOAD_LOG = "warehouse_loads"
@@ -37,11 +35,9 @@ def build_warehouse(
     writing anything twice, name its ``load`` and ``crawl_folder`` and pass the same ones again.
     """
     mapping = country_lookup(spark) if mapping is None else mapping
-    records = row_sequence(read_cost_exports(spark, exports_folder), [SOURCE_FILE, "record_no"], "row_no")
-    costs = records.select("row_no", *COST_HEADERS).toDF("row_no", *COST_COLUMNS)
-
     crawl_folder = crawl_folder or scratch_folder(spark, "crawl")
-    postings = checkpoint(fetch_live_postings(costs, mapping, transport, crawl_folder, max_pages, seed))
+    costs = scratch_table(read_cost_rows(spark, exports_folder), "costs")
+    postings = scratch_table(fetch_live_postings(costs, mapping, transport, crawl_folder, max_pages, seed), "postings")
 
     warehouse, load = Warehouse(spark, target), load or new_load_name()
     warehouse.append(costs, postings, load)

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -64,11 +65,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """``checkpoint``, and the value of an aggregate over the rows, taken in the same pass; 0 if there are none."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get.get("measure") or 0
+def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
+    """``checkpoint``, and the values of aggregates over the rows, taken in the same pass; 0 if there are no rows."""
+    observation, names = Observation(), [f"measure_{index}" for index in range(len(measures))]
+    stored = checkpoint(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    observed = observation.get
+    return stored, [observed.get(name) or 0 for name in names]
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the duration of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

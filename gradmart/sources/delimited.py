@@ -4,15 +4,24 @@ Spark's CSV source binds one header to all files by position and cannot tell a s
 these files are split with built-in string functions instead.
 """
 
-from collections.abc import Sequence
+import codecs
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.session import shuffle_partitions
+from gradmart.sources.files import PIECE_START, read_in_pieces
+
+# About this much of a file is held in memory at a time.
+PIECE_BYTES = 2**20
 
 _RECORDS_PER_CHUNK = 1000
+_UNQUOTED_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 
 
 @dataclass(frozen=True)
@@ -27,36 +36,49 @@ BACKSLASH_ESCAPES = Dialect(quoted_text=r'(?:[^"\\]++|\\.)*+', escaped_character
 DOUBLED_QUOTES = Dialect(quoted_text=r'(?:[^"]++|"")*+', escaped_character=r'"(")')
 
 
+def read_csv_files(files: DataFrame, folder: str, dialect: Dialect) -> DataFrame:
+    """Add the ``csv_text`` of the file at each row's ``path`` below ``folder``, for ``csv_records`` to split.
+
+    A file may be of any size: a large one gives several rows, each with the header and a run of whole records.
+    """
+    return read_in_pieces(files, folder, "csv_text", partial(_whole_records, dialect=dialect, size=PIECE_BYTES))
+
+
 def csv_records(files: DataFrame, file_id: str, names: Sequence[str], dialect: Dialect) -> DataFrame:
     """Split each ``csv_text`` into records, keeping the file's other columns.
 
-    Adds ``record_no`` (from 1; the header is 0), ``cells`` (the record's unquoted texts in the order of ``names``, null
-    where the header or the record lacks one), ``is_ragged`` (whether its field count differs from the header's) and
+    Adds ``record_no`` (from 1; the header is 0), a column of unquoted text for each of ``names`` (null where the
+    header or the record lacks it), ``is_ragged`` (whether the record's field count differs from the header's) and
     ``occurrences`` (how often the header has each name; the first counts). Lines end in LF or CRLF, blank lines are
     skipped, and a quoted field may span lines. An empty file gives one header row without names.
 
-    Only finding the record boundaries needs a file in one piece. Cells are split after the records have been spread
-    over the cluster in chunks, so one very large file does not hold up the job.
+    Only the record boundaries are found in file order. Cells are split after the records have been spread over the
+    cluster in chunks, so one very large file does not hold up the job.
     """
-    field = f'(?:"{dialect.quoted_text}")?+' + r"(?:[^,\r\n]++|\r(?!\n))*+"
+    field = f'(?:"{dialect.quoted_text}")?+{_UNQUOTED_TEXT}'
     record = rf"(?s)\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({field}(?:,{field})*+)"
-    kept = [name for name in files.columns if name != "csv_text"]
+    kept = [name for name in files.columns if name not in ("csv_text", PIECE_START)]
+    skipped = F.col(PIECE_START) if PIECE_START in files.columns else F.lit(0).cast("long")
 
-    split = files.select(*kept, F.regexp_extract_all("csv_text", F.lit(record), 1).alias("records"))
-    headed = split.withColumn("header", _cells(F.coalesce(F.get("records", 0), F.lit("")), dialect))
+    split = files.select(*kept, skipped.alias("skipped"), F.regexp_extract_all("csv_text", F.lit(record)).alias("all"))
+    headed = split.withColumn("header", _cells(F.coalesce(F.get("all", 0), F.lit("")), dialect))
     wanted = F.lit(list(names))
     layout = {
         "width": F.size("header"),
         "places": F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1),
         "occurrences": F.transform(wanted, lambda name: F.size("header") - F.size(F.array_remove("header", name))),
     }
-    lines = headed.withColumns(layout).select(*kept, *layout, F.posexplode_outer("records").alias("number", "record"))
-    chunk = F.floor(F.col("number") / _RECORDS_PER_CHUNK)
-    spread = lines.repartition(shuffle_partitions(files.sparkSession), file_id, chunk)
-    return spread.withColumn("fields", _cells(F.coalesce("record", F.lit("")), dialect)).selectExpr(
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.lit(_RECORDS_PER_CHUNK))
+    in_chunks = F.posexplode(F.transform(starts, lambda start: F.slice("all", start, _RECORDS_PER_CHUNK)))
+    chunks = headed.withColumns(layout).select(*kept, "skipped", *layout, in_chunks.alias("chunk", "records"))
+
+    spread = chunks.repartition(shuffle_partitions(files.sparkSession), file_id, "skipped", "chunk")
+    records = spread.select("*", F.posexplode_outer("records").alias("index", "record"))
+    number = f"chunk * {_RECORDS_PER_CHUNK} + index"
+    return records.withColumn("fields", _cells(F.coalesce("record", F.lit("")), dialect)).selectExpr(
         *kept,
-        "bigint(coalesce(number, 0)) AS record_no",
-        f"array({', '.join(f'get(fields, places[{index}])' for index in range(len(names)))}) AS cells",
+        f"if({number} > 0, skipped + {number}, 0) AS record_no",
+        *(f"get(fields, get(places, {index})) AS `{name}`" for index, name in enumerate(names)),
         "size(fields) != width AS is_ragged",
         "occurrences",
     )
@@ -71,3 +93,20 @@ def _cells(record: Column, dialect: Dialect) -> Column:
         lambda quoted, bare: F.concat(F.regexp_replace(quoted, dialect.escaped_character, "$1"), bare),
     )
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def _whole_records(stream: BinaryIO, dialect: Dialect, size: int) -> Iterator[tuple[int, bytes]]:
+    """Pieces of about ``size`` bytes that each start with the header, and the number of records before each."""
+    # Unlike in a complete text, a quote that is still open may be closed by what has not been read yet.
+    field = f'(?:"{dialect.quoted_text}"|(?!")){_UNQUOTED_TEXT}'
+    ended_record = re.compile(rf"(?s)(?:\r?\n)*+{field}(?:,{field})*+\r?\n".encode())
+    text, records_before = stream.read(size), 0
+    while more := stream.read(max(size, len(text) // 2)):
+        ends = [len(codecs.BOM_UTF8) if text.startswith(codecs.BOM_UTF8) else 0]
+        while found := ended_record.match(text, ends[-1]):
+            ends.append(found.end())
+        if len(ends) > 2:
+            yield records_before, text[: ends[-1]]
+            text, records_before = text[: ends[1]] + text[ends[-1] :], records_before + len(ends) - 2
+        text += more
+    yield records_before, text

@@ -8,7 +8,8 @@ file system that Arrow supports.
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +19,11 @@ from pyspark.sql import functions as F
 from gradmart.session import shuffle_partitions
 from gradmart.sources.folders import qualified
 
+PIECE_START = "piece_start"
+
+# Cuts an open file into pieces, giving for each a number that says where it starts, and its content.
+Cutter = Callable[[BinaryIO], Iterable[tuple[int, bytes]]]
+
 _HIDDEN_PATH = r"(\A|/)[._]"
 _BATCH_BYTES = 16 * 2**20
 
@@ -33,7 +39,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"There is no folder {folder}.")
 
     schema = "path string, size bigint"
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    start = _of_unknown_size(spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size"))
     visible = ~F.col("path").rlike(_HIDDEN_PATH)
     top = start.mapInArrow(lambda entries: _expand(entries, uri, recursive=False), schema).where(visible)
     below = _spread(top).mapInArrow(lambda entries: _expand(entries, uri, recursive=True), schema)
@@ -42,8 +48,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(files: DataFrame, folder: str, name: str) -> DataFrame:
     """Add column ``name``: the whole UTF-8 text, unchanged, of the file at each row's ``path`` below ``folder``."""
+    return read_in_pieces(files, folder, name, lambda stream: [(0, stream.read())]).drop(PIECE_START)
+
+
+def read_in_pieces(files: DataFrame, folder: str, name: str, cut: Cutter) -> DataFrame:
+    """``read_files`` with one row, marked by its ``piece_start``, for each piece that ``cut`` makes of a file."""
     uri = qualified(files.sparkSession, folder)
-    read = _spread(files).mapInArrow(lambda rows: _read(rows, uri, name), f"{files.schema.toDDL()}, {name} binary")
+    fields = f"{files.schema.toDDL()}, {PIECE_START} bigint, {name} binary"
+    read = _spread(files).mapInArrow(lambda rows: _read(rows, uri, name, cut), fields)
     return read.withColumn(name, F.col(name).cast("string"))
 
 
@@ -60,6 +72,13 @@ def write_files(files: DataFrame, folder: str) -> int:
     return written.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
 
 
+def _of_unknown_size(rows: DataFrame) -> DataFrame:
+    # Spark would size all that is listed and read by the one row it starts from, and broadcast it however large it is.
+    # An RDD, even an empty one, has no estimate, which leaves the choice to sizes measured as the job runs.
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))
+
+
 def _spread(files: DataFrame) -> DataFrame:
     # A fixed task count, because the work behind a row is a file access and not the few bytes that Spark sees.
     return files.repartition(shuffle_partitions(files.sparkSession), "path")
@@ -86,17 +105,25 @@ def _expand(entries: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Ite
             yield pa.RecordBatch.from_pylist(children, batch.schema)
 
 
-def _read(batches: Iterator[pa.RecordBatch], uri: str, name: str) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch], uri: str, name: str, cut: Cutter) -> Iterator[pa.RecordBatch]:
     filesystem, root = _open(uri)
     for batch in batches:
-        contents, size = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), 1):
+        pieces, size = [], 0
+        for row, path in enumerate(batch["path"].to_pylist()):
             with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                contents.append(stream.read())
-            size += len(contents[-1])
-            if size >= _BATCH_BYTES or done == batch.num_rows:
-                yield batch.slice(done - len(contents), len(contents)).append_column(name, pa.array(contents))
-                contents, size = [], 0
+                for start, content in cut(stream):
+                    pieces.append((row, start, content))
+                    size += len(content)
+                    if size >= _BATCH_BYTES:
+                        yield _with_pieces(batch, pieces, name)
+                        pieces, size = [], 0
+        if pieces:
+            yield _with_pieces(batch, pieces, name)
+
+
+def _with_pieces(files: pa.RecordBatch, pieces: list[tuple[int, int, bytes]], name: str) -> pa.RecordBatch:
+    rows, starts, contents = map(pa.array, zip(*pieces))
+    return files.take(rows).append_column(PIECE_START, starts).append_column(name, contents)
 
 
 def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

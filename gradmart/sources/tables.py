@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gradmart.operators.joins import Lookup
 from gradmart.operators.picking import last_row_per_key
+from gradmart.session import scratch_folder
 from gradmart.sources import folders
 
 LOAD = "load"
@@ -44,6 +45,11 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """``write_new_table`` below the shared folder. Unlike a checkpoint, it lets each reader fetch just its columns."""
+    return write_new_table(rows, scratch_folder(rows.sparkSession, label))
+
+
 class AppendTable:
     """A table that only grows. Any Parquet reader sees exactly its complete loads."""
 
@@ -175,11 +181,15 @@ class PartitionedTable:
         self.versions = AppendTable(spark, path, f"{schema}, {_PART} string")
         self.column = column
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content for each value that they hold."""
-        # Rebalancing gathers each value's rows into few files, but splits a large value over several tasks.
-        parted = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
-        self.versions.append(parted, batch_load_name(_next_batch(self.versions)), partition_by=[_PART])
+    def replace(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Make ``rows`` the whole content for each value that they hold.
+
+        To ``regroup`` shuffles each value's rows into few files, though a large value over several tasks. Rows that
+        were read from this table lie that way already.
+        """
+        parted = rows.withColumn(_PART, self._part())
+        load = batch_load_name(_next_batch(self.versions))
+        self.versions.append(parted.hint("rebalance", _PART) if regroup else parted, load, partition_by=[_PART])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; given ``only``, just the folders of the values that occur in it are read."""
@@ -195,7 +205,7 @@ class PartitionedTable:
     def _part(self) -> Column:
         """A folder name that is readable, yet valid and distinct for any value: empty, very long or in any script."""
         readable = F.substring(F.regexp_replace(self.column, "[^A-Za-z0-9]+", "_"), 1, 40)
-        return F.concat_ws("-", readable, F.md5(F.to_json(F.array(self.column))))
+        return F.concat_ws("-", readable, F.hex(F.xxhash64(self.column)))
 
 
 def _next_batch(table: AppendTable) -> int:

@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.ingest.cost_files import SOURCE_FILE
+from gradmart.ingest.cost_files import SOURCE_FILE, read_uploads
 from gradmart.ingest.landed import distinct_documents
 from gradmart.operators.numbering import next_number, row_sequence
 from gradmart.operators.picking import last_row_per_key
 from gradmart.plans.staging import RAW_STAGING_FIELDS, CostStaging, as_raw_staging
-from gradmart.session import checkpoint
+from gradmart.session import checkpoint, shuffle_partitions, temporary_settings
 from gradmart.sources.files import list_files
 from gradmart.sources.folders import qualified
 from gradmart.sources.tables import AppendTable, KeyedTable, batch_load_name, new_load_name
@@ -60,9 +60,12 @@ def stream_cost_uploads(spark: SparkSession, inbox: str, target: str) -> DataFra
     """Stage each CSV file dropped below ``inbox`` once. A rejected file is reported and does not stop the stream."""
     staging = CostStaging(spark, target)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_FIELDS).option("recursiveFileLookup", "true")
-    relative_path = F.substr("path", F.lit(len(qualified(spark, inbox)) + 2))
-    files = reader.load(inbox).select(relative_path.alias(SOURCE_FILE), F.expr("string(content) AS csv_text"))
-    catch_up(files, target, lambda uploads, batch: staging.append(uploads, batch_load_name(batch)))
+    # The stream only says which files are new. Left to read them, it would have to hold each one whole.
+    arrivals = reader.load(inbox).select(F.substr("path", F.lit(len(qualified(spark, inbox)) + 2)).alias("path"))
+    # By default Spark starts one task per new file just to look up its size.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
+    with temporary_settings(spark, listing_tasks):
+        catch_up(arrivals, target, lambda new, batch: staging.append(read_uploads(new, inbox), batch_load_name(batch)))
 
     # Spark's file source passes over files of zero bytes, which belong in the report all the same.
     empty = list_files(spark, inbox).where("size = 0").selectExpr(f"path AS {SOURCE_FILE}", "'' AS csv_text")

@@ -12,6 +12,7 @@ from gradmart.maintenance.companies import company_sightings
 from gradmart.operators.numbering import next_number, row_sequence
 from gradmart.operators.picking import first_row_per_key, last_row_per_key
 from gradmart.operators.running import max_before, running
+from gradmart.operators.skew import find_hot_keys
 from gradmart.schemas import POSTING_PLACE
 from gradmart.session import checkpoint, concurrently
 from gradmart.sources.tables import AppendTable, KeyedTable, batch_load_name
@@ -128,8 +129,9 @@ def stream_salary_changes(spark: SparkSession, inbox: str, target: str) -> DataF
 
     def apply(postings: DataFrame, batch: int) -> None:
         sightings = postings.unionByName(latest.read_matching(postings))
+        hot = find_hot_keys(postings, ["job_id"])
         # Among earlier arrivals, the one fetched last is the previous row that was not stale.
-        compared = running(sightings, ["job_id"], ["posting_no"], previous=max_before(sighting)).selectExpr(
+        compared = running(sightings, ["job_id"], ["posting_no"], hot, previous=max_before(sighting)).selectExpr(
             "*",
             "previous.salary_min AS old_min",
             "previous.salary_max AS old_max",

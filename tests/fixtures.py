@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 
+from gradmart.analytics import estimates
 from gradmart.operators import quantiles, skew
 from gradmart.session import build_session
 from gradmart.sources.database import Database
@@ -38,6 +39,7 @@ def spread_out(spark, monkeypatch):
     }
     before = {name: spark.conf.get(name) for name in settings}
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(estimates, "SPLITS_PER_LANE", 1)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 6)
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -3,12 +3,21 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradmart.ingest import queries
-from gradmart.ingest.cost_files import check_uploads, faulty_upload_cells, parse_cost_exports, read_cost_exports
+from gradmart.ingest.cost_files import (
+    check_uploads,
+    faulty_upload_cells,
+    parse_cost_exports,
+    read_cost_exports,
+    read_cost_rows,
+)
 from gradmart.maintenance.queries import upsert_education_costs
 from gradmart.plans.staging import CostStaging, stage_education_costs
 from gradmart.schemas import COST_COLUMNS, COST_HEADERS
+from gradmart.sources import delimited
+from gradmart.sources.files import list_files
 from gradmart.sources.inputs import read_input
 from tests.plain_csv import examine_upload, export_rows
 from tests.support import HEADER, assert_same_rows, read_rows, table, write_texts
@@ -74,6 +83,33 @@ def test_stray_quotes_byte_order_marks_and_huge_fields(spark, tmp_path):
     assert (rows[0].Tuition_USD, rows[0].Exchange_Rate) == (0.0, None)
 
 
+@pytest.mark.parametrize("piece_bytes", [2, 61, 400])
+def test_files_read_in_pieces_give_the_same_records(spark, awkward_dir, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(delimited, "PIECE_BYTES", piece_bytes)
+    exports, uploads = (
+        {f"{number}.csv": row["csv_text"] for number, row in enumerate(read_rows(awkward_dir, name))}
+        for name in ("cost_exports", "cost_uploads")
+    )
+    marked = write_texts(tmp_path / "exports", {path: f"\ufeff{text}" for path, text in exports.items()})
+    exported = [(path, *row) for path, text in exports.items() for row in export_rows(text)]
+    assert_same_rows(read_cost_exports(spark, marked), exported)
+
+    stage_education_costs(spark, write_texts(tmp_path / "uploads", uploads), str(tmp_path / "staging"))
+    staged = [(path, *row) for path, text in uploads.items() for row in examine_upload(text)[1]]
+    assert_same_rows(CostStaging(spark, str(tmp_path / "staging")).rows.read(), staged)
+
+
+def test_one_large_file_is_neither_held_whole_nor_left_to_one_task(spark, tmp_path):
+    records = [f'"Town\n{number}",{"x" * 80}' for number in range(1, 50_001)]
+    folder = write_texts(tmp_path, {"a.csv": "\n".join(["City,Note", *records]), "b.csv": "City\nLast"})
+    pieces = delimited.read_csv_files(list_files(spark, folder), folder, delimited.DOUBLED_QUOTES)
+    assert pieces.agg(F.max(F.length("csv_text"))).first()[0] < 2 * delimited.PIECE_BYTES
+
+    rows = read_cost_rows(spark, folder).select("row_no", "city", F.spark_partition_id().alias("task")).collect()
+    assert [row.city for row in sorted(rows)] == [*(f"Town\n{number}" for number in range(1, 50_001)), "Last"]
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_staging_appends_whole_files_and_reports_the_others(spark, tmp_path):
     files = {
         "2026/06/good.csv": f"{HEADER}\n{RECORD}\n",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradmart.analytics import estimates, queries
 from gradmart.warehouse.sql import CONVERTED_POSTINGS
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, read_rows, run_sql, table
 
 
 def close(estimate, truth):
@@ -36,7 +36,7 @@ def test_distinct_counts(spark, tables_dir):
     assert_same_rows(queries.approx_distinct_postings(spark, tables_dir), exact.fetchall())
 
 
-def test_distinct_counts_beyond_the_sketch_size_ignore_repeats_and_layout(spark):
+def test_distinct_counts_beyond_the_sketch_size_ignore_repeats_and_layout(spark, spread_out):
     postings = many_postings(spark)
     once = estimates.approx_distinct_postings(postings.coalesce(1)).drop("posting_rows").collect()
     assert all(close(row.adverts, 50_000 if row.depth == 2 else 100_000) for row in once)
@@ -56,6 +56,14 @@ def test_quantiles_hold_a_rank_near_the_wanted_one(spark, tables_dir):
             assert any(abs(rank - fraction * row.paid_rows) <= 0.01 * row.paid_rows + 1 for rank in ranks)
 
 
+def test_quantiles_of_a_group_that_is_merged_from_many_sketches(spark, spread_out):
+    columns = "id AS posting_no", "'UK' AS country_name", "'IT' AS category", "double(id) AS salary_min"
+    postings = spark.range(1, 200_001, numPartitions=16).selectExpr(*columns, "double(NULL) AS salary_max")
+    (row,) = estimates.approx_salary_quantiles(table(spark, "education_costs", []), postings).collect()
+    assert row.paid_rows == 200_000
+    assert all(abs(estimate - at * 200_000) <= 2000 for at, estimate in zip((0.25, 0.5, 0.75, 0.95), row[3:]))
+
+
 def assert_frequent_employers(found, counts):
     total, reported = counts.total(), {row.company for row in found}
     assert {name for name, count in counts.items() if count >= 0.002 * total} <= reported
@@ -69,7 +77,7 @@ def test_frequent_employers(spark, tables_dir):
     assert_frequent_employers(queries.approx_frequent_employers(spark, tables_dir).collect(), counts)
 
 
-def test_frequent_employers_among_more_names_than_counters(spark):
+def test_frequent_employers_among_more_names_than_counters(spark, spread_out):
     postings = many_postings(spark)
     counts = Counter(dict(postings.groupBy("company").count().collect()))
     assert_frequent_employers(estimates.approx_frequent_employers(postings).collect(), counts)
