@@ -6,21 +6,21 @@ Secrets are read from JSON files and never from arguments, which other users of
 import argparse
 import importlib
 import inspect
-import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES
+from gradmart.maintenance import companies, merges
 from gradmart.plans import live_search, raw_zone, staging, warehouse_build
 from gradmart.session import build_session
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.database import Database
-from gradmart.sources.search import HttpTransport, RecordedTransport, Transport
+from gradmart.sources.search import HttpTransport, RecordedTransport, Transport, read_secrets
 from gradmart.streaming import deliveries, postings, responses
+from gradmart.warehouse.conformed import ConformedWarehouse
 from gradmart.warehouse.star import Warehouse
 
 _QUERY_PACKAGES = ("ingest", "warehouse", "plans", "maintenance", "audits", "analytics", "graphs", "models")
@@ -39,6 +39,8 @@ _STREAMS = (
     responses.stream_fetch_recoveries,
 )
 
+_MERGES = (companies.merge_company_dimension, merges.merge_landed_postings, merges.upsert_education_costs)
+
 _Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
@@ -77,13 +79,20 @@ def _build_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFr
         crawl_folder=options.crawl,
         max_pages=options.max_pages,
         seed=options.seed,
+        continue_keys=options.continue_keys,
     )
 
 
+def _load_raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the staged costs and landed documents into the star schema, keeping the keys of earlier loads."""
+    warehouse, mapping = ConformedWarehouse(spark, options.target), _mapping(spark, options)
+    return warehouse_build.load_raw_zone(warehouse, options.staging, options.landing, mapping, options.load)
+
+
 def _copy_to_database(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append a finished warehouse load to a SQL database."""
     warehouse = Warehouse(spark, options.warehouse)
-    database = Database(spark, options.jdbc_url, _secrets(options.properties))
+    database = Database(spark, options.jdbc_url, read_secrets(options.properties))
     warehouse_build.copy_to_database(warehouse, options.load, database)
     return warehouse.summary(options.load)
 
@@ -103,8 +112,7 @@ def _ingest_raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land the first result page of every staged city."""
     costs, mapping, transport = _staged(spark, options), _mapping(spark, options), _transport(spark, options)
     if options.resume:
-        landed = spark.read.parquet(options.resume)
-        return raw_zone.resume_raw_ingest(costs, mapping, landed, transport, options.landing)
+        return raw_zone.resume_raw_ingest(costs, mapping, transport, options.landing)
     return raw_zone.ingest_raw_postings(costs, mapping, transport, options.landing)
 
 
@@ -119,13 +127,16 @@ def _stage_raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return staging.stage_raw_documents(spark, options.landing, options.target, options.load_time)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return options.function(spark, options.data_dir)
+def _call(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Call a job that takes the session, paths, and tables, which are given as the paths of Parquet tables."""
 
+    def argument(parameter: inspect.Parameter) -> SparkSession | DataFrame | str:
+        if parameter.annotation is SparkSession:
+            return spark
+        path = getattr(options, parameter.name)
+        return spark.read.parquet(path) if parameter.annotation is DataFrame else path
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    fixed_tables = [spark.read.parquet(options.costs)] if "costs" in options else []
-    return options.function(spark, options.inbox, options.target, *fixed_tables)
+    return options.function(*map(argument, inspect.signature(options.function).parameters.values()))
 
 
 def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
@@ -133,7 +144,7 @@ def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
         return RecordedTransport(spark.read.parquet(options.recorded))
     return HttpTransport(
         options.service_url,
-        _secrets(options.credentials),
+        read_secrets(options.credentials),
         options.pages_per_second,
         options.connections,
         options.timeout,
@@ -148,10 +159,6 @@ def _staged(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return staging.CostStaging(spark, options.staging).rows.read()
 
 
-def _secrets(path: Path | None) -> dict[str, str]:
-    return json.loads(path.read_text()) if path else {}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradmart", description="Study costs and job postings in one warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -163,29 +170,33 @@ def _parser() -> argparse.ArgumentParser:
     ingest = _command(commands, "ingest-raw", _ingest_raw, "staging", "landing")
     refresh = _command(commands, "refresh-raw", _refresh_raw, "uploads", "staging", "landing")
     stage_raw = _command(commands, "stage-raw", _stage_raw, "landing", "target")
+    load_raw = _command(commands, "load-raw", _load_raw, "staging", "landing", "target")
 
     for command in (build, fetch, ingest, refresh):
         _add_search_options(command)
+    for command in (build, fetch, ingest, refresh, load_raw):
+        command.add_argument("--mapping", metavar="TABLE", help="Parquet table to replace the built-in countries")
     for command in (build, fetch):
         command.add_argument("--max-pages", type=int, default=MAX_PAGES, help="pages per location at most")
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the order of locations")
-    for command in (build, stage):
+    for command in (build, stage, load_raw):
         command.add_argument("--load", help="name of this load; giving it again finishes the load without repeating it")
     build.add_argument("--crawl", help="folder that keeps the responses, so that a second attempt need not fetch them")
-    copy.add_argument("--properties", type=Path, help="JSON file of connection properties such as user and password")
-    ingest.add_argument("--resume", metavar="TABLE", help="skip what this table of landed documents has for this week")
+    build.add_argument("--continue-keys", action="store_true", help="share the dimensions of the earlier loads")
+    copy.add_argument("--properties", help="JSON file of connection properties such as user and password")
+    ingest.add_argument("--resume", action="store_true", help="skip the cities that the latest run has landed")
     stage_raw.add_argument("--load-time", type=datetime.fromisoformat, help="the LoadDate to write instead of now")
 
-    queries = commands.add_parser("query", help="Run a named query over a folder of input tables.")
-    choices = queries.add_subparsers(required=True, metavar="NAME")
-    for name, query in named_queries().items():
-        _command(choices, name, _query, "data_dir", function=query)
-
-    streams = commands.add_parser("stream", help="Process what has arrived in an inbox since the last run.")
-    choices = streams.add_subparsers(required=True, metavar="NAME")
-    for stream in _STREAMS:
-        fixed_tables = ["costs"] if stream is postings.stream_job_facts else []
-        _command(choices, stream.__name__, _stream, "inbox", "target", *fixed_tables, function=stream)
+    families = {
+        "query": ("Run a named query over a folder of input tables.", named_queries().values()),
+        "stream": ("Process what has arrived in an inbox since the last run.", _STREAMS),
+        "merge": ("Merge new rows into a stored table.", _MERGES),
+    }
+    for family, (summary, functions) in families.items():
+        choices = commands.add_parser(family, help=summary).add_subparsers(required=True, metavar="NAME")
+        for function in functions:
+            paths = [name for name in inspect.signature(function).parameters if name != "spark"]
+            _command(choices, function.__name__, _call, *paths, function=function)
     return parser
 
 
@@ -205,8 +216,7 @@ def _add_search_options(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help="address of the live search service, up to the country code")
     source.add_argument("--recorded", metavar="TABLE", help="Parquet table of recorded answers to use instead")
-    command.add_argument("--credentials", type=Path, help="JSON file of query parameters that authorize a request")
+    command.add_argument("--credentials", help="JSON file of query parameters that authorize a request")
     command.add_argument("--pages-per-second", type=float, default=HttpTransport.pages_per_second)
     command.add_argument("--connections", type=int, default=HttpTransport.connections)
     command.add_argument("--timeout", type=float, default=HttpTransport.timeout_seconds, help="seconds per request")
-    command.add_argument("--mapping", metavar="TABLE", help="Parquet table of countries instead of the built-in one")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.addresses import landed_location
 from gradmart.functions.documents import accept_repeated_keys
-from gradmart.ingest.flatten import results_of
+from gradmart.ingest.flatten import flatten_postings, results_of
 from gradmart.sources.countries import join_countries
 
 
@@ -21,6 +21,11 @@ def with_location(documents: DataFrame, mapping: DataFrame) -> DataFrame:
     return join_countries(named, mapping, "country_code", "left")
 
 
+def landed_postings(documents: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The flat postings of the documents whose name gives a mapped country and a city, under that place."""
+    return flatten_postings(with_location(documents, mapping).where(F.col("country_name").isNotNull()))
+
+
 def unusable_documents(located: DataFrame) -> DataFrame:
     """The documents from ``with_location`` that cannot yield postings, with the first ``reason`` that applies."""
     accept_repeated_keys(located.sparkSession)

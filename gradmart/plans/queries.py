@@ -1,13 +1,35 @@
-"""Raw-zone jobs as queries over a folder of input tables, with recorded answers in place of the network."""
+"""End-to-end jobs as queries over a folder of input tables, with recorded answers in place of the network."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gradmart.plans import raw_zone
-from gradmart.session import scratch_folder
+from gradmart.ingest.cost_files import as_cost_rows, check_uploads
+from gradmart.ingest.landed import distinct_documents
+from gradmart.operators.numbering import next_number, row_sequence
+from gradmart.plans import live_search, raw_zone, warehouse_build
+from gradmart.session import concurrently, scratch_folder
 from gradmart.sources.files import read_files
-from gradmart.sources.inputs import read_inputs
+from gradmart.sources.inputs import read_input, read_inputs
 from gradmart.sources.landing import list_documents
-from gradmart.sources.search import RecordedTransport
+from gradmart.sources.search import RecordedTransport, configured_service
+from gradmart.warehouse.conformed import ConformedWarehouse
+
+_LOG = logging.getLogger(__name__)
+
+
+def fetch_live_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search every supported study city and return the flat postings found.
+
+    This calls the service at ``spark.gradmart.search.url``. Where that is not set, the recorded answers stand in.
+    """
+    transport = configured_service(spark)
+    if transport is None:
+        _LOG.warning("spark.gradmart.search.url is not set, so the search is answered from the recorded pages.")
+        transport = RecordedTransport(read_input(spark, data_dir, "search_pages"))
+    costs, mapping = read_inputs(spark, data_dir, "education_costs", "country_mapping")
+    return live_search.fetch_live_postings(costs, mapping, transport, scratch_folder(spark, "crawl"))
 
 
 def ingest_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +47,36 @@ def resume_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "education_costs", "country_mapping", "landed_documents", "search_pages"
     )
     landing = scratch_folder(spark, "landing")
-    return raw_zone.resume_raw_ingest(costs, mapping, landed, RecordedTransport(pages), landing)
+    return raw_zone.resume_raw_ingest(costs, mapping, RecordedTransport(pages), landing, landed)
 
 
 def load_landed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed postings, with dollar salaries, of all usable landed documents."""
     inputs = read_inputs(spark, data_dir, "landed_documents", "country_mapping", "education_costs")
     return raw_zone.load_landed_postings(*inputs, scratch_folder(spark, "landed-postings")).postings
+
+
+def extend_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then load it again with the uploads and landed documents, keeping every key it has given.
+
+    Shows what each of the two loads added to each table.
+    """
+    costs, postings, uploads, landed, mapping = read_inputs(
+        spark, data_dir, "education_costs", "job_postings", "cost_uploads", "landed_documents", "country_mapping"
+    )
+    warehouse = ConformedWarehouse(spark, scratch_folder(spark, "warehouse"))
+
+    def enlarged_costs() -> DataFrame:
+        accepted = check_uploads(uploads.select("upload_id", "csv_text"), "upload_id").rows
+        numbered = row_sequence(accepted, ["upload_id", "record_no"], "row_no", next_number(costs, "row_no"))
+        return costs.unionByName(as_cost_rows(numbered, "row_no"))
+
+    _, later_costs, documents = concurrently(
+        spark,
+        lambda: warehouse.append(costs, postings, "first"),
+        enlarged_costs,
+        lambda: row_sequence(distinct_documents(landed), ["document_id"], "document_no"),
+    )
+    second = warehouse_build.load_documents(warehouse, later_costs, documents, mapping, "second")
+    first = warehouse.summary("first")
+    return first.select(F.lit(1).alias("load_no"), "*").union(second.select(F.lit(2), "*"))

@@ -1,13 +1,13 @@
 """The weekly raw ingestion: the first result page of every staged city, landed as one document per location."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.functions.dates import date_key, posting_date, week_start
-from gradmart.ingest.flatten import flatten_postings
-from gradmart.ingest.landed import distinct_documents, unusable_documents, with_location
+from gradmart.ingest.landed import distinct_documents, landed_postings, unusable_documents, with_location
 from gradmart.ingest.pagination import fetch_raw_documents, succeeded
 from gradmart.ingest.worklists import city_worklist
 from gradmart.plans.staging import CostStaging, stage_education_costs
@@ -44,14 +44,20 @@ def ingest_raw_postings(staging: DataFrame, mapping: DataFrame, transport: Trans
 
 
 def resume_raw_ingest(
-    staging: DataFrame, mapping: DataFrame, landed: DataFrame, transport: Transport, landing_folder: str
+    staging: DataFrame, mapping: DataFrame, transport: Transport, landing_folder: str, landed: DataFrame | None = None
 ) -> DataFrame:
-    """Finish the latest weekly run recorded in ``landed`` (``file_name``, ``landed_at``), fetching only what it lacks.
+    """Finish the latest weekly run, fetching only the locations that have not landed since its Monday.
 
-    Returns the worklist with each location's ``action``: ``skipped``, ``fetched``, or ``failed`` and so still due.
+    The folder shows what has landed and when. Where documents are moved on from there, ``landed`` (``file_name``,
+    ``landed_at``) is the record of those, and its latest week is that of the run. Returns the worklist with each
+    location's ``action``: ``skipped``, ``fetched``, or ``failed`` and so still due at the next restart.
     """
-    this_week = landed.where(week_start("landed_at") == landed.agg(week_start(F.max("landed_at"))).scalar())
-    done = this_week.select("file_name", F.lit("skipped").alias("action")).distinct()
+    folders.create(staging.sparkSession, landing_folder)
+    in_folder = checkpoint(list_documents(staging.sparkSession, landing_folder).drop("path"))
+    records = [in_folder] if landed is None else [landed.select(*in_folder.columns), in_folder]
+    monday = F.coalesce(*(record.agg(week_start(F.max("landed_at"))).scalar() for record in records))
+    this_run = reduce(DataFrame.union, records).where(week_start("landed_at") >= monday)
+    done = this_run.select("file_name", F.lit("skipped").alias("action")).distinct()
     worklist = checkpoint(city_worklist(staging, mapping).join(done, "file_name", "left"))
 
     attempts = _fetch_and_land(worklist.where("action IS NULL"), transport, landing_folder)
@@ -99,8 +105,8 @@ def load_landed_postings(
     quarantine = AppendTable(spark, f"{target}/quarantine", _QUARANTINE_FIELDS)
 
     def write_postings() -> None:
-        usable = with_location(distinct_documents(documents), mapping).where(F.col("country_name").isNotNull())
-        converted = normalize_salaries(flatten_postings(usable), rate_lookup(costs), ["document_id", "position"])
+        flat = landed_postings(distinct_documents(documents), mapping)
+        converted = normalize_salaries(flat, rate_lookup(costs), ["document_id", "position"])
         postings.append(converted.withColumn("date_key", date_key(posting_date("created_at"))), load)
 
     def write_quarantine() -> None:

@@ -1,17 +1,23 @@
-"""From cost exports and a job search to a loaded star schema."""
-
-import uuid
+"""From cost exports and a job search, or from the raw zone, to a loaded star schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.ingest.cost_files import read_cost_rows
+from gradmart.ingest.flatten import POSTING_PATHS, posting_number
+from gradmart.ingest.landed import landed_postings
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES
+from gradmart.operators.numbering import row_sequence
 from gradmart.plans.live_search import fetch_live_postings
+from gradmart.plans.staging import CostStaging
+from gradmart.schemas import POSTING_PLACE
 from gradmart.session import scratch_folder
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.database import Database
+from gradmart.sources.files import read_files
+from gradmart.sources.landing import list_documents
 from gradmart.sources.search import Transport
 from gradmart.sources.tables import new_load_name, scratch_table
+from gradmart.warehouse.conformed import ConformedWarehouse
 from gradmart.warehouse.star import STAR_TABLES, Warehouse
 
 LOAD_LOG = "warehouse_loads"
@@ -28,27 +34,45 @@ def build_warehouse(
     crawl_folder: str | None = None,
     max_pages: int = MAX_PAGES,
     seed: int = DEFAULT_SEED,
+    continue_keys: bool = False,
 ) -> DataFrame:
     """Read cost exports, search their cities for jobs, append the star schema to ``target`` and summarize the load.
 
     If the search finds no posting at all, nothing is written. To be able to finish a failed build without fetching or
-    writing anything twice, name its ``load`` and ``crawl_folder`` and pass the same ones again.
+    writing anything twice, name its ``load`` and ``crawl_folder`` and pass the same ones again. Keys start from 1 in
+    every load, unless ``continue_keys`` makes it share the dimensions of the loads before it.
     """
     mapping = country_lookup(spark) if mapping is None else mapping
     crawl_folder = crawl_folder or scratch_folder(spark, "crawl")
     costs = scratch_table(read_cost_rows(spark, exports_folder), "costs")
     postings = scratch_table(fetch_live_postings(costs, mapping, transport, crawl_folder, max_pages, seed), "postings")
+    return _load((ConformedWarehouse if continue_keys else Warehouse)(spark, target), costs, postings, load)
 
-    warehouse, load = Warehouse(spark, target), load or new_load_name()
-    warehouse.append(costs, postings, load)
-    return warehouse.summary(load)
+
+def load_raw_zone(
+    warehouse: Warehouse, staging_folder: str, landing_folder: str, mapping: DataFrame, load: str | None = None
+) -> DataFrame:
+    """Load the staged costs and the landed documents as they are now, without any request, and summarize the load."""
+    spark = warehouse.spark
+    numbered = row_sequence(list_documents(spark, landing_folder), ["path"], "document_no")
+    documents = read_files(numbered, landing_folder, "body")
+    return load_documents(warehouse, CostStaging(spark, staging_folder).cost_rows(), documents, mapping, load)
+
+
+def load_documents(
+    warehouse: Warehouse, costs: DataFrame, documents: DataFrame, mapping: DataFrame, load: str | None = None
+) -> DataFrame:
+    """Load cost rows and the postings in raw ``documents`` (``document_no``, ``file_name``, ``body``)."""
+    posting_no = posting_number(documents["document_no"])
+    postings = landed_postings(documents, mapping).select(posting_no, *POSTING_PLACE, *POSTING_PATHS)
+    return _load(warehouse, costs, scratch_table(postings, "postings"), load)
 
 
 def copy_to_database(warehouse: Warehouse, load: str, database: Database) -> list[str]:
     """Append a finished load to tables of the same names in a SQL database, dimensions first; return those written.
 
-    Spark's tasks commit one by one, so they fill a transit table. One transaction then moves its rows and notes the
-    table in ``warehouse_loads``, which lets a failed copy be repeated without doubling anything.
+    The transaction that adds a table's rows also notes it in ``warehouse_loads``, which lets a failed copy be repeated
+    without doubling anything.
     """
     if warehouse.finished(load) != list(STAR_TABLES):
         raise ValueError(f"Load {load} is not finished.")
@@ -58,21 +82,12 @@ def copy_to_database(warehouse: Warehouse, load: str, database: Database) -> lis
     logged = database.query(f"""SELECT "table" FROM "{LOAD_LOG}" WHERE "load" = '{load}'""").collect()
     due = [name for name in STAR_TABLES if (name,) not in logged]
     for name in due:
-        _copy_table(warehouse.read(name, load), name, load, database)
+        note = f"""INSERT INTO "{LOAD_LOG}" VALUES ('{load}', '{name}')"""
+        database.append(warehouse.read(name, load), f'"{name}"', note)
     return due
 
 
-def _copy_table(rows: DataFrame, name: str, load: str, database: Database) -> None:
-    transit, columns = f'"transit_{uuid.uuid4().hex}"', ", ".join(f'"{column}"' for column in rows.columns)
-    for table in (f'"{name}"', transit):
-        database.append(rows.limit(0), table)
-    try:
-        database.append(rows, transit)
-        if database.query(f'SELECT COUNT(*) AS "rows" FROM {transit}').first()[0] != rows.count():
-            raise RuntimeError(f"A retried task repeated rows of {name}. Nothing was added to it; copy again.")
-        database.transact(
-            f'INSERT INTO "{name}" ({columns}) SELECT {columns} FROM {transit}',
-            f"""INSERT INTO "{LOAD_LOG}" VALUES ('{load}', '{name}')""",
-        )
-    finally:
-        database.transact(f"DROP TABLE {transit}")
+def _load(warehouse: Warehouse, costs: DataFrame, postings: DataFrame, load: str | None) -> DataFrame:
+    load = load or new_load_name()
+    warehouse.append(costs, postings, load)
+    return warehouse.summary(load)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradmart.session import shuffle_partitions
 from gradmart.sources.folders import qualified
@@ -29,7 +30,7 @@ _BATCH_BYTES = 16 * 2**20
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and the ``size`` of every file at any depth; each subfolder is walked by a task.
+    """The relative ``path``, ``size`` and UTC ``modified_at`` of every file; each subfolder is walked by a task.
 
     As elsewhere in Spark, names that start with a dot or an underscore are hidden. A missing folder is an error.
     """
@@ -38,8 +39,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     if filesystem.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"There is no folder {folder}.")
 
-    schema = "path string, size bigint"
-    start = _of_unknown_size(spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size"))
+    schema = StructType.fromDDL("path string, size bigint, modified_at timestamp_ntz")
+    start = _of_unknown_size(spark.range(1, numPartitions=1).selectExpr("'' AS path").to(schema))
     visible = ~F.col("path").rlike(_HIDDEN_PATH)
     top = start.mapInArrow(lambda entries: _expand(entries, uri, recursive=False), schema).where(visible)
     below = _spread(top).mapInArrow(lambda entries: _expand(entries, uri, recursive=True), schema)
@@ -101,7 +102,9 @@ def _expand(entries: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Ite
         yield pa.RecordBatch.from_pylist([entry for entry in listed if entry["size"] is not None], batch.schema)
         for folder in (entry["path"] for entry in listed if entry["size"] is None):
             found = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
-            children = [{"path": child.path[len(root) + 1 :], "size": child.size} for child in found]
+            children = [
+                {"path": child.path[len(root) + 1 :], "size": child.size, "modified_at": child.mtime} for child in found
+            ]
             yield pa.RecordBatch.from_pylist(children, batch.schema)
 
 

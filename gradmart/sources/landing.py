@@ -43,10 +43,11 @@ def land_documents(documents: DataFrame, folder: str) -> int:
 
 
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``file_name`` of every document in a landing folder and its subfolders."""
-    return list_files(spark, folder).select("path", document_name(F.col("path")).alias("file_name"))
+    """``path``, ``file_name`` and ``landed_at`` of every document in a landing folder and its subfolders."""
+    name = document_name(F.col("path")).alias("file_name")
+    return list_files(spark, folder).select("path", name, F.col("modified_at").alias("landed_at"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, ``file_name`` and whole ``body`` of every document in a landing folder and its subfolders."""
+    """``list_documents`` with the whole ``body`` of each."""
     return read_files(list_documents(spark, folder), folder, "body")

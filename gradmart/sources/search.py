@@ -3,15 +3,19 @@
 A transport turns a DataFrame of requests into a DataFrame of responses, so neither has to fit one machine.
 """
 
-import logging
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from http.client import HTTPException, HTTPResponse
+from pathlib import Path
 from typing import Protocol
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
 
 import pyarrow as pa
-import requests
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.operators.picking import last_row_per_key
@@ -68,7 +72,7 @@ class HttpTransport:
     pages_per_second: float | None = 1.0
     connections: int = 4
     timeout_seconds: float = 30.0
-    open_session: Callable[[], requests.Session] = requests.Session
+    open_url: Callable[..., HTTPResponse] = field(default=urlopen, repr=False)
 
     def send(self, pending: DataFrame, page: int) -> DataFrame:
         """GET every row's ``url``, which already names the page."""
@@ -77,15 +81,12 @@ class HttpTransport:
         return answered.drop("_connection")
 
     def _call_in_turn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The HTTP library logs whole URLs, credentials included.
-        logging.getLogger("urllib3").setLevel(logging.CRITICAL)
-        with self.open_session() as session:
-            for batch in batches:
-                for index, url in enumerate(batch["url"].to_pylist()):
-                    self._await_turn(batch["_connection"][index].as_py())
-                    status, body = self._get(session, url)
-                    answer = batch.slice(index, 1).append_column("status", pa.array([status], pa.int32()))
-                    yield answer.append_column("body", pa.array([body], pa.string()))
+        for batch in batches:
+            for index, url in enumerate(batch["url"].to_pylist()):
+                self._await_turn(batch["_connection"][index].as_py())
+                status, body = self._get(url)
+                answer = batch.slice(index, 1).append_column("status", pa.array([status], pa.int32()))
+                yield answer.append_column("body", pa.array([body], pa.string()))
 
     def _await_turn(self, connection: int) -> None:
         """Sleep until this connection's next slot on the clock, which also spaces out tasks that start together."""
@@ -93,9 +94,39 @@ class HttpTransport:
             slot = 1 / self.pages_per_second
             time.sleep((connection * slot - time.time()) % (self.connections * slot))
 
-    def _get(self, session: requests.Session, url: str) -> tuple[int | None, str | None]:
+    def _get(self, url: str) -> tuple[int | None, str | None]:
+        request = Request(f"{url}&{urlencode(self.credentials)}" if self.credentials else url, headers=_HEADERS)
         try:
-            response = session.get(url, params=dict(self.credentials), headers=_HEADERS, timeout=self.timeout_seconds)
-        except requests.RequestException:
+            with self._open(request) as response:
+                return response.status, response.read().decode("utf-8", errors="replace")
+        except (OSError, HTTPException):
+            # The error's text may quote the URL with its credentials, so it is neither raised nor logged.
             return None, None
-        return response.status_code, response.content.decode("utf-8", errors="replace")
+
+    def _open(self, request: Request) -> HTTPResponse | HTTPError:
+        try:
+            return self.open_url(request, timeout=self.timeout_seconds)
+        except HTTPError as refusal:
+            return refusal
+
+
+def read_secrets(path: str | None) -> dict[str, str]:
+    """The names and values in a JSON file; none without a ``path``."""
+    return json.loads(Path(path).read_text()) if path else {}
+
+
+def configured_service(spark: SparkSession) -> HttpTransport | None:
+    """The live service that the session's ``spark.gradmart.search.*`` settings describe, if they name its ``url``."""
+
+    def setting(name: str, default: float | None = None) -> str | float | None:
+        return spark.conf.get(f"spark.gradmart.search.{name}", None) or default
+
+    if not setting("url"):
+        return None
+    return HttpTransport(
+        setting("url"),
+        read_secrets(setting("credentialsFile")),
+        float(setting("pagesPerSecond", HttpTransport.pages_per_second)),
+        int(setting("connections", HttpTransport.connections)),
+        float(setting("timeoutSeconds", HttpTransport.timeout_seconds)),
+    )

@@ -81,7 +81,7 @@ class Warehouse:
         due = [name for name in STAR_TABLES if name not in finished][:max_tables]
         if not due or postings.isEmpty():
             return []
-        builders = table_builders(costs, postings, partial(self.read, load=load))
+        builders = self._builders(costs, postings, load)
         for kind in (DIMENSIONS, FACTS):
             if names := [name for name in due if name in kind]:
                 drafts = concurrently(self.spark, *(partial(self._draft, name, builders[name]) for name in names))
@@ -95,6 +95,9 @@ class Warehouse:
         rows = (self._summarize(name, load) for name in self.finished(load))
         return reduce(DataFrame.union, rows, no_rows(self.spark, StructType.fromDDL(fields)))
 
+    def _builders(self, costs: DataFrame, postings: DataFrame, load: str) -> dict[str, Callable[[], DataFrame]]:
+        return table_builders(costs, postings, partial(self.read, load=load))
+
     def _draft(self, name: str, build: Callable[[], DataFrame]) -> str:
         return self.tables[name].draft(build())
 

@@ -29,6 +29,20 @@ def test_from_uploaded_files_to_staged_documents(run, tmp_path):
     assert run("fetch-postings", tmp_path / "staging", tmp_path / "crawl", *recorded).first().title == "Analyst"
     assert run("stream", "stream_cost_uploads", uploads, tmp_path / "streamed").first().City == "York"
 
+    assert run("ingest-raw", tmp_path / "staging", tmp_path / "landing", "--resume", *recorded).first()[3] == "skipped"
+    for new_territories in (1, 0):
+        loaded = run("load-raw", tmp_path / "staging", tmp_path / "landing", tmp_path / "warehouse")
+        added = dict(loaded.select("table_name", "row_count").collect())
+        assert (added["DimTerritory"], added["fact_job_postings"]) == (new_territories, 1)
+
+
+def test_a_merge_into_a_stored_table(run, tmp_path):
+    data_dir = write_inputs(tmp_path, loaded_companies=[{"company_name": "A"}], job_postings=[{"company": "B"}])
+    tables = [f"{data_dir}/{name}.parquet" for name in ("loaded_companies", "job_postings")]
+    for is_new in (True, False):
+        merged = run("merge", "merge_company_dimension", *tables, tmp_path / "companies")
+        assert_same_rows(merged, [(1, "A", False), (2, "B", is_new)])
+
 
 def test_a_named_query(run, tmp_path):
     data_dir = write_inputs(tmp_path, job_postings=[{"company": "B"}, {"company": "A"}])

@@ -1,17 +1,20 @@
-"""Fetching and landing, through the live transport with a stand-in for its HTTP session. No port is opened."""
+"""Fetching and landing, through the live transport with a stand-in for the network. No port is opened."""
 
+import io
 import json
+import os
 import sys
 import time
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from datetime import UTC
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import parse_qs, urlsplit
+from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
-import requests
 from pyspark import cloudpickle
 
 from gradmart.ingest import queries
@@ -22,7 +25,7 @@ from gradmart.plans.raw_zone import ingest_raw_postings, load_landed_postings, r
 from gradmart.plans.staging import stage_raw_documents
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.landing import land_documents, read_documents
-from gradmart.sources.search import HttpTransport
+from gradmart.sources.search import HttpTransport, configured_service
 from tests.support import HEADER, assert_same_rows, day, read_rows, results, table, write_texts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,26 +37,25 @@ FULL, SHORT, EMPTY = (200, results(*[{"id": "1"}] * 50)), (200, results({"id": "
 
 
 @dataclass
-class ScriptedSession:
+class ScriptedNetwork:
     """Answers from a script of pages per city, times out beyond it, and notes every call in a file."""
 
     script: dict
     log: Path
 
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *error):
-        return False
-
-    def get(self, url, params, headers, timeout):
-        city, page = parse_qs(urlsplit(url).query)["where"][0], int(urlsplit(url).path.split("/")[-1])
+    def __call__(self, request, timeout):
+        address = urlsplit(request.full_url)
+        parameters = dict(parse_qsl(address.query))
+        city, page = parameters["where"], int(address.path.split("/")[-1])
+        call = {"city": city, "page": page, "url": request.full_url.split("&app_id")[0], "at": time.time()}
         with self.log.open("a") as log:
-            log.write(json.dumps({"city": city, "page": page, "url": url, "params": params, "at": time.time()}) + "\n")
+            log.write(json.dumps({**call, "params": {name: parameters.get(name) for name in CREDENTIALS}}) + "\n")
         if page > len(self.script.get(city, [])):
-            raise requests.Timeout(f"{url} {params}")
+            raise TimeoutError(request.full_url)
         status, body = self.script[city][page - 1]
-        return SimpleNamespace(status_code=status, content=body.encode())
+        if status >= 400:
+            raise HTTPError(request.full_url, status, "refused", {}, io.BytesIO(body.encode()))
+        return addinfourl(io.BytesIO(body.encode()), {}, request.full_url, status)
 
 
 @pytest.fixture
@@ -61,14 +63,11 @@ def service(tmp_path):
     log = tmp_path / "calls.jsonl"
     log.touch()
 
-    def session(script):
-        return partial(ScriptedSession, script, log)
+    def transport(script, pages_per_second=None):
+        network = ScriptedNetwork(script, log)
+        return HttpTransport("https://jobs.example", CREDENTIALS, pages_per_second, open_url=network)
 
-    return SimpleNamespace(
-        session=session,
-        transport=lambda script: HttpTransport("https://jobs.example", CREDENTIALS, None, open_session=session(script)),
-        calls=lambda: [json.loads(line) for line in log.read_text().splitlines()],
-    )
+    return SimpleNamespace(transport=transport, calls=lambda: list(map(json.loads, log.read_text().splitlines())))
 
 
 def staged(spark, *cities):
@@ -108,8 +107,7 @@ def test_paging_stops_at_the_first_bad_page_and_sends_nothing_twice(spark, servi
 
 def test_live_search_keeps_to_one_rate_over_all_connections(spark, service, tmp_path):
     cities = [f"City {number}" for number in range(12)]
-    session = service.session(dict.fromkeys(cities, [SHORT]))
-    transport = HttpTransport("https://jobs.example", CREDENTIALS, pages_per_second=10, open_session=session)
+    transport = service.transport(dict.fromkeys(cities, [SHORT]), pages_per_second=10)
     postings = fetch_live_postings(staged(spark, *cities), country_lookup(spark), transport, str(tmp_path / "crawl"))
     assert_same_rows(postings.select("city_name", "job_id", "salary_currency"), [(city, "2", "GBP") for city in cities])
 
@@ -119,6 +117,23 @@ def test_live_search_keeps_to_one_rate_over_all_connections(spark, service, tmp_
     assert all(later - earlier > 0.9 for earlier, later in zip(moments, moments[10:]))
 
 
+def test_the_session_names_the_live_service(spark, tmp_path):
+    assert configured_service(spark) is None
+    secrets = tmp_path / "secrets.json"
+    secrets.write_text(json.dumps(CREDENTIALS))
+    session = spark.newSession()
+    for name, value in {"url": "https://jobs.example/v1", "credentialsFile": secrets, "pagesPerSecond": 2.5}.items():
+        session.conf.set(f"spark.gradmart.search.{name}", str(value))
+    assert configured_service(session) == HttpTransport("https://jobs.example/v1", CREDENTIALS, 2.5)
+
+
+def test_a_call_that_cannot_be_made_counts_as_failed(spark, tmp_path):
+    locations = spark.createDataFrame([("gb", "York")], ["country_code", "city_name"])
+    transport = HttpTransport("unknown-scheme://jobs.example", CREDENTIALS, None)
+    responses = fetch_paginated(locations, transport, str(tmp_path))
+    assert_same_rows(responses.select("page", "status", "body", "outcome"), [(1, None, None, "failed")])
+
+
 def test_landing_replaces_on_success_and_keeps_on_failure(spark, service, tmp_path):
     landing = tmp_path / "landing"
     write_texts(landing, {f"gb_{city}_raw.json": "old" for city in ("York", "Bath", "Gone")})
@@ -150,11 +165,24 @@ def test_resuming_asks_only_for_what_this_week_lacks(spark, service, tmp_path):
     landed, landing = table(spark, "landed_documents", arrivals), tmp_path / "landing"
     transport = service.transport({"York": [SHORT], "Bath": [SHORT]})
     costs = staged(spark, "York", "Bath", "Hull")
-    actions = resume_raw_ingest(costs, country_lookup(spark), landed, transport, str(landing))
+    actions = resume_raw_ingest(costs, country_lookup(spark), transport, str(landing), landed)
     assert_same_rows(actions.select("city", "action"), [("York", "skipped"), ("Bath", "fetched"), ("Hull", "failed")])
     assert sorted(call["city"] for call in service.calls()) == ["Bath", "Hull"]
     assert [file.name for file in landing.iterdir()] == ["gb_Bath_raw.json"]
 
+    again = resume_raw_ingest(costs, country_lookup(spark), transport, str(landing), landed)
+    assert_same_rows(again.select("city", "action"), [("York", "skipped"), ("Bath", "skipped"), ("Hull", "failed")])
+    assert sorted(call["city"] for call in service.calls()) == ["Bath", "Hull", "Hull"]
+
+
+def test_resuming_from_the_folder_alone(spark, service, tmp_path):
+    landing = write_texts(tmp_path / "landing", {"gb_York_raw.json": "this week", "gb_Bath_raw.json": "last week"})
+    for city, at in (("York", 7), ("Bath", 6.99)):
+        os.utime(f"{landing}/gb_{city}_raw.json", (0, day(at).replace(tzinfo=UTC).timestamp()))
+    transport = service.transport({"York": [SHORT], "Bath": [SHORT]})
+    actions = resume_raw_ingest(staged(spark, "York", "Bath"), country_lookup(spark), transport, landing)
+    assert_same_rows(actions.select("city", "action"), [("York", "skipped"), ("Bath", "fetched")])
+
 
 def test_any_name_and_body_survive_landing(spark, tmp_path):
     names = ["", ".", "..", "_x", "../up", "a/b", "a%2Fb", "%-", "%-/%-", "a:b*[c]", "nul\0", "x.gz"]

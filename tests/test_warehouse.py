@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gradmart.plans.queries import extend_warehouse
 from gradmart.plans.staging import stage_costs_in_database, summarize_database_staging
 from gradmart.plans.warehouse_build import build_warehouse, copy_to_database
 from gradmart.sources.database import Database
@@ -10,9 +11,19 @@ from gradmart.sources.inputs import read_inputs
 from gradmart.sources.search import RecordedTransport
 from gradmart.sources.tables import AppendTable
 from gradmart.warehouse import sql
-from gradmart.warehouse.integrity import IntegrityError, verify_keys
-from gradmart.warehouse.star import STAR_TABLES, Warehouse
-from tests.support import HEADER, assert_matches_sql, assert_same_rows, results, sample_folder, table, write_texts
+from gradmart.warehouse.conformed import NATURAL_KEYS, ConformedWarehouse
+from gradmart.warehouse.integrity import FOREIGN_KEYS, IntegrityError, verify_keys
+from gradmart.warehouse.star import FACTS, STAR_TABLES, Warehouse, build_star
+from tests.support import (
+    HEADER,
+    assert_matches_sql,
+    assert_same_rows,
+    results,
+    sample_folder,
+    table,
+    write_inputs,
+    write_texts,
+)
 
 COSTS = f"""{HEADER}
 UK,London,Alpha College,Data Science,Master,1,30000,80,1800,500,800,0.8
@@ -145,6 +156,73 @@ def test_a_load_that_dies_before_publishing_a_table_is_finished_exactly(spark, t
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)).drop("load"), statement, data_dir)
 
 
+def spelled_out(star, fact):
+    """A fact's rows with each key replaced by the natural key of the member that it points at."""
+    members = {
+        column: {row[0]: row[1:] for row in star[name].select(STAR_TABLES[name].key, *NATURAL_KEYS[name]).collect()}
+        for column, name in FOREIGN_KEYS[fact].items()
+    }
+    rows = (row.asDict() for row in star[fact].drop("EducationID").collect())
+    return [[members[name].get(value) if name in members else value for name, value in row.items()] for row in rows]
+
+
+def test_a_conformed_load_keeps_old_keys_and_has_the_facts_of_a_plain_one(spark, awkward_dir, tmp_path):
+    costs, postings = read_inputs(spark, awkward_dir, "education_costs", "job_postings")
+    inputs = {
+        "june": (costs.where("living_cost_index IS DISTINCT FROM 62.5"), postings.where("company < 'B'")),
+        "july": (costs.where("living_cost_index IS DISTINCT FROM 0"), postings),
+    }
+    warehouse = ConformedWarehouse(spark, str(tmp_path))
+    for load, tables in inputs.items():
+        warehouse.append(*tables, load)
+
+    star = warehouse.read_all()
+    verify_keys(star)
+    for name, natural_key in NATURAL_KEYS.items():
+        assert star[name].select(*natural_key).distinct().count() == star[name].count()
+    for name in ("DimTerritory", "DimCompanies", "fact_education_cost"):
+        old, new = (sorted(row[STAR_TABLES[name].key] for row in warehouse.read(name, at).collect()) for at in inputs)
+        assert old and new and old + new == list(range(1, len(old + new) + 1))
+    plain = build_star(*inputs["july"])
+    for fact in FACTS:
+        assert_same_rows(spelled_out(star | {fact: warehouse.read(fact, "july")}, fact), spelled_out(plain, fact))
+
+
+def test_keys_that_start_again_in_each_load_cannot_be_continued(spark, tmp_path):
+    costs, postings = table(spark, "education_costs", [{}]), table(spark, "job_postings", [{}])
+    for load in ("june", "july"):
+        Warehouse(spark, str(tmp_path)).append(costs, postings, load, max_tables=1)
+    with pytest.raises(IntegrityError, match="DimTerritory holds loads"):
+        ConformedWarehouse(spark, str(tmp_path)).append(costs, postings, "august", max_tables=1)
+
+
+def test_extending_adds_what_uploads_and_documents_bring(spark, tmp_path):
+    york = {"country": "UK", "city": "York", "living_cost_index": 60.0, "tuition_usd": 100.0, "exchange_rate": 0.5}
+    found = results(posting("1", "Acme", "2026-06-01", salary_min=10), posting("2", "Birch", "2026-06-08"))
+    data_dir = write_inputs(
+        tmp_path,
+        country_mapping=[{"country_code": "gb", "country_name": "UK"}],
+        education_costs=[york],
+        job_postings=[{"job_id": "1", "city_name": "York", "company": "Acme", "created_at": "2026-06-01"}],
+        cost_uploads=[{"csv_text": f"{HEADER}\nUK,Bath,,,,,50,70,,,,0.5"}, {"csv_text": "Country\nUK"}],
+        landed_documents=[{"document_id": 1, "file_name": "gb_Bath_raw.json", "body": found}] * 2,
+    )
+    loads = sorted(extend_warehouse(spark, data_dir).select("load_no", "load_order", "row_count", "amount").collect())
+    assert [row.row_count for row in loads] == [1, 1, 1, 1, 1, 1, 1, 1] + [1, 0, 1, 1, 1, 0, 2, 2]
+    assert [row.amount for row in loads[-2:]] == [150.0, 20.0]
+
+
+def test_rows_that_a_retried_task_repeats_never_reach_the_database_table(spark, database, monkeypatch):
+    insert, repeats = Database._insert, iter([0, 0, 2])
+
+    def insert_some_again(self, rows, name):
+        insert(self, rows.union(rows.limit(next(repeats, 0))), name)
+
+    monkeypatch.setattr(Database, "_insert", insert_some_again)
+    database.append(spark.range(5), "numbers")
+    assert_same_rows(database.read_table("numbers", "id"), [(number,) for number in range(5)])
+
+
 def test_an_interrupted_copy_to_a_database_is_finished_exactly(warehouse, star, database, monkeypatch):
     transact = Database.transact
 
