@@ -43,6 +43,11 @@ def tuition_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_costs.tuition_by_level(read_input(spark, data_dir, "education_costs"))
 
 
+def tuition_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change in an offer's tuition from one load to the next."""
+    return study_costs.tuition_price_changes(read_input(spark, data_dir, "education_costs"))
+
+
 def program_job_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each subject taught in a city, the local adverts whose title names it."""
     return demand.program_job_demand(*read_inputs(spark, data_dir, "education_costs", "job_postings"))

@@ -226,3 +226,12 @@ WEEKLY_POSTING_CHANGES = f"""
            count(*) FILTER (NOT is_listed) AS closed
     FROM states WHERE is_listed OR was_listed GROUP BY ALL
 """
+
+TUITION_PRICE_CHANGES = """
+    SELECT row_no, country, city, university, program, level, duration_years,
+           lag(row_no) OVER offer AS previous_row_no, lag(tuition_usd) OVER offer AS old_tuition,
+           tuition_usd AS new_tuition, tuition_usd / nullif(old_tuition, 0) AS change_ratio
+    FROM education_costs WHERE tuition_usd >= 0
+    WINDOW offer AS (PARTITION BY country, city, university, program, level, duration_years ORDER BY row_no)
+    QUALIFY old_tuition != new_tuition
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gradmart.functions.money import course_total, positive
 from gradmart.functions.text import plain_name
 from gradmart.operators.quantiles import ALL_ROWS, exact_medians
+from gradmart.operators.running import max_before, running
 from gradmart.operators.totals import rollup_by_depth
-from gradmart.schemas import COST_PLACE
+from gradmart.schemas import COST_OFFER, COST_PLACE
 
 DEGREE_LEVELS = ("bachelor", "master", "phd")
 
@@ -49,3 +50,17 @@ def tuition_by_level(costs: DataFrame) -> DataFrame:
     medians = exact_medians(offers, ["country", "program", "level"], {"tuition": "tuition_usd"}, {"offers": ALL_ROWS})
     side_by_side = (F.max(F.when(level == name, F.col("tuition"))).alias(f"{name}_tuition") for name in DEGREE_LEVELS)
     return medians.groupBy("country", "program").agg(F.sum("offers").alias("offers"), *side_by_side)
+
+
+def tuition_price_changes(costs: DataFrame) -> DataFrame:
+    """Each cost row that quotes an offer at another tuition than the offer's previous quote, in load order."""
+    quotes = costs.where("tuition_usd >= 0").select("row_no", *COST_OFFER, "tuition_usd")
+    compared = running(quotes, COST_OFFER, ["row_no"], previous=max_before(F.struct("row_no", "tuition_usd")))
+    return compared.where("tuition_usd != previous.tuition_usd").selectExpr(
+        "row_no",
+        *COST_OFFER,
+        "previous.row_no AS previous_row_no",
+        "previous.tuition_usd AS old_tuition",
+        "tuition_usd AS new_tuition",
+        "try_divide(new_tuition, old_tuition) AS change_ratio",
+    )

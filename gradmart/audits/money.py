@@ -1,14 +1,22 @@
-"""Rates and salaries that make dollar figures doubtful."""
+"""Rates, salaries and prices that make dollar figures doubtful."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.analytics.adverts import paid_adverts
-from gradmart.functions.money import coerce_rate, currency_or_dollar, states_salary
+from gradmart.functions.money import DOLLAR, coerce_rate, currency_or_dollar, states_salary
 from gradmart.operators.joins import Lookup
 from gradmart.operators.quantiles import ALL_ROWS, exact_medians
-from gradmart.session import checkpoint
+from gradmart.schemas import COST_AMOUNT_HEADERS
+from gradmart.session import checkpoint, concurrently
 from gradmart.sources.countries import join_countries
+from gradmart.warehouse.salaries import normalize_salaries, rate_lookup, with_dollar_salaries
+
+# An amount is an outlier if it is over this many times more or less than its peers' median, given enough peers.
+OUTLIER_FACTOR = 10.0
+MIN_PEERS = 10
 
 
 def country_rates(costs: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -57,16 +65,51 @@ def currency_mismatch_audit(postings: DataFrame, mapping: DataFrame) -> DataFram
     return compared.where("salary_currency IS DISTINCT FROM expected_currency")
 
 
-def salary_outliers(costs: DataFrame, postings: DataFrame, factor: float = 10.0, min_peers: int = 10) -> DataFrame:
-    """Adverts paying over ``factor`` times more or less than the median of their country and category.
+def own_currency_salaries(costs: DataFrame, postings: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Salaried postings in a currency other than their country's: the midpoint as stored, and at their own currency.
 
-    Such amounts are usually hourly wages or cents. Groups of fewer than ``min_peers`` adverts are not judged.
+    A currency's rate is the median of the positive rates quoted for the countries that use it, and 1 for the dollar.
+    Where there is none, the corrected midpoint is null.
     """
+    quotes = join_countries(costs.withColumnRenamed("country", "country_name"), mapping, "country_name")
+    usable = quotes.where("exchange_rate > 0").select(F.col("currency_code").alias("salary_currency"), "exchange_rate")
+    national, by_currency = concurrently(
+        costs.sparkSession,
+        lambda: rate_lookup(costs),
+        lambda: Lookup(exact_medians(usable, ["salary_currency"], {"quoted": "exchange_rate"}), ["salary_currency"]),
+    )
+    salaried = join_countries(postings.where(states_salary()), mapping, "country_name", "left")
+    foreign = salaried.where(F.col("salary_currency") != currency_or_dollar(F.col("currency_code")))
+    stored = normalize_salaries(foreign, national).withColumnRenamed("salary_mean_usd", "stored_usd")
+    own_rate = F.when(F.col("salary_currency") == DOLLAR, 1.0).otherwise(F.col("quoted"))
+    rerated = by_currency.attach(stored, ["posting_no"]).withColumn("exchange_rate", own_rate)
+    return with_dollar_salaries(rerated).selectExpr(
+        "posting_no",
+        "country_name",
+        "salary_currency",
+        "exchange_rate AS currency_rate",
+        "stored_usd",
+        "if(exchange_rate IS NULL, NULL, salary_mean_usd) AS corrected_usd",
+    )
+
+
+def salary_outliers(costs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Adverts whose pay is an outlier in their country and category, as hourly wages and amounts in cents are."""
     peers = ("country_name", "category")
-    paid = checkpoint(paid_adverts(costs, postings, "category"))
-    medians = exact_medians(paid, peers, {"median_pay": "pay"}, {"peers": ALL_ROWS})
-    compared = Lookup(medians.where(F.col("peers") >= min_peers), peers).attach(paid, ["job_id"], "inner")
-    pay, median = F.col("pay"), F.col("median_pay")
-    direction = F.when(pay > factor * median, "high").when(pay * factor < median, "low")
-    flagged = compared.select("job_id", *peers, "pay", "median_pay", direction.alias("direction"))
-    return flagged.where(F.col("direction").isNotNull())
+    return _outliers(checkpoint(paid_adverts(costs, postings, "category")), "job_id", peers, "pay")
+
+
+def cost_outliers(costs: DataFrame) -> DataFrame:
+    """Positive prices that are outliers for their country and column, as happens when a decimal point is lost."""
+    columns = [name.lower() for name in COST_AMOUNT_HEADERS]
+    amounts = costs.unpivot(["row_no", "country"], columns, "column_name", "amount").where("amount > 0")
+    return _outliers(amounts, "row_no", ("country", "column_name"), "amount")
+
+
+def _outliers(rows: DataFrame, row_id: str, peers: Sequence[str], amount: str) -> DataFrame:
+    median = f"median_{amount}"
+    medians = exact_medians(rows, peers, {median: amount}, {"peers": ALL_ROWS})
+    compared = Lookup(medians.where(F.col("peers") >= MIN_PEERS), peers).attach(rows, [row_id], "inner")
+    too_high, too_low = F.col(amount) > OUTLIER_FACTOR * F.col(median), F.col(amount) * OUTLIER_FACTOR < F.col(median)
+    direction = F.when(too_high, "high").otherwise("low").alias("direction")
+    return compared.where(too_high | too_low).select(row_id, *peers, amount, median, direction)

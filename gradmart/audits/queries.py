@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradmart.audits import money, places, profiles, repeats
+from gradmart.audits import ingestion, money, places, profiles, repeats
+from gradmart.ingest.pagination import crawl_study_cities
+from gradmart.session import scratch_folder
 from gradmart.sources.inputs import read_input, read_inputs
+from gradmart.sources.search import RecordedTransport
 
 
 def country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +19,17 @@ def currency_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return money.currency_mismatch_audit(*read_inputs(spark, data_dir, "job_postings", "country_mapping"))
 
 
+def own_currency_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dollar pay of postings in a foreign currency, as stored and as it should be."""
+    inputs = read_inputs(spark, data_dir, "education_costs", "job_postings", "country_mapping")
+    return money.own_currency_salaries(*inputs)
+
+
+def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuition, rent, visa and insurance prices that are far from their country's."""
+    return money.cost_outliers(read_input(spark, data_dir, "education_costs"))
+
+
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts whose pay is far from that of their peers."""
     return money.salary_outliers(*read_inputs(spark, data_dir, "education_costs", "job_postings"))
@@ -36,6 +50,29 @@ def city_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.city_centroids(read_input(spark, data_dir, "job_postings"))
 
 
+def misplaced_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings whose coordinates are zero, swapped, out of range or far from their city."""
+    return places.misplaced_postings(read_input(spark, data_dir, "job_postings"))
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split a study city into several territories, each with the usual one."""
+    return places.city_spelling_variants(read_input(spark, data_dir, "education_costs"))
+
+
+def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many postings a crawl of the recorded answers misses in each city, and what stopped it."""
+    costs, mapping, pages = read_inputs(spark, data_dir, "education_costs", "country_mapping", "search_pages")
+    responses = crawl_study_cities(costs, mapping, RecordedTransport(pages), scratch_folder(spark, "crawl"))
+    return ingestion.crawl_completeness(responses)
+
+
+def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weekly runs ago each staged city last had a usable document."""
+    inputs = read_inputs(spark, data_dir, "education_costs", "country_mapping", "landed_documents")
+    return ingestion.landing_freshness(*inputs)
+
+
 def cost_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, padding and impossible amounts in every staging column."""
     return profiles.cost_column_profile(read_input(spark, data_dir, "education_costs"))

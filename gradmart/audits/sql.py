@@ -3,8 +3,9 @@
 import string
 
 from gradmart.analytics.sql import PAID_ADVERTS
-from gradmart.ingest.sql import result_objects
+from gradmart.ingest.sql import CITY_WORKLIST, FETCH_PAGINATED, LATEST_RESPONSES, result_objects
 from gradmart.schemas import COST_NUMBER_COLUMNS, COST_TEXT_COLUMNS
+from gradmart.warehouse.sql import CONVERTED_POSTINGS, converted
 
 PLAIN_COMPANY = (
     f"regexp_replace(translate(trim(company, ' '), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),"
@@ -131,3 +132,81 @@ COMPANY_NAME_MATCHES = f"""
         UNION ALL SELECT a.company, b.company, 1 FROM shortened a JOIN employers b ON a.rest = b.plain)
     SELECT DISTINCT least(one, other) AS name_a, greatest(one, other) AS name_b, distance FROM pairs WHERE one != other
 """
+
+_CURRENCY_RATES = """
+    SELECT currency_code AS salary_currency, median(exchange_rate) AS rate, rate AS currency_rate
+    FROM education_costs JOIN country_mapping ON country = country_name
+    WHERE exchange_rate > 0 AND currency_code != 'USD' GROUP BY 1
+    UNION ALL SELECT 'USD', 1e0, 1e0
+"""
+
+OWN_CURRENCY_SALARIES = f"""
+    SELECT posting_no, stored.country_name, stored.salary_currency, currency_rate, stored.salary_mean_usd AS stored_usd,
+           if(currency_rate IS NULL, NULL, own.salary_mean_usd) AS corrected_usd
+    FROM ({CONVERTED_POSTINGS}) stored LEFT JOIN country_mapping USING (country_name)
+    JOIN ({converted("SELECT * FROM job_postings", _CURRENCY_RATES, "salary_currency")}) own USING (posting_no)
+    WHERE (own.salary_min > 0 OR own.salary_max > 0) AND own.salary_currency != coalesce(currency_code, 'USD')
+"""
+
+COST_OUTLIERS = """
+    SELECT row_no, country, column_name, amount, median(amount) OVER peers AS median_amount,
+           if(amount > median_amount, 'high', 'low') AS direction
+    FROM education_costs UNPIVOT (amount FOR column_name IN (tuition_usd, visa_fee_usd, insurance_usd, rent_usd))
+    WHERE amount > 0
+    WINDOW peers AS (PARTITION BY country, column_name)
+    QUALIFY count(*) OVER peers >= 10 AND (amount > 10 * median_amount OR amount * 10 < median_amount)
+"""
+
+
+def _is_located(north: str, east: str) -> str:
+    return f"(abs({north}) <= 90 AND abs({east}) <= 180 AND ({north} != 0 OR {east} != 0))"
+
+
+def _in_reach(north: str, east: str) -> str:
+    cosine = f"""sin(radians({north})) * sin(radians(city_latitude))
+                 + cos(radians({north})) * cos(radians(city_latitude)) * cos(radians({east} - city_longitude))"""
+    return f"({_is_located(north, east)} AND {cosine} >= cos(100 / 6371))"
+
+
+MISPLACED_POSTINGS = f"""
+    SELECT posting_no, country_name, city_name, latitude, longitude, city_latitude, city_longitude,
+           CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero'
+                WHEN {_in_reach("longitude", "latitude")} THEN 'swapped'
+                WHEN {_is_located("latitude", "longitude")} THEN 'far'
+                ELSE 'out_of_range' END AS fault
+    FROM job_postings
+    LEFT JOIN (SELECT country_name, city_name, median(latitude) AS city_latitude, median(longitude) AS city_longitude
+               FROM job_postings WHERE {_is_located("latitude", "longitude")} GROUP BY ALL)
+         USING (country_name, city_name)
+    WHERE city_name IS NOT NULL AND latitude + longitude IS NOT NULL AND NOT {_in_reach("latitude", "longitude")}
+"""
+
+CITY_SPELLING_VARIANTS = """
+    SELECT country, city, count(*) AS cost_rows,
+           first_value(city) OVER (PARTITION BY country, lower(nfc_normalize(trim(city, ' ')))
+                                   ORDER BY count(*) DESC, city) AS usual_spelling
+    FROM education_costs GROUP BY country, city
+    QUALIFY city != usual_spelling
+"""
+
+CRAWL_COMPLETENESS = f"""
+    SELECT country_code, city_name, count(*) FILTER (outcome = 'ok') AS good_pages,
+           coalesce(min(outcome) FILTER (outcome != 'ok'), 'page_limit') AS stopped_by,
+           sum(result_count)::BIGINT AS fetched,
+           min(try_cast(document ->> '$.count' AS BIGINT)) FILTER (page = 1 AND outcome = 'ok') AS reported,
+           if(reported < fetched, 0, reported - fetched) AS missed
+    FROM ({FETCH_PAGINATED}) LEFT JOIN ({LATEST_RESPONSES}) USING (country_code, city_name, page)
+    GROUP BY country_code, city_name
+"""
+
+LANDING_FRESHNESS = f"""
+    SELECT *, CASE WHEN last_landed_at IS NULL THEN 'never_landed'
+                   WHEN last_usable_at IS NULL THEN 'unusable'
+                   ELSE if(weeks_behind = 0, 'current', 'stale') END AS state
+    FROM (SELECT *, ((SELECT date_trunc('week', max(landed_at))::DATE FROM landed_documents)
+                     - date_trunc('week', last_usable_at)::DATE)::INT // 7 AS weeks_behind
+          FROM (SELECT country_code, city, max(landed_at) AS last_landed_at,
+                       max(landed_at) FILTER (json_type(if(json_valid(body), body, NULL), '$.results') = 'ARRAY')
+                           AS last_usable_at
+                FROM ({CITY_WORKLIST}) LEFT JOIN landed_documents USING (file_name) GROUP BY ALL))
+"""

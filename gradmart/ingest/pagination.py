@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from gradmart.functions.addresses import KEYWORD, search_url
 from gradmart.functions.documents import accept_repeated_keys, document_part
-from gradmart.ingest.worklists import MAX_PAGES, request_urls
+from gradmart.ingest.worklists import MAX_PAGES, request_urls, supported_locations
 from gradmart.operators.picking import last_row_per_key
+from gradmart.schemas import AS_POSTING_PLACE
 from gradmart.session import checkpoint
 from gradmart.sources.search import REQUEST_KEY, Transport
 from gradmart.sources.tables import AppendTable
@@ -65,6 +66,12 @@ def fetch_paginated(
     return responses.read()
 
 
+def crawl_study_cities(costs: DataFrame, mapping: DataFrame, transport: Transport, crawl_folder: str) -> DataFrame:
+    """``fetch_paginated`` for the supported locations of the cost rows, each with its ``country_name``."""
+    locations = checkpoint(supported_locations(costs, mapping).withColumnsRenamed(AS_POSTING_PLACE))
+    return fetch_paginated(locations, transport, crawl_folder)
+
+
 def fetch_raw_documents(worklist: DataFrame, transport: Transport) -> DataFrame:
     """Request page 1 once for each row of a ``city_worklist``, adding the answer's ``status`` and whole ``body``.
 

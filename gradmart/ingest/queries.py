@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.ingest import cost_files, flatten, landed, pagination, worklists
-from gradmart.schemas import AS_POSTING_PLACE, POSTING_PLACE
-from gradmart.session import checkpoint, scratch_folder
+from gradmart.schemas import POSTING_PLACE
+from gradmart.session import scratch_folder
 from gradmart.sources.countries import join_countries
 from gradmart.sources.inputs import read_input, read_inputs
 from gradmart.sources.search import EXAMPLE_SERVICE_URL, RecordedTransport
@@ -30,8 +30,7 @@ def request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_paginated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl every supported location against the recorded answers, and list each request with its outcome."""
     costs, mapping, pages = read_inputs(spark, data_dir, "education_costs", "country_mapping", "search_pages")
-    locations = checkpoint(worklists.supported_locations(costs, mapping).withColumnsRenamed(AS_POSTING_PLACE))
-    responses = pagination.fetch_paginated(locations, RecordedTransport(pages), scratch_folder(spark, "crawl"))
+    responses = pagination.crawl_study_cities(costs, mapping, RecordedTransport(pages), scratch_folder(spark, "crawl"))
     return responses.drop("body")
 
 

@@ -8,11 +8,11 @@ from gradmart.ingest.cost_files import check_uploads
 from gradmart.ingest.flatten import flatten_postings
 from gradmart.operators.joins import join_matching_nulls
 from gradmart.operators.picking import last_row_per_key
-from gradmart.schemas import ADVERT_TERMS, ADVERT_TERMS_FIELDS, COST_COLUMNS, COST_FIELDS, COST_HEADERS
+from gradmart.schemas import ADVERT_TERMS, ADVERT_TERMS_FIELDS, COST_COLUMNS, COST_FIELDS, COST_HEADERS, COST_OFFER
 from gradmart.session import checkpoint, concurrently
 from gradmart.sources.tables import KeyedTable
 
-OFFER_KEY = ("Country", "City", "University", "Program", "Level", "Duration_Years")
+OFFER_KEY = tuple(name for name in COST_HEADERS if name.lower() in COST_OFFER)
 
 
 def merge_landed_postings(postings: DataFrame, documents: DataFrame, target: str) -> DataFrame:

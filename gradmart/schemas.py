@@ -37,6 +37,9 @@ POSTING_PLACE = ("country_name", "city_name")
 AS_COST_PLACE = dict(zip(POSTING_PLACE, COST_PLACE))
 AS_POSTING_PLACE = dict(zip(COST_PLACE, POSTING_PLACE))
 
+# An offer is one course at one university. The other six cost columns say what it costs at some time.
+COST_OFFER = (*COST_PLACE, "university", "program", "level", "duration_years")
+
 INPUT_SCHEMAS = {
     "country_mapping": "country_code string, country_name string, currency_code string",
     "education_costs": f"row_no bigint, {COST_FIELDS.lower()}",

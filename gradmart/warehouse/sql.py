@@ -8,7 +8,7 @@ FIRST_RATES = """
 """
 
 
-def converted(postings: str, rates: str = FIRST_RATES) -> str:
+def converted(postings: str, rates: str = FIRST_RATES, by: str = "country_name") -> str:
     """The rows of a query for postings, with their ``exchange_rate`` and three dollar salaries."""
 
     def dollars(bound: str) -> str:
@@ -21,7 +21,7 @@ def converted(postings: str, rates: str = FIRST_RATES) -> str:
                CASE WHEN salary_min_usd > 0 AND salary_max_usd = 0 THEN salary_min_usd
                     WHEN salary_max_usd > 0 AND salary_min_usd = 0 THEN salary_max_usd
                     ELSE ((salary_min_usd::HUGEINT + salary_max_usd) // 2)::BIGINT END AS salary_mean_usd
-        FROM ({postings}) LEFT JOIN ({rates}) USING (country_name)
+        FROM ({postings}) LEFT JOIN ({rates}) USING ({by})
     """
 
 
