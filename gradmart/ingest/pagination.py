@@ -76,12 +76,12 @@ def fetch_raw_documents(worklist: DataFrame, transport: Transport) -> DataFrame:
     """Request page 1 once for each row of a ``city_worklist``, adding the answer's ``status`` and whole ``body``.
 
     The service is asked for the trimmed code and city, while the worklist and its file names keep them as staged.
+    The requests are sent as the result is computed, so store it before using it twice.
     """
     requests = request_urls(worklist, transport.service_url, pages=1).withColumns(
         {"staged_code": F.col("country_code"), "country_code": F.trim("country_code"), "city_name": F.trim("city")}
     )
-    answers = transport.send(requests, 1)
-    return checkpoint(answers.selectExpr("staged_code AS country_code", "city", "file_name", "status", "body"))
+    return transport.send(requests, 1).selectExpr("staged_code AS country_code", "city", "file_name", "status", "body")
 
 
 def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:

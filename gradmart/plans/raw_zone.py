@@ -11,7 +11,7 @@ from gradmart.ingest.landed import distinct_documents, landed_postings, unusable
 from gradmart.ingest.pagination import fetch_raw_documents, succeeded
 from gradmart.ingest.worklists import city_worklist
 from gradmart.plans.staging import CostStaging, stage_education_costs
-from gradmart.session import checkpoint, concurrently
+from gradmart.session import checkpoint, concurrently, temporary_settings
 from gradmart.sources import folders
 from gradmart.sources.files import read_files
 from gradmart.sources.landing import land_documents, list_documents
@@ -19,6 +19,8 @@ from gradmart.sources.search import Transport
 from gradmart.sources.tables import AppendTable, new_load_name
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
 
+_LANDED_AT_ONCE = 100
+
 _LANDED_POSTING_FIELDS = (
     "document_id bigint, position int, country_name string, city_name string, job_id string, title string, "
     "company string, contract_time string, category string, salary_min_usd bigint, salary_mean_usd bigint, "
@@ -53,7 +55,7 @@ def resume_raw_ingest(
     location's ``action``: ``skipped``, ``fetched``, or ``failed`` and so still due at the next restart.
     """
     folders.create(staging.sparkSession, landing_folder)
-    in_folder = checkpoint(list_documents(staging.sparkSession, landing_folder).drop("path"))
+    in_folder = list_documents(staging.sparkSession, landing_folder).drop("path")
     records = [in_folder] if landed is None else [landed.select(*in_folder.columns), in_folder]
     monday = F.coalesce(*(record.agg(week_start(F.max("landed_at"))).scalar() for record in records))
     this_run = reduce(DataFrame.union, records).where(week_start("landed_at") >= monday)
@@ -81,7 +83,7 @@ def refresh_raw_zone(
     """
     stage_education_costs(spark, uploads_folder, staging_folder)
     folders.create(spark, landing_folder)
-    earlier = checkpoint(list_documents(spark, landing_folder).select("path", F.lit(True).alias("existed")))
+    earlier = list_documents(spark, landing_folder).select("path", F.lit(True).alias("existed"))
     attempts = ingest_raw_postings(CostStaging(spark, staging_folder).rows.read(), mapping, transport, landing_folder)
 
     fetches = attempts.select("file_name", F.col("body_chars").isNotNull().alias("fetched"))
@@ -118,5 +120,7 @@ def load_landed_postings(
 
 def _fetch_and_land(worklist: DataFrame, transport: Transport, landing_folder: str) -> DataFrame:
     answers = fetch_raw_documents(worklist, transport).withColumn("body", F.when(succeeded(), F.col("body")))
-    land_documents(answers.where(F.col("body").isNotNull()), landing_folder)
-    return answers.selectExpr("country_code", "city", "file_name", "bigint(length(body)) AS body_chars")
+    measured = answers.drop("status").withColumn("body_chars", F.length("body").cast("long"))
+    # Answers reach the writer in batches, which at Spark's usual size would take a rate-limited search hours to fill.
+    with temporary_settings(worklist.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": _LANDED_AT_ONCE}):
+        return land_documents(measured, landing_folder)

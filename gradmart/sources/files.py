@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradmart.session import shuffle_partitions
+from gradmart.session import checkpoint, shuffle_partitions
 from gradmart.sources.folders import qualified
 
 PIECE_START = "piece_start"
@@ -33,6 +33,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative ``path``, ``size`` and UTC ``modified_at`` of every file; each subfolder is walked by a task.
 
     As elsewhere in Spark, names that start with a dot or an underscore are hidden. A missing folder is an error.
+    The listing is stored, so that tasks which are run again do not take in parts of files that have arrived since.
     """
     uri = qualified(spark, folder)
     filesystem, root = _open(uri)
@@ -44,7 +45,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     visible = ~F.col("path").rlike(_HIDDEN_PATH)
     top = start.mapInArrow(lambda entries: _expand(entries, uri, recursive=False), schema).where(visible)
     below = _spread(top).mapInArrow(lambda entries: _expand(entries, uri, recursive=True), schema)
-    return below.where(visible & F.col("size").isNotNull())
+    return checkpoint(below.where(visible & F.col("size").isNotNull()))
 
 
 def read_files(files: DataFrame, folder: str, name: str) -> DataFrame:
@@ -60,17 +61,17 @@ def read_in_pieces(files: DataFrame, folder: str, name: str, cut: Cutter) -> Dat
     return read.withColumn(name, F.col(name).cast("string"))
 
 
-def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``text``, byte for byte, to its unique ``path`` below ``folder``, and return how many.
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each non-null ``text``, byte for byte, to its unique ``path`` below ``folder``; return the other columns.
 
-    A file is written under a hidden name and then renamed, so readers and retried tasks never meet half of one.
+    The task that produces a row writes its file straight away, so a job that stops midway keeps what it has done. A
+    file is written under a hidden name and then renamed, so readers and retried tasks never meet half of one.
     """
     uri = qualified(files.sparkSession, folder)
     filesystem, root = _open(uri)
     filesystem.create_dir(root)
-    contents = _spread(files.select("path", F.col("text").cast("binary")))
-    written = contents.mapInArrow(lambda rows: _write(rows, uri), "files long")
-    return written.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+    contents = files.withColumn("text", F.col("text").cast("binary"))
+    return checkpoint(contents.mapInArrow(lambda rows: _write(rows, uri), files.drop("text").schema))
 
 
 def _of_unknown_size(rows: DataFrame) -> DataFrame:
@@ -133,13 +134,18 @@ def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBat
     filesystem, root = _open(uri)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["text"]):
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"{path!r} does not name a file below the folder.")
-            parent = posixpath.dirname(f"{root}/{path}")
-            if parent != root:
-                filesystem.create_dir(parent)
-            unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
-            with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_buffer())
-            filesystem.move(unfinished, f"{root}/{path}")
-        yield pa.record_batch({"files": [batch.num_rows]})
+            if content.is_valid:
+                _write_file(filesystem, root, path, content.as_buffer())
+        yield batch.drop_columns("text")
+
+
+def _write_file(filesystem: fs.FileSystem, root: str, path: str, content: pa.Buffer) -> None:
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} does not name a file below the folder.")
+    parent = posixpath.dirname(f"{root}/{path}")
+    if parent != root:
+        filesystem.create_dir(parent)
+    unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
+    with filesystem.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(content)
+    filesystem.move(unfinished, f"{root}/{path}")

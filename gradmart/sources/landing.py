@@ -36,10 +36,13 @@ def document_name(path: Column) -> Column:
     return name
 
 
-def land_documents(documents: DataFrame, folder: str) -> int:
-    """Store each ``body`` unchanged under its ``file_name``, replacing a document of that name; return how many."""
-    files = documents.select(stored_path(F.col("file_name")).alias("path"), F.col("body").alias("text"))
-    return write_files(files, folder)
+def land_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """Store each non-null ``body`` unchanged under its ``file_name``, replacing a document of that name.
+
+    Returns the rows without their bodies.
+    """
+    files = documents.withColumn("path", stored_path(F.col("file_name"))).withColumnRenamed("body", "text")
+    return write_files(files, folder).drop("path")
 
 
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Every query that has a statement in SQL returns what DuckDB makes of that statement."""
+"""Every query that has a statement in SQL returns what DuckDB makes of it, by plans that hold on a cluster."""
 
 import importlib
 import inspect
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_distributed, assert_matches_sql, physical_plan
 
 PACKAGES = ("ingest", "warehouse", "plans", "maintenance", "audits", "analytics", "graphs")
 
@@ -19,5 +19,7 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, tables_dir, query, sql):
-    assert_matches_sql(query(spark, tables_dir), sql, tables_dir)
+def test_query_matches_its_sql(spark, tables_dir, stored_plans, query, sql):
+    result = query(spark, tables_dir)
+    assert_distributed([*stored_plans, physical_plan(result)])
+    assert_matches_sql(result, sql, tables_dir)

@@ -184,12 +184,43 @@ def test_resuming_from_the_folder_alone(spark, service, tmp_path):
     assert_same_rows(actions.select("city", "action"), [("York", "skipped"), ("Bath", "fetched")])
 
 
+@dataclass
+class DyingNetwork:
+    """Answers a number of calls, gives the first documents time to land, and then takes its process down."""
+
+    calls_left: int
+    landing: Path
+
+    def __call__(self, request, timeout):
+        self.calls_left -= 1
+        if self.calls_left >= 0:
+            return addinfourl(io.BytesIO(FULL[1].encode()), {}, request.full_url, 200)
+        deadline = time.time() + 10
+        while not any(self.landing.glob("*.json")) and time.time() < deadline:
+            time.sleep(0.1)
+        raise MemoryError
+
+
+def test_an_ingestion_that_dies_midway_keeps_what_it_has_landed(spark, service, tmp_path):
+    cities, landing = [f"City {number}" for number in range(1500)], tmp_path / "landing"
+    costs, mapping = staged(spark, *cities), country_lookup(spark)
+    dying = HttpTransport("https://jobs.example", {}, None, connections=1, open_url=DyingNetwork(1000, landing))
+    with pytest.raises(Exception, match="MemoryError"):
+        ingest_raw_postings(costs, mapping, dying, str(landing))
+
+    resumed = resume_raw_ingest(costs, mapping, service.transport(dict.fromkeys(cities, [FULL])), str(landing))
+    actions = dict(resumed.groupBy("action").count().collect())
+    assert set(actions) == {"skipped", "fetched"} and actions["fetched"] == len(service.calls())
+    assert len(list(landing.glob("*.json"))) == len(cities)
+
+
 def test_any_name_and_body_survive_landing(spark, tmp_path):
     names = ["", ".", "..", "_x", "../up", "a/b", "a%2Fb", "%-", "%-/%-", "a:b*[c]", "nul\0", "x.gz"]
     names += ["😀/" * 150, "." * 300]
     documents = [(name, body) for name, body in zip(names, ["", "\n", "a\r\nb", "\ufeff😀", "\0"] * 3)]
     folder = tmp_path / "with space%20"
-    assert land_documents(spark.createDataFrame(documents, "file_name string, body string"), str(folder)) == len(names)
+    landed = land_documents(spark.createDataFrame(documents, "file_name string, body string"), str(folder))
+    assert_same_rows(landed, [(name,) for name in names])
     assert_same_rows(read_documents(spark, str(folder)).select("file_name", "body"), documents)
     assert list(tmp_path.iterdir()) == [folder]
 
