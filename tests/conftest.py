@@ -4,14 +4,12 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from gradmart.analytics import estimates
-from gradmart.operators import quantiles, skew
-from gradmart.session import build_session, temporary_settings
+from gradmart.session import build_session
 from gradmart.sources.database import Database
 from tests.awkward import awkward_tables
-from tests.support import physical_plan, sample_folder, write_inputs
+from tests.cluster import large_data_paths
+from tests.support import sample_folder, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +18,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish before the optimizing compiler could pay for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     # As on a cluster, a failed task gets a second attempt.
     session = build_session("local[*, 2]", settings)
@@ -30,20 +26,8 @@ def spark():
 
 
 @pytest.fixture
-def spread_out(spark, monkeypatch):
-    """Make small data behave like large: nothing is broadcast or coalesced, and every frequent key counts as hot.
-
-    The time zone is an unusual one too, since no result may depend on it.
-    """
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-    }
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(estimates, "SPLITS_PER_LANE", 1)
-    monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 6)
-    with temporary_settings(spark, settings):
+def spread_out(spark):
+    with large_data_paths(spark):
         yield
 
 
@@ -65,21 +49,6 @@ def tables_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-@pytest.fixture
-def stored_plans(spark, monkeypatch):
-    """The physical plans of everything that is checkpointed or written while the test runs."""
-    plans, frame = [], type(spark.range(0))
-    checkpoint = frame.checkpoint
-
-    def noted(rows):
-        plans.append(physical_plan(rows))
-        return rows
-
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
-    monkeypatch.setattr(frame, "write", property(lambda rows: DataFrameWriter(noted(rows))))
-    return plans
-
-
 @pytest.fixture
 def database(spark):
     """An empty database inside Spark's own process."""

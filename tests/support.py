@@ -3,7 +3,6 @@
 import json
 import math
 import os
-import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -92,17 +91,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def assert_distributed(plans: Iterable[str]) -> None:
-    """No plan pairs all rows, calls Python row by row, or sorts all rows in one task, as a window without keys does."""
-    for plan in plans:
-        found = re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan)
-        assert not found, f"{found.group()} in\n{plan}"
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [float(f"{value:.8g}") for value in row if isinstance(value, float)]

@@ -2,10 +2,14 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_distributed, assert_matches_sql, physical_plan
+from tests.cluster import assert_distributed, large_data_paths, physical_plan, stored_plans
+from tests.support import assert_same_rows, run_sql
 
 PACKAGES = ("ingest", "warehouse", "plans", "maintenance", "audits", "analytics", "graphs")
 
@@ -15,11 +19,37 @@ def stated_queries():
         queries, sql = (importlib.import_module(f"gradmart.{package}.{module}") for module in ("queries", "sql"))
         for name, query in inspect.getmembers(queries, inspect.isfunction):
             if query.__module__ == queries.__name__ and hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
+                yield name, SimpleNamespace(run=query, sql=getattr(sql, name.upper()))
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, tables_dir, stored_plans, query, sql):
-    result = query(spark, tables_dir)
-    assert_distributed([*stored_plans, physical_plan(result)])
-    assert_matches_sql(result, sql, tables_dir)
+QUERIES = dict(stated_queries())
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def runs(request, spark):
+    """The outcomes of the selected queries, run side by side because each alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    tests = (test for test in request.session.items if test.function is test_query_matches_its_sql)
+    selected = {test.callspec.params["name"] for test in tests}
+
+    def run(name):
+        result = QUERIES[name].run(spark, data_dir)
+        plans.append(physical_plan(result))
+        return result.columns, result.collect()
+
+    behaviour = large_data_paths(spark) if request.param == "awkward" else nullcontext()
+    with behaviour, stored_plans(spark) as plans, ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(run, name) for name in QUERIES if name in selected}
+    return SimpleNamespace(data_dir=data_dir, outcomes=outcomes, plans=plans)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(runs, name):
+    columns, rows = runs.outcomes[name].result()
+    expected = run_sql(QUERIES[name].sql, runs.data_dir)
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())
+
+
+def test_every_plan_is_distributed(runs):
+    assert_distributed(runs.plans)

@@ -16,7 +16,8 @@ from gradmart.sources.inputs import read_input, read_inputs
 from gradmart.warehouse import queries as warehouse
 from gradmart.warehouse import sql
 from gradmart.warehouse.star import Warehouse
-from tests.support import assert_distributed, assert_matches_sql, physical_plan, write_texts
+from tests.cluster import assert_distributed, physical_plan, stored_plans
+from tests.support import assert_matches_sql, write_texts
 
 
 def shuffles(rows):
@@ -39,9 +40,10 @@ def test_history_shuffles_its_postings_once(spark, sample_dir):
     assert shuffles(posting_history(read_input(spark, sample_dir, "job_postings"))) == 1
 
 
-def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample_dir, stored_plans):
-    warehouse.dim_companies(spark, sample_dir)
-    assert "[IsNotNull(company)], ReadSchema: struct<posting_no:bigint,company:string>" in stored_plans[0]
+def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample_dir):
+    with stored_plans(spark) as plans:
+        warehouse.dim_companies(spark, sample_dir)
+    assert "PushedFilters: [IsNotNull(company)], ReadSchema: struct<posting_no:bigint,company:string>" in plans[0]
     assert "GreaterThanOrEqual(page,1), LessThanOrEqual(page,5)" in physical_plan(ingest.limit_pages(spark, sample_dir))
 
 
