@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from gradmart import cli
@@ -54,3 +56,8 @@ def test_help_describes_every_query(capsys):
         cli.main(["query", "--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in cli.named_queries())
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.named_queries() if f"| `{name}` |" not in readme] == []
