@@ -1,7 +1,6 @@
 """Equi-joins in which null matches null, and lookups that stay balanced under a hot key."""
 
 import itertools
-import math
 import re
 from collections.abc import Sequence
 
@@ -12,13 +11,6 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from gradmart.operators.skew import find_hot_keys
 from gradmart.session import measured_checkpoint, shuffle_partitions
 
-# How many of the most frequent keys a lookup salts. Any further key holds under 1% of the rows, and is left to
-# Spark's adaptive skew handling.
-_SALTED_KEYS = 100
-
-# Shards reach tasks by hash, so several small ones per task even out better than one large one.
-_SHARDS_PER_TASK = 8
-
 # While a task's part of a shuffled table is this small it is held in memory, which spares sorting the rows.
 _HASHED_BYTES_PER_TASK = 32 * 2**20
 
@@ -63,8 +55,7 @@ class Lookup:
     ) -> DataFrame:
         """Join the table onto ``rows`` as a ``left``, ``inner``, ``left_semi`` or ``left_anti`` join.
 
-        ``spread_by`` names columns that tell apart the rows of one key, or none if no key can have many rows. Salt is
-        a hash of them rather than a random number, so a retried task sends every row where its first attempt did.
+        ``spread_by`` names columns that tell apart the rows of one key, or none if no key can have many rows.
         Hot keys are looked for in ``rows``, or in ``keys_as_in`` if that shows them at less cost.
         """
         may_be_skewed = spread_by and not self.is_small
@@ -72,11 +63,8 @@ class Lookup:
         if not hot:
             return join_matching_nulls(rows, self.table.hint(self._strategy), self.keys, how, self._nullable)
 
-        hottest = itertools.islice(hot.tasks_filled.items(), _SALTED_KEYS)
-        by_hash = ", ".join(f"{key}L, {math.ceil(tasks * _SHARDS_PER_TASK)}L" for key, tasks in hottest)
-        shards = F.coalesce(F.expr(f"map({by_hash})")[hot.key_hash()], F.lit(1))
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shards))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)))
+        salted = rows.withColumn("_salt", hot.salt(spread_by))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), hot.shards() - 1)))
         joined = join_matching_nulls(salted, copies.hint(self._strategy), [*self.keys, "_salt"], how, self._nullable)
         return joined.drop("_salt")
 

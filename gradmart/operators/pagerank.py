@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradmart.operators.joins import Lookup
 from gradmart.session import checkpoint, concurrently, shuffle_partitions
 
-EDGES_PER_SHARD = 100_000
+EDGES_PER_SHARD = 10_000
 
 _STEPS_PER_CHECKPOINT = 5
 

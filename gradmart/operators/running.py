@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gradmart.operators.joins import join_matching_nulls
 from gradmart.operators.skew import HotKeys, find_hot_keys
-from gradmart.session import checkpoint
+from gradmart.session import checkpoint, shuffle_partitions
 
 # Takes rows and named measures, and returns the rows with a column for each.
 Measured = Callable[..., DataFrame]
@@ -122,7 +122,8 @@ def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     spanning = F.broadcast(spans.where("_slices > 1").drop("_slices"))
 
     combined = {name: measure.combine(measure.within(rows_of_slice), F.col(name)) for name, measure in measures.items()}
-    return join_matching_nulls(sliced, spanning, [*keys, _SLICE], "left").withColumns(combined).drop(_SLICE)
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    return join_matching_nulls(one_per_task, spanning, [*keys, _SLICE], "left").withColumns(combined).drop(_SLICE)
 
 
 def _before(ordered: WindowSpec) -> WindowSpec:

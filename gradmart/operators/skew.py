@@ -1,5 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
+import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +13,13 @@ from gradmart.session import shuffle_partitions
 # A key with no more rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
 
+# How many of the hottest keys are salted. Any further key holds under 1% of the rows, and is left to Spark's adaptive
+# skew handling.
+_SALTED_KEYS = 100
+
+# Shards reach tasks by hash, so several small ones per task even out better than one large one.
+_SHARDS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -30,6 +39,16 @@ class HotKeys:
         """Whether a row has a hot key."""
         return self.key_hash().isin(*self.tasks_filled)
 
+    def shards(self) -> Column:
+        """Into how many parts the rows of a row's key should be split."""
+        hottest = itertools.islice(self.tasks_filled.items(), _SALTED_KEYS)
+        by_hash = ", ".join(f"{key}L, {math.ceil(tasks * _SHARDS_PER_TASK)}L" for key, tasks in hottest)
+        return F.coalesce(F.expr(f"map({by_hash})").cast("map<bigint, bigint>")[self.key_hash()], F.lit(1))
+
+    def salt(self, spread_by: Sequence[str]) -> Column:
+        """The row's shard, from 0. It is a hash rather than a random number, so a retried task arrives at the same."""
+        return F.pmod(F.xxhash64(*spread_by), self.shards())
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more rows than one task's fair share, of which there are fewer than there are tasks.

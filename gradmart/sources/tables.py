@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gradmart.operators.joins import Lookup
 from gradmart.operators.picking import last_row_per_key
+from gradmart.operators.skew import find_hot_keys
 from gradmart.session import scratch_folder
 from gradmart.sources import folders
 
@@ -188,8 +189,10 @@ class PartitionedTable:
         were read from this table lie that way already.
         """
         parted = rows.withColumn(_PART, self._part())
-        load = batch_load_name(_next_batch(self.versions))
-        self.versions.append(parted.hint("rebalance", _PART) if regroup else parted, load, partition_by=[_PART])
+        if regroup:
+            salt = find_hot_keys(rows, [self.column]).salt(self.versions.schema.names)
+            parted = parted.withColumn("_salt", salt).hint("rebalance", _PART, "_salt")
+        self.versions.append(parted, batch_load_name(_next_batch(self.versions)), partition_by=[_PART])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; given ``only``, just the folders of the values that occur in it are read."""

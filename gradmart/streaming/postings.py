@@ -128,7 +128,7 @@ def stream_salary_changes(spark: SparkSession, inbox: str, target: str) -> DataF
     sighting = F.struct(*SIGHTING_ORDER, "salary_min", "salary_max")
 
     def apply(postings: DataFrame, batch: int) -> None:
-        sightings = postings.unionByName(latest.read_matching(postings))
+        sightings = postings.unionByName(checkpoint(latest.read_matching(postings)))
         hot = find_hot_keys(postings, ["job_id"])
         # Among earlier arrivals, the one fetched last is the previous row that was not stale.
         compared = running(sightings, ["job_id"], ["posting_no"], hot, previous=max_before(sighting)).selectExpr(

@@ -35,6 +35,8 @@ class ConformedWarehouse(Warehouse):
         return {name: table.read() for name, table in self.tables.items()}
 
     def _builders(self, costs: DataFrame, postings: DataFrame, load: str) -> dict[str, Callable[[], DataFrame]]:
+        if all(table.loads() in ([], [load]) for table in self.tables.values()):
+            return super()._builders(costs, postings, load)
         builders = table_builders(costs, postings, partial(self._members, costs))
         for name in NATURAL_KEYS:
             builders[name] = partial(self._new_members, name, builders[name])

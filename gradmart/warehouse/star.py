@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradmart.session import concurrently
-from gradmart.sources.tables import AppendTable, no_rows
+from gradmart.sources.tables import AppendTable
 from gradmart.warehouse import dimensions, facts
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
 
@@ -54,6 +54,8 @@ STAR_TABLES = {
 DIMENSIONS = tuple(name for name, table in STAR_TABLES.items() if table.amount is None)
 FACTS = tuple(name for name in STAR_TABLES if name not in DIMENSIONS)
 
+_SUMMARIZED_FIELDS = "table_name string, key string, amount double"
+
 
 class Warehouse:
     """The eight tables below one folder. Every load numbers its keys from 1, so join tables within one load."""
@@ -91,9 +93,17 @@ class Warehouse:
 
     def summary(self, load: str) -> DataFrame:
         """One row per finished table, as read back: load order, rows, distinct keys and a fact's total amount."""
-        fields = "table_name string, load_order int, row_count bigint, distinct_keys bigint, amount double"
-        rows = (self._summarize(name, load) for name in self.finished(load))
-        return reduce(DataFrame.union, rows, no_rows(self.spark, StructType.fromDDL(fields)))
+        finished, names = self.finished(load), F.lit(list(STAR_TABLES))
+        # One row of nulls per table keeps an empty table in the result.
+        tables = self.spark.range(1, numPartitions=1).select(F.explode(names).alias("table_name"))
+        blanks = tables.where(F.col("table_name").isin(finished)).to(StructType.fromDDL(_SUMMARIZED_FIELDS))
+        rows = reduce(DataFrame.union, (self._summarized(name, load) for name in finished), blanks)
+        return rows.groupBy("table_name").agg(
+            F.array_position(names, F.col("table_name")).cast("int").alias("load_order"),
+            (F.count("*") - 1).alias("row_count"),
+            F.count_distinct("key").alias("distinct_keys"),
+            F.when(F.col("table_name").isin(*FACTS), F.coalesce(F.sum("amount"), F.lit(0.0))).alias("amount"),
+        )
 
     def _builders(self, costs: DataFrame, postings: DataFrame, load: str) -> dict[str, Callable[[], DataFrame]]:
         return table_builders(costs, postings, partial(self.read, load=load))
@@ -101,11 +111,9 @@ class Warehouse:
     def _draft(self, name: str, build: Callable[[], DataFrame]) -> str:
         return self.tables[name].draft(build())
 
-    def _summarize(self, name: str, load: str) -> DataFrame:
+    def _summarized(self, name: str, load: str) -> DataFrame:
         spec = STAR_TABLES[name]
-        amount = F.coalesce(F.sum(F.col(spec.amount).cast("double")), F.lit(0.0)) if spec.amount else F.lit(None)
-        order = list(STAR_TABLES).index(name) + 1
-        return self.read(name, load).agg(F.lit(name), F.lit(order), F.count("*"), F.count_distinct(spec.key), amount)
+        return self.read(name, load).selectExpr(f"'{name}'", f"string({spec.key})", f"double({spec.amount or 'NULL'})")
 
 
 def table_builders(
