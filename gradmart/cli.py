@@ -12,9 +12,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradmart.functions.addresses import KEYWORD
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES
 from gradmart.maintenance import companies, merges
-from gradmart.plans import live_search, raw_zone, staging, warehouse_build
+from gradmart.plans import database_staging, live_search, raw_zone, staging, warehouse_build
 from gradmart.session import build_session
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.database import Database
@@ -79,6 +80,7 @@ def _build_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFr
         crawl_folder=options.crawl,
         max_pages=options.max_pages,
         seed=options.seed,
+        keyword=options.keyword,
         continue_keys=options.continue_keys,
     )
 
@@ -100,11 +102,17 @@ def _copy_to_database(spark: SparkSession, options: argparse.Namespace) -> DataF
 def _fetch_postings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Search every staged city page by page, keeping the responses."""
     costs, mapping, transport = _staged(spark, options), _mapping(spark, options), _transport(spark, options)
-    return live_search.fetch_live_postings(costs, mapping, transport, options.crawl, options.max_pages, options.seed)
+    return live_search.fetch_live_postings(
+        costs, mapping, transport, options.crawl, options.max_pages, options.seed, options.keyword
+    )
 
 
 def _stage_costs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Append uploaded cost files to the staging table, and list the rejected ones."""
+    """Append uploaded cost files to the staging table, a folder or a JDBC URL, and list the rejected ones."""
+    if database := _staging_database(spark, options):
+        if options.load:
+            raise ValueError("A staging table in a database does not record load names.")
+        return database_staging.stage_uploads_in_database(options.uploads, database)
     return staging.stage_education_costs(spark, options.uploads, options.staging, options.load)
 
 
@@ -156,9 +164,16 @@ def _mapping(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _staged(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if database := _staging_database(spark, options):
+        return database_staging.places_in_database(database)
     return staging.CostStaging(spark, options.staging).rows.read()
 
 
+def _staging_database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
+    is_database = options.staging.startswith("jdbc:")
+    return Database(spark, options.staging, read_secrets(options.properties)) if is_database else None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradmart", description="Study costs and job postings in one warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -178,12 +193,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--mapping", metavar="TABLE", help="Parquet table to replace the built-in countries")
     for command in (build, fetch):
         command.add_argument("--max-pages", type=int, default=MAX_PAGES, help="pages per location at most")
+        command.add_argument("--keyword", default=KEYWORD, help="what to search for")
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the order of locations")
     for command in (build, stage, load_raw):
         command.add_argument("--load", help="name of this load; giving it again finishes the load without repeating it")
+    for command in (copy, fetch, stage, ingest):
+        command.add_argument("--properties", help="JSON file of JDBC properties such as user and password")
     build.add_argument("--crawl", help="folder that keeps the responses, so that a second attempt need not fetch them")
     build.add_argument("--continue-keys", action="store_true", help="share the dimensions of the earlier loads")
-    copy.add_argument("--properties", help="JSON file of connection properties such as user and password")
     ingest.add_argument("--resume", action="store_true", help="skip the cities that the latest run has landed")
     stage_raw.add_argument("--load-time", type=datetime.fromisoformat, help="the LoadDate to write instead of now")
 

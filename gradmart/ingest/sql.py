@@ -77,6 +77,12 @@ FETCH_PAGINATED = f"""
     QUALIFY page <= min(if(outcome = 'ok', 5, page)) OVER (PARTITION BY country_code, city_name)
 """
 
+CRAWLED_POSTINGS = flat_postings(f"""
+    SELECT country_name, city_name, page, currency_code, body
+    FROM ({FETCH_PAGINATED}) JOIN ({LATEST_RESPONSES}) USING (country_code, city_name, page)
+    JOIN country_mapping USING (country_name) WHERE outcome = 'ok'
+""")
+
 FETCH_RAW_DOCUMENTS = f"""
     SELECT w.country_code, city, file_name, status, body
     FROM ({CITY_WORKLIST}) w

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradmart.functions.addresses import KEYWORD
 from gradmart.ingest.flatten import POSTING_PATHS, flatten_postings, posting_number
 from gradmart.ingest.pagination import OK, fetch_paginated
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES, location_worklist
@@ -18,6 +19,7 @@ def fetch_live_postings(
     crawl_folder: str,
     max_pages: int = MAX_PAGES,
     seed: int = DEFAULT_SEED,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """The flat postings that a search of the cost rows' supported cities finds, repeats included.
 
@@ -25,7 +27,7 @@ def fetch_live_postings(
     are kept in ``crawl_folder``. ``posting_no`` orders the postings by location, page and position, with gaps.
     """
     locations = location_worklist(costs, mapping, seed).withColumnsRenamed(AS_POSTING_PLACE)
-    responses = fetch_paginated(locations, transport, crawl_folder, max_pages)
+    responses = fetch_paginated(locations, transport, crawl_folder, max_pages, keyword)
     pages = join_countries(responses.where(F.col("outcome") == OK), mapping.drop("country_name"), "country_code")
     posting_no = posting_number(F.col("location_rank") * max_pages + F.col("page"))
     return flatten_postings(pages).select(posting_no, *POSTING_PLACE, *POSTING_PATHS)

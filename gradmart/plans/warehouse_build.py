@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradmart.functions.addresses import KEYWORD
 from gradmart.ingest.cost_files import read_cost_rows
 from gradmart.ingest.flatten import POSTING_PATHS, posting_number
 from gradmart.ingest.landed import landed_postings
@@ -34,6 +35,7 @@ def build_warehouse(
     crawl_folder: str | None = None,
     max_pages: int = MAX_PAGES,
     seed: int = DEFAULT_SEED,
+    keyword: str = KEYWORD,
     continue_keys: bool = False,
 ) -> DataFrame:
     """Read cost exports, search their cities for jobs, append the star schema to ``target`` and summarize the load.
@@ -45,7 +47,7 @@ def build_warehouse(
     mapping = country_lookup(spark) if mapping is None else mapping
     crawl_folder = crawl_folder or scratch_folder(spark, "crawl")
     costs = scratch_table(read_cost_rows(spark, exports_folder), "costs")
-    postings = scratch_table(fetch_live_postings(costs, mapping, transport, crawl_folder, max_pages, seed), "postings")
+    postings = fetch_live_postings(costs, mapping, transport, crawl_folder, max_pages, seed, keyword)
     return _load((ConformedWarehouse if continue_keys else Warehouse)(spark, target), costs, postings, load)
 
 
@@ -65,7 +67,7 @@ def load_documents(
     """Load cost rows and the postings in raw ``documents`` (``document_no``, ``file_name``, ``body``)."""
     posting_no = posting_number(documents["document_no"])
     postings = landed_postings(documents, mapping).select(posting_no, *POSTING_PLACE, *POSTING_PATHS)
-    return _load(warehouse, costs, scratch_table(postings, "postings"), load)
+    return _load(warehouse, costs, postings, load)
 
 
 def copy_to_database(warehouse: Warehouse, load: str, database: Database) -> list[str]:
@@ -89,5 +91,5 @@ def copy_to_database(warehouse: Warehouse, load: str, database: Database) -> lis
 
 def _load(warehouse: Warehouse, costs: DataFrame, postings: DataFrame, load: str | None) -> DataFrame:
     load = load or new_load_name()
-    warehouse.append(costs, postings, load)
+    warehouse.append(costs, scratch_table(postings, "postings"), load)
     return warehouse.summary(load)

@@ -10,7 +10,7 @@ from gradmart.ingest.landed import distinct_documents
 from gradmart.operators.numbering import next_number, row_sequence
 from gradmart.operators.picking import last_row_per_key
 from gradmart.plans.staging import RAW_STAGING_FIELDS, CostStaging, as_raw_staging
-from gradmart.session import checkpoint, shuffle_partitions, temporary_settings
+from gradmart.session import checkpoint, concurrently, shuffle_partitions, temporary_settings
 from gradmart.sources.files import list_files
 from gradmart.sources.folders import qualified
 from gradmart.sources.tables import AppendTable, KeyedTable, batch_load_name, new_load_name
@@ -62,14 +62,19 @@ def stream_cost_uploads(spark: SparkSession, inbox: str, target: str) -> DataFra
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_FIELDS).option("recursiveFileLookup", "true")
     # The stream only says which files are new. Left to read them, it would have to hold each one whole.
     arrivals = reader.load(inbox).select(F.substr("path", F.lit(len(qualified(spark, inbox)) + 2)).alias("path"))
+
+    def stage_arrivals() -> None:
+        catch_up(arrivals, target, lambda new, batch: staging.append(read_uploads(new, inbox), batch_load_name(batch)))
+
+    def unreported_empty_files() -> DataFrame:
+        # Spark's file source passes over files of zero bytes, which belong in the report all the same.
+        empty = list_files(spark, inbox).where("size = 0").selectExpr(f"path AS {SOURCE_FILE}", "'' AS csv_text")
+        return checkpoint(empty.join(staging.rejected.read(), SOURCE_FILE, "left_anti"))
+
     # By default Spark starts one task per new file just to look up its size.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
     with temporary_settings(spark, listing_tasks):
-        catch_up(arrivals, target, lambda new, batch: staging.append(read_uploads(new, inbox), batch_load_name(batch)))
-
-    # Spark's file source passes over files of zero bytes, which belong in the report all the same.
-    empty = list_files(spark, inbox).where("size = 0").selectExpr(f"path AS {SOURCE_FILE}", "'' AS csv_text")
-    unreported = checkpoint(empty.join(staging.rejected.read(), SOURCE_FILE, "left_anti"))
+        _, unreported = concurrently(spark, stage_arrivals, unreported_empty_files)
     if not unreported.isEmpty():
         staging.append(unreported, new_load_name())
     return staging.rows.read()

@@ -38,6 +38,17 @@ def test_from_uploaded_files_to_staged_documents(run, tmp_path):
         assert (added["DimTerritory"], added["fact_job_postings"]) == (new_territories, 1)
 
 
+def test_staging_in_a_database_feeds_the_ingestion(run, database, tmp_path):
+    answer = {"country_code": "gb", "city_name": "York", "page": 1, "status": 200, "body": "{}"}
+    recorded = "--recorded", f"{write_inputs(tmp_path, search_pages=[answer])}/search_pages.parquet"
+    records = "".join(f"\nUK,{city},U,P,L,1,1,1,1,1,1,1" for city in ("York", "York", "York ", "", "Bath"))
+    uploads = write_texts(tmp_path / "uploads", {"good.csv": HEADER + records, "bad.csv": "City\nHull"})
+
+    assert [row.source_file for row in run("stage-costs", uploads, database.url).collect()] == ["bad.csv"]
+    attempts = run("ingest-raw", database.url, tmp_path / "landing", *recorded)
+    assert_same_rows(attempts.select("city", "body_chars"), [("York", 2), ("York ", 2), ("Bath", None)])
+
+
 def test_a_merge_into_a_stored_table(run, tmp_path):
     data_dir = write_inputs(tmp_path, loaded_companies=[{"company_name": "A"}], job_postings=[{"company": "B"}])
     tables = [f"{data_dir}/{name}.parquet" for name in ("loaded_companies", "job_postings")]

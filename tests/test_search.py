@@ -8,6 +8,7 @@ import time
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
@@ -20,13 +21,15 @@ from pyspark import cloudpickle
 from gradmart.ingest import queries
 from gradmart.ingest.flatten import flatten_postings
 from gradmart.ingest.pagination import fetch_paginated
+from gradmart.ingest.sql import CRAWLED_POSTINGS
+from gradmart.plans import queries as plans
 from gradmart.plans.live_search import fetch_live_postings
 from gradmart.plans.raw_zone import ingest_raw_postings, load_landed_postings, refresh_raw_zone, resume_raw_ingest
 from gradmart.plans.staging import stage_raw_documents
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.landing import land_documents, read_documents
 from gradmart.sources.search import HttpTransport, configured_service
-from tests.support import HEADER, assert_same_rows, day, read_rows, results, table, write_texts
+from tests.support import HEADER, assert_same_rows, day, read_rows, results, run_sql, table, write_texts
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,7 +111,9 @@ def test_paging_stops_at_the_first_bad_page_and_sends_nothing_twice(spark, servi
 def test_live_search_keeps_to_one_rate_over_all_connections(spark, service, tmp_path):
     cities = [f"City {number}" for number in range(12)]
     transport = service.transport(dict.fromkeys(cities, [SHORT]), pages_per_second=10)
-    postings = fetch_live_postings(staged(spark, *cities), country_lookup(spark), transport, str(tmp_path / "crawl"))
+    costs, crawl = staged(spark, *cities), str(tmp_path / "crawl")
+    postings = fetch_live_postings(costs, country_lookup(spark), transport, crawl, keyword="C++ & R")
+    assert all(call["url"].endswith("&what=C%2B%2B%20%26%20R") for call in service.calls())
     assert_same_rows(postings.select("city_name", "job_id", "salary_currency"), [(city, "2", "GBP") for city in cities])
 
     moments = sorted(call["at"] for call in service.calls())
@@ -117,6 +122,15 @@ def test_live_search_keeps_to_one_rate_over_all_connections(spark, service, tmp_
     assert all(later - earlier > 0.9 for earlier, later in zip(moments, moments[10:]))
 
 
+def test_found_postings_are_those_of_the_good_pages_in_page_order(spark, tables_dir):
+    found = sorted(plans.fetch_live_postings(spark, tables_dir).collect(), key=lambda row: row.posting_no)
+    columns = ", ".join(found[0].__fields__[1:])
+    expected = run_sql(f"SELECT {columns} FROM ({CRAWLED_POSTINGS}) ORDER BY page, position", tables_dir).fetchall()
+    by_location = [list(rows) for _, rows in groupby((row[1:] for row in found), key=lambda row: row[:2])]
+    assert len({row.posting_no for row in found}) == len(found) == len(expected)
+    assert all(rows == [row for row in expected if row[:2] == rows[0][:2]] for rows in by_location)
+
+
 def test_the_session_names_the_live_service(spark, tmp_path):
     assert configured_service(spark) is None
     secrets = tmp_path / "secrets.json"

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gradmart.plans.database_staging import stage_costs_in_database, summarize_database_staging
 from gradmart.plans.queries import extend_warehouse
-from gradmart.plans.staging import stage_costs_in_database, summarize_database_staging
 from gradmart.plans.warehouse_build import build_warehouse, copy_to_database
 from gradmart.sources.database import Database
 from gradmart.sources.inputs import read_inputs
