@@ -19,10 +19,15 @@ def decimal_number(text: Column) -> Column:
     return F.when((F.abs(number) < float("inf")) & ~text.rlike(_NOT_DECIMAL), number)
 
 
-def words(text: Column | str, digits: bool = False) -> Column:
-    """The lower-cased runs of Unicode letters, or of letters and digits, in order."""
+def spaced_words(text: Column | str, digits: bool = False) -> Column:
+    """The lower-cased runs of Unicode letters, or of letters and digits, joined by single spaces."""
     pattern = r"[\p{L}\p{N}]+" if digits else r"\p{L}+"
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda word: F.lower(word))
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), " "))
+
+
+def words(text: Column | str, digits: bool = False) -> Column:
+    """``spaced_words`` as an array."""
+    return F.array_remove(F.split(spaced_words(text, digits), " "), "")
 
 
 def plain_name(name: Column | str) -> Column:

@@ -131,6 +131,7 @@ def _examined_records(files: DataFrame, file_id: str) -> DataFrame:
     }
     texts = {name: F.expr(f"if({name} = '', NULL, left({name}, {width}))") for name, width in COST_TEXT_WIDTHS.items()}
     numbers = {name: decimal_number(F.col(name)) for name in COST_NUMBER_HEADERS}
+    # All of these are computed in one step, so each still sees the columns as raw text.
     typed = csv_records(files, file_id, COST_HEADERS, BACKSLASH_ESCAPES).withColumns(raw | texts | numbers)
 
     checked = F.expr("record_no > 0 AND header_ok AND NOT is_ragged")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gradmart.functions.addresses import landed_location
 from gradmart.functions.documents import accept_repeated_keys
 from gradmart.ingest.flatten import flatten_postings, results_of
+from gradmart.operators.numbering import row_sequence
 from gradmart.sources.countries import join_countries
 
 
@@ -14,6 +15,13 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     return documents.dropDuplicates(["document_id"])
 
 
+def numbered_documents(documents: DataFrame, ids: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Each document whose ``document_id`` is in ``ids`` once, numbered by id in column ``name``."""
+    # Only the ids are sorted; the bodies join them afterwards.
+    numbers = row_sequence(ids.select("document_id").distinct(), ["document_id"], name, start)
+    return distinct_documents(documents).join(numbers.hint("shuffle_hash"), "document_id")
+
+
 def with_location(documents: DataFrame, mapping: DataFrame) -> DataFrame:
     """Add ``city_name`` and the mapping's columns, from the file name; nulls where the name does not give them."""
     code, city = landed_location(F.col("file_name"))

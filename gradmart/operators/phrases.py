@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.functions.text import words
+from gradmart.functions.text import spaced_words, words
 from gradmart.operators.joins import Lookup
 
 
 def phrase_of(text: Column | str) -> Column:
     """A text's lower-cased words and numbers, joined by single spaces."""
-    return F.array_join(words(text, digits=True), " ")
+    return spaced_words(text, digits=True)
 
 
 def with_mentioned_phrases(rows: DataFrame, text: str, phrases: DataFrame, spread_by: Sequence[str]) -> DataFrame:

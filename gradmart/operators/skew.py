@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradmart.session import shuffle_partitions
 
@@ -25,7 +26,7 @@ _SHARDS_PER_TASK = 8
 class HotKeys:
     """The hot values of ``keys`` by their hash, hottest first, with the number of tasks that each would fill."""
 
-    keys: Sequence[str]
+    keys: StructType
     tasks_filled: dict[int, float]
 
     def __bool__(self) -> bool:
@@ -33,7 +34,8 @@ class HotKeys:
 
     def key_hash(self) -> Column:
         """The hash by which a row's key is known here. A collision only makes another key count as hot as well."""
-        return F.xxhash64(*self.keys)
+        # Equal values hash alike only if they have the same type, which the other side of a join need not have.
+        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self.keys))
 
     def include_row(self) -> Column:
         """Whether a row has a hot key."""
@@ -58,7 +60,5 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     tasks, observation = shuffle_partitions(rows.sparkSession), Observation()
     counts = rows.groupBy(F.xxhash64(*keys)).count().observe(observation, F.sum("count").alias("rows"))
     frequent = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count")).limit(tasks).collect()
-    if not frequent:
-        return HotKeys(keys, {})
-    fair_share = observation.get["rows"] / tasks
-    return HotKeys(keys, {key: count / fair_share for key, count in frequent if count > fair_share})
+    fair_share = observation.get["rows"] / tasks if frequent else 0
+    return HotKeys(rows.select(*keys).schema, {key: size / fair_share for key, size in frequent if size > fair_share})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.ingest.cost_files import as_cost_rows, check_uploads
-from gradmart.ingest.landed import distinct_documents
+from gradmart.ingest.landed import numbered_documents
 from gradmart.operators.numbering import next_number, row_sequence
 from gradmart.plans import live_search, raw_zone, warehouse_build
 from gradmart.session import concurrently, scratch_folder
@@ -75,7 +75,7 @@ def extend_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: warehouse.append(costs, postings, "first"),
         enlarged_costs,
-        lambda: row_sequence(distinct_documents(landed), ["document_id"], "document_no"),
+        lambda: numbered_documents(landed, landed, "document_no"),
     )
     second = warehouse_build.load_documents(warehouse, later_costs, documents, mapping, "second")
     first = warehouse.summary("first")

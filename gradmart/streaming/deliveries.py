@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.ingest.cost_files import SOURCE_FILE, read_uploads
-from gradmart.ingest.landed import distinct_documents
-from gradmart.operators.numbering import next_number, row_sequence
+from gradmart.ingest.landed import numbered_documents
+from gradmart.operators.numbering import next_number
 from gradmart.operators.picking import last_row_per_key
 from gradmart.plans.staging import RAW_STAGING_FIELDS, CostStaging, as_raw_staging
 from gradmart.session import checkpoint, concurrently, shuffle_partitions, temporary_settings
@@ -32,10 +32,8 @@ def ingest_weekly_incremental(
 
     def apply(documents: DataFrame, batch: int) -> None:
         staged = table.read()
-        # Only the ids are sorted and numbered; the bodies join them afterwards.
         unseen = documents.select("document_id").distinct().join(staged, "document_id", "left_anti")
-        numbered = row_sequence(unseen, ["document_id"], "StagingId", next_number(staged, "StagingId"))
-        rows = distinct_documents(documents).join(numbered.hint("shuffle_hash"), "document_id")
+        rows = numbered_documents(documents, unseen, "StagingId", next_number(staged, "StagingId"))
         table.append(as_raw_staging(rows, load_time), batch_load_name(batch))
 
     catch_up(read_deliveries(spark, inbox, "landed_documents"), target, apply)

@@ -71,6 +71,12 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(Lookup(table, ["key"]).attach(skewed, ["id"], how), plain.collect())
 
 
+def test_a_hot_key_matches_a_table_that_holds_it_in_a_wider_type(spark):
+    rows = spark.range(1000).selectExpr("id", "int(7) AS key")
+    wider = spark.createDataFrame([(7, "found"), (2**40, "too large")], "key bigint, label string")
+    assert Lookup(wider, ["key"]).attach(rows, ["id"], "inner").count() == 1000
+
+
 def test_lookup_spreads_a_hot_key_when_it_may_not_broadcast(skewed):
     lookup = Lookup(skewed.select("key").distinct().withColumn("value", F.lit(1)), ["key"])
     assert not lookup.is_small
