@@ -12,7 +12,7 @@ from gradmart.operators.joins import Lookup
 from gradmart.operators.picking import first_row_per_key
 from gradmart.operators.spelling import one_edit_pairs
 from gradmart.schemas import POSTING_PLACE
-from gradmart.session import checkpoint
+from gradmart.session import checkpoint, shuffle_partitions
 
 # Shorter names are one edit from too many unrelated ones.
 MIN_NAME_LENGTH = 5
@@ -58,8 +58,8 @@ def company_name_matches(postings: DataFrame) -> DataFrame:
     shared = names.groupBy("plain").count().where("count > 1").selectExpr("plain AS a", "plain AS b")
     forms = checkpoint(one_edit_pairs(names, "plain").unionByName(shared))
 
-    # Putting the spellings back multiplies rows only by as much as the result itself grows.
-    halves = forms.join(names.toDF("first", "a"), "a")
+    # Putting the spellings back multiplies rows only as much as the result grows, and each task takes some spellings.
+    halves = forms.join(names.toDF("first", "a"), "a").repartition(shuffle_partitions(postings.sparkSession), "first")
     pairs = Lookup(names.toDF("second", "b"), ["b"]).attach(halves, ["first"], "inner")
     return pairs.where("a != b OR first < second").selectExpr(
         "least(first, second) AS name_a", "greatest(first, second) AS name_b", "int(a != b) AS distance"

@@ -112,7 +112,8 @@ def running_passes(
 
 def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """``running`` for rows whose groups are known to be large."""
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    slices = shuffle_partitions(rows.sparkSession)
+    sliced = checkpoint(rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     slices_of_group = Window.partitionBy(*keys).orderBy(_SLICE)
     rows_of_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
@@ -122,7 +123,7 @@ def running_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     spanning = F.broadcast(spans.where("_slices > 1").drop("_slices"))
 
     combined = {name: measure.combine(measure.within(rows_of_slice), F.col(name)) for name, measure in measures.items()}
-    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    one_per_task = sliced.repartitionById(slices, _SLICE)
     return join_matching_nulls(one_per_task, spanning, [*keys, _SLICE], "left").withColumns(combined).drop(_SLICE)
 
 
