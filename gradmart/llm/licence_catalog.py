@@ -1,6 +1,7 @@
 """The licence texts and notices that are recognized by default."""
 
 from collections.abc import Iterator
+from itertools import product
 
 # The standard wordings of short licences and of file headers, without their copyright lines.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -99,24 +100,20 @@ LICENCES = {
 
 _SUBJECTS = ("", "This work is", "This file is", "This project is", "This software is", "This content is")
 _VERBS = ("licensed", "released", "distributed", "available")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
+_RESERVATION = "All rights reserved."
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
-    """Licence, terms and text of each wording, with and without a title, and of the usual one-line notices."""
-    yield "All-Rights-Reserved", "reserved", "All rights reserved."
+    """Licence, terms and text of each wording, under its usual headings, and of the usual one-line notices."""
+    yield "All-Rights-Reserved", "reserved", _RESERVATION
     for licence, (terms, title) in LICENCES.items():
         names = (licence, f"{licence} License", title)
-        texts = [f"SPDX-License-Identifier: {licence}{scope}" for scope in ("", "-only", "-or-later")]
+        mentions = [f"a {title}", *map(" ".join, product(_ARTICLES, names))]
+        texts = [f"{subject} {verb} under {mention}" for subject, verb, mention in product(_SUBJECTS, _VERBS, mentions)]
         texts += [f"License: {name}" for name in names]
-        texts += [
-            f"{subject} {verb} under {article} {name}"
-            for subject in _SUBJECTS
-            for verb in _VERBS
-            for article in _ARTICLES
-            for name in names
-        ]
+        texts += [f"SPDX-License-Identifier: {licence}{scope}" for scope in ("", "-only", "-or-later")]
         if licence in WORDINGS:
             headings = ("", title, f"The {title}", f"The {title} ({licence})")
-            texts += [f"{heading}\n\n{WORDINGS[licence]}" for heading in headings]
+            texts += map("\n".join, product(headings, ("", _RESERVATION), [WORDINGS[licence]]))
         yield from ((licence, terms, text) for text in texts)

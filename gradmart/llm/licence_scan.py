@@ -50,32 +50,35 @@ def scan_licences(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """Look documents up in a ``catalog`` like ``default_catalog``. Only digests are ever shuffled.
 
     Returns ``doc_id``, the ``digest`` of the canonical text, ``whole_text_licence`` if the entire text is a known one,
-    the sorted ``licences`` found anywhere in it, and the strictest of their ``terms``, null if there are none.
+    the sorted ``licences`` that it is or else contains, and the strictest of their ``terms``, null if there are none.
 
     A null text matches nothing. Repeated rows are returned each time, and ids may be null. If two licences have the
     same canonical text, both are listed, and the first in alphabetical order is the whole text's.
     """
-    known = catalog.select(canonical_digest("text").alias("part"), "licence", "terms").distinct()
-    known = Lookup(known.where(F.col("part") != F.sha2(F.lit(""), 256)), ["part"])
+    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
+    by_digest = catalog.where(_canonical_lines("text") != "").groupBy(canonical_digest("text").alias("digest"))
+    known = Lookup(by_digest.agg(F.collect_set(F.struct(strictness, "terms", "licence")).alias("matches")), ["digest"])
 
-    parts = documents.select(
-        "doc_id",
-        F.xxhash64("text").alias("content"),
-        let(_canonical_lines("text"), _parts).alias("parts"),
-    ).select("doc_id", "content", F.posexplode_outer("parts").alias("position", "part"))
-    parts = parts.withColumn("part", _digest(F.col("part")))
+    parts = F.posexplode_outer(let(_canonical_lines("text"), _parts)).alias("position", "part")
+    digests = documents.select("doc_id", F.xxhash64("text").alias("content"), "text").select("doc_id", "content", parts)
+    digests = digests.withColumn("digest", _digest(F.col("part"))).drop("part")
     is_whole = F.col("position") == 0
-    found = known.attach(parts, ["doc_id", "content"]).where(is_whole | F.col("licence").isNotNull())
-    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
+    found = known.attach(digests, ["doc_id", "content"]).where(is_whole | F.col("matches").isNotNull())
     scanned = found.groupBy("doc_id", "content").agg(
-        F.max(F.when(is_whole, F.col("part"))).alias("digest"),
-        F.min(F.when(is_whole, F.col("licence"))).alias("whole_text_licence"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.max_by("terms", strictness).alias("terms"),
-        (F.count_if(is_whole) / F.size(F.collect_set(F.when(is_whole, F.struct("licence", "terms"))))).alias("rows"),
+        F.count_if(is_whole).cast("int").alias("copies"),
+        F.max(F.when(is_whole, F.col("digest"))).alias("digest"),
+        F.max(F.when(is_whole, F.col("matches"))).alias("whole"),
+        F.flatten(F.collect_set("matches")).alias("anywhere"),
+    )
+    matches = F.coalesce("whole", "anywhere")
+    finding = F.struct(
+        "doc_id",
+        "digest",
+        F.array_min("whole.licence").alias("whole_text_licence"),
+        F.sort_array(F.array_distinct(matches["licence"])).alias("licences"),
+        F.array_max(matches)["terms"].alias("terms"),
     )
-    repeated = scanned.withColumn("rows", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
-    return repeated.drop("content", "rows")
+    return scanned.select(F.inline(F.array_repeat(finding, F.col("copies"))))
 
 
 def _canonical_lines(text: Column | str) -> Column:

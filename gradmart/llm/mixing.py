@@ -6,6 +6,7 @@ odds, and the lowest ranks are taken. The sample's size is fixed in words, so a
 of one document.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.llm.expressions import word_count
-from gradmart.operators.joins import Lookup, join_matching_nulls
+from gradmart.operators.joins import Lookup
 from gradmart.operators.numbering import row_sequence
 from gradmart.operators.running import running, sum_so_far
 from gradmart.operators.skew import find_hot_keys
@@ -41,7 +42,7 @@ class Mix:
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
     """Weights by source name. Other sources, and the null one, get ``default``."""
-    by_name = F.map_from_arrays(F.lit(list(weights)), F.lit([float(weight) for weight in weights.values()]))
+    by_name = F.from_json(F.lit(json.dumps(dict(weights))), "map<string, double>")
     return lambda sources: sources.withColumn("weight", F.coalesce(by_name[F.col("source")], F.lit(default)))
 
 
@@ -64,7 +65,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     and the seed. Null is a source like any other, a document without words gets no copies, ids may be null, and
     repeated rows are taken one by one until the target is met.
     """
-    sized = documents.select("*", word_count().alias(size := _unused_name(documents))).select(
+    size = _unused_name(documents)
+    sized = documents.select("*", word_count().alias(size)).select(
         "doc_id",
         "source",
         _content().alias("content"),
@@ -89,12 +91,13 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
     """The documents with all their columns, each as often as ``plan_mix`` takes it."""
-    keys = ["doc_id", "content"]
-    taken = plan_mix(documents, mix).groupBy(*keys).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    packed = documents.select("doc_id", _content().alias("content"), F.struct("*").alias("document"))
+    by_key = plan_mix(documents, mix).groupBy(F.struct("doc_id", "content").alias("key"))
+    taken = by_key.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    key = F.struct("doc_id", _content().alias("content"))
+    packed = documents.select(key.alias("key"), F.struct("*").alias("document"))
     # Repeated rows cannot be told apart, so their copies are dealt out among them in turn.
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("content")) - 1
-    joined = join_matching_nulls(packed.repartition("content"), taken.where("copies > 0"), keys, nullable=["doc_id"])
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    joined = packed.join(taken.where("copies > 0"), "key")
     shared = joined.select("document", F.floor((F.col("copies") + turn) / F.col("rows")).cast("int").alias("copies"))
     return shared.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
@@ -125,7 +128,7 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _with_pareto_ranks(rows: DataFrame, seed: int) -> DataFrame:
-    """Add the certain ``whole_copies``, the ``sample_words`` left to draw, and ``inclusion`` and ``rank`` in the draw."""
+    """Add the certain ``whole_copies``, the ``sample_words`` left to draw, and each ``inclusion`` and ``rank``."""
     whole_copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sample_words = F.col("target") - whole_copies * F.col("source_size")
     share = F.try_divide(sample_words * F.col("importance"), F.col("weighted_size"))

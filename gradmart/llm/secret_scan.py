@@ -4,6 +4,7 @@ Fixed patterns catch the well-known shapes. Any other long token is judged by tw
 strings and one of ordinary identifiers, and is a secret if it is far likelier under the first.
 """
 
+import codecs
 import math
 import string
 from collections import Counter
@@ -154,7 +155,8 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[S
 
         def between_spans(fixed_width: Column) -> Column:
             def gap(start: Column, end: Column) -> Column:
-                return F.when(start <= end, F.decode(F.substring(fixed_width, 4 * start + 1, 4 * (end - start)), "UTF-32"))
+                encoded = F.substring(fixed_width, 4 * start + 1, 4 * (end - start))
+                return F.when(start <= end, F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), encoded), "UTF-32"))
 
             return F.array_join(F.zip_with(gap_starts, gap_ends, gap), mask)
 
