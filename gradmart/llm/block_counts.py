@@ -41,6 +41,10 @@ class Tally(NamedTuple):
     labels: np.ndarray | None = None
 
 
+# By kind. A plain array of numbers in place of a tally is a note, which the block gets back unchanged with its totals.
+Tallies = dict[int, Tally | np.ndarray]
+
+
 class Blocks(NamedTuple):
     """Documents that are partitioned by their column ``block``, and the number of ``shards`` that count for them."""
 
@@ -61,7 +65,7 @@ class Blocks(NamedTuple):
         block = F.coalesce(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)), F.lit(0))
         return cls.numbered(documents.withColumn("block", block), count)
 
-    def count(self, tallies: Callable[..., dict[int, Tally]], given: DataFrame | None = None) -> DataFrame:
+    def count(self, tallies: Callable[..., Tallies], given: DataFrame | None = None) -> DataFrame:
         """Add up the ``tallies`` of all blocks, each kind on its own, and return the answers for ``apply``.
 
         ``tallies`` is called with a block's documents and, if earlier answers are ``given``, with their totals too.
@@ -93,7 +97,7 @@ class Totals:
         self._answers = answers.sort_by("shard")
 
     def of(self, kind: int) -> np.ndarray:
-        """The corpus-wide count of each key in the block's tally of this kind."""
+        """The corpus-wide count of each key in the block's tally of this kind, or its note."""
         parts = _unpack(self._answers["counts"].filter(pc.equal(self._answers["kind"], kind)))
         return np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64)
 
@@ -102,7 +106,10 @@ def _in_order(documents: pa.Table) -> pa.Table:
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _requests(block: int, kind: int, tally: Tally, shards: int) -> pa.Table:
+def _requests(block: int, kind: int, tally: Tally | np.ndarray, shards: int) -> pa.Table:
+    if isinstance(tally, np.ndarray):
+        note = {"counts": _pack(tally, bounds_of([len(tally)])), "labels": pa.nulls(1, pa.binary())}
+        return pa.table({"block": [block], "kind": [kind], "shard": [block], **note})
     asked, sizes = np.unique(((tally.keys >> 32) * shards) >> 32, return_counts=True)
     bounds = bounds_of(sizes)
     labels = tally.keys if tally.labels is None else tally.labels
@@ -113,6 +120,8 @@ def _requests(block: int, kind: int, tally: Tally, shards: int) -> pa.Table:
 
 
 def _answers(requests: pa.Table) -> pa.Table:
+    if requests["labels"].null_count:
+        return requests.drop_columns("labels")
     labels = [gaps.cumsum() for gaps in _unpack(requests["labels"])]
     bounds = bounds_of([len(part) for part in labels])
     _, slots = np.unique(np.concatenate(labels), return_inverse=True)

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradmart.llm.block_counts import BLOCK_BYTES, Blocks, Tally, Totals
+from gradmart.llm.block_counts import BLOCK_BYTES, Blocks, Tallies, Tally, Totals
 from gradmart.llm.words import Words, combine, covered_by, mix, segment_sums, split_words, window_hashes
 
-_ANCHORS, _WINDOWS = 0, 1
+_ANCHORS, _WINDOWS, _CANDIDATE_GAPS = range(3)
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 
 
@@ -38,20 +38,21 @@ def remove_repeated_passages(
     """
     blocks = Blocks.at_random(documents.select(F.col("doc_id").cast("long"), "text"), block_bytes)
 
-    def anchor_tally(block: pa.Table) -> dict[int, Tally]:
+    def anchor_tally(block: pa.Table) -> Tallies:
         return {_ANCHORS: _Parse(block, window, rounds).anchor_tally()}
 
-    def window_tally(block: pa.Table, totals: Totals) -> dict[int, Tally]:
-        return {_WINDOWS: _Parse(block, window, rounds).candidates(totals).tally}
+    def window_tally(block: pa.Table, totals: Totals) -> Tallies:
+        parse = _Parse(block, window, rounds)
+        candidates = parse.starts[totals.of(_ANCHORS)[parse.anchor_of_window] > 1]
+        return {_WINDOWS: _digests(parse.hashes, candidates, window), _CANDIDATE_GAPS: np.diff(candidates, prepend=0)}
 
     def remove(block: pa.Table, totals: Totals) -> pa.Table:
-        parse = _Parse(block, window, rounds)
-        candidates = parse.candidates(totals)
-        repeated = candidates.starts[totals.of(_WINDOWS)[candidates.which] > 1]
-        return _without(block, parse.words, covered_by(repeated, window, len(parse.hashes)))
+        words, candidates = split_words(block["text"]), totals.of(_CANDIDATE_GAPS).cumsum()
+        _, which = np.unique(window_hashes(words.hashes(), window)[candidates], return_inverse=True)
+        repeated = candidates[totals.of(_WINDOWS)[which] > 1]
+        return _without(block, words, covered_by(repeated, window, len(words.starts)))
 
-    anchors = blocks.count(anchor_tally)
-    return blocks.apply(remove, _RESULT, anchors.unionByName(blocks.count(window_tally, anchors)))
+    return blocks.apply(remove, _RESULT, blocks.count(window_tally, blocks.count(anchor_tally)))
 
 
 class Symbols(NamedTuple):
@@ -127,14 +128,6 @@ def _decided_by(sequence: Symbols, left: np.ndarray, right: np.ndarray, words: i
     return np.insert(sequence.first, 0, -1)[left + 1], np.append(sequence.last, np.int32(words))[right]
 
 
-class _Candidates(NamedTuple):
-    """The windows with a shared anchor: where they start, and ``which`` entry of the ``tally`` each is."""
-
-    starts: np.ndarray
-    which: np.ndarray
-    tally: Tally
-
-
 class _Parse:
     """A block's words with the anchor of each window. The texts are parsed as one, as no anchor looks outside."""
 
@@ -155,14 +148,13 @@ class _Parse:
         counts = keys.searchsorted(self.anchor_keys, "right") - keys.searchsorted(self.anchor_keys)
         return Tally(self.anchor_keys, counts)
 
-    def candidates(self, totals: Totals) -> _Candidates:
-        """The windows whose anchor occurs twice in the corpus, each known by two independent hashes of its words."""
-        starts = self.starts[totals.of(_ANCHORS)[self.anchor_of_window] > 1]
-        digests = window_hashes(self.hashes, self.window)[starts]
-        keys, which, counts = np.unique(digests, return_inverse=True, return_counts=True)
-        labels = np.empty_like(keys)
-        labels[which] = window_hashes(mix(self.hashes), self.window)[starts]
-        return _Candidates(starts, which, Tally(keys, counts, labels))
+
+def _digests(hashes: np.ndarray, starts: np.ndarray, window: int) -> Tally:
+    """The windows from ``starts``, each known by two independent hashes of its words."""
+    keys, which, counts = np.unique(window_hashes(hashes, window)[starts], return_inverse=True, return_counts=True)
+    labels = np.empty_like(keys)
+    labels[which] = window_hashes(mix(hashes), window)[starts]
+    return Tally(keys, counts, labels)
 
 
 def _without(block: pa.Table, words: Words, removed: np.ndarray) -> pa.Table:
