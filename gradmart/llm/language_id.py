@@ -75,8 +75,8 @@ def identify_languages(
 ) -> DataFrame:
     """The ``language``, its ``confidence`` and the verdict ``kept`` for rows of ``text``, ``declared`` and ``host``.
 
-    The columns ``ids`` are carried along, and ``text_language`` is what the text alone suggests. Texts are read once and
-    not shuffled. A null or unknown declaration says nothing, and rows without a host get the corpus's prior. A text
+    The columns ``ids`` are carried along, and ``text_language`` is what the text alone suggests. Texts are read once
+    and not shuffled. A null or unknown declaration says nothing, and rows without a host get the corpus's prior. A text
     without letters, or unlike every profile, has a null language and is not kept. Ties go to the first language in
     alphabetical order. Repeated rows are returned each time. Without profiles, every text with letters is kept.
     """
@@ -147,11 +147,13 @@ def _with_priors(rows: DataFrame, languages: list[str], fusion: Fusion) -> DataF
         placed = Lookup(totals, [level]).attach(placed, ["host"], keys_as_in=hosts)
 
     def suffix_odds(language: str) -> Column:
-        return F.when(F.col("suffix").isin(*SUFFIXES_BY_LANGUAGE.get(language, ()), ""), fusion.suffix_odds).otherwise(1.0)
+        prevails = F.col("suffix").isin(list(SUFFIXES_BY_LANGUAGE.get(language, ())))
+        return F.when(prevails, fusion.suffix_odds).otherwise(1.0)
 
     prior = _normalized(F.array(*(suffix_odds(name) * (votes + 1) for name, votes in zip(languages, corpus_votes))))
     for level in ("suffix", "domain", "host"):
-        others = F.zip_with(F.coalesce(f"{level}_votes", "votes"), "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+        everyone = F.coalesce(f"{level}_votes", "votes")
+        others = F.zip_with(everyone, "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
         prior = _normalized(F.zip_with(others, prior, lambda votes, parent: votes + fusion.prior_strength * parent))
     return Lookup(placed, ["host"]).attach(rows, ["ids"]).withColumn("prior", F.explode(F.array(prior)))
 

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradmart.llm.words import Texts, owners, segment_sums, text_slices, utf8_bytes
+from gradmart.session import measured_checkpoint
 
 # Trigrams are hashed to this many bits, several times the number that a language uses. A profile takes 256 kB.
 _TRIGRAM_BITS = 16
+MAX_LANGUAGES = 512
+
 _PSEUDO_COUNTS = 1_000
 
 # Every byte is in three trigrams, so their log-likelihoods count each piece of evidence three times.
@@ -54,7 +57,11 @@ def fit_language_profiles(labelled: DataFrame, max_per_language: int = 1_000) ->
     drawn = labelled.select(language_code("lang").alias("lang"), F.xxhash64("text").alias("draw"), "text").dropna()
     # Spark applies the bound on the rank within each task too, so a language's rows never meet in one.
     place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= max_per_language)
+    ranked = drawn.select("lang", "draw").distinct().withColumn("place", place)
+    chosen = ranked.where(F.col("place") <= max_per_language)
+    chosen, [found] = measured_checkpoint(chosen, F.count_if(F.col("place") == 1))
+    if found > MAX_LANGUAGES:
+        raise ValueError(f"The labels name {found} languages, but profiles can be broadcast for {MAX_LANGUAGES} only.")
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
     counted = sample.select("lang", F.make_valid_utf8("text").alias("text")).mapInArrow(
         _count_trigrams, "lang string, trigram long, count long"

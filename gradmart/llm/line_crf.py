@@ -28,21 +28,22 @@ class LineCrf(NamedTuple):
         return np.array(labels, bool)
 
     def marginals(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward over chains of one length: each line's chance of content, and the expected transitions."""
+        """Each line's chance of content and the expected transitions, by forward-backward on chains of one length."""
         scores = features @ self.weights
         forward = _sweep(scores, self.transitions)
         backward = _sweep(scores[:, ::-1], self.transitions.T)[:, ::-1]
-        content = np.array([0.0, 1.0])
-        pairs = self.transitions + forward[:, :-1, None, None] * content[:, None] + backward[:, 1:, None, None] * content
+        before, after = np.indices((2, 2))
+        pairs = self.transitions + forward[:, :-1, None, None] * before + backward[:, 1:, None, None] * after
         pairs = np.exp(pairs - pairs.max(axis=(2, 3), keepdims=True))
         expected = (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
         return (1 + np.tanh((forward + backward - scores) / 2)) / 2, expected
 
 
 def fit_crf(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1, iterations: int = 60) -> LineCrf:
-    """Maximize the likelihood of ``labels`` (chain, line) given ``features`` (chain, line, feature), with L2 ``penalty``.
+    """Maximize the likelihood of ``labels`` (chain, line) given ``features`` (chain, line, feature).
 
-    Steps are scaled by a bound on the curvature and carry momentum, so there is no learning rate to tune.
+    ``penalty`` weighs the squared parameters. Steps are scaled by the features' covariance and carry momentum, so there
+    is no learning rate to tune.
     """
     width = features.shape[2]
     flat, labels = features.reshape(-1, width), labels.astype(np.int64)

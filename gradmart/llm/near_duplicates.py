@@ -118,15 +118,9 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col("doc_id").cast("long"), _node().alias("node"), "text")
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, sketch), _SKETCHES))
-    nodes = sketches.where("n_shingles > 0").groupBy("node")
-    shared = {name: F.first(name) for name in ("n_shingles", "buckets", "signature")}
-    nodes = stored(
-        nodes.agg(
-            F.min("doc_id").alias("first_id"),
-            F.count("*").alias("copies"),
-            *(value.alias(name) for name, value in shared.items()),
-        )
-    )
+    by_text = sketches.where("n_shingles > 0").groupBy("node")
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature"))
+    nodes = stored(by_text.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *alike))
     members = _bucket_members(nodes)
     signatures = nodes.select("node", "signature").join(members, "node", "left_semi")
     contents = stored(texts.select("node", "text").dropDuplicates(["node"]).join(signatures, "node"))
@@ -145,8 +139,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, sketch: BitMinHash = BitMinHash()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns. Of a repeated row, one stays."""
-    keys = ["doc_id", "node"]
-    firsts = near_duplicate_groups(documents, sketch).where("doc_id <=> component_id").select(F.struct(*keys).alias("key"))
+    groups = near_duplicate_groups(documents, sketch)
+    firsts = groups.where("doc_id <=> component_id").select(F.struct("doc_id", "node").alias("key"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _node().alias("node"))
     packed = documents.select(key.alias("key"), F.struct("*").alias("document"))
     return packed.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("document.*")
@@ -216,8 +210,8 @@ def _confirmed_links(groups: DataFrame, contents: DataFrame, sketch: BitMinHash,
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda other: tile(other, column))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda other: tile(row, other))
     tiles = placed.withColumn("tile", F.explode(F.when(F.col("probe"), F.array_union(down, across)).otherwise(down)))
-    roles = [(F.col("probe") & (F.col("tile.row") == row)).alias("probe"), (F.col("tile.column") == column).alias("target")]
-    filled = tiles.select("group", "tile.*", "node", "component", *roles).join(contents, "node")
+    roles = {"probe": F.col("probe") & (F.col("tile.row") == row), "target": F.col("tile.column") == column}
+    filled = tiles.withColumns(roles).select("group", "tile.*", "node", "component", *roles).join(contents, "node")
     by_tile = filled.groupBy("group", "row", "column")
     return stored(by_tile.applyInArrow(lambda texts: _tile_links(texts, sketch), "a binary, b binary"))
 
@@ -252,7 +246,8 @@ class _TileSets:
         shared = holders[which] > 1
         bits = (np.cumsum(holders > 1) - 1)[which[shared]]
         self.rows = np.zeros((len(self.sizes), bits.max(initial=0) // 64 + 1), np.uint64)
-        np.add.at(self.rows.ravel(), owners(bounds)[shared] * self.rows.shape[1] + bits // 64, 1 << (bits % 64).astype(np.uint64))
+        cells = owners(bounds)[shared] * self.rows.shape[1] + bits // 64
+        np.add.at(self.rows.ravel(), cells, 1 << (bits % 64).astype(np.uint64))
 
     def similar(self, probe: int, others: np.ndarray) -> np.ndarray:
         """Those of ``others`` whose exact similarity to the probe reaches the threshold."""
@@ -262,5 +257,5 @@ class _TileSets:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Connected components, from as few tasks as can hold the links: the more a task sees, the fewer rounds it takes."""
+    """Connected components, from as few tasks as can hold the links, since that takes the fewest rounds."""
     return connected_components(links.coalesce(links.count() // EDGES_PER_PASS + 1))

@@ -1,9 +1,10 @@
 """Packing related documents into training sequences by lexical retrieval.
 
 Documents are sorted by min-hashes of their vocabulary, which brings those with words in common together, and cut into
-shards of bounded size. Each shard has a BM25 inverted index, weighted with the document frequencies of the whole corpus.
-A sequence opens with a seed document, whose whole text is the query; the best unused documents of the shard fill the
-rest. The document that overflows a sequence is the seed of the next, so only a shard's last sequence needs padding.
+shards of bounded size. Each shard has a BM25 inverted index, weighted with the document frequencies of the whole
+corpus. A sequence opens with a seed document, whose whole text is the query; the best unused documents of the shard
+fill the rest. The document that overflows a sequence is the seed of the next, so only a shard's last sequence needs
+padding.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,9 @@ from gradmart.llm.words import Texts, bounds_of, byte_strings, mix, owners, spli
 BM25_K1, BM25_B = 1.2, 0.75
 
 _CORPUS_SIZE, _DOCUMENT_FREQUENCY = 0, 1
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
+)
 
 
 def pack_documents(
@@ -33,8 +36,8 @@ def pack_documents(
 ) -> DataFrame:
     """Cut every document's ids, followed by ``end_id``, into pieces that fill sequences of ``window`` ids.
 
-    A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids, its ``sequence_id`` and
-    ``offset`` there, and its ``ids`` as little-endian 32-bit numbers. ``relevance`` is the BM25 score that it was
+    A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids, its ``sequence_id``
+    and ``offset`` there, and its ``ids`` as little-endian 32-bit numbers. ``relevance`` is the BM25 score that it was
     retrieved with, and null for a seed. Sequence ids are unique but have gaps.
 
     A null text is the end id alone, and ids may be null. A repeated row is packed each time, but a copy of the seed's
@@ -47,7 +50,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """One row per sequence: ``doc_ids`` in order, ``n_tokens``, and ``ids`` padded unless their number is a power of two."""
+    """Each sequence's ``doc_ids``, ``n_tokens`` and ``ids``, which are padded unless their number is a power of two."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
@@ -162,7 +165,9 @@ def _pack(shard: pa.Table, totals: Totals, encoder: Encoder, end_id: int, window
     )
 
 
-def _fill_windows(index: Bm25Index, sizes: np.ndarray, wordings: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _fill_windows(
+    index: Bm25Index, sizes: np.ndarray, wordings: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The order in which documents fill the windows, and the score that each was retrieved with."""
     used, order, relevance = np.zeros(len(sizes), bool), [], []
     filled, scores = 0, None

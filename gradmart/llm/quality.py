@@ -86,9 +86,9 @@ def fit_line_model(
 def assess_quality(documents: DataFrame, model: LineCrf, rules: QualityRules = QualityRules()) -> DataFrame:
     """The counts behind the rules, the labeller's findings, and the verdict ``kept``, for every row.
 
-    Counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; ``failed_counts`` says
-    that they alone reject the text. ``boilerplate_lines`` numbers lines from 0, and ``content_share`` is the share of
-    words outside them. Lines without words get no label. A null or blank text has all counts 0 and is not kept.
+    Counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; ``failed_counts``
+    says that they alone reject the text. ``boilerplate_lines`` numbers lines from 0, and ``content_share`` is the share
+    of words outside them. Lines without words get no label. A null or blank text has all counts 0 and is not kept.
     Repeated rows are returned each time, and ids may be null.
     """
     counts = ", ".join(f"{name} long" for name in _COUNTS)

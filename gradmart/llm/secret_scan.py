@@ -26,7 +26,7 @@ MIN_ASSIGNED_LENGTH = 6
 
 _CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+", "/_-")
 _CLASS_OF = {character: members for members in _CHARACTER_CLASSES for character in members}
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_TOKEN_CHARACTER = r"[\w+/-]"
 _CODES = 128
 _SPANS = "array<struct<start: int, precedence: int, end: int, kind: string>>"
 
@@ -35,7 +35,8 @@ _SPANS = "array<struct<start: int, precedence: int, end: int, kind: string>>"
 class RandomnessModel:
     """For each pair of ASCII codes, the log of how much likelier that step is in a random string than in an identifier.
 
-    A token of at least ``min_length`` characters, not all digits, is a secret if its steps add up to over ``threshold``.
+    A token of at least ``min_length`` characters, not all digits, is a secret if its steps add up to over
+    ``threshold``.
     """
 
     log_ratios: tuple[float, ...]
@@ -53,7 +54,8 @@ class RandomnessModel:
         def is_random(token: Column) -> Column:
             return token.rlike("[A-Za-z]") & (self.log_likelihood_ratio(token) > self.threshold)
 
-        return _matches(text, "random", f"{_TOKEN_CHARACTER}{{{self.min_length},}}={{0,2}}", accept=is_random)
+        long_token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{self.min_length},}}+={{0,2}}"
+        return _matches(text, "random", long_token, accept=is_random)
 
 
 def labelled_tokens(documents: DataFrame, max_documents: int = 500) -> DataFrame:
