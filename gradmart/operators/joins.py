@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from gradmart.operators.skew import find_hot_keys
-from gradmart.session import measured_checkpoint, shuffle_partitions
+from gradmart.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each
+from gradmart.session import checkpoint, compute, measured, shuffle_partitions
 
 # While a task's part of a shuffled table is this small it is held in memory, which spares sorting the rows.
 _HASHED_BYTES_PER_TASK = 32 * 2**20
@@ -38,17 +38,21 @@ class Lookup:
     The table is computed once and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and the
     rows are not shuffled at all. Beyond it, both sides are shuffled and each hot key is salted over as many tasks as
     its share of the rows calls for. Null keys match each other; filter them out of the table if they must not.
+
+    A table that is ``stored`` already is not copied, and not read for measuring either if its ``size`` is given.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        null_counts = (F.expr(f"count_if(`{key}` IS NULL)") for key in keys)
-        self.table, [size, *nulls] = measured_checkpoint(table, _size_in_bytes(table), *null_counts)
+    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False, size: int | None = None):
+        self.table, self.keys, self._nullable = table, list(keys), list(keys)
+        if size is None:
+            null_counts = (F.expr(f"count_if(`{key}` IS NULL)") for key in keys)
+            action = compute if stored else checkpoint
+            copy, [size, *nulls] = measured(table, action, size_in_bytes(table), *null_counts)
+            self.table, self._nullable = table if stored else copy, list(itertools.compress(keys, nulls))
         self.is_empty = size == 0
         self.is_small = size <= broadcast_limit(table.sparkSession)
-        self._nullable = list(itertools.compress(keys, nulls))
         fits_in_tasks = size <= _HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession)
-        self._strategy = "broadcast" if self.is_small else "shuffle_hash" if fits_in_tasks else "merge"
+        self.strategy = "broadcast" if self.is_small else "shuffle_hash" if fits_in_tasks else "merge"
 
     def attach(
         self, rows: DataFrame, spread_by: Sequence[str], how: str = "left", keys_as_in: DataFrame | None = None
@@ -60,12 +64,24 @@ class Lookup:
         """
         may_be_skewed = spread_by and not self.is_small
         hot = find_hot_keys(rows if keys_as_in is None else keys_as_in, self.keys) if may_be_skewed else None
+        return self._join(rows, spread_by, how, hot)
+
+    @staticmethod
+    def attach_all(lookups: Sequence["Lookup"], rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Left-join several lookups in turn. One pass over ``rows`` finds the hot keys of all that are shuffled."""
+        shuffled = [lookup for lookup in lookups if not lookup.is_small]
+        hot = dict(zip(shuffled, find_hot_keys_of_each(rows, [lookup.keys for lookup in shuffled])))
+        for lookup in lookups:
+            rows = lookup._join(rows, spread_by, "left", hot.get(lookup))
+        return rows
+
+    def _join(self, rows: DataFrame, spread_by: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
         if not hot:
-            return join_matching_nulls(rows, self.table.hint(self._strategy), self.keys, how, self._nullable)
+            return join_matching_nulls(rows, self.table.hint(self.strategy), self.keys, how, self._nullable)
 
         salted = rows.withColumn("_salt", hot.salt(spread_by))
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), hot.shards() - 1)))
-        joined = join_matching_nulls(salted, copies.hint(self._strategy), [*self.keys, "_salt"], how, self._nullable)
+        joined = join_matching_nulls(salted, copies.hint(self.strategy), [*self.keys, "_salt"], how, self._nullable)
         return joined.drop("_salt")
 
 
@@ -76,7 +92,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _size_in_bytes(table: DataFrame) -> Column:
+def size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate for the memory that a table's rows take."""
     sizes = [f"{8 * (len(table.columns) + 1)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):

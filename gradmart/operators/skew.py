@@ -1,6 +1,5 @@
 """Finding the keys that hold too many rows for one task."""
 
-import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,17 +13,13 @@ from gradmart.session import shuffle_partitions
 # A key with no more rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 10_000
 
-# How many of the hottest keys are salted. Any further key holds under 1% of the rows, and is left to Spark's adaptive
-# skew handling.
-_SALTED_KEYS = 100
-
 # Shards reach tasks by hash, so several small ones per task even out better than one large one.
 _SHARDS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys`` by their hash, hottest first, with the number of tasks that each would fill."""
+    """The hot values of ``keys`` by their hash, with the number of tasks that each would fill."""
 
     keys: StructType
     tasks_filled: dict[int, float]
@@ -43,9 +38,10 @@ class HotKeys:
 
     def shards(self) -> Column:
         """Into how many parts the rows of a row's key should be split."""
-        hottest = itertools.islice(self.tasks_filled.items(), _SALTED_KEYS)
-        by_hash = ", ".join(f"{key}L, {math.ceil(tasks * _SHARDS_PER_TASK)}L" for key, tasks in hottest)
-        return F.coalesce(F.expr(f"map({by_hash})").cast("map<bigint, bigint>")[self.key_hash()], F.lit(1))
+        shards = (f"{key}L, {math.ceil(tasks * _SHARDS_PER_TASK)}L" for key, tasks in self.tasks_filled.items())
+        by_hash = F.expr(f"map({', '.join(shards)})").cast("map<bigint, bigint>")
+        # A map is searched from end to end, so the rows of other keys are turned away by a set first.
+        return F.when(self.include_row(), by_hash[self.key_hash()]).otherwise(1)
 
     def salt(self, spread_by: Sequence[str]) -> Column:
         """The row's shard, from 0. It is a hash rather than a random number, so a retried task arrives at the same."""
@@ -57,8 +53,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     This takes one pass over the key columns, and shuffles only a hash and a count for each key that a task meets.
     """
+    return find_hot_keys_of_each(rows, [keys])[0]
+
+
+def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """``find_hot_keys`` for several sets of key columns in the same pass."""
+    if not key_sets:
+        return []
     tasks, observation = shuffle_partitions(rows.sparkSession), Observation()
-    counts = rows.groupBy(F.xxhash64(*keys)).count().observe(observation, F.sum("count").alias("rows"))
-    frequent = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count")).limit(tasks).collect()
-    fair_share = observation.get["rows"] / tasks if frequent else 0
-    return HotKeys(rows.select(*keys).schema, {key: size / fair_share for key, size in frequent if size > fair_share})
+    hashes = rows.select(F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("key_set", "key"))
+    counts = hashes.groupBy("key_set", "key").count().observe(observation, F.sum("count").alias("hashes"))
+    most_hot = tasks * len(key_sets)
+    frequent = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count")).limit(most_hot).collect()
+    fair_share = observation.get["hashes"] / most_hot if frequent else 0
+
+    found = [HotKeys(rows.select(*keys).schema, {}) for keys in key_sets]
+    for key_set, key, size in frequent:
+        if size > fair_share:
+            found[key_set].tasks_filled[key] = size / fair_share
+    return found

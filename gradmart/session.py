@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Result = TypeVar("Result")
+
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -67,12 +69,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[int]]:
-    """``checkpoint``, and the values of aggregates over the rows, taken in the same pass; 0 if there are no rows."""
+def measured(rows: DataFrame, action: Callable[[DataFrame], Result], *measures: Column) -> tuple[Result, list[Any]]:
+    """The result of an action on ``rows``, and aggregates over them taken in the same pass; 0 in place of null."""
     observation, names = Observation(), [f"measure_{index}" for index in range(len(measures))]
-    stored = checkpoint(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
+    result = action(rows.observe(observation, *(measure.alias(name) for measure, name in zip(measures, names))))
     observed = observation.get
-    return stored, [observed.get(name) or 0 for name in names]
+    return result, [0 if observed.get(name) is None else observed[name] for name in names]
+
+
+def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list[Any]]:
+    """``checkpoint``, with the values of ``measures`` as in ``measured``."""
+    return measured(rows, checkpoint, *measures)
+
+
+def compute(rows: DataFrame) -> None:
+    """Run a plan to its last row without keeping any."""
+    rows.write.format("noop").mode("append").save()
 
 
 @contextmanager

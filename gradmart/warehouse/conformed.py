@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from gradmart.operators.joins import join_matching_nulls
 from gradmart.operators.numbering import row_sequence
 from gradmart.warehouse.dimensions import ATTRIBUTE_COLUMNS, MAJOR_COLUMNS, TERRITORY_COLUMNS
+from gradmart.warehouse.facts import Sizes
 from gradmart.warehouse.integrity import IntegrityError
-from gradmart.warehouse.star import STAR_TABLES, Warehouse, table_builders
+from gradmart.warehouse.star import FACTS, STAR_TABLES, Builders, Warehouse, table_builders
 
 # The columns by which a dimension recognizes a member that it has already.
 NATURAL_KEYS = {
@@ -31,12 +32,15 @@ class ConformedWarehouse(Warehouse):
     """
 
     def read_all(self) -> dict[str, DataFrame]:
-        """The eight tables by name, with the rows of every load."""
-        return {name: table.read() for name, table in self.tables.items()}
+        """The eight tables by name, with the rows of every load.
 
-    def _builders(self, costs: DataFrame, postings: DataFrame, load: str) -> dict[str, Callable[[], DataFrame]]:
+        Facts have their ``load`` as well. Each load holds all the costs known at its time, so sum them within one.
+        """
+        return {name: table.read_with_load() if name in FACTS else table.read() for name, table in self.tables.items()}
+
+    def _builders(self, costs: DataFrame, postings: DataFrame, load: str, sizes: Sizes) -> Builders:
         if all(table.loads() in ([], [load]) for table in self.tables.values()):
-            return super()._builders(costs, postings, load)
+            return super()._builders(costs, postings, load, sizes)
         builders = table_builders(costs, postings, partial(self._members, costs))
         for name in NATURAL_KEYS:
             builders[name] = partial(self._new_members, name, builders[name])

@@ -1,10 +1,12 @@
 """The two facts. Natural keys are resolved with null matching null.
 
 Facts find their territory by country and city alone, so a place with k living-cost values gives each of its rows k
-times. ``gradmart.audits.places.territory_fanout_audit`` measures the effect.
+times. ``gradmart.audits.places.territory_fanout_audit`` measures the effect. It is joined last for that reason.
 """
 
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,36 +20,42 @@ from gradmart.warehouse.dimensions import ATTRIBUTE_COLUMNS, MAJOR_COLUMNS
 
 REJECTED_POSTING_FIELDS = "posting_no bigint, job_id string, country_name string, city_name string, reason string"
 
+# The sizes in bytes of dimensions that were measured as they were written, by table name.
+Sizes = Mapping[str, int]
+UNMEASURED: Sizes = MappingProxyType({})
 
-def with_cost_keys(costs: DataFrame, territories: DataFrame, majors: DataFrame, currencies: DataFrame) -> DataFrame:
+
+def with_cost_keys(
+    costs: DataFrame, territories: DataFrame, majors: DataFrame, currencies: DataFrame, sizes: Sizes = UNMEASURED
+) -> DataFrame:
     """Each cost row, once per territory of its place, with ``location``, ``UniversitiesID`` and ``CurrencyID``."""
     lookups = concurrently(
         costs.sparkSession,
-        partial(_key_lookup, currencies, "CurrencyID", {"exchange_rate": "Money"}),
-        partial(_key_lookup, majors, "UniversitiesID", MAJOR_COLUMNS),
-        partial(territory_lookup, territories, COST_PLACE),
+        partial(_key_lookup, currencies, "CurrencyID", {"exchange_rate": "Money"}, sizes.get("DimCurrency")),
+        partial(_key_lookup, majors, "UniversitiesID", MAJOR_COLUMNS, sizes.get("DimMajor")),
+        partial(territory_lookup, territories, COST_PLACE, sizes.get("DimTerritory")),
     )
-    return _attach_all(costs, lookups, "row_no")
+    return Lookup.attach_all(lookups, costs, ["row_no"])
 
 
 def with_posting_keys(
-    postings: DataFrame, territories: DataFrame, companies: DataFrame, attributes: DataFrame
+    postings: DataFrame, territories: DataFrame, companies: DataFrame, attributes: DataFrame, sizes: Sizes = UNMEASURED
 ) -> DataFrame:
     """Each posting, once per territory, with ``location``, ``CompaniesID`` and ``ContractTypeID``, null if unknown."""
     lookups = concurrently(
         postings.sparkSession,
-        partial(_key_lookup, attributes, "ContractTypeID", ATTRIBUTE_COLUMNS),
-        partial(_key_lookup, companies, "CompaniesID", {"company": "CompanyName"}),
-        partial(territory_lookup, territories, POSTING_PLACE),
+        partial(_key_lookup, attributes, "ContractTypeID", ATTRIBUTE_COLUMNS, sizes.get("DimAtributes")),
+        partial(_key_lookup, companies, "CompaniesID", {"company": "CompanyName"}, sizes.get("DimCompanies")),
+        partial(territory_lookup, territories, POSTING_PLACE, sizes.get("DimTerritory")),
     )
-    return _attach_all(postings, lookups, "posting_no")
+    return Lookup.attach_all(lookups, postings, ["posting_no"])
 
 
 def fact_education_cost(
-    costs: DataFrame, territories: DataFrame, majors: DataFrame, currencies: DataFrame
+    costs: DataFrame, territories: DataFrame, majors: DataFrame, currencies: DataFrame, sizes: Sizes = UNMEASURED
 ) -> DataFrame:
     """One numbered row per cost row and territory of its place. ``Exchange_Rate`` is a key, not a rate."""
-    keys = with_cost_keys(costs, territories, majors, currencies).select(
+    keys = with_cost_keys(costs, territories, majors, currencies, sizes).select(
         "row_no",
         F.col("UniversitiesID").alias("University"),
         "location",
@@ -58,14 +66,20 @@ def fact_education_cost(
 
 
 def fact_job_postings(
-    converted: DataFrame, territories: DataFrame, companies: DataFrame, attributes: DataFrame
+    converted: DataFrame,
+    territories: DataFrame,
+    companies: DataFrame,
+    attributes: DataFrame,
+    sizes: Sizes = UNMEASURED,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per posting and territory of its place, from postings that have their dollar salaries.
 
-    Postings without a company or a territory are left out; ``rejected_job_facts`` lists them.
+    Postings without a company or a territory are left out; ``rejected_job_facts`` lists them. The postings' ``carried``
+    columns follow those of the fact.
     """
     dated = converted.withColumn("created_at", date_key(posting_date("created_at")))
-    keyed = with_posting_keys(dated, territories, companies, attributes)
+    keyed = with_posting_keys(dated, territories, companies, attributes, sizes)
     return keyed.where("location IS NOT NULL AND CompaniesID IS NOT NULL AND ContractTypeID IS NOT NULL").selectExpr(
         "job_id",
         "title",
@@ -78,12 +92,14 @@ def fact_job_postings(
         "CompaniesID AS company",
         "created_at",
         "1 AS is_active",
+        *carried,
     )
 
 
-def territory_lookup(territories: DataFrame, place: tuple[str, str]) -> Lookup:
+def territory_lookup(territories: DataFrame, place: tuple[str, str], size: int | None = None) -> Lookup:
     """Territory keys, as ``location``, by country and city under the column names in ``place``."""
-    return Lookup(territories.select("Country", "City", "TeritoryID").toDF(*place, "location"), place)
+    locations = territories.select("Country", "City", "TeritoryID").toDF(*place, "location")
+    return Lookup(locations, place, stored=True, size=size)
 
 
 def place_lookup(costs: DataFrame) -> Lookup:
@@ -92,18 +108,18 @@ def place_lookup(costs: DataFrame) -> Lookup:
     return Lookup(places.withColumn("has_territory", F.lit(True)), POSTING_PLACE)
 
 
-def rejected_job_facts(postings: DataFrame, places: Lookup) -> DataFrame:
-    """The postings that the job fact leaves out, with the ``reason``: ``company``, ``location`` or ``both``."""
+def unresolved_postings(postings: DataFrame, places: Lookup) -> DataFrame:
+    """The whole postings that the job fact leaves out, with the ``reason``: ``company``, ``location`` or ``both``."""
     no_company, no_location = F.col("company").isNull(), F.col("has_territory").isNull()
     reason = F.when(no_company & no_location, "both").when(no_company, "company").otherwise("location")
     unresolved = places.attach(postings, ["posting_no"]).where(no_company | no_location)
-    return unresolved.select("posting_no", "job_id", *POSTING_PLACE, reason.alias("reason"))
+    return unresolved.withColumn("reason", reason).drop("has_territory")
 
 
-def _key_lookup(dimension: DataFrame, key: str, columns: dict[str, str]) -> Lookup:
-    return Lookup(dimension.select(*columns.values(), key).toDF(*columns, key), list(columns))
+def rejected_job_facts(postings: DataFrame, places: Lookup) -> DataFrame:
+    """The ids, place and ``reason`` of the ``unresolved_postings``."""
+    return unresolved_postings(postings, places).select("posting_no", "job_id", *POSTING_PLACE, "reason")
 
 
-def _attach_all(rows: DataFrame, lookups: list[Lookup], row_id: str) -> DataFrame:
-    """Join the lookups in turn. Callers put the territory last, because it multiplies rows."""
-    return reduce(lambda keyed, lookup: lookup.attach(keyed, [row_id], keys_as_in=rows), lookups, rows)
+def _key_lookup(dimension: DataFrame, key: str, columns: dict[str, str], size: int | None) -> Lookup:
+    return Lookup(dimension.select(*columns.values(), key).toDF(*columns, key), list(columns), stored=True, size=size)

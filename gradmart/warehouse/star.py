@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradmart.session import concurrently
+from gradmart.operators.joins import size_in_bytes
+from gradmart.session import concurrently, measured
 from gradmart.sources.tables import AppendTable
 from gradmart.warehouse import dimensions, facts
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
@@ -54,6 +55,8 @@ STAR_TABLES = {
 DIMENSIONS = tuple(name for name, table in STAR_TABLES.items() if table.amount is None)
 FACTS = tuple(name for name in STAR_TABLES if name not in DIMENSIONS)
 
+Builders = dict[str, Callable[[], DataFrame]]
+
 _SUMMARIZED_FIELDS = "table_name string, key string, amount double"
 
 
@@ -83,12 +86,14 @@ class Warehouse:
         due = [name for name in STAR_TABLES if name not in finished][:max_tables]
         if not due or postings.isEmpty():
             return []
-        builders = self._builders(costs, postings, load)
+        sizes: dict[str, int] = {}
+        builders = self._builders(costs, postings, load, sizes)
         for kind in (DIMENSIONS, FACTS):
             if names := [name for name in due if name in kind]:
                 drafts = concurrently(self.spark, *(partial(self._draft, name, builders[name]) for name in names))
-                for name, draft in zip(names, drafts):
+                for name, (draft, size) in zip(names, drafts):
                     self.tables[name].publish(draft, load)
+                    sizes[name] = size
         return due
 
     def summary(self, load: str) -> DataFrame:
@@ -105,11 +110,14 @@ class Warehouse:
             F.when(F.col("table_name").isin(*FACTS), F.coalesce(F.sum("amount"), F.lit(0.0))).alias("amount"),
         )
 
-    def _builders(self, costs: DataFrame, postings: DataFrame, load: str) -> dict[str, Callable[[], DataFrame]]:
-        return table_builders(costs, postings, partial(self.read, load=load))
+    def _builders(self, costs: DataFrame, postings: DataFrame, load: str, sizes: facts.Sizes) -> Builders:
+        return table_builders(costs, postings, partial(self.read, load=load), sizes)
 
-    def _draft(self, name: str, build: Callable[[], DataFrame]) -> str:
-        return self.tables[name].draft(build())
+    def _draft(self, name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
+        """Write a table without publishing it, and measure it on the way for the facts that look it up."""
+        rows = build()
+        draft, [size] = measured(rows, self.tables[name].draft, size_in_bytes(rows))
+        return draft, size
 
     def _summarized(self, name: str, load: str) -> DataFrame:
         spec = STAR_TABLES[name]
@@ -117,16 +125,16 @@ class Warehouse:
 
 
 def table_builders(
-    costs: DataFrame, postings: DataFrame, dimension: Callable[[str], DataFrame]
-) -> dict[str, Callable[[], DataFrame]]:
+    costs: DataFrame, postings: DataFrame, dimension: Callable[[str], DataFrame], sizes: facts.Sizes = facts.UNMEASURED
+) -> Builders:
     """How to build each table. The facts obtain the dimensions they point at by calling ``dimension``."""
 
     def education_fact() -> DataFrame:
-        return facts.fact_education_cost(costs, *map(dimension, ("DimTerritory", "DimMajor", "DimCurrency")))
+        return facts.fact_education_cost(costs, *map(dimension, ("DimTerritory", "DimMajor", "DimCurrency")), sizes)
 
     def job_fact() -> DataFrame:
-        converted = normalize_salaries(postings, rate_lookup(costs))
-        return facts.fact_job_postings(converted, *map(dimension, ("DimTerritory", "DimCompanies", "DimAtributes")))
+        keyed = map(dimension, ("DimTerritory", "DimCompanies", "DimAtributes"))
+        return facts.fact_job_postings(normalize_salaries(postings, rate_lookup(costs)), *keyed, sizes)
 
     return {
         "DimTerritory": partial(dimensions.dim_territory, costs, postings),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gradmart.ingest import queries as ingest
 from gradmart.ingest.cost_files import read_cost_exports
 from gradmart.maintenance.history import posting_history
-from gradmart.operators.skew import find_hot_keys
+from gradmart.operators import joins
+from gradmart.operators.skew import HotKeys, find_hot_keys, find_hot_keys_of_each
 from gradmart.sources.files import list_files
 from gradmart.sources.inputs import read_input, read_inputs
 from gradmart.warehouse import queries as warehouse
@@ -69,6 +70,25 @@ def test_only_a_key_beyond_a_fair_share_is_hot(spark):
     assert not find_hot_keys(rows.where("key >= 0"), ["key"])
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    keys = spark.range(151)
+    hot = HotKeys(keys.schema, {row[0]: 40.0 for row in keys.where("id > 0").select(F.xxhash64("id")).collect()})
+    assert dict(keys.groupBy(hot.shards()).count().collect()) == {320: 150, 1: 1}
+
+
+def test_one_pass_finds_the_hot_keys_of_several_joins(spark):
+    rows = spark.range(240_000).selectExpr("if(id % 3 = 0, -1, id) AS a", "id AS b", "id % 2 AS c")
+    found = find_hot_keys_of_each(rows, [["a"], ["a", "b"], ["c"]])
+    assert [list(hot.tasks_filled.values()) for hot in found] == [[pytest.approx(8 / 3)], [], [4, 4]]
+
+
+def test_facts_neither_copy_nor_measure_the_dimensions_that_were_just_written(spark, sample_dir, tmp_path, monkeypatch):
+    measured, columns = joins.measured, []
+    monkeypatch.setattr(joins, "measured", lambda rows, *rest: columns.append(rows.columns) or measured(rows, *rest))
+    Warehouse(spark, str(tmp_path)).append(*read_inputs(spark, sample_dir, "education_costs", "job_postings"), "once")
+    assert sorted(names[0] for names in columns) == ["City", "country_name"]
+
+
 def test_a_load_is_exact_although_every_task_that_reads_its_input_fails_once(spark, awkward_dir, spread_out, tmp_path):
     def fail_after_the_last_row(batches):
         yield from batches

@@ -178,6 +178,8 @@ def test_a_conformed_load_keeps_old_keys_and_has_the_facts_of_a_plain_one(spark,
 
     star = warehouse.read_all()
     verify_keys(star)
+    for fact in FACTS:
+        assert_same_rows(star[fact].where("load = 'july'").drop("load"), warehouse.read(fact, "july").collect())
     for name, natural_key in NATURAL_KEYS.items():
         assert star[name].select(*natural_key).distinct().count() == star[name].count()
     for name in ("DimTerritory", "DimCompanies", "fact_education_cost"):
