@@ -6,8 +6,10 @@ hidden. Like Structured Streaming's checkpoints, this needs atomic renames and o
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from gradmart.operators.joins import Lookup
 from gradmart.operators.picking import last_row_per_key
 from gradmart.operators.skew import find_hot_keys
-from gradmart.session import scratch_folder
+from gradmart.session import scratch_folder, shuffle_partitions
 from gradmart.sources import folders
 
 LOAD = "load"
 
 _COMPACTED = "-compacted"
 _PART = "part"
+_KEY_HASH = "key_hash"
+_BUCKET_COUNT = "_buckets-"
 
 
 def new_load_name() -> str:
@@ -78,7 +82,7 @@ class AppendTable:
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new hidden folder of the table, and return that folder for ``publish``."""
-        folder = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        folder = self._draft_folder()
         rows.select(*self.schema.names).write.partitionBy(*partition_by).parquet(folder)
         return folder
 
@@ -102,12 +106,80 @@ class AppendTable:
         reader = self.spark.read.schema(layout).option("basePath", self.path)
         return reader.parquet(*paths).select(*layout.names)
 
+    def next_number(self, name: str) -> int:
+        """The number after the highest in column ``name``; 1 if there is none.
+
+        Numbers mostly rise from load to load. So the newest load with any sets a bar, and Parquet's statistics spare
+        the scan all rows of the other loads that stay below it.
+        """
+        loads, highest = self.loads(), None
+        while loads and highest is None:
+            highest = _highest(self.read([loads.pop()]), name)
+        if loads:
+            highest = _highest(self.read(loads).where(F.col(name) > highest), name) or highest
+        return (highest or 0) + 1
+
     def folder(self, load: str) -> str:
         """Where a load is kept."""
         if not load.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"A load name has only letters, digits, hyphens and underscores, unlike {load!r}.")
         return f"{self.path}/{LOAD}={load}"
 
+    def _draft_folder(self) -> str:
+        return f"{self.path}/_draft-{uuid.uuid4().hex}"
+
+
+class BucketedTable(AppendTable):
+    """An ``AppendTable`` whose loads Spark has bucketed by a hash of ``keys``, so that looking keys up moves no row.
+
+    Spark only reads and writes buckets through its catalog, so a load is registered there for the moment that it takes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder, buckets = self._draft_folder(), shuffle_partitions(self.spark)
+        hashed = rows.select(*self.schema.names, self._key_hash()).repartition(buckets, _KEY_HASH)
+        with _catalog_entry(self.spark) as name:
+            hashed.write.bucketBy(buckets, _KEY_HASH).saveAsTable(name, "parquet", path=self._uri(folder))
+        folders.create(self.spark, f"{folder}/{_BUCKET_COUNT}{buckets}")
+        return folder
+
+    def read_matching(self, rows: DataFrame, loads: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, with ``load``, whose keys occur in ``rows``. No other stored row is shuffled.
+
+        Few keys are broadcast to the scan, and many are sent to the buckets that would hold them.
+        """
+        loads = self.loads() if loads is None else loads
+        if not loads:
+            return self.read_with_load([])
+        wanted = Lookup(rows.select(*self.keys).distinct(), self.keys)
+        if wanted.is_small:
+            return wanted.attach(self.read_with_load(loads), [], "left_semi")
+        hashes = wanted.table.select(self._key_hash()).hint(wanted.strategy)
+        found = (self._buckets(load).join(hashes, _KEY_HASH, "left_semi") for load in loads)
+        return wanted.attach(reduce(DataFrame.union, found).drop(_KEY_HASH), [], "left_semi")
+
+    def _buckets(self, load: str) -> DataFrame:
+        folder = self.folder(load)
+        marks = [name for name in folders.child_names(self.spark, folder) if name.startswith(_BUCKET_COUNT)]
+        if not marks:
+            return self.read_with_load([load]).select("*", self._key_hash())
+        layout = f"CLUSTERED BY ({_KEY_HASH}) INTO {int(marks[0].removeprefix(_BUCKET_COUNT))} BUCKETS"
+        location = self._uri(folder).replace("\\", "\\\\").replace("'", "\\'")
+        with _catalog_entry(self.spark) as name:
+            columns = f"{self.schema.toDDL()}, {_KEY_HASH} bigint"
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
+            return self.spark.table(name).select(*self.schema.names, F.lit(load).alias(LOAD), _KEY_HASH)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys)).alias(_KEY_HASH)
+
+    def _uri(self, folder: str) -> str:
+        return folders.qualified(self.spark, folder)
+
 
 class KeyedTable:
     """A table with one current row per key, changed by numbered batches.
@@ -118,7 +190,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16):
-        self.changes = AppendTable(spark, path, schema)
+        self.changes = BucketedTable(spark, path, schema, keys)
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -151,17 +223,10 @@ class KeyedTable:
         return self.changes.read([batch_load_name(batch)])
 
     def read_matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or their keys and ``columns``, for the keys that occur in ``rows``.
-
-        Other keys are dropped at the scan wherever the wanted ones are few enough to broadcast.
-        """
+        """The current rows, or their keys and ``columns``, for the keys that occur in ``rows``."""
         live = self._live_loads()
-        stored = self.changes.read_with_load(live)
-        if columns is not None:
-            stored = stored.select(*self.keys, *columns, LOAD)
-        if live:
-            stored = Lookup(rows.select(*self.keys).distinct(), self.keys).attach(stored, [], "left_semi")
-        return self._newest(stored, live)
+        stored = self.changes.read_matching(rows, live)
+        return self._newest(stored if columns is None else stored.select(*self.keys, *columns, LOAD), live)
 
     def _newest(self, stored: DataFrame, live: Sequence[str]) -> DataFrame:
         return (last_row_per_key(stored, self.keys, [LOAD]) if len(live) > 1 else stored).drop(LOAD)
@@ -171,6 +236,25 @@ class KeyedTable:
         return loads[max((index for index, load in enumerate(loads) if load.endswith(_COMPACTED)), default=0) :]
 
 
+class SnapshotTable:
+    """A table that is only ever replaced as a whole, and at once. Earlier versions stay until they are expired."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.versions = AppendTable(spark, path, schema)
+
+    def version(self) -> str:
+        """The name of the current version."""
+        return batch_load_name(_next_batch(self.versions) - 1)
+
+    def read(self) -> DataFrame:
+        """The rows of the current version; none before the first."""
+        return self.versions.read(self.versions.loads()[-1:])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the next version."""
+        self.versions.append(rows, batch_load_name(_next_batch(self.versions)))
+
+
 class PartitionedTable:
     """A table stored by the values of one column, such as the country, that has few enough to give each a folder.
 
@@ -214,3 +298,18 @@ class PartitionedTable:
 def _next_batch(table: AppendTable) -> int:
     loads = table.loads()
     return int(loads[-1].split("-")[1]) + 1 if loads else 0
+
+
+def _highest(rows: DataFrame, name: str) -> int | None:
+    top = rows.select(name).orderBy(F.desc(name)).first()
+    return top[0] if top else None
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """An unused name for an external table, which is forgotten afterwards. Its files stay."""
+    name = f"gradmart_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

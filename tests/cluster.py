@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from gradmart.analytics import estimates
@@ -50,6 +51,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows the shuffles of a DataFrame wrote when it was collected."""
+
+    def below(node: JavaObject) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def assert_distributed(plans: Iterable[str]) -> None:
     """No plan pairs all rows, calls Python row by row, or sorts all rows in one task, as a window without keys does."""
     for plan in plans:

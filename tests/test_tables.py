@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from gradmart.session import shared_folder
+from gradmart.session import shared_folder, temporary_settings
 from gradmart.sources.tables import AppendTable, KeyedTable, PartitionedTable
+from tests.cluster import shuffled_rows
 from tests.support import assert_same_rows
 
 FIELDS = "name string, amount bigint"
@@ -39,6 +40,26 @@ def test_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
     assert_same_rows(table.read_matching(spark.createDataFrame([(None, 0), ("c", 0)], FIELDS)), [(None, 1)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_looking_keys_up_does_not_shuffle_the_other_rows(spark, tmp_path, broadcast_limit):
+    table = KeyedTable(spark, tmp_path / "it's 100% odd", FIELDS, ["name"])
+    for batch in range(4):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": 8 + batch}):
+            table.upsert(spark.range(20_000).selectExpr("string(id) AS name", f"{batch}L AS amount"), batch)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = table.read_matching(spark.createDataFrame([("7", 0), ("absent", 0)], FIELDS))
+        assert_same_rows(found, [("7", 3)])
+    assert 0 < shuffled_rows(found) < 50 and not spark.catalog.listTables()
+
+
+def test_numbering_goes_on_after_the_highest_of_any_load(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, FIELDS)
+    assert table.next_number("amount") == 1
+    for amounts in ([9, None], [3], []):
+        table.append(spark.createDataFrame([("a", amount) for amount in amounts], FIELDS))
+        assert table.next_number("amount") == 10
+
+
 def test_keyed_table_refuses_a_batch_out_of_order(spark, tmp_path):
     table, rows = KeyedTable(spark, tmp_path, FIELDS, ["name"]), spark.createDataFrame([("a", 1)], FIELDS)
     table.upsert(rows, 5)
