@@ -4,7 +4,8 @@
 warehouse build and are read leniently: whatever cannot be read becomes null.
 """
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,9 @@ from gradmart.functions.text import decimal_number
 from gradmart.operators.joins import Lookup
 from gradmart.operators.numbering import row_sequence
 from gradmart.schemas import COST_AMOUNT_HEADERS, COST_COLUMNS, COST_HEADERS, COST_NUMBER_HEADERS, COST_TEXT_WIDTHS
-from gradmart.session import checkpoint
-from gradmart.sources.delimited import BACKSLASH_ESCAPES, DOUBLED_QUOTES, csv_records, read_csv_files
-from gradmart.sources.files import list_files
+from gradmart.session import checkpoint, measured_checkpoint
+from gradmart.sources.delimited import BACKSLASH_ESCAPES, CSV_PATTERNS, DOUBLED_QUOTES, csv_records, read_csv_files
+from gradmart.sources.files import is_file, name_matches, walk
 
 SOURCE_FILE = "source_file"
 
@@ -31,6 +32,8 @@ _RECORDS_PER_FILE = 2**33
 
 _FINDINGS = ("header_ok", "is_ragged", "bad_numbers", "long_cells")
 
+_LOG = logging.getLogger(__name__)
+
 
 class CheckedUploads(NamedTuple):
     """The typed ``rows`` of the accepted files, and the verdicts on the ``rejected`` ones."""
@@ -52,19 +55,36 @@ def parse_cost_exports(files: DataFrame, file_id: str) -> DataFrame:
     return records.withColumns(columns).select(file_id, "record_no", *COST_HEADERS)
 
 
-def read_cost_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_cost_exports`` for the files at any depth of a folder, each known by its path as ``source_file``.
+def list_exports(spark: SparkSession, source: str, patterns: Sequence[str] = CSV_PATTERNS) -> DataFrame:
+    """Every file at or below ``source``, and whether it ``is_export``: a single file is, and those that fit a pattern.
 
-    A missing folder is an error.
+    A missing ``source`` is an error, and files that are left out raise a warning.
     """
-    files = read_csv_files(list_files(spark, folder), folder, DOUBLED_QUOTES)
+    is_export = F.lit(True) if is_file(spark, source) else name_matches(patterns)
+    left_out = F.when(~F.col("is_export"), F.col("path"))
+    marked = walk(spark, source).withColumn("is_export", is_export)
+    listing, [skipped, example] = measured_checkpoint(marked, F.count(left_out), F.min(left_out))
+    if skipped:
+        _LOG.warning("%d files in %s, such as %s, fit none of %s and are left out.", skipped, source, example, patterns)
+    return listing
+
+
+def read_listed_exports(listing: DataFrame, source: str) -> DataFrame:
+    """``parse_cost_exports`` for the exports in a ``list_exports``, each known by its path as ``source_file``."""
+    files = read_csv_files(listing.where("is_export"), source, DOUBLED_QUOTES)
     return parse_cost_exports(files.withColumnRenamed("path", SOURCE_FILE), SOURCE_FILE)
 
 
-def read_cost_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of exports as an ``education_costs`` table, ordered by path and then by record."""
-    files = read_csv_files(row_sequence(list_files(spark, folder), ["path"], "file_no"), folder, DOUBLED_QUOTES)
-    return as_cost_rows(parse_cost_exports(files, "file_no"), F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no"))
+def read_cost_exports(spark: SparkSession, source: str, patterns: Sequence[str] = CSV_PATTERNS) -> DataFrame:
+    """The records of one export, or of those at any depth of a folder whose names fit one of the ``patterns``."""
+    return read_listed_exports(list_exports(spark, source, patterns), source)
+
+
+def read_cost_rows(spark: SparkSession, source: str, patterns: Sequence[str] = CSV_PATTERNS) -> DataFrame:
+    """The same exports as an ``education_costs`` table, ordered by path and then by record."""
+    numbered = row_sequence(list_exports(spark, source, patterns).where("is_export"), ["path"], "file_no")
+    records = parse_cost_exports(read_csv_files(numbered, source, DOUBLED_QUOTES), "file_no")
+    return as_cost_rows(records, F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no"))
 
 
 def as_cost_rows(records: DataFrame, row_no: Column | str) -> DataFrame:
@@ -74,7 +94,8 @@ def as_cost_rows(records: DataFrame, row_no: Column | str) -> DataFrame:
 
 def read_uploads(files: DataFrame, folder: str) -> DataFrame:
     """``source_file`` and ``csv_text`` of the upload at each row's ``path`` below ``folder``."""
-    return read_csv_files(files.select("path"), folder, BACKSLASH_ESCAPES).withColumnRenamed("path", SOURCE_FILE)
+    texts = read_csv_files(files.select("path"), folder, BACKSLASH_ESCAPES, mark_damage=True)
+    return texts.withColumnRenamed("path", SOURCE_FILE)
 
 
 def validate_cost_uploads(files: DataFrame, file_id: str = SOURCE_FILE) -> DataFrame:

@@ -6,20 +6,34 @@ from pyspark.sql import functions as F
 from gradmart.functions.addresses import landed_location
 from gradmart.functions.documents import accept_repeated_keys
 from gradmart.ingest.flatten import flatten_postings, results_of
+from gradmart.operators.joins import Lookup
 from gradmart.operators.numbering import row_sequence
 from gradmart.sources.countries import join_countries
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """Each document once. Rows with the same ``document_id`` are repeated deliveries and identical."""
-    return documents.dropDuplicates(["document_id"])
+    """Each document once. Rows with the same ``document_id`` are repeated deliveries and identical.
+
+    Repeats are found from the ids alone, and while they are few, only their bodies are shuffled.
+    """
+    repeated = Lookup(count_deliveries(documents).where("deliveries > 1"), ["document_id"])
+    if not repeated.is_small:
+        return documents.dropDuplicates(["document_id"])
+    return _once_each(repeated.attach(documents, []).fillna({"deliveries": 1}))
+
+
+def count_deliveries(documents: DataFrame) -> DataFrame:
+    """Each ``document_id`` with its number of ``deliveries``."""
+    return documents.groupBy("document_id").agg(F.count("*").alias("deliveries"))
 
 
 def numbered_documents(documents: DataFrame, ids: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Each document whose ``document_id`` is in ``ids`` once, numbered by id in column ``name``."""
+    """Each document among ``ids``, rows of ``count_deliveries``, once, numbered by id in column ``name``."""
     # Only the ids are sorted; the bodies join them afterwards.
-    numbers = row_sequence(ids.select("document_id").distinct(), ["document_id"], name, start)
-    return distinct_documents(documents).join(numbers.hint("shuffle_hash"), "document_id")
+    numbers = Lookup(row_sequence(ids, ["document_id"], name, start), ["document_id"], stored=True)
+    if not numbers.is_small:
+        return numbers.attach(distinct_documents(documents), [], "inner").drop("deliveries")
+    return _once_each(numbers.attach(documents, [], "inner"))
 
 
 def with_location(documents: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -43,3 +57,8 @@ def unusable_documents(located: DataFrame) -> DataFrame:
         .when(results_of(F.col("body")).isNull(), "no_results_array")
     )
     return located.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def _once_each(counted: DataFrame) -> DataFrame:
+    repeats = counted.where("deliveries > 1").dropDuplicates(["document_id"])
+    return counted.where("deliveries = 1").unionByName(repeats).drop("deliveries")

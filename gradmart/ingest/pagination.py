@@ -1,19 +1,26 @@
 """Fetching search results: the first page alone, or page after page until one is empty or fails."""
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradmart.functions.addresses import KEYWORD, search_url
 from gradmart.functions.documents import accept_repeated_keys, document_part
 from gradmart.ingest.worklists import MAX_PAGES, request_urls, supported_locations
+from gradmart.operators.joins import Lookup
 from gradmart.operators.picking import last_row_per_key
 from gradmart.schemas import AS_POSTING_PLACE
-from gradmart.session import checkpoint
-from gradmart.sources.search import REQUEST_KEY, Transport
-from gradmart.sources.tables import AppendTable
+from gradmart.session import checkpoint, measured
+from gradmart.sources import folders
+from gradmart.sources.search import REQUEST_KEY, Transport, in_slices
+from gradmart.sources.tables import AppendTable, new_load_name
 
 OK = "ok"
 
+_LOCATION = ["country_code", "city_name"]
+_KEYWORD_MARK = "_keyword-"
 _ANSWER_FIELDS = "page int, status int, body string, outcome string, result_count int"
 
 
@@ -49,21 +56,36 @@ def fetch_paginated(
     """Search every location page by page, stopping after its first page that is not ``ok``; return all responses.
 
     ``locations`` has ``country_code`` and ``city_name``; other columns are carried along, and a null city is not
-    searched. All locations fetch a page together, and the answers are stored in ``crawl_folder`` before they decide
-    who goes on. So no request is sent twice however often the result is used, and a crawl that is started again on
-    the same folder continues with its first unfinished page.
+    searched. All locations fetch a page before any goes on, and the answers are stored in ``crawl_folder`` slice by
+    slice. Started again on that folder, a crawl sends just the requests that have no stored answer: those of the slice
+    that was under way, those after it, and those of locations that are new. A folder serves one ``keyword`` only.
     """
-    responses = AppendTable(locations.sparkSession, crawl_folder, f"{locations.schema.toDDL()}, {_ANSWER_FIELDS}")
-    pending = locations.where(F.col("city_name").isNotNull())
+    responses = _responses_to(keyword, locations.sparkSession, crawl_folder)
+    is_resumed = bool(responses.loads())
+    searched = locations.where(F.col("city_name").isNotNull())
     url = search_url(transport.service_url, F.col("country_code"), F.col("city_name"), F.col("page"), keyword)
+
+    def answers_to(page: int) -> DataFrame:
+        return responses.read([load for load in responses.loads() if load.split("-")[1] == str(page)])
+
+    due = searched.select(*_LOCATION).distinct()
     for page in range(1, max_pages + 1):
-        if pending.isEmpty():
+        pending = due.join(answers_to(page), _LOCATION, "left_anti") if is_resumed else due
+        good_pages = 0
+        for requests in in_slices(pending.withColumn("page", F.lit(page)), _LOCATION, transport):
+            answers = with_outcome(transport.send(requests.withColumn("url", url), page))
+            store = partial(responses.append, load=f"page-{page}-{new_load_name()}")
+            _, [good_in_slice] = measured(answers, store, F.count_if(F.col("outcome") == OK))
+            good_pages += good_in_slice
+        if not (good_pages or is_resumed):
             break
-        load = f"page-{page}"
-        requests = pending.withColumn("page", F.lit(page)).withColumn("url", url)
-        responses.append(with_outcome(transport.send(requests, page)), load)
-        pending = responses.read([load]).where(F.col("outcome") == OK).select(*locations.columns)
-    return responses.read()
+        due = answers_to(page).where(F.col("outcome") == OK).select(*_LOCATION)
+        due = due.join(searched, _LOCATION, "left_semi") if is_resumed else due
+
+    # The other columns are those of this run's locations, whichever run fetched the page.
+    wanted = responses.read().where(F.col("page") <= max_pages)
+    found = Lookup(searched, _LOCATION).attach(wanted, [], "inner")
+    return found.select(*locations.columns, *responses.schema.names[len(_LOCATION) :])
 
 
 def crawl_study_cities(costs: DataFrame, mapping: DataFrame, transport: Transport, crawl_folder: str) -> DataFrame:
@@ -94,3 +116,12 @@ def limit_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     # A location has at most ``max_pages`` rows here.
     good_so_far = F.row_number().over(Window.partitionBy("country_code", "city_name").orderBy("page"))
     return latest.where("result_count > 0").withColumn("_good", good_so_far).where("_good = page").drop("_good")
+
+
+def _responses_to(keyword: str, spark: SparkSession, crawl_folder: str) -> AppendTable:
+    """The table in a crawl's folder, which is marked with its keyword so that two searches are never mixed."""
+    mark = _KEYWORD_MARK + hashlib.sha256(keyword.encode()).hexdigest()
+    if any(name.startswith(_KEYWORD_MARK) and name != mark for name in folders.child_names(spark, crawl_folder)):
+        raise ValueError(f"{crawl_folder} holds a search for another keyword than {keyword!r}.")
+    folders.create(spark, f"{crawl_folder}/{mark}")
+    return AppendTable(spark, crawl_folder, f"country_code string, city_name string, {_ANSWER_FIELDS}")

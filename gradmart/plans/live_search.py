@@ -24,10 +24,12 @@ def fetch_live_postings(
     """The flat postings that a search of the cost rows' supported cities finds, repeats included.
 
     With an ``HttpTransport`` this calls the live service, within one rate limit for the whole cluster. The responses
-    are kept in ``crawl_folder``. ``posting_no`` orders the postings by location, page and position, with gaps.
+    are kept in ``crawl_folder``. ``posting_no`` orders the postings by location, page and position, with gaps, and
+    ``origin`` says whether they are ``live`` or ``recorded``.
     """
     locations = location_worklist(costs, mapping, seed).withColumnsRenamed(AS_POSTING_PLACE)
     responses = fetch_paginated(locations, transport, crawl_folder, max_pages, keyword)
     pages = join_countries(responses.where(F.col("outcome") == OK), mapping.drop("country_name"), "country_code")
     posting_no = posting_number(F.col("location_rank") * max_pages + F.col("page"))
-    return flatten_postings(pages).select(posting_no, *POSTING_PLACE, *POSTING_PATHS)
+    origin = F.lit(transport.origin).alias("origin")
+    return flatten_postings(pages).select(posting_no, *POSTING_PLACE, *POSTING_PATHS, origin)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.ingest.cost_files import as_cost_rows, check_uploads
-from gradmart.ingest.landed import numbered_documents
+from gradmart.ingest.landed import count_deliveries, numbered_documents
 from gradmart.operators.numbering import next_number, row_sequence
 from gradmart.plans import live_search, raw_zone, warehouse_build
 from gradmart.session import concurrently, scratch_folder
@@ -22,7 +22,8 @@ _LOG = logging.getLogger(__name__)
 def fetch_live_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search every supported study city and return the flat postings found.
 
-    This calls the service at ``spark.gradmart.search.url``. Where that is not set, the recorded answers stand in.
+    This calls the service at ``spark.gradmart.search.url``. Where that is not set, the recorded answers stand in,
+    and ``origin`` says which it was.
     """
     transport = configured_service(spark)
     if transport is None:
@@ -75,7 +76,7 @@ def extend_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: warehouse.append(costs, postings, "first"),
         enlarged_costs,
-        lambda: numbered_documents(landed, landed, "document_no"),
+        lambda: numbered_documents(landed, count_deliveries(landed), "document_no"),
     )
     second = warehouse_build.load_documents(warehouse, later_costs, documents, mapping, "second")
     first = warehouse.summary("first")

@@ -11,16 +11,15 @@ from gradmart.ingest.landed import distinct_documents, landed_postings, unusable
 from gradmart.ingest.pagination import fetch_raw_documents, succeeded
 from gradmart.ingest.worklists import city_worklist
 from gradmart.plans.staging import CostStaging, stage_education_costs
-from gradmart.session import checkpoint, concurrently, temporary_settings
+from gradmart.session import checkpoint, concurrently, scratch_folder
 from gradmart.sources import folders
 from gradmart.sources.files import read_files
 from gradmart.sources.landing import land_documents, list_documents
-from gradmart.sources.search import Transport
+from gradmart.sources.search import Transport, in_slices
 from gradmart.sources.tables import AppendTable, new_load_name
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
 
-_LANDED_AT_ONCE = 100
-
+_ATTEMPT_FIELDS = "country_code string, city string, file_name string, body_chars bigint, existed boolean"
 _LANDED_POSTING_FIELDS = (
     "document_id bigint, position int, country_name string, city_name string, job_id string, title string, "
     "company string, contract_time string, category string, salary_min_usd bigint, salary_mean_usd bigint, "
@@ -40,7 +39,7 @@ def ingest_raw_postings(staging: DataFrame, mapping: DataFrame, transport: Trans
     """Request page 1 once for each staged city and land each answer unchanged, replacing the location's last one.
 
     A failed request lands nothing and stops nothing. Returns the worklist with ``body_chars``, the length of the
-    landed document, which is null for a failure.
+    landed document, which is null for a failure, and with whether an earlier document ``existed``.
     """
     return _fetch_and_land(city_worklist(staging, mapping), transport, landing_folder)
 
@@ -82,12 +81,10 @@ def refresh_raw_zone(
     name is not on the worklist). None is ever removed.
     """
     stage_education_costs(spark, uploads_folder, staging_folder)
-    folders.create(spark, landing_folder)
-    earlier = list_documents(spark, landing_folder).select("path", F.lit(True).alias("existed"))
     attempts = ingest_raw_postings(CostStaging(spark, staging_folder).rows.read(), mapping, transport, landing_folder)
 
-    fetches = attempts.select("file_name", F.col("body_chars").isNotNull().alias("fetched"))
-    documents = list_documents(spark, landing_folder).join(earlier, "path", "left").join(fetches, "file_name", "left")
+    fetches = attempts.select("file_name", "existed", F.col("body_chars").isNotNull().alias("fetched"))
+    documents = list_documents(spark, landing_folder).join(fetches, "file_name", "left")
     outcome = (
         F.when(F.col("fetched").isNull(), "kept_unlisted")
         .when(~F.col("fetched"), "kept_failed")
@@ -119,8 +116,18 @@ def load_landed_postings(
 
 
 def _fetch_and_land(worklist: DataFrame, transport: Transport, landing_folder: str) -> DataFrame:
-    answers = fetch_raw_documents(worklist, transport).withColumn("body", F.when(succeeded(), F.col("body")))
-    measured = answers.drop("status").withColumn("body_chars", F.length("body").cast("long"))
-    # Answers reach the writer in batches, which at Spark's usual size would take a rate-limited search hours to fill.
-    with temporary_settings(worklist.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": _LANDED_AT_ONCE}):
+    """Land the answers slice by slice, so that a run which stops loses those of one slice at most."""
+
+    def land(cities: DataFrame) -> DataFrame:
+        answers = fetch_raw_documents(cities, transport).withColumn("body", F.when(succeeded(), F.col("body")))
+        measured = answers.drop("status").withColumn("body_chars", F.length("body").cast("long"))
         return land_documents(measured, landing_folder)
+
+    if transport.requests_per_slice is None:
+        return land(worklist)
+    spark = worklist.sparkSession
+    folders.create(spark, landing_folder)
+    attempts = AppendTable(spark, scratch_folder(spark, "attempts"), _ATTEMPT_FIELDS)
+    for cities in in_slices(worklist, ["file_name"], transport):
+        attempts.append(land(cities))
+    return attempts.read()

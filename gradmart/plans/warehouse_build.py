@@ -1,5 +1,7 @@
 """From cost exports and a job search, or from the raw zone, to a loaded star schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.functions.addresses import KEYWORD
@@ -7,15 +9,14 @@ from gradmart.ingest.cost_files import read_cost_rows
 from gradmart.ingest.flatten import POSTING_PATHS, posting_number
 from gradmart.ingest.landed import landed_postings
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES
-from gradmart.operators.numbering import row_sequence
 from gradmart.plans.live_search import fetch_live_postings
 from gradmart.plans.staging import CostStaging
 from gradmart.schemas import POSTING_PLACE
 from gradmart.session import scratch_folder
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.database import Database
-from gradmart.sources.files import read_files
-from gradmart.sources.landing import list_documents
+from gradmart.sources.delimited import CSV_PATTERNS
+from gradmart.sources.landing import read_numbered_documents
 from gradmart.sources.search import Transport
 from gradmart.sources.tables import new_load_name, scratch_table
 from gradmart.warehouse.conformed import ConformedWarehouse
@@ -26,10 +27,11 @@ LOAD_LOG = "warehouse_loads"
 
 def build_warehouse(
     spark: SparkSession,
-    exports_folder: str,
+    exports: str,
     transport: Transport,
     target: str,
     *,
+    patterns: Sequence[str] = CSV_PATTERNS,
     mapping: DataFrame | None = None,
     load: str | None = None,
     crawl_folder: str | None = None,
@@ -40,13 +42,15 @@ def build_warehouse(
 ) -> DataFrame:
     """Read cost exports, search their cities for jobs, append the star schema to ``target`` and summarize the load.
 
+    ``exports`` is one file, or a folder from which the names that fit the ``patterns`` are read.
+
     If the search finds no posting at all, nothing is written. To be able to finish a failed build without fetching or
     writing anything twice, name its ``load`` and ``crawl_folder`` and pass the same ones again. Keys start from 1 in
     every load, unless ``continue_keys`` makes it share the dimensions of the loads before it.
     """
     mapping = country_lookup(spark) if mapping is None else mapping
     crawl_folder = crawl_folder or scratch_folder(spark, "crawl")
-    costs = scratch_table(read_cost_rows(spark, exports_folder), "costs")
+    costs = scratch_table(read_cost_rows(spark, exports, patterns), "costs")
     postings = fetch_live_postings(costs, mapping, transport, crawl_folder, max_pages, seed, keyword)
     return _load((ConformedWarehouse if continue_keys else Warehouse)(spark, target), costs, postings, load)
 
@@ -56,8 +60,7 @@ def load_raw_zone(
 ) -> DataFrame:
     """Load the staged costs and the landed documents as they are now, without any request, and summarize the load."""
     spark = warehouse.spark
-    numbered = row_sequence(list_documents(spark, landing_folder), ["path"], "document_no")
-    documents = read_files(numbered, landing_folder, "body")
+    documents = read_numbered_documents(spark, landing_folder, "document_no")
     return load_documents(warehouse, CostStaging(spark, staging_folder).cost_rows(), documents, mapping, load)
 
 

@@ -5,7 +5,10 @@ these files are split with built-in string functions instead.
 """
 
 import codecs
+import gzip
+import lzma
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +23,9 @@ from gradmart.sources.files import PIECE_START, read_in_pieces
 # About this much of a file is held in memory at a time.
 PIECE_BYTES = 2**20
 
+DECOMPRESSORS = {"gz": gzip.open, "xz": lzma.open}
+CSV_PATTERNS = ("*.csv", *(f"*.csv.{extension}" for extension in DECOMPRESSORS))
+
 _RECORDS_PER_CHUNK = 1000
 _UNQUOTED_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 
@@ -36,12 +42,14 @@ BACKSLASH_ESCAPES = Dialect(quoted_text=r'(?:[^"\\]++|\\.)*+', escaped_character
 DOUBLED_QUOTES = Dialect(quoted_text=r'(?:[^"]++|"")*+', escaped_character=r'"(")')
 
 
-def read_csv_files(files: DataFrame, folder: str, dialect: Dialect) -> DataFrame:
+def read_csv_files(files: DataFrame, folder: str, dialect: Dialect, mark_damage: bool = False) -> DataFrame:
     """Add the ``csv_text`` of the file at each row's ``path`` below ``folder``, for ``csv_records`` to split.
 
-    A file may be of any size: a large one gives several rows, each with the header and a run of whole records.
+    A file may be of any size: a large one gives several rows, each with the header and a run of whole records. It is
+    decompressed if its extension says so. A damaged archive is an error, or with ``mark_damage`` ends in a row without
+    a header, for which a strict reader rejects the file.
     """
-    return read_in_pieces(files, folder, "csv_text", partial(_whole_records, dialect=dialect, size=PIECE_BYTES))
+    return read_in_pieces(files, folder, "csv_text", partial(_pieces, dialect, PIECE_BYTES, mark_damage))
 
 
 def csv_records(files: DataFrame, file_id: str, names: Sequence[str], dialect: Dialect) -> DataFrame:
@@ -95,6 +103,16 @@ def _cells(record: Column, dialect: Dialect) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def _pieces(dialect: Dialect, size: int, mark_damage: bool, path: str, stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    decompress = DECOMPRESSORS.get(path.rpartition(".")[2].lower())
+    try:
+        yield from _whole_records(decompress(stream) if decompress else stream, dialect, size)
+    except (EOFError, gzip.BadGzipFile, lzma.LZMAError, zlib.error) as damage:
+        if not mark_damage:
+            raise ValueError(f"{path} is not a sound archive.") from damage
+        yield 0, b""
+
+
 def _whole_records(stream: BinaryIO, dialect: Dialect, size: int) -> Iterator[tuple[int, bytes]]:
     """Pieces of about ``size`` bytes that each start with the header, and the number of records before each."""
     # Unlike in a complete text, a quote that is still open may be closed by what has not been read yet.

@@ -5,15 +5,16 @@ an empty answer is still a delivered document, and consumers find documents by n
 file system that Arrow supports.
 """
 
+import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,35 +23,53 @@ from gradmart.sources.folders import qualified
 
 PIECE_START = "piece_start"
 
-# Cuts an open file into pieces, giving for each a number that says where it starts, and its content.
-Cutter = Callable[[BinaryIO], Iterable[tuple[int, bytes]]]
+# Cuts the file at a path, given open, into pieces: for each a number that says where it starts, and its content.
+Cutter = Callable[[str, BinaryIO], Iterable[tuple[int, bytes]]]
 
-_HIDDEN_PATH = r"(\A|/)[._]"
+# What writers leave beside their data: Hadoop's markers, checksums and unfinished copies, and unfinished files of ours.
+_NOT_DATA = r"(?s)(\A|/)(_SUCCESS|\.[^/]*\.crc|[^/]*\._COPYING_|\.[0-9a-f]{32}\.part)\z"
 _BATCH_BYTES = 16 * 2**20
+_ENTRIES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path``, ``size`` and UTC ``modified_at`` of every file; each subfolder is walked by a task.
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """The relative ``path``, ``size`` and UTC ``modified_at`` of every data file below a folder, or of a single file.
 
-    As elsewhere in Spark, names that start with a dot or an underscore are hidden. A missing folder is an error.
-    The listing is stored, so that tasks which are run again do not take in parts of files that have arrived since.
+    A missing ``source`` is an error. The listing is stored, so that tasks which are run again do not take in parts of
+    files that have arrived since.
     """
-    uri = qualified(spark, folder)
+    return checkpoint(walk(spark, source))
+
+
+def walk(spark: SparkSession, source: str) -> DataFrame:
+    """``list_files`` before it is stored. Subfolders are dealt to tasks, which list one folder at a time."""
+    uri = qualified(spark, source)
     filesystem, root = _open(uri)
-    if filesystem.get_file_info(root).type != fs.FileType.Directory:
-        raise FileNotFoundError(f"There is no folder {folder}.")
+    if filesystem.get_file_info(root).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"There is no file or folder {source}.")
 
     schema = StructType.fromDDL("path string, size bigint, modified_at timestamp_ntz")
     start = _of_unknown_size(spark.range(1, numPartitions=1).selectExpr("'' AS path").to(schema))
-    visible = ~F.col("path").rlike(_HIDDEN_PATH)
-    top = start.mapInArrow(lambda entries: _expand(entries, uri, recursive=False), schema).where(visible)
+    top = start.mapInArrow(lambda entries: _expand(entries, uri, recursive=False), schema)
     below = _spread(top).mapInArrow(lambda entries: _expand(entries, uri, recursive=True), schema)
-    return checkpoint(below.where(visible & F.col("size").isNotNull()))
+    return below.where(~F.col("path").rlike(_NOT_DATA))
+
+
+def is_file(spark: SparkSession, source: str) -> bool:
+    """Whether ``source`` is a single file rather than a folder."""
+    filesystem, root = _open(qualified(spark, source))
+    return filesystem.get_file_info(root).is_file
+
+
+def name_matches(patterns: Sequence[str]) -> Column:
+    """Whether the name at the end of ``path`` fits a pattern with the wildcards ``*`` and ``?``, in any case."""
+    expressions = (re.escape(pattern).replace(r"\*", "[^/]*").replace(r"\?", "[^/]") for pattern in patterns)
+    return F.col("path").rlike(rf"(?i)(\A|/)({'|'.join(expressions)})\z")
 
 
 def read_files(files: DataFrame, folder: str, name: str) -> DataFrame:
     """Add column ``name``: the whole UTF-8 text, unchanged, of the file at each row's ``path`` below ``folder``."""
-    return read_in_pieces(files, folder, name, lambda stream: [(0, stream.read())]).drop(PIECE_START)
+    return read_in_pieces(files, folder, name, lambda _, stream: [(0, stream.read())]).drop(PIECE_START)
 
 
 def read_in_pieces(files: DataFrame, folder: str, name: str, cut: Cutter) -> DataFrame:
@@ -65,13 +84,17 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each non-null ``text``, byte for byte, to its unique ``path`` below ``folder``; return the other columns.
 
     The task that produces a row writes its file straight away, so a job that stops midway keeps what it has done. A
-    file is written under a hidden name and then renamed, so readers and retried tasks never meet half of one.
+    file is written under a hidden name and then renamed, so readers and retried tasks never meet half of one. If the
+    rows have a ``former_path`` and a file is there, that one is replaced instead. The result has the ``path`` that was
+    used, and whether a file ``existed`` there.
     """
     uri = qualified(files.sparkSession, folder)
     filesystem, root = _open(uri)
     filesystem.create_dir(root)
-    contents = files.withColumn("text", F.col("text").cast("binary"))
-    return checkpoint(contents.mapInArrow(lambda rows: _write(rows, uri), files.drop("text").schema))
+    former_path = F.col("former_path" if "former_path" in files.columns else "path")
+    contents = files.withColumns({"text": F.col("text").cast("binary"), "former_path": former_path})
+    written = files.withColumns({"existed": F.lit(None).cast("boolean")}).drop("text", "former_path")
+    return checkpoint(contents.mapInArrow(lambda rows: _write(rows, uri), written.schema))
 
 
 def _of_unknown_size(rows: DataFrame) -> DataFrame:
@@ -98,24 +121,34 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 def _expand(entries: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder, which has no size, by what it holds."""
     filesystem, root = _open(uri)
+    source = filesystem.get_file_info(root)
+    base = posixpath.dirname(root) if source.is_file else root
+
+    def inside(folder: str) -> Iterator[dict]:
+        selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"))
+        for child in [source] if source.is_file else filesystem.get_file_info(selector):
+            path = child.path[len(base) :].lstrip("/")
+            if child.is_file or not recursive:
+                yield {"path": path, "size": child.size, "modified_at": child.mtime}
+            else:
+                yield from inside(path)
+
     for batch in entries:
-        listed = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([entry for entry in listed if entry["size"] is not None], batch.schema)
-        for folder in (entry["path"] for entry in listed if entry["size"] is None):
-            found = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive))
-            children = [
-                {"path": child.path[len(root) + 1 :], "size": child.size, "modified_at": child.mtime} for child in found
-            ]
-            yield pa.RecordBatch.from_pylist(children, batch.schema)
+        listed = itertools.chain.from_iterable(
+            inside(entry["path"]) if entry["size"] is None else [entry] for entry in batch.to_pylist()
+        )
+        while some := list(itertools.islice(listed, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, batch.schema)
 
 
 def _read(batches: Iterator[pa.RecordBatch], uri: str, name: str, cut: Cutter) -> Iterator[pa.RecordBatch]:
     filesystem, root = _open(uri)
+    base = posixpath.dirname(root) if filesystem.get_file_info(root).is_file else root
     for batch in batches:
         pieces, size = [], 0
         for row, path in enumerate(batch["path"].to_pylist()):
-            with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                for start, content in cut(stream):
+            with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                for start, content in cut(path, stream):
                     pieces.append((row, start, content))
                     size += len(content)
                     if size >= _BATCH_BYTES:
@@ -133,10 +166,16 @@ def _with_pieces(files: pa.RecordBatch, pieces: list[tuple[int, int, bytes]], na
 def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     filesystem, root = _open(uri)
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["text"]):
+        paths, existed = [], []
+        for path, former, content in zip(batch["path"].to_pylist(), batch["former_path"].to_pylist(), batch["text"]):
+            places = dict.fromkeys((former, path))
+            occupied = next((place for place in places if filesystem.get_file_info(f"{root}/{place}").is_file), None)
+            paths.append(occupied or path)
+            existed.append(occupied is not None)
             if content.is_valid:
-                _write_file(filesystem, root, path, content.as_buffer())
-        yield batch.drop_columns("text")
+                _write_file(filesystem, root, paths[-1], content.as_buffer())
+        written = batch.set_column(batch.schema.get_field_index("path"), "path", pa.array(paths, pa.string()))
+        yield written.drop_columns(["text", "former_path"]).append_column("existed", pa.array(existed, pa.bool_()))
 
 
 def _write_file(filesystem: fs.FileSystem, root: str, path: str, content: pa.Buffer) -> None:

@@ -1,5 +1,6 @@
 """The landing folder: one file per raw document, named as the document is.
 
+Documents lie in subfolders chosen by a hash of their name, so that the folder is listed by many tasks.
 Characters that a path cannot hold are percent-escaped, and a name too long for one path element continues in a
 subfolder. Reading undoes both, so every name survives the round trip and ordinary names are stored as they are.
 """
@@ -7,6 +8,7 @@ subfolder. Reading undoes both, so every name survives the round trip and ordina
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradmart.operators.numbering import row_sequence
 from gradmart.sources.files import list_files, read_files, write_files
 
 _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"}
@@ -15,12 +17,15 @@ _ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", "\0": "%00"}
 _MARK = "%-"
 _BREAK = f"{_MARK}/{_MARK}"
 
+_SHARDS = 1024
+_SHARD_FOLDER = r"(\A|/)shard-[0-9a-f]{3}/"
+
 _MAX_ELEMENT_BYTES = 255
 _CHARACTERS_PER_PIECE = 60
 
 
 def stored_path(file_name: Column) -> Column:
-    """The relative path at which a document of this name is kept."""
+    """The path, within its shard, at which a document of this name is kept."""
     for character, escape in _ESCAPES.items():
         file_name = F.replace(file_name, F.lit(character), F.lit(escape))
     visible = F.regexp_replace(file_name, r"\A(?=[._]|\z)", _MARK)
@@ -39,9 +44,12 @@ def document_name(path: Column) -> Column:
 def land_documents(documents: DataFrame, folder: str) -> DataFrame:
     """Store each non-null ``body`` unchanged under its ``file_name``, replacing a document of that name.
 
-    Returns the rows without their bodies.
+    A document that lies directly in the folder, from before it had shards, is replaced where it is. Returns the rows
+    without their bodies, and with whether a document of the name ``existed``.
     """
-    files = documents.withColumn("path", stored_path(F.col("file_name"))).withColumnRenamed("body", "text")
+    shard, flat_path = F.pmod(F.xxhash64("file_name"), F.lit(_SHARDS)), stored_path(F.col("file_name"))
+    paths = {"path": F.format_string("shard-%03x/%s", shard, flat_path), "former_path": flat_path}
+    files = documents.withColumns(paths).withColumnRenamed("body", "text")
     return write_files(files, folder).drop("path")
 
 
@@ -54,3 +62,9 @@ def list_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``list_documents`` with the whole ``body`` of each."""
     return read_files(list_documents(spark, folder), folder, "body")
+
+
+def read_numbered_documents(spark: SparkSession, folder: str, name: str, start: int = 1) -> DataFrame:
+    """``read_documents``, numbered in column ``name`` by their paths without the shards. Only paths are sorted."""
+    listed = list_documents(spark, folder).withColumn("order", F.regexp_replace("path", _SHARD_FOLDER, "$1"))
+    return read_files(row_sequence(listed, ["order", "path"], name, start).drop("order"), folder, "body")

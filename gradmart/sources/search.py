@@ -5,8 +5,9 @@ A transport turns a DataFrame of requests into a DataFrame of responses, so neit
 
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from http.client import HTTPException, HTTPResponse
 from pathlib import Path
 from typing import Protocol
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.operators.picking import last_row_per_key
+from gradmart.operators.joins import Lookup
+from gradmart.operators.numbering import row_sequence
 
 REQUEST_KEY = ("country_code", "city_name", "page")
 
@@ -29,9 +31,15 @@ _HEADERS = {"Accept": "application/json", "Content-Type": "application/json", "U
 
 
 class Transport(Protocol):
-    """Sends requests to the service at ``service_url``."""
+    """Sends requests to the service at ``service_url``.
+
+    ``origin`` says whether its answers are ``live`` or ``recorded``. Jobs store the answers after every
+    ``requests_per_slice`` requests, or all at once if it is ``None`` because asking again costs nothing.
+    """
 
     service_url: str
+    origin: str
+    requests_per_slice: int | None
 
     def send(self, pending: DataFrame, page: int) -> DataFrame:
         """Request one ``page`` for each row (``country_code``, ``city_name``, ``url`` and any other columns).
@@ -47,14 +55,22 @@ class RecordedTransport:
 
     pages: DataFrame
     service_url: str = EXAMPLE_SERVICE_URL
+    origin = "recorded"
+    requests_per_slice = None
 
     def send(self, pending: DataFrame, page: int) -> DataFrame:
         """Join each request to its last recording; one that was never recorded counts as a failed call."""
         location = ["country_code", "city_name"]
-        recorded = self.pages.where(F.col("page") == page).select(*location, "response_id", "status", "body")
-        answers = last_row_per_key(recorded, location, ["response_id"]).drop("response_id")
-        # Compressed bodies look small enough to broadcast long after they have stopped being so.
-        return pending.join(answers.hint("merge"), location, "left")
+        recorded = self._repeated.attach(self.pages.where(F.col("page") == page), ["response_id"])
+        answers = recorded.where("last_id IS NULL OR last_id = response_id").select(*location, "status", "body")
+        # The requests are hashed and the bodies stream past them, so bodies are neither sorted nor broadcast.
+        return pending.hint("shuffle_hash").join(answers, location, "left")
+
+    @cached_property
+    def _repeated(self) -> Lookup:
+        """The requests that were recorded more than once, with the id of the last recording."""
+        ids = self.pages.groupBy(*REQUEST_KEY).agg(F.max("response_id").alias("last_id"), F.count("*").alias("times"))
+        return Lookup(ids.where("times > 1").drop("times"), REQUEST_KEY)
 
 
 @dataclass(frozen=True)
@@ -73,6 +89,8 @@ class HttpTransport:
     connections: int = 4
     timeout_seconds: float = 30.0
     open_url: Callable[..., HTTPResponse] = field(default=urlopen, repr=False)
+    requests_per_slice: int = 300
+    origin = "live"
 
     def send(self, pending: DataFrame, page: int) -> DataFrame:
         """GET every row's ``url``, which already names the page."""
@@ -110,6 +128,17 @@ class HttpTransport:
             return refusal
 
 
+def in_slices(requests: DataFrame, order: Sequence[str], transport: Transport) -> Iterator[DataFrame]:
+    """The requests in portions whose answers are worth storing before more are sent."""
+    size = transport.requests_per_slice
+    if size is None:
+        yield requests
+        return
+    numbered = row_sequence(requests, order, "_turn", start=0)
+    for first in range(0, numbered.count(), size):
+        yield numbered.where(F.col("_turn").between(first, first + size - 1)).drop("_turn")
+
+
 def read_secrets(path: str | None) -> dict[str, str]:
     """The names and values in a JSON file; none without a ``path``."""
     return json.loads(Path(path).read_text()) if path else {}

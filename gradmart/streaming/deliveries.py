@@ -5,18 +5,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.ingest.cost_files import SOURCE_FILE, read_uploads
-from gradmart.ingest.landed import numbered_documents
-from gradmart.operators.numbering import next_number
+from gradmart.ingest.cost_files import read_uploads
+from gradmart.ingest.landed import count_deliveries, numbered_documents
+from gradmart.operators.joins import Lookup, size_in_bytes
 from gradmart.operators.picking import last_row_per_key
 from gradmart.plans.staging import RAW_STAGING_FIELDS, CostStaging, as_raw_staging
-from gradmart.session import checkpoint, concurrently, shuffle_partitions, temporary_settings
+from gradmart.session import checkpoint, concurrently, measured_checkpoint, shuffle_partitions, temporary_settings
 from gradmart.sources.files import list_files
 from gradmart.sources.folders import qualified
-from gradmart.sources.tables import AppendTable, KeyedTable, batch_load_name, new_load_name
-from gradmart.streaming.runs import catch_up, read_deliveries
+from gradmart.sources.tables import AppendTable, KeyedTable, batch_load_name
+from gradmart.streaming.runs import catch_up, inbox_options, read_deliveries
 
 _BINARY_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_FROM_SPARK = r"(\A|/)[._]"
 _DOCUMENT_FIELDS = "file_name string, document_id bigint, landed_at timestamp_ntz, body string"
 
 
@@ -31,9 +32,8 @@ def ingest_weekly_incremental(
     load_time = load_time or datetime.now(UTC)
 
     def apply(documents: DataFrame, batch: int) -> None:
-        staged = table.read()
-        unseen = documents.select("document_id").distinct().join(staged, "document_id", "left_anti")
-        rows = numbered_documents(documents, unseen, "StagingId", next_number(staged, "StagingId"))
+        unseen = _not_staged(count_deliveries(documents), table)
+        rows = numbered_documents(documents, unseen, "StagingId", table.next_number("StagingId"))
         table.append(as_raw_staging(rows, load_time), batch_load_name(batch))
 
     catch_up(read_deliveries(spark, inbox, "landed_documents"), target, apply)
@@ -56,23 +56,42 @@ def stream_latest_documents(spark: SparkSession, inbox: str, target: str) -> Dat
 
 def stream_cost_uploads(spark: SparkSession, inbox: str, target: str) -> DataFrame:
     """Stage each CSV file dropped below ``inbox`` once. A rejected file is reported and does not stop the stream."""
-    staging = CostStaging(spark, target)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_FIELDS).option("recursiveFileLookup", "true")
+    staging, noted = CostStaging(spark, target), AppendTable(spark, f"{target}/_passed_over", "path string")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_FIELDS).options(**inbox_options(spark))
     # The stream only says which files are new. Left to read them, it would have to hold each one whole.
     arrivals = reader.load(inbox).select(F.substr("path", F.lit(len(qualified(spark, inbox)) + 2)).alias("path"))
+    hidden = F.col("path").rlike(_HIDDEN_FROM_SPARK)
+
+    def stage(files: DataFrame, load: str) -> None:
+        staging.append(read_uploads(files, inbox), load)
 
     def stage_arrivals() -> None:
-        catch_up(arrivals, target, lambda new, batch: staging.append(read_uploads(new, inbox), batch_load_name(batch)))
+        catch_up(arrivals.where(~hidden), target, lambda files, batch: stage(files, batch_load_name(batch)))
 
-    def unreported_empty_files() -> DataFrame:
-        # Spark's file source passes over files of zero bytes, which belong in the report all the same.
-        empty = list_files(spark, inbox).where("size = 0").selectExpr(f"path AS {SOURCE_FILE}", "'' AS csv_text")
-        return checkpoint(empty.join(staging.rejected.read(), SOURCE_FILE, "left_anti"))
+    def passed_over() -> DataFrame:
+        # Spark's file source never shows a file of zero bytes, or one whose path has a name that it takes for hidden.
+        unseen = list_files(spark, inbox).where(hidden | (F.col("size") == 0))
+        return checkpoint(unseen.join(noted.read(), "path", "left_anti"))
 
     # By default Spark starts one task per new file just to look up its size.
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
     with temporary_settings(spark, listing_tasks):
-        _, unreported = concurrently(spark, stage_arrivals, unreported_empty_files)
-    if not unreported.isEmpty():
-        staging.append(unreported, new_load_name())
+        _, others = concurrently(spark, stage_arrivals, passed_over)
+    # They are noted first and staged from the note, so that a run which stops in between is finished by the next.
+    if not others.isEmpty():
+        noted.append(others)
+    for load in set(noted.loads()) - (set(staging.rows.loads()) & set(staging.rejected.loads())):
+        stage(noted.read([load]), load)
     return staging.rows.read()
+
+
+def _not_staged(ids: DataFrame, table: AppendTable) -> DataFrame:
+    """The ids that the table lacks. Ids rise with time, so their range keeps the scan away from most older rows."""
+    if not table.loads():
+        return ids
+    document_id = F.col("document_id")
+    ids, [size, lowest, highest] = measured_checkpoint(ids, size_in_bytes(ids), F.min(document_id), F.max(document_id))
+    in_range = table.read().select(document_id).where(document_id.between(lowest, highest))
+    delivered = Lookup(ids, ["document_id"], stored=True, size=size)
+    # The staged ids that match are no more than the delivered ones, so they can be joined in the same way.
+    return ids.join(delivered.attach(in_range, [], "left_semi").hint(delivered.strategy), "document_id", "left_anti")

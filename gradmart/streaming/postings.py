@@ -9,13 +9,13 @@ from gradmart.analytics.adverts import SIGHTING_ORDER, identified
 from gradmart.functions.dates import date_key, posting_date, week_start
 from gradmart.functions.money import states_salary
 from gradmart.maintenance.companies import company_sightings
-from gradmart.operators.numbering import next_number, row_sequence
+from gradmart.operators.numbering import row_sequence
 from gradmart.operators.picking import first_row_per_key, last_row_per_key
 from gradmart.operators.running import max_before, running
 from gradmart.operators.skew import find_hot_keys
 from gradmart.schemas import POSTING_PLACE
 from gradmart.session import checkpoint, concurrently
-from gradmart.sources.tables import AppendTable, KeyedTable, batch_load_name
+from gradmart.sources.tables import AppendTable, BucketedTable, KeyedTable, batch_load_name
 from gradmart.streaming.runs import catch_up, maintain_aggregate, read_deliveries
 from gradmart.warehouse.dimensions import territory_keys
 from gradmart.warehouse.facts import REJECTED_POSTING_FIELDS, place_lookup, rejected_job_facts, territory_lookup
@@ -67,25 +67,28 @@ def stream_company_keys(spark: SparkSession, inbox: str, target: str) -> DataFra
         by_company = seen.unionByName(table.read_matching(seen), allowMissingColumns=True).groupBy("CompanyName")
         firsts = (F.min(name).alias(name) for name in ("CompaniesID", "first_posting_no"))
         totals = checkpoint(by_company.agg(*firsts, F.sum("posting_rows").alias("posting_rows")))
-        next_key = next_number(table.changes.read(), "CompaniesID")
+        next_key = table.changes.next_number("CompaniesID")
         added = row_sequence(totals.where("CompaniesID IS NULL"), ["first_posting_no"], "CompaniesID", next_key)
         table.upsert(totals.where("CompaniesID IS NOT NULL").unionByName(added), batch)
 
-    catch_up(_postings(spark, inbox).select("posting_no", "company"), target, apply)
+    catch_up(_postings(spark, inbox, in_order=True).select("posting_no", "company"), target, apply)
     return table.read()
 
 
 def stream_new_adverts(spark: SparkSession, inbox: str, target: str) -> DataFrame:
     """Append each advert's first posting, and every posting without an id. Deliveries come in ``posting_no`` order."""
     table = AppendTable(spark, target, _ADVERT_FIELDS)
+    seen = BucketedTable(spark, f"{target}/_seen", "job_id string", ["job_id"])
 
     def apply(postings: DataFrame, batch: int) -> None:
+        for load in set(table.loads()) - set(seen.loads()):
+            seen.append(identified(table.read([load])), load)
         # Spark's streaming deduplication keeps an arbitrary row of a batch, where this needs the first.
         firsts = first_row_per_key(identified(postings), ["job_id"], ["posting_no"])
-        unseen = firsts.join(table.read().select("job_id"), "job_id", "left_anti")
+        unseen = firsts.join(seen.read_matching(identified(postings)), "job_id", "left_anti")
         table.append(unseen.unionByName(postings.where(F.col("job_id").isNull())), batch_load_name(batch))
 
-    catch_up(_postings(spark, inbox).select(*table.schema.names), target, apply)
+    catch_up(_postings(spark, inbox, in_order=True).select(*table.schema.names), target, apply)
     return table.read()
 
 
@@ -143,12 +146,12 @@ def stream_salary_changes(spark: SparkSession, inbox: str, target: str) -> DataF
         events.append(fresh.where("NOT (old_min <=> new_min AND old_max <=> new_max)"), batch_load_name(batch))
         latest.upsert(last_row_per_key(sightings, ["job_id"], SIGHTING_ORDER), batch)
 
-    catch_up(identified(_postings(spark, inbox)).select(*latest.changes.schema.names), target, apply)
+    catch_up(identified(_postings(spark, inbox, in_order=True)).select(*latest.changes.schema.names), target, apply)
     return events.read()
 
 
-def _postings(spark: SparkSession, inbox: str) -> DataFrame:
-    return read_deliveries(spark, inbox, "job_postings")
+def _postings(spark: SparkSession, inbox: str, in_order: bool = False) -> DataFrame:
+    return read_deliveries(spark, inbox, "job_postings", in_order)
 
 
 def _joined_spells(periods: DataFrame) -> DataFrame:

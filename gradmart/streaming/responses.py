@@ -47,7 +47,11 @@ def stream_fetch_recoveries(spark: SparkSession, inbox: str, target: str) -> Dat
     def apply(responses: DataFrame, batch: int) -> None:
         log.append(responses, batch_load_name(batch))
         spans = responses.groupBy(*REQUEST_KEY).agg(F.min(fetched_at).alias("since"), F.max(fetched_at).alias("until"))
-        related = Lookup(spans, REQUEST_KEY).attach(log.read(), ["response_id"], "inner")
+        requests = Lookup(spans, REQUEST_KEY)
+        # As literals, the batch's times reach the scan, which then skips the rest of the log.
+        reach = requests.table.agg((F.min("since") - period).cast("string"), (F.max("until") + period).cast("string"))
+        recent = log.read().where(fetched_at.between(*(F.lit(time).cast("timestamp_ntz") for time in reach.first())))
+        related = requests.attach(recent, ["response_id"], "inner")
         in_reach = related.where(fetched_at.between(F.col("since") - period, F.col("until") + period))
         failures.upsert(match_recoveries(in_reach).where(fetched_at <= F.col("until")), batch)
 

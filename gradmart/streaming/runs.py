@@ -5,12 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.schemas import INPUT_SCHEMAS
+from gradmart.session import compute
 from gradmart.sources.tables import KeyedTable
 
+BATCH_SIZE_SETTING = "spark.gradmart.stream.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 16 * 2**30
 
-def read_deliveries(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+
+def inbox_options(spark: SparkSession, in_order: bool = False) -> dict[str, str]:
+    """File source options under which a backlog is worked off, and committed, in batches of bounded size.
+
+    Spark cuts batches by the files' modification times, which need not follow the order of the rows within a delivery.
+    A job that needs its rows ``in_order`` is therefore only cut if the session sets a size.
+    """
+    limit = spark.conf.get(BATCH_SIZE_SETTING, None) or (None if in_order else DEFAULT_BATCH_BYTES)
+    return {"recursiveFileLookup": "true"} | ({"maxBytesPerTrigger": str(limit)} if limit else {})
+
+
+def read_deliveries(spark: SparkSession, inbox: str, table: str, in_order: bool = False) -> DataFrame:
     """A stream of the Parquet files, with the columns of input table ``table``, that appear below ``inbox``."""
-    return spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(inbox)
+    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**inbox_options(spark, in_order)).parquet(inbox)
 
 
 def catch_up(stream: DataFrame, target: str, apply: Callable[[DataFrame, int], object], mode: str = "append") -> None:
@@ -30,7 +44,7 @@ def maintain_aggregate(aggregate: DataFrame, target: str, keys: list[str]) -> Da
     def apply(changed: DataFrame, batch: int) -> None:
         if not table.upsert(changed, batch):
             # The state store only advances when the batch is computed, even if its result is stored already.
-            changed.write.format("noop").mode("append").save()
+            compute(changed)
 
     catch_up(aggregate, target, apply, "update")
     return table.read()

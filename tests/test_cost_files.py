@@ -1,5 +1,7 @@
 """Reading cost files. The damaged files here are made up for the tests."""
 
+import gzip
+import lzma
 from collections import Counter
 
 import pytest
@@ -14,7 +16,7 @@ from gradmart.ingest.cost_files import (
     read_cost_rows,
 )
 from gradmart.maintenance.queries import upsert_education_costs
-from gradmart.plans.staging import CostStaging, stage_education_costs
+from gradmart.plans.staging import CostStaging, load_cost_exports, stage_education_costs
 from gradmart.schemas import COST_COLUMNS, COST_HEADERS
 from gradmart.sources import delimited
 from gradmart.sources.files import list_files
@@ -116,7 +118,8 @@ def test_staging_appends_whole_files_and_reports_the_others(spark, tmp_path):
         "2026/07/wordy.csv": f"{HEADER}\n{RECORD}\n{RECORD.replace('30000', 'free')}\n",
         "ragged.csv": f"{HEADER}\n{RECORD}\n{RECORD},extra\n",
         "empty.csv": "",
-        "_unfinished/hidden.csv": f"{HEADER}\n{RECORD}\n",
+        "unfinished.csv._COPYING_": f"{HEADER}\n{RECORD}\n",
+        "_SUCCESS": "",
     }
     uploads, target = write_texts(tmp_path / "uploads", files), str(tmp_path / "staging")
     rejected = stage_education_costs(spark, uploads, target, load="first")
@@ -131,3 +134,41 @@ def test_staging_appends_whole_files_and_reports_the_others(spark, tmp_path):
 def test_a_missing_folder_stops_the_run(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_cost_exports(spark, str(tmp_path / "absent"))
+
+
+@pytest.fixture
+def container(tmp_path):
+    """A folder with cost files under unusual names or compressed, beside files of other kinds."""
+    text, folder = f"{HEADER}\n{RECORD}\n", tmp_path / "container"
+    write_texts(folder, dict.fromkeys(["ok.CSV", "_late.csv", "_2026/x.csv", ".dot/.y.csv"], text))
+    write_texts(folder, {"README.txt": "one\ntwo\nthree\n", "jobs/1.json": "{}"})
+    (folder / "big.csv.gz").write_bytes(gzip.compress((text + f"{RECORD}\n" * 29_999).encode()))
+    (folder / "small.csv.xz").write_bytes(lzma.compress(text.encode()))
+    return folder
+
+
+COST_FILES = {"ok.CSV": 1, "_late.csv": 1, "_2026/x.csv": 1, ".dot/.y.csv": 1, "big.csv.gz": 30_000, "small.csv.xz": 1}
+
+
+def test_every_export_is_loaded_or_reported(spark, container, tmp_path, caplog):
+    loaded = [(path, "loaded", records, 30000.0 * records) for path, records in COST_FILES.items()]
+    skipped = [(path, "skipped", 0, None) for path in ("README.txt", "jobs/1.json")]
+    assert_same_rows(load_cost_exports(spark, str(container), str(tmp_path / "costs")), loaded + skipped)
+    assert "README.txt" in caplog.text
+    assert_same_rows(read_cost_exports(spark, str(container), ["_l?te.*"]).select("source_file"), [("_late.csv",)])
+
+
+def test_a_single_file_is_read_whatever_its_name(spark, container, tmp_path):
+    assert read_cost_rows(spark, str(container / "big.csv.gz"), ["other"]).count() == 30_000
+    stage_education_costs(spark, str(container / "_late.csv"), str(tmp_path / "staging"))
+    assert CostStaging(spark, str(tmp_path / "staging")).rows.read().first().source_file == "_late.csv"
+
+
+def test_every_upload_is_staged_or_reported(spark, container, tmp_path):
+    (container / "cut.csv.gz").write_bytes((container / "big.csv.gz").read_bytes()[:-20])
+    rejected = stage_education_costs(spark, str(container), str(tmp_path / "staging"))
+    assert sorted(row.source_file for row in rejected.collect()) == ["README.txt", "cut.csv.gz", "jobs/1.json"]
+    staged = CostStaging(spark, str(tmp_path / "staging")).rows.read()
+    assert dict(staged.groupBy("source_file").count().collect()) == COST_FILES
+    with pytest.raises(Exception, match="cut.csv.gz is not a sound archive"):
+        read_cost_exports(spark, str(container)).count()

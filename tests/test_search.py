@@ -5,8 +5,9 @@ import json
 import os
 import sys
 import time
+from collections import Counter
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC
 from itertools import groupby
 from pathlib import Path
@@ -123,7 +124,8 @@ def test_live_search_keeps_to_one_rate_over_all_connections(spark, service, tmp_
 
 
 def test_found_postings_are_those_of_the_good_pages_in_page_order(spark, tables_dir):
-    found = sorted(plans.fetch_live_postings(spark, tables_dir).collect(), key=lambda row: row.posting_no)
+    recorded = plans.fetch_live_postings(spark, tables_dir).where("origin = 'recorded'").drop("origin")
+    found = sorted(recorded.collect(), key=lambda row: row.posting_no)
     columns = ", ".join(found[0].__fields__[1:])
     expected = run_sql(f"SELECT {columns} FROM ({CRAWLED_POSTINGS}) ORDER BY page, position", tables_dir).fetchall()
     by_location = [list(rows) for _, rows in groupby((row[1:] for row in found), key=lambda row: row[:2])]
@@ -164,7 +166,7 @@ def test_landing_replaces_on_success_and_keeps_on_failure(spark, service, tmp_pa
         ("gb_ São Paulo_raw.json", "", "new"),
     ]
     assert_same_rows(documents, expected)
-    assert {file.name: file.read_text() for file in landing.iterdir()} == {name: body for name, body, _ in expected}
+    assert_same_rows([(file.name, file.read_text()) for file in landing.rglob("*.json")], [row[:2] for row in expected])
 
 
 def test_ingestion_asks_once_per_location(spark, service, tmp_path):
@@ -182,7 +184,7 @@ def test_resuming_asks_only_for_what_this_week_lacks(spark, service, tmp_path):
     actions = resume_raw_ingest(costs, country_lookup(spark), transport, str(landing), landed)
     assert_same_rows(actions.select("city", "action"), [("York", "skipped"), ("Bath", "fetched"), ("Hull", "failed")])
     assert sorted(call["city"] for call in service.calls()) == ["Bath", "Hull"]
-    assert [file.name for file in landing.iterdir()] == ["gb_Bath_raw.json"]
+    assert [file.name for file in landing.rglob("*.json")] == ["gb_Bath_raw.json"]
 
     again = resume_raw_ingest(costs, country_lookup(spark), transport, str(landing), landed)
     assert_same_rows(again.select("city", "action"), [("York", "skipped"), ("Bath", "skipped"), ("Hull", "failed")])
@@ -200,32 +202,56 @@ def test_resuming_from_the_folder_alone(spark, service, tmp_path):
 
 @dataclass
 class DyingNetwork:
-    """Answers a number of calls, gives the first documents time to land, and then takes its process down."""
+    """Takes its process down once a network has answered a number of calls."""
 
-    calls_left: int
-    landing: Path
+    network: ScriptedNetwork
+    calls: int
 
     def __call__(self, request, timeout):
-        self.calls_left -= 1
-        if self.calls_left >= 0:
-            return addinfourl(io.BytesIO(FULL[1].encode()), {}, request.full_url, 200)
-        deadline = time.time() + 10
-        while not any(self.landing.glob("*.json")) and time.time() < deadline:
-            time.sleep(0.1)
-        raise MemoryError
+        if self.network.log.read_text().count("\n") >= self.calls:
+            raise MemoryError
+        return self.network(request, timeout)
+
+
+def dying_after(calls, transport):
+    return replace(transport, connections=1, requests_per_slice=12, open_url=DyingNetwork(transport.open_url, calls))
 
 
 def test_an_ingestion_that_dies_midway_keeps_what_it_has_landed(spark, service, tmp_path):
-    cities, landing = [f"City {number}" for number in range(1500)], tmp_path / "landing"
+    cities, landing = [f"City {number}" for number in range(40)], tmp_path / "landing"
     costs, mapping = staged(spark, *cities), country_lookup(spark)
-    dying = HttpTransport("https://jobs.example", {}, None, connections=1, open_url=DyingNetwork(1000, landing))
+    transport = service.transport(dict.fromkeys(cities, [FULL]))
     with pytest.raises(Exception, match="MemoryError"):
-        ingest_raw_postings(costs, mapping, dying, str(landing))
+        ingest_raw_postings(costs, mapping, dying_after(30, transport), str(landing))
+
+    resumed = resume_raw_ingest(costs, mapping, transport, str(landing))
+    assert dict(resumed.groupBy("action").count().collect()) == {"skipped": 24, "fetched": 16}
+    assert len(service.calls()) == 30 + 16 and len(list(landing.rglob("*.json"))) == len(cities)
+
+
+def test_a_stopped_crawl_repeats_one_slice_at_most_and_takes_in_new_locations(spark, service, tmp_path):
+    cities, crawl = [f"City {number}" for number in range(43)], str(tmp_path / "crawl")
+    transport, mapping = service.transport(dict.fromkeys(cities, [SHORT, EMPTY])), country_lookup(spark)
+    with pytest.raises(Exception, match="MemoryError"):
+        fetch_live_postings(staged(spark, *cities[:40]), mapping, dying_after(30, transport), crawl)
+
+    postings = fetch_live_postings(staged(spark, *cities), mapping, transport, crawl).collect()
+    assert_same_rows([(row.city_name, row.origin) for row in postings], [(city, "live") for city in cities])
+    assert len({row.posting_no for row in postings}) == len(cities)
+    assert len(service.calls()) == 2 * len(cities) + 30 % 12
+
+    with pytest.raises(ValueError, match="another keyword"):
+        fetch_live_postings(staged(spark, "York"), mapping, transport, crawl, keyword="nurse")
+
 
-    resumed = resume_raw_ingest(costs, mapping, service.transport(dict.fromkeys(cities, [FULL])), str(landing))
-    actions = dict(resumed.groupBy("action").count().collect())
-    assert set(actions) == {"skipped", "fetched"} and actions["fetched"] == len(service.calls())
-    assert len(list(landing.glob("*.json"))) == len(cities)
+def test_documents_land_in_shards_and_replace_their_namesakes(spark, tmp_path):
+    write_texts(tmp_path, {"7.json": "flat"})
+    for body in ("old", "new"):
+        documents = spark.range(300).selectExpr("id || '.json' AS file_name", f"'{body}' AS body")
+        land_documents(documents, str(tmp_path))
+    files = list(tmp_path.rglob("*.json"))
+    assert sorted((file.name, file.read_text()) for file in files) == sorted(map(tuple, documents.collect()))
+    assert max(Counter(file.parent for file in files).values()) < 10
 
 
 def test_any_name_and_body_survive_landing(spark, tmp_path):
@@ -234,7 +260,7 @@ def test_any_name_and_body_survive_landing(spark, tmp_path):
     documents = [(name, body) for name, body in zip(names, ["", "\n", "a\r\nb", "\ufeff😀", "\0"] * 3)]
     folder = tmp_path / "with space%20"
     landed = land_documents(spark.createDataFrame(documents, "file_name string, body string"), str(folder))
-    assert_same_rows(landed, [(name,) for name in names])
+    assert_same_rows(landed, [(name, False) for name in names])
     assert_same_rows(read_documents(spark, str(folder)).select("file_name", "body"), documents)
     assert list(tmp_path.iterdir()) == [folder]
 

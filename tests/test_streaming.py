@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gradmart.plans.staging import CostStaging, summarize_staging
+from gradmart.session import temporary_settings
 from gradmart.sources.tables import AppendTable, KeyedTable
 from gradmart.streaming import deliveries, postings, responses, runs
+from tests.cluster import stored_plans
 from tests.support import HEADER, arrow_table, assert_same_rows, day, table, write_texts
 
 
@@ -151,9 +153,33 @@ def test_a_document_is_staged_once_across_runs(spark, stream, tmp_path):
 
 def test_cost_files_load_once_and_bad_ones_are_reported_once(spark, run_twice, tmp_path):
     good = f"{HEADER}\nUK,York,U,P,L,1,10,1,1,1,1,1\n"
-    for files in ({"a/good.csv": good, "a/empty.csv": ""}, {"b c/good.csv": good, "b c/bad.csv": good + "UK\n"}):
+    first = {"a/good.csv": good, "a/empty.csv": "", "_late.csv": good, "_x=1.csv": good}
+    for files in (first, {"b c/good.csv": good, "b c/bad.csv": good + "UK\n", "_2026/x.csv": good, ".notes": "x"}):
         write_texts(tmp_path / "inbox", files)
         staged = run_twice(deliveries.stream_cost_uploads)
-    assert_same_rows(summarize_staging(staged), [("UK", 2, 2, 20.0)])
+    assert_same_rows(summarize_staging(staged), [("UK", 5, 5, 50.0)])
     rejected = CostStaging(spark, str(tmp_path / "target")).rejected.read()
-    assert_same_rows(rejected.select("source_file"), [("a/empty.csv",), ("b c/bad.csv",)])
+    assert_same_rows(rejected.select("source_file"), [("a/empty.csv",), ("b c/bad.csv",), (".notes",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "columns", "pushed"),
+    [
+        (deliveries.ingest_weekly_incremental, "landed_documents", "document_id landed_at", "(document_id,2)"),
+        (responses.stream_fetch_recoveries, "search_pages", "response_id fetched_at", "(fetched_at,2026-06-02T22:00)"),
+    ],
+)
+def test_a_batch_scans_only_the_history_within_its_range(spark, deliver, tmp_path, job, name, columns, pushed):
+    for number in (1, 2):
+        deliver(name, [dict(zip(columns.split(), (number, day(number))))])
+        with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 999}), stored_plans(spark) as plans:
+            job(spark, str(tmp_path / "inbox"), str(tmp_path / "target"))
+    assert any(f"GreaterThanOrEqual{pushed}" in plan for plan in plans)
+
+
+def test_a_backlog_is_committed_in_bounded_batches(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "DEFAULT_BATCH_BYTES", 1)
+    for number in (1, 2):
+        deliver("landed_documents", [{"document_id": number}])
+    staged = deliveries.ingest_weekly_incremental(spark, str(tmp_path / "inbox"), str(tmp_path / "target"))
+    assert staged.count() == len(AppendTable(spark, tmp_path / "target", "StagingId bigint").loads()) == 2
