@@ -1,16 +1,14 @@
 """Predicting missing salaries and tuition.
 
 Both amounts are modelled as the country's median times a factor for each descriptive term and each group that the row
-belongs to. The factors are learned on a log scale: those of terms together by ridge regression, which takes one pass,
-and those of groups, of which there may be millions, as shrunken means of what is left unexplained.
+belongs to. The factors are learned on a log scale: those of terms together by ridge regression, and those of groups as
+shrunken means of what is left unexplained. Both are kept in tables, so every term and group gets one.
 """
 
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +17,17 @@ from gradmart.functions.text import plain_name, words
 from gradmart.models.holdout import MISSING, TEST, TRAIN, Predictions, advert_split, in_split
 from gradmart.operators.joins import Lookup
 from gradmart.operators.quantiles import exact_medians
+from gradmart.operators.ridge import exact_sum, fit_term_effects
 from gradmart.schemas import COST_PLACE, POSTING_PLACE
 from gradmart.session import checkpoint, concurrently
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
 
-# The commonest terms get a factor. Solving the regression in one pass needs their number squared in memory.
-_TERMS = 1000
-_RIDGE = 0.001
-
-# A group's factor is estimated as if it had this many further rows that show no effect.
+# A term's factor, and a group's, is estimated as if it had this many further rows that show no effect.
+_TERM_PRIOR_ROWS = 1.0
 _PRIOR_ROWS = 2.0
 
-# An amount this far from its country's median is taken for hourly or in cents, and not learned from.
-_LARGEST_RATIO = 10.0
+# By default, an amount this many times off its country's median is taken for hourly or in cents.
+LARGEST_RATIO = 10.0
 
 # Learned values are rounded far above the noise that the order of floating-point sums causes.
 _DIGITS = 6
@@ -55,20 +51,25 @@ class _Model(NamedTuple):
     hierarchy: Sequence[str]
 
 
-def impute_missing_salaries(costs: DataFrame, postings: DataFrame) -> Predictions:
-    """Each advert's dollar ``pay`` and the ``predicted_pay`` for its title, contract, category and city."""
+def impute_missing_salaries(costs: DataFrame, postings: DataFrame, largest_ratio: float = LARGEST_RATIO) -> Predictions:
+    """Each advert's dollar ``pay`` and the ``predicted_pay`` for its title, contract, category and city.
+
+    Pay that is ``largest_ratio`` times above or below its country's median is in another unit and is not learned from.
+    The report counts those ``implausible_rows``; pass infinity to learn from all.
+    """
     described = ("title", "contract_time", "category")
     adverts = latest_adverts(postings, *POSTING_PLACE, *described, "salary_min", "salary_max")
     paid = normalize_salaries(adverts, rate_lookup(costs), ["job_id"]).withColumnRenamed("salary_mean_usd", "pay")
     examples = paid.select("job_id", "pay", advert_split(F.col("pay") > 0).alias("split"), *POSTING_PLACE, *described)
     terms = F.array_union(words(F.coalesce("title", F.lit(""))), _labels("contract_time", "category"))
-    return _predict(examples, _Model("job_id", "pay", "predicted_pay", described, terms, POSTING_PLACE))
+    return _predict(examples, _Model("job_id", "pay", "predicted_pay", described, terms, POSTING_PLACE), largest_ratio)
 
 
-def estimate_missing_tuition(costs: DataFrame) -> Predictions:
+def estimate_missing_tuition(costs: DataFrame, largest_ratio: float = LARGEST_RATIO) -> Predictions:
     """Each cost row's tuition and the ``predicted_tuition`` for its subject, degree, city and university.
 
     Free courses are a matter of policy rather than of price, and are neither learned from nor tested on.
+    ``largest_ratio`` works as for salaries.
     """
     tuition = F.col("tuition_usd")
     split = (
@@ -79,18 +80,18 @@ def estimate_missing_tuition(costs: DataFrame) -> Predictions:
     )
     school, described = (*COST_PLACE, "university"), ("program", "level")
     model = _Model("row_no", "tuition_usd", "predicted_tuition", described, _labels(*described), school)
-    return _predict(costs.select("row_no", tuition, split.alias("split"), *school, *described), model)
+    return _predict(costs.select("row_no", tuition, split.alias("split"), *school, *described), model, largest_ratio)
 
 
 def _labels(*columns: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(f"#{column}"), plain_name(column)) for column in columns))
 
 
-def _predict(examples: DataFrame, model: _Model) -> Predictions:
+def _predict(examples: DataFrame, model: _Model, largest_ratio: float) -> Predictions:
     """Fit on the train rows and predict for all."""
     rows = _with_baseline(checkpoint(examples), model)
     deviation = F.log(model.amount) - F.log("baseline")
-    learnable = in_split(TRAIN) & (F.abs(deviation) < math.log(_LARGEST_RATIO))
+    learnable = in_split(TRAIN) & (F.abs(deviation) < math.log(largest_ratio))
     rows = rows.withColumn("deviation", F.when(learnable, deviation))
     rows = Lookup(_term_effects(rows, model), model.described).attach(rows, [model.row_id]).drop(*model.described)
     for depth in range(2, len(model.hierarchy) + 1):
@@ -98,13 +99,15 @@ def _predict(examples: DataFrame, model: _Model) -> Predictions:
     predicted = rows.withColumn(model.prediction, F.col("baseline") * F.exp("effect"))
 
     def error(estimate: str) -> Column:
-        return F.percentile_approx(F.abs(F.log(estimate) - F.log(model.amount)), 0.5, _ERROR_ACCURACY)
+        miss = F.when(in_split(TEST), F.abs(F.log(estimate) - F.log(model.amount)))
+        return F.percentile_approx(miss, 0.5, _ERROR_ACCURACY)
 
-    report = predicted.where(in_split(TEST)).agg(
+    report = predicted.agg(
         F.lit("median_abs_log_error").alias("metric"),
-        F.count("*").alias("test_rows"),
+        F.count_if(in_split(TEST)).alias("test_rows"),
         error(model.prediction).alias("model_score"),
         error("baseline").alias("baseline_score"),
+        F.count_if(in_split(TRAIN) & F.col("deviation").isNull()).alias("implausible_rows"),
     )
     return Predictions(predicted.select(model.row_id, model.amount, "split", model.prediction), report)
 
@@ -126,17 +129,14 @@ def _term_effects(rows: DataFrame, model: _Model) -> DataFrame:
 
     Rows that are described alike enter the regression as one, weighted by their number.
     """
-    learned = F.avg("deviation").alias("deviation"), F.count("deviation").alias("examples")
-    descriptions = checkpoint(rows.groupBy(*model.described).agg(*learned).withColumn("terms", model.terms))
-    known = descriptions.where("examples > 0")
-    uses = known.select(F.explode("terms").alias("term"), "examples").groupBy("term").agg(F.sum("examples").alias("n"))
-    vocabulary = [row["term"] for row in uses.orderBy(F.desc("n"), "term").limit(_TERMS).collect()]
-    if not vocabulary:
-        return descriptions.select(*model.described, F.lit(0.0).alias("effect"))
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    regression = LinearRegression(labelCol="deviation", weightCol="examples", regParam=_RIDGE, solver="normal")
-    explained = regression.fit(encoder.transform(known)).transform(encoder.transform(descriptions))
-    return explained.select(*model.described, F.round("prediction", _DIGITS).alias("effect"))
+    examples = F.count("deviation")
+    learned = F.try_divide(exact_sum(F.col("deviation")), examples).alias("target"), examples.alias("weight")
+    described = rows.groupBy(*model.described).agg(*learned)
+    descriptions = checkpoint(described.withColumns({"terms": model.terms, "example": F.monotonically_increasing_id()}))
+    entries = descriptions.withColumn("term", F.explode("terms"))
+    effects = fit_term_effects(entries.where("weight > 0"), _TERM_PRIOR_ROWS)
+    explained = Lookup(effects, ["term"], stored=True).attach(entries, ["example"]).fillna({"effect": 0.0})
+    return explained.groupBy(*model.described).agg(F.round(exact_sum(F.col("effect")), _DIGITS).alias("effect"))
 
 
 def _with_group_effect(rows: DataFrame, row_id: str, group: Sequence[str]) -> DataFrame:

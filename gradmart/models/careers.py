@@ -2,10 +2,12 @@
 
 Employers who ask for a subject, as in "Risk Modeller, Statistics", show which occupations its graduates enter. What is
 learned from those few adverts extends to all adverts of the same occupations, which need not share a word with the
-program.
+program. A large occupation names every subject now and then, so only a significant excess counts as a link.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.analytics.adverts import adverts_with_pay
@@ -20,38 +22,39 @@ from gradmart.session import checkpoint, concurrently
 # A program's pay is estimated as if this many further adverts had named it at the national median.
 _PRIOR_ADVERTS = 5
 
+ERROR_RATE = 0.05
+
 
-def program_career_paths(costs: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per ``subject`` (a program's words) and occupation: the adverts that link them, and their share of the subject's.
+def program_career_paths(costs: DataFrame, postings: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+    """The occupations that ask for each ``subject`` (a program's words) more often than chance explains.
 
-    ``lift`` is that share over the occupation's share of all adverts. Above 1, the occupation asks for the subject
-    more often than others do.
+    ``evidence_adverts`` are the occupation's adverts that name the subject, ``share`` their part of all the
+    ``subject_adverts`` that do, and ``lift`` how many times more they are than expected. A subject that is named but
+    leads nowhere in particular has one row, without an occupation. ``error_rate`` bounds the chance that independent
+    titles and subjects would give any path at all.
     """
-    titles = checkpoint(title_occupations(postings).where("occupation IS NOT NULL"))
-    links = checkpoint(_links(costs, titles))
-    sizes = titles.groupBy("occupation").agg(F.sum("adverts").alias("occupation_adverts"))
-    subjects, occupations = concurrently(
-        costs.sparkSession,
-        lambda: Lookup(links.groupBy("phrase").agg(F.sum("evidence").alias("all_evidence")), ["phrase"]),
-        lambda: Lookup(sizes, ["occupation"]),
-    )
-    paths = occupations.attach(subjects.attach(links, ["occupation"]), ["phrase"])
-    return paths.withColumn("all_adverts", titles.agg(F.sum("adverts")).scalar()).selectExpr(
+    pairs = _tested_pairs(costs, checkpoint(title_occupations(postings).where("occupation IS NOT NULL")), error_rate)
+    paths = pairs.where("is_link").selectExpr(
         "phrase AS subject",
         "occupation",
         "evidence AS evidence_adverts",
         "occupation_adverts",
-        "evidence / all_evidence AS share",
-        "share * all_adverts / occupation_adverts AS lift",
+        "evidence / subject_adverts AS share",
+        "evidence / expected AS lift",
+        "subject_adverts",
     )
+    subjects = pairs.groupBy(F.col("phrase").alias("subject"), "subject_adverts")
+    unlinked = subjects.agg(F.bool_or("is_link").alias("is_linked")).where("NOT is_linked").drop("is_linked")
+    return paths.unionByName(unlinked, allowMissingColumns=True)
 
 
-def match_programs_to_careers(costs: DataFrame, postings: DataFrame) -> DataFrame:
+def match_programs_to_careers(costs: DataFrame, postings: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """Per country, program and level: the careers that it leads to, what they pay there, and the years of payback.
 
-    ``expected_pay`` is the country's median pay times the relative pay of the program's occupations, weighted by the
-    ``evidence_adverts`` that name the program. ``career_adverts`` counts all adverts of those occupations. With no
-    evidence the national median stands in; in a country without paid adverts there is no estimate.
+    Careers are the occupations of ``program_career_paths``. Each weighs as much as its adverts name the program beyond
+    expectation, and the heaviest is the ``main_career``. ``expected_pay`` is the country's median pay times their mean
+    relative pay. ``career_adverts`` counts all adverts of those occupations. A program without careers gets the
+    national median; in a country without paid adverts there is no estimate.
     """
     course = ("country", "program", "level")
     named_offers = priced_offers(costs).where(F.col("program").isNotNull())
@@ -63,15 +66,18 @@ def match_programs_to_careers(costs: DataFrame, postings: DataFrame) -> DataFram
         lambda: Lookup(adverts.selectExpr("country_name AS country", "national_pay").distinct(), ["country"]),
     )
     occupations, links = concurrently(
-        costs.sparkSession, lambda: _premiums(with_occupation(adverts, titles)), lambda: _links(costs, titles)
+        costs.sparkSession,
+        lambda: _premiums(with_occupation(adverts, titles)),
+        lambda: _tested_pairs(costs, titles, error_rate).where("is_link"),
     )
-    by_program = occupations.attach(links, ["phrase"]).groupBy("phrase")
-    careers = by_program.agg(
-        F.min(F.struct(-F.col("evidence"), "occupation"))["occupation"].alias("main_career"),
+    weighted = occupations.attach(links, ["phrase"]).withColumn("weight", F.expr("evidence - expected"))
+    mean_excess = F.expr("sum(weight * (premium - 1)) / sum(weight)")
+    careers = weighted.groupBy("phrase").agg(
+        F.min(F.struct(-F.col("weight"), "occupation"))["occupation"].alias("main_career"),
         F.count("*").alias("careers"),
         F.sum("evidence").alias("evidence_adverts"),
         F.sum("adverts").alias("career_adverts"),
-        F.expr(f"round(sum(evidence * (premium - 1)) / (sum(evidence) + {_PRIOR_ADVERTS}), 6)").alias("excess"),
+        F.round(mean_excess * F.sum("evidence") / (F.sum("evidence") + _PRIOR_ADVERTS), 6).alias("excess"),
     )
     matched = Lookup(careers, ["phrase"]).attach(courses.withColumn("phrase", phrase_of("program")), course)
     counts = ["careers", "evidence_adverts", "career_adverts"]
@@ -92,8 +98,33 @@ def _premiums(adverts: DataFrame) -> Lookup:
     return Lookup(premiums, ["occupation"])
 
 
-def _links(costs: DataFrame, titles: DataFrame) -> DataFrame:
-    """The ``evidence`` for each program's ``phrase`` and ``occupation``: the adverts of one that name the other."""
+def _tested_pairs(costs: DataFrame, titles: DataFrame, error_rate: float) -> DataFrame:
+    """Each program's ``phrase`` and ``occupation`` that occur together, and whether that ``is_link`` or chance.
+
+    ``evidence`` counts the adverts that have both. The test is a likelihood ratio on their two-by-two table, with the
+    error rate divided among all pairs that could have occurred.
+    """
     subjects = costs.select("program").distinct().select(phrase_of("program").alias("phrase"))
     mentions = with_mentioned_phrases(titles, "title", subjects, ["title"])
-    return mentions.groupBy("phrase", "occupation").agg(F.sum("adverts").alias("evidence"))
+    pairs = checkpoint(mentions.groupBy("phrase", "occupation").agg(F.sum("adverts").alias("evidence")))
+    named, sizes, (everything, occupations) = concurrently(
+        costs.sparkSession,
+        lambda: Lookup(pairs.groupBy("phrase").agg(F.sum("evidence").alias("subject_adverts")), ["phrase"]),
+        lambda: Lookup(titles.groupBy("occupation").agg(F.sum("adverts").alias("occupation_adverts")), ["occupation"]),
+        titles.agg(F.sum("adverts"), F.count_distinct("occupation")).first,
+    )
+    both, total = F.col("evidence"), F.lit(everything).cast("double")
+    subject, occupation = F.col("subject_adverts").cast("double"), F.col("occupation_adverts")
+
+    def surprise(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * total / (row * column))).otherwise(0.0)
+
+    log_ratio = (
+        surprise(both, subject, occupation)
+        + surprise(subject - both, subject, total - occupation)
+        + surprise(occupation - both, total - subject, occupation)
+        + surprise(total - subject - occupation + both, total - subject, total - occupation)
+    )
+    expected, needed = subject * occupation / total, math.log(max(named.table.count() * occupations, 1) / error_rate)
+    counted = Lookup.attach_all([named, sizes], pairs, ["phrase", "occupation"])
+    return counted.withColumns({"expected": expected, "is_link": (both > expected) & (log_ratio > needed)})

@@ -1,47 +1,37 @@
 """Predicting an advert's job category from its title."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.analytics.adverts import latest_adverts
 from gradmart.functions.text import words
 from gradmart.models.holdout import TEST, TRAIN, Predictions, advert_split, in_split
 from gradmart.operators.joins import Lookup
-from gradmart.operators.numbering import row_sequence
+from gradmart.operators.ridge import exact_sum
 from gradmart.schemas import UNKNOWN_LABEL
 from gradmart.session import checkpoint
 
-_HASHED_WORDS = 2**14
 
-# Every hash bucket receives this pseudo-count, so it must be small for rare categories not to drown in it.
-_SMOOTHING = 0.05
-
-
-def classify_job_category(postings: DataFrame) -> Predictions:
+def classify_job_category(postings: DataFrame, smoothing: float = 0.05) -> Predictions:
     """Each advert's own ``category`` and a ``predicted_category``, by naive Bayes on the words of its title.
 
-    The report gives the test accuracy beside that of always predicting the commonest category.
+    The model is a table with a row for every word and category seen together, and ``smoothing`` is added to each count.
+    A title chooses among the categories that share a word with it, or else gets the commonest. The report gives the
+    test accuracy beside that of always predicting the commonest category.
     """
     split = advert_split(F.col("category") != UNKNOWN_LABEL).alias("split")
-    title_words = F.array_distinct(words(F.coalesce("title", F.lit("")))).alias("words")
-    adverts = checkpoint(latest_adverts(postings, "title", "category").select("job_id", "category", split, title_words))
-
-    sizes = adverts.where(in_split(TRAIN)).groupBy("category").agg((-F.count("*")).alias("rarity"))
-    numbered = row_sequence(sizes, ["rarity", "category"], "label", start=0)
-    labels = numbered.selectExpr("category", "double(label) AS label")
-    if labels.isEmpty():
-        predicted = adverts.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        encoded = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS).transform(adverts)
-        examples = Lookup(labels, ["category"]).attach(encoded.where(in_split(TRAIN)), ["job_id"])
-        classified = NaiveBayes(smoothing=_SMOOTHING).fit(examples).transform(encoded)
-        names = Lookup(labels.toDF("predicted_category", "prediction"), ["prediction"])
-        predicted = names.attach(classified, ["job_id"])
-
-    rows = checkpoint(predicted.select("job_id", "category", "split", "predicted_category"))
-    commonest = labels.where("label = 0").select("category").scalar()
+    wording = F.array_join(F.array_distinct(words(F.coalesce("title", F.lit("")))), " ").alias("wording")
+    adverts = checkpoint(latest_adverts(postings, "title", "category").select("job_id", "category", split, wording))
+
+    train = adverts.where(in_split(TRAIN))
+    word_count = F.sum(F.regexp_count("wording", F.lit("[^ ]+"))).alias("words")
+    sizes = Lookup(train.groupBy("category").agg(F.count("*").alias("adverts"), word_count), ["category"])
+    largest = sizes.table.orderBy(F.desc("adverts"), "category").first()
+    commonest = F.lit(largest and largest["category"]).cast("string")
+
+    likeliest = Lookup(_likeliest(adverts.select("wording").distinct(), train, sizes, smoothing), ["wording"])
+    predicted = F.coalesce("predicted_category", commonest).alias("predicted_category")
+    rows = checkpoint(likeliest.attach(adverts, ["job_id"]).select("job_id", "category", "split", predicted))
     report = rows.where(in_split(TEST)).withColumn("commonest", commonest).selectExpr(
         "'accuracy' AS metric",
         "count(*) AS test_rows",
@@ -49,3 +39,20 @@ def classify_job_category(postings: DataFrame) -> Predictions:
         "avg(double(category = commonest)) AS baseline_score",
     )
     return Predictions(rows, report)
+
+
+def _likeliest(wordings: DataFrame, train: DataFrame, sizes: Lookup, smoothing: float) -> DataFrame:
+    """The ``predicted_category`` of each ``wording`` that has a known word; ties go to the first by name."""
+    word = F.explode(F.array_remove(F.split("wording", " "), "")).alias("word")
+    counts = train.select("category", word).groupBy("word", "category").count()
+    lifts = F.collect_list(F.struct("category", F.log1p(F.col("count") / smoothing).alias("lift"))).alias("lifts")
+    model = Lookup(counts.groupBy("word").agg(lifts), ["word"])
+
+    known = model.attach(wordings.select("wording", word), ["wording"], "inner")
+    known = known.withColumn("known_words", F.count("*").over(Window.partitionBy("wording")))
+    by_category = known.select("*", F.inline("lifts")).groupBy("wording", "known_words", "category")
+    candidates = sizes.attach(by_category.agg(exact_sum(F.col("lift")).alias("lift")), ["wording"])
+    unseen_word = F.log(smoothing / (F.col("words") + smoothing * max(model.table.count(), 1)))
+    score = F.log("adverts") + F.col("known_words") * unseen_word + F.col("lift")
+    best = F.min(F.struct(-score, "category"))["category"]
+    return candidates.groupBy("wording").agg(best.alias("predicted_category"))

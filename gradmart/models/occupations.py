@@ -1,6 +1,8 @@
 """Occupations: the work behind free-text job titles."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.analytics.adverts import adverts_with_pay, latest_adverts
@@ -17,39 +19,52 @@ from gradmart.session import checkpoint, concurrently
 # Words that open a title with a rank rather than with the work.
 SENIORITY_WORDS = ("intern", "trainee", "graduate", "junior", "jr", "mid", "senior", "sr", "lead", "principal", "chief")
 
-# A role counts as a variant of another only if that other has this many times its adverts.
-_VARIANT_RATIO = 5
+# Words with which employers describe a vacancy rather than its work. A part of a title made only of these is a note.
+VACANCY_WORDS = (
+    "apply", "asap", "contract", "d", "f", "fixed", "freelance", "from", "full", "hiring", "home", "hybrid",
+    "immediate", "job", "m", "month", "months", "needed", "new", "night", "now", "on", "onsite", "part", "permanent",
+    "ref", "remote", "required", "shift", "site", "start", "temporary", "term", "time", "urgent", "urgently", "vacancy",
+    "w", "wanted", "work", "x",
+)
+
+_SENIORITY = rf"\A(?:({'|'.join(SENIORITY_WORDS)})(?: |\z))+"
+_NOTE = rf"\A(?:(?:{'|'.join(VACANCY_WORDS)}|\d+)(?: |\z))*+\z"
+_SEPARATOR = r"""[,;:!()\[\]"|–—]|\s[-/]\s"""
 
-# Shorter roles are one edit from unrelated ones, as "baker" is from "banker".
-_MIN_MISSPELLED_LENGTH = 8
 
-_SENIORITY = rf"\A(?:({'|'.join(SENIORITY_WORDS)}) )+"
-_LEADING_NOTES = r"\A(?:\([^)]*+\)|\[[^\]]*+\]|[^\p{L}\p{N}])*+"
-_TRAILING_NOTES = r"""(?s)(?:[,;:(\["|–—]|\s[-/]\s).*"""
+@dataclass(frozen=True)
+class Grouping:
+    """The evidence that it takes to choose a role and to merge two.
+
+    A part of a title is a known role if it is the whole title in ``min_share_alone`` of the adverts that have it. A
+    role is a variant of another that has ``variant_ratio`` times its adverts and that it contains or misspells. But one
+    with ``attested_adverts`` is never a variant of the words it ends in, as a civil engineer is not just an engineer.
+    Roles under ``min_misspelled_length`` are one edit from unrelated ones, as "baker" is from "banker".
+    """
 
+    min_share_alone: float = 0.05
+    variant_ratio: float = 5.0
+    attested_adverts: int = 2
+    min_misspelled_length: int = 8
 
-def title_occupations(postings: DataFrame) -> DataFrame:
+
+def title_occupations(postings: DataFrame, grouping: Grouping = Grouping()) -> DataFrame:
     """``occupations_of`` the adverts among the postings, each under its latest title."""
-    return occupations_of(latest_adverts(postings, "title"))
+    return occupations_of(latest_adverts(postings, "title"), grouping)
 
 
-def occupations_of(adverts: DataFrame) -> DataFrame:
+def occupations_of(adverts: DataFrame, grouping: Grouping = Grouping()) -> DataFrame:
     """Each distinct ``title`` with its ``occupation``, its ``seniority`` and its number of ``adverts``.
 
-    A title is first reduced to its role, without rank and without notes in brackets or after a separator. A rare role
-    is then taken for a variant of a much commoner one that it contains or misspells, and each family of variants is
-    an occupation, named after its commonest role. A title that names no work has no occupation.
+    A title falls into parts at brackets and separators. Its role is the first part that is a known role, or else the
+    first that is neither a rank nor a note. Each family of variants of a role is an occupation, named after its
+    commonest role. A title that names no work has no occupation.
     """
-    counted = adverts.groupBy("title").agg(F.count("*").alias("adverts"))
-    ranked = counted.where(F.col("title").isNotNull()).withColumn("role", _ranked_role())
-    parts = {
-        "seniority": F.nullif(F.regexp_extract("role", _SENIORITY, 1), F.lit("")),
-        "role": F.nullif(F.regexp_replace("role", _SENIORITY, ""), F.lit("")),
-    }
-    titles = checkpoint(ranked.withColumns(parts))
+    counted = adverts.where(F.col("title").isNotNull()).groupBy("title").agg(F.count("*").alias("adverts"))
+    titles = checkpoint(_with_role(counted, grouping))
     roles = checkpoint(titles.where("role IS NOT NULL").groupBy("role").agg(F.sum("adverts").alias("adverts")))
 
-    links = _variant_links(roles).unionByName(roles.selectExpr("role AS a", "role AS b"))
+    links = _variant_links(roles, grouping).unionByName(roles.selectExpr("role AS a", "role AS b"))
     members = checkpoint(roles.join(connected_components(links).withColumnRenamed("node", "role"), "role"))
     commonest = F.min(F.struct(-F.col("adverts"), "role"))["role"].alias("occupation")
     named = Lookup(members.groupBy("component").agg(commonest), ["component"]).attach(members, ["role"])
@@ -74,12 +89,27 @@ def occupation_pay_by_country(costs: DataFrame, postings: DataFrame) -> DataFram
     )
 
 
-def _ranked_role() -> Column:
-    head = F.regexp_replace(F.regexp_replace("title", _LEADING_NOTES, ""), _TRAILING_NOTES, "")
-    return F.when(F.col("title") != UNKNOWN_NAME, phrase_of(head))
+def _with_role(titles: DataFrame, grouping: Grouping) -> DataFrame:
+    """Add the ``role`` and ``seniority`` that the parts of each title give."""
+    parts = F.transform(F.split(F.nullif("title", F.lit(UNKNOWN_NAME)), _SEPARATOR), lambda part: phrase_of(part))
+    ranks = F.transform("parts", lambda part: F.regexp_extract(part, _SENIORITY, 1))
+    unranked = F.transform("parts", lambda part: F.regexp_replace(part, _SENIORITY, ""))
+    split = titles.withColumn("parts", parts).withColumns(
+        {
+            "seniority": F.get(F.array_remove(ranks, ""), 0),
+            "roles": F.array_distinct(F.filter(unranked, lambda role: ~role.rlike(_NOTE))),
+        }
+    )
+    kept, alone = ["title", "seniority", "adverts"], (F.size("roles") == 1).cast("int").alias("alone")
+    candidates = checkpoint(split.select(*kept, alone, F.posexplode_outer("roles").alias("place", "role")))
+
+    is_unknown = F.sum(F.col("adverts") * F.col("alone")) < grouping.min_share_alone * F.sum("adverts")
+    evidence = Lookup(candidates.groupBy("role").agg(is_unknown.alias("is_unknown")), ["role"])
+    chosen = F.min(F.struct("is_unknown", "place", "role"))["role"].alias("role")
+    return evidence.attach(candidates, ["title"]).groupBy(*kept).agg(chosen)
 
 
-def _variant_links(roles: DataFrame) -> DataFrame:
+def _variant_links(roles: DataFrame, grouping: Grouping) -> DataFrame:
     """One edge from each variant ``a`` to the most specific role ``b`` that it is a variant of.
 
     With a single edge per variant, a title that names two occupations cannot merge them.
@@ -87,10 +117,12 @@ def _variant_links(roles: DataFrame) -> DataFrame:
     contained, misspelled = concurrently(
         roles.sparkSession,
         lambda: with_mentioned_phrases(roles, "role", roles.selectExpr("role AS phrase"), ["role"]),
-        lambda: one_edit_pairs(roles.where(F.length("role") >= _MIN_MISSPELLED_LENGTH), "role"),
+        lambda: one_edit_pairs(roles.where(F.length("role") >= grouping.min_misspelled_length), "role"),
     )
     both_ways = misspelled.selectExpr("stack(2, a, b, b, a) AS (role, phrase)").join(roles, "role")
     candidates = Lookup(roles.toDF("phrase", "common"), ["phrase"]).attach(contained.unionByName(both_ways), ["role"])
-    variants = candidates.where(F.col("common") >= _VARIANT_RATIO * F.col("adverts"))
+    is_attested = F.col("adverts") >= grouping.attested_adverts
+    specializes = is_attested & F.col("role").endswith(F.concat(F.lit(" "), "phrase"))
+    variants = candidates.where((F.col("common") >= grouping.variant_ratio * F.col("adverts")) & ~specializes)
     best = last_row_per_key(variants.withColumn("length", F.length("phrase")), ["role"], ["length", "common", "phrase"])
     return best.selectExpr("role AS a", "phrase AS b")

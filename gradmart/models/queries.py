@@ -1,4 +1,4 @@
-"""The models as queries over a folder of input tables. Those with a test split log how they did on it."""
+"""The models as queries over a folder of input tables. Those with a test split store how they did on it."""
 
 import logging
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.models import amounts, careers, categories, forecast, occupations, segments
 from gradmart.models.holdout import Predictions
+from gradmart.session import shared_folder
 from gradmart.sources.inputs import read_input, read_inputs
+from gradmart.sources.tables import AppendTable, new_load_name
+
+REPORTS_SETTING = "spark.gradmart.models.reportFolder"
 
 _LOG = logging.getLogger(__name__)
 
@@ -58,5 +62,10 @@ def match_programs_to_careers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(model: str, predictions: Predictions) -> DataFrame:
-    _LOG.info("The %s model's %s on %d test rows is %s; the baseline's is %s.", model, *predictions.report.first())
+    """Append the test report to a table named after the model, and return the predictions."""
+    spark = predictions.rows.sparkSession
+    folder = spark.conf.get(REPORTS_SETTING, None) or f"{shared_folder(spark)}/model-reports"
+    reports, load = AppendTable(spark, f"{folder}/{model}", predictions.report.schema.toDDL()), new_load_name()
+    reports.append(predictions.report, load)
+    _LOG.info("The %s model's report, kept in %s: %s", model, reports.path, reports.read([load]).first().asDict())
     return predictions.rows

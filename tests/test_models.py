@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart.models import amounts, careers, categories, forecast, occupations, queries, segments
+from gradmart.operators.ridge import fit_term_effects
 from gradmart.sources.inputs import read_input, read_inputs
 from tests.support import assert_same_rows, day, read_rows, run_sql, sample_folder, table
 
@@ -53,6 +54,48 @@ def test_tuition_with_hardly_anything_to_learn_from(spark, tuitions, expected):
     assert {row.predicted_tuition for row in amounts.estimate_missing_tuition(costs).rows.collect()} == {expected}
 
 
+def spelled(number):
+    """SQL for a made-up word that is different for each number."""
+    return f"translate(string({number}), '0123456789', 'abcdefghij')"
+
+
+def test_tuition_is_learned_for_each_of_many_programs(spark):
+    price = "1000 * exp(pmod(hash(id div 5), 200) / 100) * if(id = 1, 100, 1) AS tuition_usd"
+    rows = spark.range(100_000).selectExpr("id AS row_no", f"{spelled('id div 5')} AS program", price)
+    report = amounts.estimate_missing_tuition(rows.to(table(spark, "education_costs", []).schema)).report.first()
+    assert report.model_score < 0.3 * report.baseline_score and report.implausible_rows == 1
+
+
+def test_pay_and_category_are_learned_for_each_of_many_title_words(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id AS posting_no",
+        "string(id) AS job_id",
+        f"'senior ' || {spelled('id div 10')} AS title",
+        "1000 * exp(pmod(hash(id div 10), 200) / 100) AS salary_min",
+        "string(pmod(hash(id div 10), 12)) AS category",
+    )
+    postings = rows.where("id % 10 IN (1, 2, 3, 4)").to(table(spark, "job_postings", []).schema)
+    report = amounts.impute_missing_salaries(table(spark, "education_costs", []), postings).report.first()
+    assert report.model_score < 0.4 * report.baseline_score
+    assert categories.classify_job_category(postings).report.first().model_score == 1
+
+
+def test_term_effects_solve_the_ridge_equations(spark):
+    draw = np.random.default_rng(0)
+    design, weights, targets = draw.random((60, 8)) < 0.4, draw.integers(1, 5, 60), draw.normal(size=60)
+    entries = [(int(row), int(term), int(weights[row]), float(targets[row])) for row, term in np.argwhere(design)]
+    effects = fit_term_effects(spark.createDataFrame(entries, ["example", "term", "weight", "target"]), 2.0, 1e-4)
+    expected = np.linalg.solve(design.T * weights @ design + 2 * np.eye(8), design.T * weights @ targets)
+    assert [row.effect for row in sorted(effects.collect())] == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_model_query_stores_its_report(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(queries.REPORTS_SETTING, str(tmp_path))
+    queries.classify_job_category(session, awkward_dir)
+    assert spark.read.parquet(str(tmp_path / "category")).first().metric == "accuracy"
+
+
 def test_categories_are_mostly_right(spark, sample_dir):
     predictions = categories.classify_job_category(read_input(spark, sample_dir, "job_postings"))
     hits = [row.category == row.predicted_category for row in predictions.rows.collect() if row.split == "test"]
@@ -137,6 +180,39 @@ def test_titles_of_the_same_work_share_an_occupation(spark):
     assert {row.title: row[1:3] for row in occupations.title_occupations(postings).collect()} == variants | common
 
 
+def test_the_role_may_stand_anywhere_in_a_title(spark):
+    titles = {
+        "Remote - Nurse": ("nurse", None),
+        "Remote - Data Analyst": ("data analyst", None),
+        "URGENT: Welder": ("welder", None),
+        "Senior, Data Analyst": ("data analyst", "senior"),
+        "Leeds | Nurse (Junior)": ("nurse", "junior"),
+        "Baker, Leeds": ("baker", None),
+        "Part Time / Remote": (None, None),
+    }
+    engineers = {"Engineer": 50, "Civil Engineer": 2, "Sound Engineer": 3, "Data Engineer": 10}
+    postings = adverts(spark, *((engineers.get(title, 1), title, 1.0) for title in [*titles, *engineers]))
+    expected = titles | {title: (title.lower(), None) for title in engineers}
+    assert {row.title: row[1:3] for row in occupations.title_occupations(postings).collect()} == expected
+
+
+def test_the_sample_has_thirty_occupations_and_no_subject_leads_to_any(spark):
+    data_dir = sample_folder("sf0.1")
+    assert queries.group_titles_by_occupation(spark, data_dir).select("occupation").dropna().distinct().count() == 30
+    paths = queries.program_career_paths(spark, data_dir).collect()
+    assert len(paths) >= 30 and not any(path.occupation for path in paths)
+
+
+def test_a_real_link_beats_a_larger_occupation_and_chance_is_no_link(spark):
+    nurses = [(20, "Nurse, Nursing"), (10, "Nurse, Law"), (20, "Nurse")]
+    analysts = [(30, "Analyst, Nursing"), (105, "Analyst, Law"), (365, "Analyst")]
+    postings = adverts(spark, *((count, title, 1.0) for count, title in nurses + analysts))
+    price = dict.fromkeys(("duration_years", "tuition_usd", "rent_usd", "visa_fee_usd", "insurance_usd"), 1.0)
+    costs = table(spark, "education_costs", [{**price, "program": name} for name in ("Nursing", "Law")])
+    matched = careers.match_programs_to_careers(costs, postings).select("program", "main_career", "careers")
+    assert_same_rows(matched, [("Nursing", "nurse", 1), ("Law", None, 0)])
+
+
 def test_a_program_gets_the_pay_of_adverts_that_never_name_it(spark):
     postings = adverts(spark, (5, "Actuary, Statistics", None), (4, "Actuary", 300.0), (11, "Clerk", 100.0))
     price = {"duration_years": 1.0, "tuition_usd": 400.0, "rent_usd": 0.0, "visa_fee_usd": 0.0, "insurance_usd": 0.0}
@@ -151,6 +227,6 @@ def test_a_program_gets_the_pay_of_adverts_that_never_name_it(spark):
     ]
     columns = ("program", "main_career", "career_adverts", "expected_pay", "payback_years")
     assert_same_rows(matched.select(*columns), expected)
-    assert_same_rows(careers.program_career_paths(costs, postings), [("statistics", "actuary", 5, 9, 1.0, 20 / 9)])
+    assert_same_rows(careers.program_career_paths(costs, postings), [("statistics", "actuary", 5, 9, 1.0, 20 / 9, 5)])
     pay = [("actuary", "UK", 300.0, 3.0, 4), ("clerk", "UK", 100.0, 1.0, 11)]
     assert_same_rows(occupations.occupation_pay_by_country(costs, postings), pay)
