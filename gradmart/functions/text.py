@@ -21,7 +21,7 @@ def decimal_number(text: Column) -> Column:
 
 def spaced_words(text: Column | str, digits: bool = False) -> Column:
     """The lower-cased runs of Unicode letters, or of letters and digits, joined by single spaces."""
-    pattern = r"[\p{L}\p{N}]+" if digits else r"\p{L}+"
+    pattern = r"[\p{L}\p{Nd}]+" if digits else r"\p{L}+"
     return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), " "))
 
 
