@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradmart.functions.addresses import KEYWORD
 from gradmart.ingest.worklists import DEFAULT_SEED, MAX_PAGES
-from gradmart.maintenance import companies, merges
+from gradmart.maintenance import companies, company_repair, merges, replay
 from gradmart.plans import database_staging, live_search, raw_zone, staging, warehouse_build
 from gradmart.session import build_session
 from gradmart.sources.countries import country_lookup
 from gradmart.sources.database import Database
+from gradmart.sources.delimited import CSV_PATTERNS
 from gradmart.sources.search import HttpTransport, RecordedTransport, Transport, read_secrets
 from gradmart.streaming import deliveries, postings, responses
 from gradmart.warehouse.conformed import ConformedWarehouse
@@ -42,6 +43,8 @@ _STREAMS = (
 
 _MERGES = (companies.merge_company_dimension, merges.merge_landed_postings, merges.upsert_education_costs)
 
+_REPAIRS = (company_repair.repair_company_keys, replay.replay_rejected_postings)
+
 _Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
@@ -75,6 +78,7 @@ def _build_warehouse(spark: SparkSession, options: argparse.Namespace) -> DataFr
         options.exports,
         _transport(spark, options),
         options.target,
+        patterns=options.pattern or CSV_PATTERNS,
         mapping=_mapping(spark, options),
         load=options.load,
         crawl_folder=options.crawl,
@@ -116,6 +120,12 @@ def _stage_costs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return staging.stage_education_costs(spark, options.uploads, options.staging, options.load)
 
 
+def _load_costs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Append one cost export, or those in a folder, to a table, and list every file as loaded or skipped."""
+    patterns = options.pattern or CSV_PATTERNS
+    return staging.load_cost_exports(spark, options.exports, options.target, patterns, options.load)
+
+
 def _ingest_raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land the first result page of every staged city."""
     costs, mapping, transport = _staged(spark, options), _mapping(spark, options), _transport(spark, options)
@@ -156,6 +166,7 @@ def _transport(spark: SparkSession, options: argparse.Namespace) -> Transport:
         options.pages_per_second,
         options.connections,
         options.timeout,
+        requests_per_slice=options.requests_per_slice,
     )
 
 
@@ -182,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     copy = _command(commands, "copy-to-database", _copy_to_database, "warehouse", "load", "jdbc_url")
     fetch = _command(commands, "fetch-postings", _fetch_postings, "staging", "crawl")
     stage = _command(commands, "stage-costs", _stage_costs, "uploads", "staging")
+    load_costs = _command(commands, "load-costs", _load_costs, "exports", "target")
     ingest = _command(commands, "ingest-raw", _ingest_raw, "staging", "landing")
     refresh = _command(commands, "refresh-raw", _refresh_raw, "uploads", "staging", "landing")
     stage_raw = _command(commands, "stage-raw", _stage_raw, "landing", "target")
@@ -195,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--max-pages", type=int, default=MAX_PAGES, help="pages per location at most")
         command.add_argument("--keyword", default=KEYWORD, help="what to search for")
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the order of locations")
-    for command in (build, stage, load_raw):
+    for command in (build, load_costs):
+        command.add_argument("--pattern", action="append", help="names to read from a folder, such as 'costs-*.csv'")
+    for command in (build, stage, load_costs, load_raw):
         command.add_argument("--load", help="name of this load; giving it again finishes the load without repeating it")
     for command in (copy, fetch, stage, ingest):
         command.add_argument("--properties", help="JSON file of JDBC properties such as user and password")
@@ -208,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
         "query": ("Run a named query over a folder of input tables.", named_queries().values()),
         "stream": ("Process what has arrived in an inbox since the last run.", _STREAMS),
         "merge": ("Merge new rows into a stored table.", _MERGES),
+        "repair": ("Mend what earlier loads left in stored tables.", _REPAIRS),
     }
     for family, (summary, functions) in families.items():
         choices = commands.add_parser(family, help=summary).add_subparsers(required=True, metavar="NAME")
@@ -237,3 +252,6 @@ def _add_search_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--pages-per-second", type=float, default=HttpTransport.pages_per_second)
     command.add_argument("--connections", type=int, default=HttpTransport.connections)
     command.add_argument("--timeout", type=float, default=HttpTransport.timeout_seconds, help="seconds per request")
+    command.add_argument(
+        "--requests-per-slice", type=int, default=HttpTransport.requests_per_slice, help="how many a stop may lose"
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradmart.maintenance import companies, history, merges, repair, restatement
+from gradmart.maintenance import companies, history, merges, repair, replay, restatement
 from gradmart.session import scratch_folder
 from gradmart.sources.inputs import read_input, read_inputs
 from gradmart.sources.tables import write_new_table
@@ -27,6 +27,14 @@ def upsert_education_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.upsert_education_costs(costs, uploads, scratch_folder(spark, "offers"))
 
 
+def replay_rejected_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the job fact, then add the uploads' territories and show which quarantined postings that recovers."""
+    costs, postings, uploads = read_inputs(spark, data_dir, "education_costs", "job_postings", "cost_uploads")
+    folder = scratch_folder(spark, "job-mart")
+    replay.JobMart(spark, folder).build(costs, postings)
+    return replay.replay_rejected_postings(uploads, folder)
+
+
 def deduplicate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table with only the first copy of each repeated row."""
     cleaned = repair.deduplicate_staging(read_input(spark, data_dir, "education_costs"))

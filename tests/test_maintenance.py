@@ -1,9 +1,14 @@
 """Running the maintenance jobs more than once on the same table."""
 
+import pytest
+
 from gradmart.maintenance.companies import merge_company_dimension
+from gradmart.maintenance.company_repair import CompanyTables, repair_company_keys
 from gradmart.maintenance.current import CurrentPostings
 from gradmart.maintenance.merges import merge_landed_postings, upsert_education_costs
+from gradmart.maintenance.replay import JobMart, replay_rejected_postings
 from gradmart.maintenance.restatement import restate_salaries, salary_table
+from gradmart.sources.tables import SnapshotTable
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
 from tests.support import HEADER, assert_same_rows, day, results, table
 
@@ -63,3 +68,52 @@ def test_restating_rewrites_only_countries_with_a_new_rate(spark, tmp_path):
     assert before & after == {path for path in before if "USA" in path} != set()
     assert_same_rows(restate_salaries(salaries, costs), [("UK", 4.0, 4.0, 1, 0, 25.0, 25.0), untouched])
     assert set(salaries.read().inputFiles()) == after
+
+
+def run_until_it_replaces(name, job):
+    """Run a job that is cut off just before it would replace the table in the folder of this name."""
+    replace = SnapshotTable.replace
+
+    def replace_or_stop(snapshots, rows):
+        if snapshots.versions.path.endswith(name):
+            raise ConnectionError
+        replace(snapshots, rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SnapshotTable, "replace", replace_or_stop)
+        job()
+
+
+def test_a_stopped_company_repair_leaves_no_orphans_and_is_finished_once(spark, tmp_path):
+    paths = str(tmp_path / "dimension"), str(tmp_path / "fact")
+    tables = CompanyTables(spark, *paths)
+    members = [(" ACME  Co", 2), ("acme co", 7), ("Élan", 3), ("élan", 4), ("", 5), (" ", 6)]
+    tables.dimension.replace(spark.createDataFrame(members, tables.dimension.versions.schema))
+    tables.fact.replace(spark.createDataFrame([(7,), (7,), (2,), (4,)], ["company"]).to(tables.fact.versions.schema))
+
+    run_until_it_replaces("dimension", lambda: repair_company_keys(spark, *paths))
+    assert_same_rows(tables.dimension.read(), members)
+    repair_company_keys(spark, *paths)
+    assert_same_rows(tables.replaced.read(), [(7, 2), (6, 5)])
+
+    version = tables.fact.version()
+    expected = [(2, " ACME  Co", 2, 3, 3), (3, "Élan", 3, 0, 0), (4, "élan", 4, 1, 1), (5, "", 5, 0, 0)]
+    assert_same_rows(repair_company_keys(spark, *paths), expected)
+    assert tables.fact.version() == version
+
+
+def test_a_stopped_replay_recovers_each_posting_once(spark, tmp_path):
+    costs = table(spark, "education_costs", [{"country": "UK", "city": "York", "exchange_rate": 2.0}])
+    found = [("York", "A"), ("Bath", "B"), ("Bath", None), ("Hull", "A"), (None, "A")]
+    postings = [{"city_name": city, "company": company, "salary_min": 10.0} for city, company in found]
+    mart = JobMart(spark, str(tmp_path))
+    mart.build(costs, table(spark, "job_postings", postings))
+    places = [("York", ""), ("Bath", 1), ("York", 5), ("", 1), ("Bath", 2)]
+    texts = [HEADER + "".join(f"\nUK,{city},U,P,L,1,1,{index},1,1,1,5" for city, index in places), f"{HEADER}\nUK,Hull"]
+    uploads = table(spark, "cost_uploads", [{"csv_text": text} for text in texts])
+
+    run_until_it_replaces("quarantine", lambda: replay_rejected_postings(uploads, str(tmp_path)))
+    recovered = [(2, "recovered", 2, 2, 1, 5), (2, "recovered", 5, 2, 1, 5), (5, "recovered", 4, 1, 1, 5)]
+    waiting = [(number, "waiting", None, None, None, None) for number in (3, 4)]
+    assert_same_rows(replay_rejected_postings(uploads, str(tmp_path)), recovered + waiting)
+    assert sorted(row.location for row in mart.fact.read().collect()) == [1, 2, 4, 5]
