@@ -56,4 +56,5 @@ INPUT_SCHEMAS = {
     ),
     "landed_documents": "document_id bigint, file_name string, landed_at timestamp_ntz, body string",
     "loaded_companies": "companies_id bigint, company_name string",
+    "exchange_rates": "quote_id bigint, currency_code string, rate_date date, units_per_usd double",
 }

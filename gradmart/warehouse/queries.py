@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gradmart.session import concurrently, scratch_folder
 from gradmart.sources.inputs import read_input, read_inputs
 from gradmart.sources.tables import AppendTable, new_load_name
-from gradmart.warehouse import dimensions, facts, integrity, salaries
+from gradmart.warehouse import daily_rates, dimensions, facts, integrity, salaries
 from gradmart.warehouse.star import Warehouse, build_star
 
 
@@ -20,6 +20,11 @@ def normalize_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return converted.select("posting_no", "exchange_rate", "salary_min_usd", "salary_max_usd", "salary_mean_usd")
 
 
+def salaries_at_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salary's midpoint in dollars, at the rate quoted for its own currency as of its posting day."""
+    return daily_rates.salaries_at_daily_rates(*read_inputs(spark, data_dir, "job_postings", "exchange_rates"))
+
+
 def dim_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The territory dimension: every place and living-cost value, with mean posting coordinates."""
     return dimensions.dim_territory(*read_inputs(spark, data_dir, "education_costs", "job_postings"))

@@ -27,6 +27,26 @@ def converted(postings: str, rates: str = FIRST_RATES, by: str = "country_name")
 
 CONVERTED_POSTINGS = converted("SELECT * FROM job_postings")
 
+_DAILY_RATES = f"""
+    SELECT posting_no, posted.currency, day, if(day - quoted_on <= 14, quoted_on, NULL) AS rate_date,
+           if(posted.currency = 'USD', 1e0, if(day - quoted_on <= 14, units, NULL)) AS rate, rate AS daily_rate
+    FROM (SELECT posting_no, upper(trim(salary_currency, ' ')) AS currency,
+                 coalesce({POSTING_DATE}, fetched_at::DATE) AS day
+          FROM job_postings) posted
+    ASOF LEFT JOIN (
+        SELECT upper(trim(currency_code, ' ')) AS currency, rate_date AS quoted_on,
+               arg_max(units_per_usd, quote_id) AS units
+        FROM exchange_rates WHERE units_per_usd > 0 AND rate_date IS NOT NULL GROUP BY ALL
+    ) quotes ON posted.currency = quotes.currency AND day >= quoted_on
+"""
+
+SALARIES_AT_DAILY_RATES = f"""
+    SELECT posting_no, currency, day, rate_date, daily_rate AS exchange_rate,
+           if(daily_rate IS NULL, NULL, salary_mean_usd) AS salary_mean_usd
+    FROM ({converted("SELECT * FROM job_postings", _DAILY_RATES, "posting_no")})
+    WHERE salary_min > 0 OR salary_max > 0
+"""
+
 NORMALIZE_SALARIES = f"""
     SELECT posting_no, exchange_rate, salary_min_usd, salary_max_usd, salary_mean_usd FROM ({CONVERTED_POSTINGS})
 """

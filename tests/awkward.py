@@ -48,6 +48,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "search_pages": _numbered(draw, "response_id", [_response(draw) for _ in range(400)]),
         "landed_documents": documents + documents[:10],
         "loaded_companies": _numbered(draw, "companies_id", [{"company_name": name} for name in ("Tiny", "Tiny", "X")]),
+        "exchange_rates": _numbered(draw, "quote_id", [_quote(draw) for _ in range(80)]),
     }
 
 
@@ -56,6 +57,14 @@ def _numbered(draw: random.Random, column: str, rows: list[dict]) -> list[dict]:
     return draw.sample([{**row, column: number} for number, row in zip(ids, rows)], len(rows))
 
 
+def _quote(draw: random.Random) -> dict:
+    return {
+        "currency_code": draw.choice(["AAA", "AAA", " aaa", "USD", None]),
+        "rate_date": draw.choice([day(number).date() for number in (-1, 0, 4, 19, 60)] + [None]),
+        "units_per_usd": draw.choice([0.8, 3.0, 7.5, 0.0, -1.0, None]),
+    }
+
+
 def _first_rates(draw: random.Random) -> list[dict]:
     rates = {"Aland": 0.8, "Bland": None, "Cland": 0.0, "Dland": -2.0}
     return [{**_cost(draw), "country": country, "exchange_rate": rate} for country, rate in rates.items()]

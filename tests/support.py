@@ -22,6 +22,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _REQUIRED = {"fetched_at": MONDAY, "landed_at": MONDAY, "uploaded_at": MONDAY, "country_name": "UK", "file_path": "f"}
