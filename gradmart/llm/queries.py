@@ -11,6 +11,7 @@ from gradmart.llm.language_profiles import fit_language_profiles
 from gradmart.llm.licence_scan import default_catalog, scan_licences
 from gradmart.llm.mixing import Mix, plan_mix, repeating_weights
 from gradmart.llm.near_duplicates import BitMinHash, near_duplicate_groups
+from gradmart.llm.order_minhash import fingerprint_documents
 from gradmart.llm.packing import pack_documents
 from gradmart.llm.quality import assess_quality, fit_line_model
 from gradmart.llm.recompression import remove_repeated_passages
@@ -30,6 +31,11 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's order-sensitive fingerprint."""
+    return fingerprint_documents(read_table(spark, data_dir))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model that was trained without a seventh of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
