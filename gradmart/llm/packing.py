@@ -44,7 +44,8 @@ def pack_documents(
     own text counts as unrelated to it. Equal scores go to the smaller id.
     """
     encoder = Encoder(documents.sparkSession, tokenizer_file)
-    shards = _lexical_shards(documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), shard_bytes)
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    shards = _lexical_shards(texts, shard_bytes)
     statistics = shards.count(lambda shard: Postings(shard["text"]).tallies())
     return shards.apply(lambda shard, totals: _pack(shard, totals, encoder, end_id, window), _PIECES, statistics)
 

@@ -6,20 +6,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gradmart.llm.words import Texts, bounds_of, byte_strings, utf8_bytes
+from gradmart.llm.words import Texts, bounds_of, byte_strings, raw_bytes, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of this many short words. Others are encoded again when they recur in a later call.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 24
-_WORDS_PER_CALL = 500
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+_WORDS_PER_RUN = 500
 
 # The UTF-8 forms of all white space beyond ASCII begin with one of these bytes.
 _MAY_BEGIN_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+_BEGINS_WORD = np.array([byte > 0x20 and byte not in _MAY_BEGIN_SPACE for byte in range(256)])
 
 
 class Encoder:
@@ -37,46 +40,42 @@ class Encoder:
         if settings["normalizer"] or not by_word or splitter["add_prefix_space"]:
             raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer that leaves its text unchanged.")
         # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "known": {}})
+        self._shared = spark.sparkContext.broadcast({"definition": definition, "known": _KNOWN.empty_table()})
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that bound the texts among them. A null text has none."""
         data, text_offsets = utf8_bytes(texts)
-        spaces = np.flatnonzero((data[:-1] == 0x20) & (data[1:] > 0x20))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~np.isin(data[spaces + 1], _MAY_BEGIN_SPACE)]] = is_cut[text_offsets] = True
+        is_cut = _word_starts(data)
+        is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_words(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, offsets = utf8_bytes(encoded.take(words.indices))
+        ids, offsets = raw_bytes(self._encode_distinct(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), offsets[cuts.searchsorted(text_offsets)] // ID_TYPE.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes, from memory where possible."""
         known = self._shared.value["known"]
-        found = list(map(known.get, words))
-        # Only a word that begins like a cut can follow another in one call without merging with it.
-        chained, alone = [], []
-        for word in (word for word, ids in zip(words, found) if ids is None):
-            follows = len(word) > 1 and word[0] == 0x20 and word[1] > 0x20 and word[1] not in _MAY_BEGIN_SPACE
-            (chained if follows else alone).append(word)
-        calls = [chained[at : at + _WORDS_PER_CALL] for at in range(0, len(chained), _WORDS_PER_CALL)]
-        new = {word: ids for call in calls + [[word] for word in alone] for word, ids in zip(call, self._call(call))}
-        short = (entry for entry in new.items() if len(entry[0]) <= _REMEMBERED_BYTES)
-        known.update(itertools.islice(short, _REMEMBERED_WORDS - len(known)))
-        return [ids or new[word] for word, ids in zip(words, found)]
-
-    def _call(self, words: list[bytes]) -> list[bytes]:
-        """Encode words as one text, and part the ids again by the number of bytes that each stands for."""
+        places = pc.index_in(known["word"], words)
+        recalled = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(recalled, minlength=len(words)) == 0)
+        new = pa.table([words.take(missing), self._encode_new(words.take(missing))], schema=_KNOWN)
+        if len(known) < _REMEMBERED_WORDS:
+            short = new.filter(pc.less_equal(pc.binary_length(new["word"]), _REMEMBERED_BYTES))
+            self._shared.value["known"] = pa.concat_tables([known, short])
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
+        return ids.take(np.argsort(np.append(recalled, missing)))
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Encode runs of words as texts, and part the ids again by the number of bytes that each stands for."""
         tokenizer, token_bytes = self._tokenizer()
-        text = b"".join(words).decode(errors="replace")
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-        packed = ids.tobytes()
-        if len(words) == 1:
-            return [packed]
-        if "�" in text:
-            words = [word.decode(errors="replace").encode() for word in words]
-        cuts = bounds_of(token_bytes[ids]).searchsorted(bounds_of(list(map(len, words)))) * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in itertools.pairwise(cuts.tolist())]
+        data, offsets = raw_bytes(words)
+        # Only a word that begins like a cut can follow another without merging with it.
+        follows = np.append(_word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1), False)
+        follows[::_WORDS_PER_RUN] = False
+        runs = byte_strings(data, offsets[~follows]).cast(pa.large_string()).to_pylist()
+        encoded = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), ID_TYPE)
+        return byte_strings(ids.view(np.uint8), bounds_of(token_bytes[ids]).searchsorted(offsets) * ID_TYPE.itemsize)
 
     def _tokenizer(self) -> tuple[Tokenizer, np.ndarray]:
         shared = self._shared.value
@@ -88,3 +87,11 @@ class Encoder:
             tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
             shared["loaded"] = tokenizer, np.array([len(token or "") for token in tokens])
         return shared["loaded"]
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end, whether a space is there with something other than white space after it."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    starts[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    return starts

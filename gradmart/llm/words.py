@@ -65,10 +65,13 @@ def utf8_bytes(texts: Texts, ending: bytes = b"") -> tuple[np.ndarray, np.ndarra
     """The bytes of all texts, each followed by ``ending``, and the offsets that bound the texts."""
     nothing, ending = (pa.scalar(value, pa.large_binary()) for value in (b"", ending))
     ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()).fill_null(nothing), nothing, ending)
-    if isinstance(ended, pa.ChunkedArray):
-        ended = ended.combine_chunks()
-    _, offsets, data = ended.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(ended) + 1)
+    return raw_bytes(ended.combine_chunks() if isinstance(ended, pa.ChunkedArray) else ended)
+
+
+def raw_bytes(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of a whole array without nulls, without a copy."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1)
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
