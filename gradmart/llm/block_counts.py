@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.llm.words import bounds_of
+from gradmart.session import shuffle_partitions
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -26,7 +27,7 @@ BLOCK_BYTES = 4 * 2**20
 ROW_BYTES = 32
 
 _BLOCKS_PER_SHARD = 2
-_ANSWERS = "block long, kind long, shard long, counts binary"
+_ANSWERS = "block int, kind int, shard int, counts binary"
 
 
 class Tally(NamedTuple):
@@ -53,8 +54,8 @@ class Blocks(NamedTuple):
 
     @classmethod
     def numbered(cls, rows: DataFrame, count: int) -> "Blocks":
-        """Rows that already name one of ``count`` blocks each."""
-        return cls(rows.repartition("block"), count // _BLOCKS_PER_SHARD + 1)
+        """Rows that already have a block number below ``count``."""
+        return cls(_dealt_in_turn(rows, "block"), count // _BLOCKS_PER_SHARD + 1)
 
     @classmethod
     def at_random(cls, documents: DataFrame, block_bytes: int) -> "Blocks":
@@ -62,7 +63,7 @@ class Blocks(NamedTuple):
         text_bytes, rows = documents.agg(F.sum(F.octet_length("text")), F.count("*")).first()
         needed = math.ceil(((text_bytes or 0) + ROW_BYTES * rows) / block_bytes)
         count = max(needed, 2 * documents.sparkSession.sparkContext.defaultParallelism)
-        block = F.coalesce(F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)), F.lit(0))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls.numbered(documents.withColumn("block", block), count)
 
     def count(self, tallies: Callable[..., Tallies], given: DataFrame | None = None) -> DataFrame:
@@ -78,14 +79,14 @@ class Blocks(NamedTuple):
             return pa.concat_tables(_requests(block, kind, tally, shards) for kind, tally in by_kind)
 
         asked = self.apply(requests, f"{_ANSWERS}, labels binary", given)
-        return asked.groupBy("kind", "shard").applyInArrow(_answers, _ANSWERS)
+        return _dealt_in_turn(asked, "shard").groupBy("kind", "shard").applyInArrow(_answers, _ANSWERS)
 
     def apply(self, work: Callable[..., pa.Table], schema: str, given: DataFrame | None = None) -> DataFrame:
         """Call ``work`` with each block's documents, always in the same order, and the totals of ``given`` answers."""
         blocks = self.rows.groupBy("block")
         if given is None:
             return blocks.applyInArrow(lambda documents: work(_in_order(documents)), schema)
-        return blocks.cogroup(given.groupBy("block")).applyInArrow(
+        return blocks.cogroup(_dealt_in_turn(given, "block").groupBy("block")).applyInArrow(
             lambda documents, answers: work(_in_order(documents), Totals(answers)), schema
         )
 
@@ -102,21 +103,29 @@ class Totals:
         return np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64)
 
 
+def _dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
+    # A task gets only a few blocks or shards, so dealing them by hash would give some tasks several times their share.
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
+
+
 def _in_order(documents: pa.Table) -> pa.Table:
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _requests(block: int, kind: int, tally: Tally | np.ndarray, shards: int) -> pa.Table:
     if isinstance(tally, np.ndarray):
-        note = {"counts": _pack(tally, bounds_of([len(tally)])), "labels": pa.nulls(1, pa.binary())}
-        return pa.table({"block": [block], "kind": [kind], "shard": [block], **note})
+        return _addressed(block, kind, np.array([block]), _pack(tally, bounds_of([len(tally)])), pa.nulls(1, "binary"))
     asked, sizes = np.unique(((tally.keys >> 32) * shards) >> 32, return_counts=True)
     bounds = bounds_of(sizes)
     labels = tally.keys if tally.labels is None else tally.labels
     gaps = np.diff(labels, prepend=np.uint64(0))
     gaps[bounds[:-1]] = labels[bounds[:-1]]
-    address = {"block": np.full(len(asked), block), "kind": np.full(len(asked), kind), "shard": asked.astype(np.int64)}
-    return pa.table({**address, "counts": _pack(tally.counts, bounds), "labels": _pack(gaps, bounds)})
+    return _addressed(block, kind, asked, _pack(tally.counts, bounds), _pack(gaps, bounds))
+
+
+def _addressed(block: int, kind: int, shards: np.ndarray, counts: pa.Array, labels: pa.Array) -> pa.Table:
+    address = np.array(np.broadcast_arrays(block, kind, shards), np.int32)
+    return pa.table([*address, counts, labels], ["block", "kind", "shard", "counts", "labels"])
 
 
 def _answers(requests: pa.Table) -> pa.Table:

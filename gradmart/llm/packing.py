@@ -12,12 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.llm.block_counts import BLOCK_BYTES, ROW_BYTES, Blocks, Tally, Totals
-from gradmart.llm.expressions import text_or_empty
+from gradmart.llm.expressions import constant_array, text_or_empty
 from gradmart.llm.storage import stored
 from gradmart.llm.tokenizing import ID_TYPE, Encoder
 from gradmart.llm.words import Texts, bounds_of, byte_strings, mix, owners, split_words, text_slices
@@ -101,26 +100,23 @@ class Bm25Index:
 
 
 def _lexical_shards(texts: DataFrame, shard_bytes: int) -> Blocks:
-    """Sort by vocabulary, and start a new shard after every ``shard_bytes``.
+    """Sort by vocabulary, and start a new shard after every ``shard_bytes``."""
 
-    A shard is named by its partition and byte offset. It has fewer sequences than bytes, so counting on from its name
-    gives sequence ids that no other shard uses.
-    """
-
-    def name_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = position = TaskContext.get().partitionId() << 40
+    def number_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        position = 0
         for batch in batches:
-            names = []
-            for size in pc.binary_length(batch["text"]).to_pylist():
-                shard = position if position - shard >= shard_bytes else shard
-                names.append(shard)
-                position += size + ROW_BYTES
-            yield batch.append_column("block", pa.array(names, pa.int64()))
+            starts = position + bounds_of(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
+            position = starts[-1]
+            yield batch.append_column("block", pa.array(starts[:-1] // shard_bytes, pa.int32()))
 
     keyed = texts.withColumn("key", F.arrow_udf(_vocabulary_keys, "long")("text"))
     ordered = keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", "text").drop("key")
-    shards = stored(ordered.mapInArrow(name_shards, "doc_id long, text string, block long"))
-    return Blocks.numbered(shards, shards.select("block").distinct().count())
+    numbered = ordered.mapInArrow(number_within_task, "doc_id long, text string, block int")
+    shards = stored(numbered.withColumn("task", F.spark_partition_id()))
+    counts = dict(shards.groupBy("task").agg(F.max("block") + 1).collect())
+    firsts = bounds_of([counts.get(task, 0) for task in range(max(counts, default=0) + 1)]).tolist()
+    block = F.get(constant_array(firsts, "int"), F.col("task")) + F.col("block")
+    return Blocks.numbered(shards.select("doc_id", "text", block.alias("block")), firsts[-1])
 
 
 def _vocabulary_keys(texts: pa.Array) -> pa.Array:
@@ -158,7 +154,7 @@ def _pack(shard: pa.Table, totals: Totals, encoder: Encoder, end_id: int, window
             "start": start,
             "length": np.diff(cuts),
             "doc_tokens": sizes[document],
-            "sequence_id": shard["block"][0].as_py() + cuts[:-1] // window,
+            "sequence_id": (shard["block"][0].as_py() << 32) + cuts[:-1] // window,
             "offset": offset,
             "relevance": pa.array(relevance[turn], mask=offset == 0),
             "ids": piece_ids.cast(pa.binary()),

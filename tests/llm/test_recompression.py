@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from gradmart.llm import queries, sql
 from gradmart.llm.recompression import Symbols, recompress, remove_repeated_passages, window_anchors
 from gradmart.llm.words import split_words
+from tests.cluster import physical_plan
 from tests.llm.corpus import documents, numbered, odd_rows, prose, run_sql, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -66,5 +67,12 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     assert_same_rows(queries.repeated_passages(spark, sample_dir), run_sql(sql.REPEATED_PASSAGES, sample_dir))
 
 
+def test_texts_are_shuffled_once_for_all_three_passes(spark, sample_dir):
+    result = queries.repeated_passages(spark, sample_dir)
+    result.collect()
+    plan = physical_plan(result).split("== Initial Plan ==")[0]
+    assert (plan.count("FileScan"), plan.count("ReusedExchange"), plan.count("hashpartitioning")) == (1, 2, 0)
+
+
 def test_no_rows(empty):
     assert remove_repeated_passages(empty).collect() == []
