@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from gradmart.llm.expressions import word_count
 from gradmart.operators.joins import Lookup
 from gradmart.operators.numbering import row_sequence
-from gradmart.operators.running import running, sum_so_far
-from gradmart.operators.skew import find_hot_keys
+from gradmart.operators.running import running_in_slices, sum_so_far
 from gradmart.session import checkpoint
 
 # Takes one row per ``source`` and adds its ``weight``.
@@ -81,8 +80,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     targets = Lookup(_with_targets(checkpoint(mix.weights(sources)), mix), ["source"])
 
     ranked = _with_pareto_ranks(targets.attach(sized, ["row"]), mix.seed)
-    order, hot = ["rank", "doc_id", "content", "row"], find_hot_keys(sized, ["source"])
-    summed = running(ranked, ["source"], order, hot, words_so_far=sum_so_far(F.col("size")))
+    order = ["rank", "doc_id", "content", "row"]
+    summed = running_in_slices(ranked, ["source"], order, words_so_far=sum_so_far(F.col("size")))
     sampled = F.col("words_so_far") - F.col("size") / 2 < F.col("sample_words")
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled.cast("long")).otherwise(0)
     kept = ["doc_id", "source", "content", "size", "source_size", "target", "inclusion"]
