@@ -7,7 +7,7 @@ from gradmart.functions.addresses import landed_location
 from gradmart.functions.documents import accept_repeated_keys
 from gradmart.ingest.flatten import flatten_postings, results_of
 from gradmart.operators.joins import Lookup
-from gradmart.operators.numbering import row_sequence
+from gradmart.operators.numbering import measured_row_sequence
 from gradmart.sources.countries import join_countries
 
 
@@ -30,7 +30,8 @@ def count_deliveries(documents: DataFrame) -> DataFrame:
 def numbered_documents(documents: DataFrame, ids: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Each document among ``ids``, rows of ``count_deliveries``, once, numbered by id in column ``name``."""
     # Only the ids are sorted; the bodies join them afterwards.
-    numbers = Lookup(row_sequence(ids, ["document_id"], name, start), ["document_id"], stored=True)
+    numbered, size = measured_row_sequence(ids, ["document_id"], name, start)
+    numbers = Lookup(numbered, ["document_id"], stored=True, size=size)
     if not numbers.is_small:
         return numbers.attach(distinct_documents(documents), [], "inner").drop("deliveries")
     return _once_each(numbers.attach(documents, [], "inner"))

@@ -12,7 +12,7 @@ from gradmart.ingest.worklists import MAX_PAGES, request_urls, supported_locatio
 from gradmart.operators.joins import Lookup
 from gradmart.operators.picking import last_row_per_key
 from gradmart.schemas import AS_POSTING_PLACE
-from gradmart.session import checkpoint, measured
+from gradmart.session import measured
 from gradmart.sources import folders
 from gradmart.sources.search import REQUEST_KEY, Transport, in_slices
 from gradmart.sources.tables import AppendTable, new_load_name
@@ -62,13 +62,13 @@ def fetch_paginated(
     """
     responses = _responses_to(keyword, locations.sparkSession, crawl_folder)
     is_resumed = bool(responses.loads())
-    searched = locations.where(F.col("city_name").isNotNull())
+    searched = Lookup(locations.where(F.col("city_name").isNotNull()), _LOCATION)
     url = search_url(transport.service_url, F.col("country_code"), F.col("city_name"), F.col("page"), keyword)
 
     def answers_to(page: int) -> DataFrame:
         return responses.read([load for load in responses.loads() if load.split("-")[1] == str(page)])
 
-    due = searched.select(*_LOCATION).distinct()
+    due = searched.table.select(*_LOCATION).distinct()
     for page in range(1, max_pages + 1):
         pending = due.join(answers_to(page), _LOCATION, "left_anti") if is_resumed else due
         good_pages = 0
@@ -80,17 +80,16 @@ def fetch_paginated(
         if not (good_pages or is_resumed):
             break
         due = answers_to(page).where(F.col("outcome") == OK).select(*_LOCATION)
-        due = due.join(searched, _LOCATION, "left_semi") if is_resumed else due
+        due = searched.attach(due, [], "left_semi") if is_resumed else due
 
     # The other columns are those of this run's locations, whichever run fetched the page.
-    wanted = responses.read().where(F.col("page") <= max_pages)
-    found = Lookup(searched, _LOCATION).attach(wanted, [], "inner")
+    found = searched.attach(responses.read().where(F.col("page") <= max_pages), [], "inner")
     return found.select(*locations.columns, *responses.schema.names[len(_LOCATION) :])
 
 
 def crawl_study_cities(costs: DataFrame, mapping: DataFrame, transport: Transport, crawl_folder: str) -> DataFrame:
     """``fetch_paginated`` for the supported locations of the cost rows, each with its ``country_name``."""
-    locations = checkpoint(supported_locations(costs, mapping).withColumnsRenamed(AS_POSTING_PLACE))
+    locations = supported_locations(costs, mapping).withColumnsRenamed(AS_POSTING_PLACE)
     return fetch_paginated(locations, transport, crawl_folder)
 
 

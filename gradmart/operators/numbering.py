@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradmart.operators.joins import broadcast_limit, size_in_bytes
 from gradmart.session import measured_checkpoint
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of position within the partition.
@@ -18,15 +19,21 @@ def row_sequence(rows: DataFrame, order: Sequence[str], name: str, start: int =
     The rows are range-sorted and checkpointed, which fixes each one's partition and position for good. Only the size
     of each partition is collected, to turn positions into numbers.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return measured_row_sequence(rows, order, name, start)[0]
+
+
+def measured_row_sequence(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """``row_sequence``, and the size of its result in bytes."""
+    ranges = rows.coalesce(1) if _reads_little(rows) else rows.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
-    placed, [last] = measured_checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()), F.max(partition))
+    placed, [last, size] = measured_checkpoint(ordered, F.max(partition), size_in_bytes(ordered))
     if last == 0:
-        return placed.withColumn(name, F.col(name) + start)
-    sizes = dict(placed.groupBy(partition).count().collect())
-    first_numbers = np.cumsum([start, *(sizes.get(index, 0) for index in range(last))])
+        return placed.withColumn(name, F.col(name) + start), size
+    counts = dict(placed.groupBy(partition).count().collect())
+    first_numbers = np.cumsum([start, *(counts.get(index, 0) for index in range(last))])
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
-    return placed.withColumn(name, F.lit(first_numbers)[partition] + position)
+    return placed.withColumn(name, F.lit(first_numbers)[partition] + position), size
 
 
 def next_number(rows: DataFrame, name: str) -> int:
@@ -44,3 +51,10 @@ def shuffle_rows(rows: DataFrame, keys: Sequence[str], name: str, seed: int) ->
     """Number rows 1 to N in a pseudo-random order that depends only on ``seed`` and their unique ``keys``."""
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *keys))
     return row_sequence(drawn, ["_draw", *keys], name).drop("_draw")
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether all that a plan reads is within the broadcast limit, so that finding ranges would not pay."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(sizes) <= broadcast_limit(rows.sparkSession)

@@ -21,7 +21,7 @@ from gradmart.warehouse.dimensions import ATTRIBUTE_COLUMNS, MAJOR_COLUMNS
 REJECTED_POSTING_FIELDS = "posting_no bigint, job_id string, country_name string, city_name string, reason string"
 
 # The sizes in bytes of dimensions that were measured as they were written, by table name.
-Sizes = Mapping[str, int]
+Sizes = Mapping[str, int | None]
 UNMEASURED: Sizes = MappingProxyType({})
 
 

@@ -86,7 +86,7 @@ class Warehouse:
         due = [name for name in STAR_TABLES if name not in finished][:max_tables]
         if not due or postings.isEmpty():
             return []
-        sizes: dict[str, int] = {}
+        sizes: dict[str, int | None] = {}
         builders = self._builders(costs, postings, load, sizes)
         for kind in (DIMENSIONS, FACTS):
             if names := [name for name in due if name in kind]:
@@ -113,9 +113,11 @@ class Warehouse:
     def _builders(self, costs: DataFrame, postings: DataFrame, load: str, sizes: facts.Sizes) -> Builders:
         return table_builders(costs, postings, partial(self.read, load=load), sizes)
 
-    def _draft(self, name: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
-        """Write a table without publishing it, and measure it on the way for the facts that look it up."""
+    def _draft(self, name: str, build: Callable[[], DataFrame]) -> tuple[str, int | None]:
+        """Write a table without publishing it. A dimension is measured on the way, for the facts that look it up."""
         rows = build()
+        if name in FACTS:
+            return self.tables[name].draft(rows), None
         draft, [size] = measured(rows, self.tables[name].draft, size_in_bytes(rows))
         return draft, size
 
