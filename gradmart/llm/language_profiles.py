@@ -1,5 +1,6 @@
 """The likelihood of a text in each language, from a naive Bayes model of byte trigrams."""
 
+import json
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradmart.llm.words import Texts, owners, segment_sums, text_slices, utf8_bytes
-from gradmart.session import measured_checkpoint
 
 # Trigrams are hashed to this many bits, several times the number that a language uses. A profile takes 256 kB.
 _TRIGRAM_BITS = 16
@@ -50,22 +50,23 @@ def language_code(tag: Column | str) -> Column:
 
 
 def fit_language_profiles(labelled: DataFrame, max_per_language: int = 1_000) -> LanguageProfiles:
-    """Learn from ``text`` and ``lang`` of up to ``max_per_language`` distinct texts of each language, chosen by hash.
+    """Learn from ``text`` and ``lang`` of up to ``max_per_language`` documents of each language, chosen by hash.
 
-    Rows without letters or without a language code are ignored.
+    Copies count once. Rows without letters or without a language code are ignored.
     """
-    drawn = labelled.select(language_code("lang").alias("lang"), F.xxhash64("text").alias("draw"), "text").dropna()
-    # Spark applies the bound on the rank within each task too, so a language's rows never meet in one.
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = ranked.where(F.col("place") <= max_per_language)
-    chosen, [found] = measured_checkpoint(chosen, F.count_if(F.col("place") == 1))
-    if found > MAX_LANGUAGES:
-        raise ValueError(f"The labels name {found} languages, but profiles can be broadcast for {MAX_LANGUAGES} only.")
-    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
-    counted = sample.select("lang", F.make_valid_utf8("text").alias("text")).mapInArrow(
-        _count_trigrams, "lang string, trigram long, count long"
-    )
+    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53).alias("draw")
+    coded = labelled.select(language_code("lang").alias("lang"), draw, "text").where("lang IS NOT NULL")
+    documents = dict(coded.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(documents) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than the {MAX_LANGUAGES} languages whose profiles can be broadcast.")
+
+    # Twice the wanted number pass this filter, so that no more than those of a language meet in one task.
+    rates = json.dumps({language: 2 * max_per_language / count for language, count in documents.items()})
+    drawn = coded.where(F.col("draw") < F.from_json(F.lit(rates), "map<string, double>")[F.col("lang")])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    ranked = drawn.select("lang", F.make_valid_utf8("text").alias("text")).distinct().withColumn("place", place)
+    sample = ranked.where(F.col("place") <= max_per_language)
+    counted = sample.mapInArrow(_count_trigrams, "lang string, trigram long, count long")
     totals = counted.groupBy("lang", "trigram").agg(F.sum("count").alias("count")).toArrow()
 
     languages, rows = np.unique(totals["lang"].to_numpy(), return_inverse=True)
