@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gradmart.llm.expressions import let, text_or_empty
 from gradmart.llm.licence_catalog import TERMS, known_texts
-from gradmart.operators.joins import Lookup
+from gradmart.operators.joins import Lookup, size_in_bytes
+from gradmart.session import checkpoint, measured_checkpoint
 
 # Spellings that mean the same in a licence, as they read once spaces and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
@@ -35,6 +36,9 @@ _LINE_OPENING = rf"\n[\h#*/;%!-]*+(?:{_COPYRIGHT}|{_LIST_MARKER})"
 _VERSION_WORDING = r"v(?:ersion)?[\s.]*+(?=\d)|\.0(?!\d)"
 _PUNCTUATION = r"[^a-z0-9\n\p{L}\p{Nd}]+"
 
+# Room for some 100,000 known texts, which is worth spending so as not to shuffle a digest of every line.
+_BROADCAST_BYTES = 16 * 2**20
+
 
 def default_catalog(spark: SparkSession) -> DataFrame:
     """``licence``, ``terms`` and ``text`` of the licences that come with the library. Append your own rows to it."""
@@ -57,13 +61,13 @@ def scan_licences(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
     by_digest = catalog.where(_canonical_lines("text") != "").groupBy(canonical_digest("text").alias("digest"))
-    known = Lookup(by_digest.agg(F.collect_set(F.struct(strictness, "terms", "licence")).alias("matches")), ["digest"])
+    known = by_digest.agg(F.collect_set(F.struct(strictness, "terms", "licence")).alias("matches"))
 
     parts = F.posexplode_outer(let(_canonical_lines("text"), _parts)).alias("position", "part")
     digests = documents.select("doc_id", F.xxhash64("text").alias("content"), "text").select("doc_id", "content", parts)
     digests = digests.withColumn("digest", _digest(F.col("part"))).drop("part")
     is_whole = F.col("position") == 0
-    found = known.attach(digests, ["doc_id", "content"]).where(is_whole | F.col("matches").isNotNull())
+    found = _with_matches(digests, known).where(is_whole | F.col("matches").isNotNull())
     scanned = found.groupBy("doc_id", "content").agg(
         F.count_if(is_whole).cast("int").alias("copies"),
         F.max(F.when(is_whole, F.col("digest"))).alias("digest"),
@@ -81,6 +85,14 @@ def scan_licences(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     return scanned.select(F.inline(F.array_repeat(finding, F.col("copies"))))
 
 
+def _with_matches(digests: DataFrame, known: DataFrame) -> DataFrame:
+    """Left-join the known digests: by broadcast if they measure little, else by a shuffle that salts common lines."""
+    known, [size] = measured_checkpoint(known, size_in_bytes(known))
+    if size <= _BROADCAST_BYTES:
+        return digests.join(F.broadcast(known), "digest", "left")
+    return Lookup(known, ["digest"], stored=True, size=size).attach(checkpoint(digests), ["doc_id", "content"])
+
+
 def _canonical_lines(text: Column | str) -> Column:
     """The letters and digits that count, in lower case, with the line breaks still between them."""
     lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text_or_empty(text))), _LINE_OPENING, "\n")

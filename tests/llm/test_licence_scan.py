@@ -2,7 +2,7 @@
 
 import pytest
 
-from gradmart.llm import queries
+from gradmart.llm import licence_scan, queries
 from gradmart.llm.licence_catalog import WORDINGS
 from gradmart.llm.licence_scan import canonical_digest, default_catalog, scan_licences
 from tests.llm.corpus import documents, numbered, odd_rows, prose
@@ -12,9 +12,10 @@ MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
 
 
 @pytest.mark.parametrize("large_catalog", [False, True])
-def test_only_differences_that_do_not_matter_are_ignored(spark, request, large_catalog):
+def test_only_differences_that_do_not_matter_are_ignored(spark, request, monkeypatch, large_catalog):
     if large_catalog:
         request.getfixturevalue("spread_out")
+        monkeypatch.setattr(licence_scan, "_BROADCAST_BYTES", 0)
     commented = f"\nCopyright 2020 Example Ltd\n\n{WORDINGS['Apache-2.0']}".replace("\n", "\n * ")
     relisted = BSD.replace("1. ", "* ").replace("2. ", "(b) ").replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR")
     cases = {
