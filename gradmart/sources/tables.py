@@ -106,16 +106,16 @@ class AppendTable:
         reader = self.spark.read.schema(layout).option("basePath", self.path)
         return reader.parquet(*paths).select(*layout.names)
 
-    def next_number(self, name: str) -> int:
+    def next_number(self, name: str, rising: bool = True) -> int:
         """The number after the highest in column ``name``; 1 if there is none.
 
-        Numbers mostly rise from load to load. So the newest load with any sets a bar, and Parquet's statistics spare
-        the scan all rows of the other loads that stay below it.
+        If numbers are ``rising`` from load to load, only the newest load with any is read. Otherwise that load sets a
+        bar, and Parquet's statistics spare the scan those rows of the other loads that stay below it.
         """
         loads, highest = self.loads(), None
         while loads and highest is None:
             highest = _highest(self.read([loads.pop()]), name)
-        if loads:
+        if loads and not rising:
             highest = _highest(self.read(loads).where(F.col(name) > highest), name) or highest
         return (highest or 0) + 1
 

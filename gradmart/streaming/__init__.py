@@ -4,5 +4,6 @@ Every job takes an ``inbox`` folder and a ``target`` folder, processes whatever
 and returns its table. A job that fails is simply run again: nothing is lost or counted twice.
 
 Rows may be weeks late and still count, so there are no watermarks. Small aggregates live in Spark's state store. State
-that grows with the adverts is the job's own output table, where it is not kept a second time.
+that grows with the adverts is kept in tables that are bucketed by key, or read only within the batch's range of ids or
+times, so a batch does not shuffle the history before it.
 """

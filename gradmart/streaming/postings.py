@@ -67,7 +67,7 @@ def stream_company_keys(spark: SparkSession, inbox: str, target: str) -> DataFra
         by_company = seen.unionByName(table.read_matching(seen), allowMissingColumns=True).groupBy("CompanyName")
         firsts = (F.min(name).alias(name) for name in ("CompaniesID", "first_posting_no"))
         totals = checkpoint(by_company.agg(*firsts, F.sum("posting_rows").alias("posting_rows")))
-        next_key = table.changes.next_number("CompaniesID")
+        next_key = table.changes.next_number("CompaniesID", rising=False)
         added = row_sequence(totals.where("CompaniesID IS NULL"), ["first_posting_no"], "CompaniesID", next_key)
         table.upsert(totals.where("CompaniesID IS NOT NULL").unionByName(added), batch)
 

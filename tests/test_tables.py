@@ -57,7 +57,8 @@ def test_numbering_goes_on_after_the_highest_of_any_load(spark, tmp_path):
     assert table.next_number("amount") == 1
     for amounts in ([9, None], [3], []):
         table.append(spark.createDataFrame([("a", amount) for amount in amounts], FIELDS))
-        assert table.next_number("amount") == 10
+        assert table.next_number("amount", rising=False) == 10
+    assert table.next_number("amount") == 4
 
 
 def test_keyed_table_refuses_a_batch_out_of_order(spark, tmp_path):
