@@ -24,6 +24,9 @@ from gradmart.llm.words import Texts, bounds_of, byte_strings, mix, owners, spli
 # The usual BM25 constants: how fast repeats of a term saturate, and how much a document's length counts against it.
 BM25_K1, BM25_B = 1.2, 0.75
 
+# A posting is one number, with a term's hash above this many bits for the text's place in its shard.
+_TEXT_BITS = 20
+
 _CORPUS_SIZE, _DOCUMENT_FREQUENCY = 0, 1
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
@@ -42,6 +45,8 @@ def pack_documents(
     A null text is the end id alone, and ids may be null. A repeated row is packed each time, but a copy of the seed's
     own text counts as unrelated to it. Equal scores go to the smaller id.
     """
+    if shard_bytes > ROW_BYTES << _TEXT_BITS:
+        raise ValueError(f"A shard holds {ROW_BYTES << _TEXT_BITS} bytes at most.")
     encoder = Encoder(documents.sparkSession, tokenizer_file)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     shards = _lexical_shards(texts, shard_bytes)
@@ -64,12 +69,16 @@ class Postings:
     """How often each term, a word with A to Z in lower case, occurs in each text; ordered by term, then text."""
 
     def __init__(self, texts: Texts):
-        words = split_words(pc.ascii_lower(texts))
-        self.lengths = np.diff(words.bounds)
-        self.vocabulary, terms = np.unique(words.hashes(), return_inverse=True)
-        entries, self.repeats = np.unique(terms << 32 | owners(words.bounds), return_counts=True)
-        self.terms, self.texts = entries >> 32, entries & 2**32 - 1
-        self.holders = np.bincount(self.terms, minlength=len(self.vocabulary))
+        lengths, hashes = [], []
+        for batch in text_slices(pa.table({"text": texts}).to_batches()):
+            words = split_words(pc.ascii_lower(batch["text"]))
+            lengths.append(np.diff(words.bounds))
+            hashes.append(words.hashes())
+        self.lengths = np.concatenate(lengths)
+        occurrences = np.concatenate(hashes) << _TEXT_BITS | np.arange(len(texts), dtype=np.uint64).repeat(self.lengths)
+        entries, self.repeats = np.unique(occurrences, return_counts=True)
+        self.vocabulary, self.holders = np.unique(entries >> _TEXT_BITS << _TEXT_BITS, return_counts=True)
+        self.terms, self.texts = owners(bounds_of(self.holders)), entries.view(np.int64) & 2**_TEXT_BITS - 1
 
     def tallies(self) -> dict[int, Tally]:
         """These texts' share of the corpus statistics."""

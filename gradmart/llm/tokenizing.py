@@ -1,12 +1,12 @@
 """Token ids for many texts at a time, from a byte-level BPE file of the ``tokenizers`` library."""
 
-import itertools
 import json
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,84 +14,91 @@ from gradmart.llm.words import Texts, bounds_of, byte_strings, raw_bytes, utf8_b
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many short words. Others are encoded again when they recur in a later call.
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 24
-_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
-_WORDS_PER_RUN = 500
-
 # The UTF-8 forms of all white space beyond ASCII begin with one of these bytes.
 _MAY_BEGIN_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in _MAY_BEGIN_SPACE for byte in range(256)])
 
+# A plain word, as bytes: a space, then ASCII and two-byte letters with only single line feeds between them.
+_PLAIN_WORD = r"\A [!-~\x80-\xbf\xc3-\xd3]+(\n[!-~\x80-\xbf\xc3-\xd3]+)*\z"
+_PLAIN_BYTES = 100
+
+# How byte-level tokenizers split text before merging, for text without runs of white space.
+_PLAIN_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+
 
 class Encoder:
-    """Encodes texts exactly as the tokenizer does, with special tokens read as plain text.
+    """Encodes valid UTF-8 exactly as the tokenizer does, with special tokens read as plain text.
 
     No token reaches across the start of a space that precedes a word, so texts are cut there and each distinct word is
-    encoded once. The file is read where the job is submitted and broadcast, so executors need no copy of it.
+    encoded once. Plain words go through ``tiktoken``, which applies the same merges three times as fast, and all others
+    through the tokenizer itself. The file is read where the job is submitted, so executors need no copy of it.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if settings["normalizer"] or not by_word or splitter["add_prefix_space"]:
-            raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer that leaves its text unchanged.")
-        # A worker keeps a broadcast value between tasks, and with it the words that it has met.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "known": _KNOWN.empty_table()})
+        ranks = _merge_ranks(json.loads(definition))
+        if not ranks:
+            raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE with ids in the order of its merges.")
+        self._shared = spark.sparkContext.broadcast({"definition": definition, "ranks": ranks})
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that bound the texts among them. A null text has none."""
         data, text_offsets = utf8_bytes(texts)
-        is_cut = _word_starts(data)
+        spaces, is_cut = np.flatnonzero(data[:-1] == 0x20), np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = _BEGINS_WORD.take(data[1:].take(spaces))
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
-        ids, offsets = raw_bytes(self._encode_distinct(words.dictionary).take(words.indices))
+        ids, offsets = raw_bytes(self._loaded().encode_words(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), offsets[cuts.searchsorted(text_offsets)] // ID_TYPE.itemsize
 
-    def _encode_distinct(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes, from memory where possible."""
-        known = self._shared.value["known"]
-        places = pc.index_in(known["word"], words)
-        recalled = places.drop_null().to_numpy()
-        missing = np.flatnonzero(np.bincount(recalled, minlength=len(words)) == 0)
-        new = pa.table([words.take(missing), self._encode_new(words.take(missing))], schema=_KNOWN)
-        if len(known) < _REMEMBERED_WORDS:
-            short = new.filter(pc.less_equal(pc.binary_length(new["word"]), _REMEMBERED_BYTES))
-            self._shared.value["known"] = pa.concat_tables([known, short])
-        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, *new["ids"].chunks])
-        return ids.take(np.argsort(np.append(recalled, missing)))
-
-    def _encode_new(self, words: pa.Array) -> pa.Array:
-        """Encode runs of words as texts, and part the ids again by the number of bytes that each stands for."""
-        tokenizer, token_bytes = self._tokenizer()
-        data, offsets = raw_bytes(words)
-        # Only a word that begins like a cut can follow another without merging with it.
-        follows = np.append(_word_starts(data)[offsets[:-1]] & (np.diff(offsets) > 1), False)
-        follows[::_WORDS_PER_RUN] = False
-        runs = byte_strings(data, offsets[~follows]).cast(pa.large_string()).to_pylist()
-        encoded = (tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
-        ids = np.fromiter(itertools.chain.from_iterable(encoded), ID_TYPE)
-        return byte_strings(ids.view(np.uint8), bounds_of(token_bytes[ids]).searchsorted(offsets) * ID_TYPE.itemsize)
-
-    def _tokenizer(self) -> tuple[Tokenizer, np.ndarray]:
+    def _loaded(self) -> "_WordEncoder":
+        # A worker keeps a broadcast value between tasks, so it loads the vocabulary only once.
         shared = self._shared.value
-        if "loaded" not in shared:
-            tokenizer = Tokenizer.from_str(shared["definition"])
-            tokenizer.encode_special_tokens = True
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-            shared["loaded"] = tokenizer, np.array([len(token or "") for token in tokens])
-        return shared["loaded"]
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end, whether a space is there with something other than white space after it."""
-    starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    starts[spaces] = _BEGINS_WORD[data[spaces + 1]]
-    return starts
+        if "encoder" not in shared:
+            shared["encoder"] = _WordEncoder(shared["definition"], shared["ranks"])
+        return shared["encoder"]
+
+
+class _WordEncoder:
+    def __init__(self, definition: str, ranks: dict[bytes, int]):
+        self.general = Tokenizer.from_str(definition)
+        self.general.encode_special_tokens = True
+        self.general.no_truncation()
+        self.general.no_padding()
+        self.plain = tiktoken.Encoding("plain", pat_str=_PLAIN_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        is_short = pc.less_equal(pc.binary_length(words), _PLAIN_BYTES)
+        is_plain = pc.and_(is_short, pc.match_substring_regex(words, _PLAIN_WORD)).to_numpy(zero_copy_only=False)
+        encoded = [self._encode_plain(words.filter(is_plain)), self._encode_others(words.filter(~is_plain))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(~is_plain, stable=True), stable=True))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Encode the words as one text, and part the ids again by the number of bytes that each stands for."""
+        data, offsets = raw_bytes(words)
+        ids = self.plain.encode_to_numpy(data.tobytes().decode()).astype(ID_TYPE)
+        cuts = bounds_of(self.token_bytes.take(ids)).searchsorted(offsets)
+        return byte_strings(ids.view(np.uint8), cuts * ID_TYPE.itemsize)
+
+    def _encode_others(self, words: pa.Array) -> pa.Array:
+        ids = (self.general.encode(word.decode(), add_special_tokens=False).ids for word in words.to_pylist())
+        return pa.array([np.array(part, ID_TYPE).tobytes() for part in ids], pa.large_binary())
+
+
+def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The id of each token by its bytes, or nothing if the tokenizer does more than merge bytes in that order."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if settings["normalizer"] or model.get("type") != "BPE" or not by_word or splitter["add_prefix_space"]:
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if (np.diff([model["vocab"][token] for token in merged]) <= 0).any():
+        return None
+    # Vocabularies write a visible byte as its Latin-1 character, and the others as the characters from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    as_latin = dict(enumerate(hidden, 0x100))
+    tokens = [*(token for token in model["vocab"] if len(token) == 1), *merged]
+    return {token.translate(as_latin).encode("latin-1"): model["vocab"][token] for token in tokens}
