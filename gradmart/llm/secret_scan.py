@@ -119,25 +119,17 @@ def fit_randomness_model(samples: DataFrame, class_share: float = 0.3) -> Random
 def secret_spans(text: Column | str, model: RandomnessModel) -> Column:
     """The ``kind``, ``start`` and ``end`` of each secret, in code points from 0 with the end exclusive, by start.
 
-    The span of an assignment is its value. Spans of different patterns may overlap. The model adds a span unless a
-    pattern has found exactly that one. A null text has none.
+    The span of an assignment is its value. Spans of different kinds may overlap, so an assigned value that looks like a
+    real key is listed as ``random`` too. A null text has none.
     """
     text = text_or_empty(text)
-    by_pattern = F.concat(
+    by_kind = [
         _matches(text, "assign", ASSIGNMENT, group=2, accept=lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH),
         _matches(text, "access", ACCESS_KEY),
         _matches(text, "hex", HEX_STRING),
-    )
-
-    def without_echoes(spans: Column) -> Column:
-        def is_new(span: Column, index: Column) -> Column:
-            earlier = F.array(*(F.get(spans, index - back) for back in range(1, len(KINDS))))
-            echoes = F.exists(earlier, lambda other: other.start.eqNullSafe(span.start) & (other.end == span.end))
-            return (span.kind != "random") | ~echoes
-
-        return F.filter(spans, is_new)
-
-    spans = let(F.sort_array(F.concat(by_pattern, model.spans(text))), without_echoes)
+        model.spans(text),
+    ]
+    spans = F.sort_array(F.concat(*by_kind))
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
 

@@ -82,7 +82,8 @@ def test_the_query_finds_the_planted_secrets_and_no_others(spark, sample_dir):
         spans = plain_spans(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, _, _ in PLAIN_RULES)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        confirmed = re.sub(r"hex(:\d+:\d+)", r"hex\1,random\1", listed)
+        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), confirmed))
     assert_same_rows(queries.secret_findings(spark, sample_dir), expected)
 
 
