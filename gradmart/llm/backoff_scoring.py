@@ -71,7 +71,7 @@ def score_documents(
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("trained"))
     blocks = Blocks.at_random(rows, block_bytes)
     spare_bits = max(0, 64 - _LABEL_BITS - blocks.shards.bit_length())
-    counts = blocks.count(lambda block: _tallies(block, order, spare_bits))
+    counts = blocks.add_up(lambda block: _tallies(block, order, spare_bits))
     scores = stored(blocks.apply(lambda block, totals: _score(block, totals, order, smoothing), _SCORES, counts))
 
     # A word that occurs c times adds 1/c each time, so the shares sum to the size of the vocabulary.

@@ -2,11 +2,15 @@
 
 A table of all n-grams is as large as the corpus, so it cannot be broadcast, and joining it to a row per word would
 shuffle many times the corpus. Instead, each block sends its distinct keys with their local counts to the shards that
-own them. A shard adds up what it is sent, and answers each block with the totals in the order asked. Keys are hashes,
-so shards are even, and the commonest key arrives only once per block. Blocks and shards grow in number with the
-corpus, not in size.
+own them, packed into one row per shard. A shard adds up what it is sent, and answers each block with the totals in the
+order asked. Keys are hashes, so shards are even. Blocks and shards grow in number with the corpus, not in size.
+
+With very many blocks, a row per block and shard would hold hardly a key, and the commonest key would reach its shard
+once from every block. So counting then takes several levels: a shard adds up one range of keys for some of the blocks,
+and asks the next level as if it were a block itself. No sender or shard ever deals with more than a bounded number.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 from typing import NamedTuple
@@ -26,8 +30,12 @@ BLOCK_BYTES = 4 * 2**20
 # What a row costs in memory besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 32
 
+# The most shards that one sender asks. One level serves 4 GB of text, two serve 2 TB, and three 1 PB.
+MAX_FAN_OUT = 512
+
 _BLOCKS_PER_SHARD = 2
-_ANSWERS = "block int, kind int, shard int, counts binary"
+_ANSWERS = "sender int, kind int, shard int, counts binary"
+_REQUESTS = f"{_ANSWERS}, labels binary, routes binary"
 
 
 class Tally(NamedTuple):
@@ -66,43 +74,84 @@ class Blocks(NamedTuple):
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls.numbered(documents.withColumn("block", block), count)
 
-    def count(self, tallies: Callable[..., Tallies], given: DataFrame | None = None) -> DataFrame:
+    def add_up(self, tallies: Callable[..., Tallies], given: DataFrame | None = None) -> DataFrame:
         """Add up the ``tallies`` of all blocks, each kind on its own, and return the answers for ``apply``.
 
         ``tallies`` is called with a block's documents and, if earlier answers are ``given``, with their totals too.
         """
-        shards = self.shards
+        level = _Level.first(self.shards)
 
         def requests(documents: pa.Table, *totals: Totals) -> pa.Table:
             block = documents["block"][0].as_py()
-            by_kind = tallies(documents, *totals).items()
-            return pa.concat_tables(_requests(block, kind, tally, shards) for kind, tally in by_kind)
+            return pa.concat_tables(
+                level.requests(block, kind, tally) if isinstance(tally, Tally) else _note(block, kind, tally)
+                for kind, tally in tallies(documents, *totals).items()
+            )
 
-        asked = self.apply(requests, f"{_ANSWERS}, labels binary", given)
-        return _dealt_in_turn(asked, "shard").groupBy("kind", "shard").applyInArrow(_answers, _ANSWERS)
+        return level.answer(self.apply(requests, _REQUESTS, given))
 
     def apply(self, work: Callable[..., pa.Table], schema: str, given: DataFrame | None = None) -> DataFrame:
         """Call ``work`` with each block's documents, always in the same order, and the totals of ``given`` answers."""
         blocks = self.rows.groupBy("block")
         if given is None:
             return blocks.applyInArrow(lambda documents: work(_in_order(documents)), schema)
-        return blocks.cogroup(_dealt_in_turn(given, "block").groupBy("block")).applyInArrow(
+        return blocks.cogroup(_dealt_in_turn(given, "sender").groupBy("sender")).applyInArrow(
             lambda documents, answers: work(_in_order(documents), Totals(answers)), schema
         )
 
 
 class Totals:
-    """The answers that one block has received."""
+    """The answers that one sender has received."""
 
     def __init__(self, answers: pa.Table):
         self._answers = answers.sort_by("shard")
 
     def of(self, kind: int) -> np.ndarray:
-        """The corpus-wide count of each key in the block's tally of this kind, or its note."""
+        """The corpus-wide count of each key in its tally of this kind, or its note."""
         parts = _unpack(self._answers["counts"].filter(pc.equal(self._answers["kind"], kind)))
         return np.concatenate([np.zeros(0, np.uint64), *parts]).astype(np.int64)
 
 
+class _Level(NamedTuple):
+    """Shards that divide the keys into ``ranges`` and the blocks into ``groups``. The last level has a single group."""
+
+    fan_out: int
+    ranges: int
+    groups: int
+
+    @classmethod
+    def first(cls, shards: int) -> "_Level":
+        levels = next(levels for levels in itertools.count(1) if MAX_FAN_OUT**levels >= shards)
+        fan_out = math.ceil(shards ** (1 / levels))
+        return cls(fan_out, fan_out, fan_out ** (levels - 1))
+
+    def requests(self, sender: int, kind: int, tally: Tally) -> pa.Table:
+        """A sender's tally as one row for each shard. Keys keep their routes only if they have to travel on."""
+        routes, group = tally.keys >> 32, sender // (self.ranges // self.fan_out) % self.groups
+        asked, sizes = np.unique(routes * self.ranges >> 32, return_counts=True)
+        bounds = bounds_of(sizes)
+        labels = _pack_rising(tally.keys if tally.labels is None else tally.labels, bounds)
+        onward = _pack_rising(routes, bounds) if self.groups > 1 else pa.nulls(len(asked), "binary")
+        return _addressed(sender, kind, group * self.ranges + asked, _pack(tally.counts, bounds), labels, onward)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The totals for requests to this level, which it has from the following levels unless it is the last."""
+        shards = _dealt_in_turn(requests, "shard").groupBy("kind", "shard")
+        if self.groups == 1:
+            return shards.applyInArrow(lambda received: _answers(received, totals=None), _ANSWERS)
+        following = _Level(self.fan_out, self.ranges * self.fan_out, self.groups // self.fan_out)
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            if _are_notes(received):
+                return received.slice(0, 0)
+            return following.requests(received["shard"][0].as_py(), received["kind"][0].as_py(), _merged(received)[0])
+
+        totals = following.answer(shards.applyInArrow(pass_on, _REQUESTS))
+        return shards.cogroup(_dealt_in_turn(totals, "sender").groupBy("kind", "sender")).applyInArrow(
+            lambda received, answers: _answers(received, Totals(answers)), _ANSWERS
+        )
+
+
 def _dealt_in_turn(rows: DataFrame, number: str) -> DataFrame:
     # A task gets only a few blocks or shards, so dealing them by hash would give some tasks several times their share.
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
@@ -112,30 +161,40 @@ def _in_order(documents: pa.Table) -> pa.Table:
     return documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _requests(block: int, kind: int, tally: Tally | np.ndarray, shards: int) -> pa.Table:
-    if isinstance(tally, np.ndarray):
-        return _addressed(block, kind, np.array([block]), _pack(tally, bounds_of([len(tally)])), pa.nulls(1, "binary"))
-    asked, sizes = np.unique(((tally.keys >> 32) * shards) >> 32, return_counts=True)
-    bounds = bounds_of(sizes)
-    labels = tally.keys if tally.labels is None else tally.labels
-    gaps = np.diff(labels, prepend=np.uint64(0))
-    gaps[bounds[:-1]] = labels[bounds[:-1]]
-    return _addressed(block, kind, asked, _pack(tally.counts, bounds), _pack(gaps, bounds))
+def _addressed(sender: int, kind: int, shards: np.ndarray, *packed: pa.Array) -> pa.Table:
+    address = np.array(np.broadcast_arrays(sender, kind, shards), np.int32)
+    return pa.table([*address, *packed], ["sender", "kind", "shard", "counts", "labels", "routes"])
 
 
-def _addressed(block: int, kind: int, shards: np.ndarray, counts: pa.Array, labels: pa.Array) -> pa.Table:
-    address = np.array(np.broadcast_arrays(block, kind, shards), np.int32)
-    return pa.table([*address, counts, labels], ["block", "kind", "shard", "counts", "labels"])
+def _note(block: int, kind: int, numbers: np.ndarray) -> pa.Table:
+    nothing = pa.nulls(1, "binary")
+    return _addressed(block, kind, np.array([block]), _pack(numbers, bounds_of([len(numbers)])), nothing, nothing)
 
 
-def _answers(requests: pa.Table) -> pa.Table:
-    if requests["labels"].null_count:
-        return requests.drop_columns("labels")
-    labels = [gaps.cumsum() for gaps in _unpack(requests["labels"])]
-    bounds = bounds_of([len(part) for part in labels])
-    _, slots = np.unique(np.concatenate(labels), return_inverse=True)
-    totals = np.bincount(slots, weights=np.concatenate(_unpack(requests["counts"])))
-    return requests.select(["block", "kind", "shard"]).append_column("counts", _pack(totals[slots], bounds))
+def _are_notes(received: pa.Table) -> bool:
+    return received["labels"].null_count > 0
+
+
+def _merged(received: pa.Table) -> tuple[Tally, np.ndarray, np.ndarray]:
+    """The sum of a shard's requests, the place in it of each key asked for, and the offsets that bound the requests."""
+    asked = _unpack_rising(received["labels"])
+    labels, places = np.unique(np.concatenate(asked), return_inverse=True)
+    keys = np.zeros_like(labels)
+    if not received["routes"].null_count:
+        np.maximum.at(keys, places, np.concatenate(_unpack_rising(received["routes"])) << 32)
+        order = np.argsort(keys, stable=True)
+        keys, labels, places = keys[order], labels[order], np.argsort(order)[places]
+    counts = np.bincount(places, weights=np.concatenate(_unpack(received["counts"])))
+    return Tally(keys, counts, labels), places, bounds_of([len(part) for part in asked])
+
+
+def _answers(received: pa.Table, totals: Totals | None) -> pa.Table:
+    answers = received.drop_columns(["labels", "routes"])
+    if _are_notes(received):
+        return answers
+    own, places, bounds = _merged(received)
+    counts = totals.of(received["kind"][0].as_py()) if totals else own.counts
+    return answers.drop_columns("counts").append_column("counts", _pack(counts[places], bounds))
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -147,3 +206,14 @@ def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def _unpack(segments: pa.ChunkedArray) -> list[np.ndarray]:
     planes = map(zstandard.ZstdDecompressor().decompress, segments.to_pylist())
     return [np.frombuffer(plane, np.uint8).reshape(8, -1).T.ravel().view("<u8") for plane in planes]
+
+
+def _pack_rising(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """``_pack`` of the gaps between the numbers, which are small if the numbers are sorted."""
+    gaps = np.diff(values, prepend=np.uint64(0))
+    gaps[bounds[:-1]] = values[bounds[:-1]]
+    return _pack(gaps, bounds)
+
+
+def _unpack_rising(segments: pa.ChunkedArray) -> list[np.ndarray]:
+    return [gaps.cumsum() for gaps in _unpack(segments)]

@@ -50,7 +50,7 @@ def pack_documents(
     encoder = Encoder(documents.sparkSession, tokenizer_file)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     shards = _lexical_shards(texts, shard_bytes)
-    statistics = shards.count(lambda shard: Postings(shard["text"]).tallies())
+    statistics = shards.add_up(lambda shard: Postings(shard["text"]).tallies())
     return shards.apply(lambda shard, totals: _pack(shard, totals, encoder, end_id, window), _PIECES, statistics)
 
 

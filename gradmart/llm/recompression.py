@@ -52,7 +52,7 @@ def remove_repeated_passages(
         repeated = candidates[totals.of(_WINDOWS)[which] > 1]
         return _without(block, words, covered_by(repeated, window, len(words.starts)))
 
-    return blocks.apply(remove, _RESULT, blocks.count(window_tally, blocks.count(anchor_tally)))
+    return blocks.apply(remove, _RESULT, blocks.add_up(window_tally, blocks.add_up(anchor_tally)))
 
 
 class Symbols(NamedTuple):
