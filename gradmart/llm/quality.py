@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradmart.llm.line_crf import LineCrf, fit_crf
@@ -50,8 +50,11 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A document needs ``min_words``, at most ``max_repeat_percent`` of them in three-word phrases that it repeats, and
-    at least ``min_content_share`` of them in content lines."""
+    """What a document needs to be kept.
+
+    That is ``min_words``, at most ``max_repeat_percent`` of them in three-word phrases that it repeats, and at least
+    ``min_content_share`` of them in content lines.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -91,15 +94,28 @@ def assess_quality(documents: DataFrame, model: LineCrf, rules: QualityRules = Q
     of words outside them. Lines without words get no label. A null or blank text has all counts 0 and is not kept.
     Repeated rows are returned each time, and ids may be null.
     """
+    assessed = documents.select("doc_id", _assessment(model, rules).alias("assessment"))
+    return assessed.select("doc_id", "assessment.*")
+
+
+def drop_low_quality(documents: DataFrame, model: LineCrf, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents that ``assess_quality`` keeps, with all their columns."""
+    return documents.where(_assessment(model, rules)["kept"])
+
+
+def _assessment(model: LineCrf, rules: QualityRules) -> Column:
     counts = ", ".join(f"{name} long" for name in _COUNTS)
-    assessed = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: (_assess(batch, model) for batch in text_slices(batches)),
-        f"doc_id long, {counts}, content_share double, boilerplate_lines array<long>",
-    )
-    words = F.col("n_words")
-    failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    kept = ~failed & (F.col("content_share") >= rules.min_content_share)
-    return assessed.withColumns({"failed_counts": failed, "kept": kept})
+
+    @F.arrow_udf(f"{counts}, content_share double, boilerplate_lines array<long>")
+    def label_lines(texts: pa.Array) -> pa.Array:
+        batches = text_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_assess(batch["text"], model) for batch in batches])
+
+    found = label_lines("text")
+    words = found["n_words"]
+    failed = (words < rules.min_words) | (100 * found["n_repeat_words"] > rules.max_repeat_percent * words)
+    kept = ~failed & (found["content_share"] >= rules.min_content_share)
+    return found.withField("failed_counts", failed).withField("kept", kept)
 
 
 class _Lines:
@@ -170,11 +186,11 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _assess(batch: pa.RecordBatch, model: LineCrf) -> pa.RecordBatch:
-    lines = _Lines(batch["text"])
+def _assess(texts: Texts, model: LineCrf) -> pa.Array:
+    lines = _Lines(texts)
     content = model.decode(lines.features, lines.bounds)
     counts = {name: segment_sums(values, lines.bounds) for name, values in lines.counts.items()}
     share = segment_sums(lines.counts["n_words"] * content, lines.bounds) / np.maximum(counts["n_words"], 1)
     rejected = np.flatnonzero(~content)
     numbers = pa.ListArray.from_arrays(rejected.searchsorted(lines.bounds), lines.numbers[rejected])
-    return pa.record_batch({"doc_id": batch["doc_id"], **counts, "content_share": share, "boilerplate_lines": numbers})
+    return pa.record_batch({**counts, "content_share": share, "boilerplate_lines": numbers}).to_struct_array()

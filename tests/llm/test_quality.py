@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gradmart.llm import queries
 from gradmart.llm.line_crf import LineCrf, fit_crf
-from gradmart.llm.quality import assess_quality, fit_line_model
+from gradmart.llm.quality import assess_quality, drop_low_quality, fit_line_model
+from tests.cluster import physical_plan
 from tests.llm.corpus import documents, numbered, odd_rows, words_of
 from tests.support import assert_same_rows, read_rows
 
@@ -78,6 +79,13 @@ def test_the_query_counts_as_plain_python_does(spark, sample_dir):
     assert not any(row.base_failed and row.kept for row in found)
 
 
+def test_lines_are_labelled_once_to_report_or_to_filter(spark, sample_dir, model):
+    table = queries.read_table(spark, sample_dir)
+    assessed, kept = assess_quality(table, model), drop_low_quality(table, model)
+    assert [physical_plan(rows).count("label_lines(") for rows in (assessed, kept)] == [1, 1]
+    assert_same_rows(kept, table.join(assessed.where("kept"), "doc_id", "left_semi").collect())
+
+
 def test_odd_rows_and_no_rows(spark, odd, empty):
     for ratings in ([], [(1, 1), (None, 0), (8, None), (9, 0), (9, 1), (20, 1)]):
         labels = spark.createDataFrame(ratings, "doc_id long, quality int")
