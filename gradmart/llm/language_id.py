@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gradmart.llm.expressions import let
 from gradmart.llm.language_profiles import LanguageProfiles, language_code
+from gradmart.llm.storage import stored
 from gradmart.operators.joins import Lookup
 from gradmart.session import checkpoint
 
@@ -90,7 +91,7 @@ def identify_languages(
 
     readable = (F.col("trigrams") > 0) & (F.col("familiar") >= fusion.min_familiar * F.col("trigrams"))
     votes = F.transform(_softmax(F.col("log_likelihoods")), lambda share: F.when(readable, share).otherwise(0.0))
-    rows = _with_priors(checkpoint(rows.withColumn("votes", votes)), profiles.languages, fusion)
+    rows = _with_priors(stored(rows.withColumn("votes", votes)), profiles.languages, fusion)
 
     languages = F.lit(profiles.languages)
     wrong = (1 - fusion.declared_accuracy) / max(len(profiles.languages) - 1, 1)

@@ -144,6 +144,8 @@ def _vocabulary_keys(texts: pa.Array) -> pa.Array:
 def _pack(shard: pa.Table, totals: Totals, encoder: Encoder, end_id: int, window: int) -> pa.Table:
     ids, bounds = encoder.encode(shard["text"])
     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    # Arrow would keep what encoding has freed, out of reach of the index, which lives in NumPy's memory.
+    pa.default_memory_pool().release_unused()
     index = Bm25Index(Postings(shard["text"]), totals.of(_DOCUMENT_FREQUENCY), *totals.of(_CORPUS_SIZE))
     wordings = shard["text"].combine_chunks().dictionary_encode().indices.to_numpy()
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from gradmart.session import checkpoint
+from gradmart.session import checkpoint, temporary_settings
+
+# Spark would send 64 MB of text to Python at a time, and hold it several times over outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -11,6 +14,7 @@ def stored(rows: DataFrame) -> DataFrame:
     Nothing reads those shuffles again, but Spark would keep them on the executors' disks until its next garbage
     collection, so that a job of many steps would need room for all of them at once.
     """
-    kept = checkpoint(rows)
+    with temporary_settings(rows.sparkSession, _SMALL_BATCHES):
+        kept = checkpoint(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return kept
