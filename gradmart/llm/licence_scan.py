@@ -3,7 +3,8 @@
 Case, punctuation, spacing, list markers, copyright lines and equivalent spellings are normalized away, and what is left
 is hashed and joined to the digests of known licences. A match is therefore exact in every word that matters: a licence
 with a clause added, or a sentence that merely mentions one, does not match. Besides the entire text, each entire
-paragraph and line is looked up, which finds the notices within longer documents.
+paragraph and line is looked up, which finds the notices within longer documents. A licence of several paragraphs is
+found there if all of them follow each other in their order.
 """
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradmart.llm.expressions import let, text_or_empty
-from gradmart.llm.licence_catalog import TERMS, known_texts
+from gradmart.llm.licence_catalog import LICENCES, TERMS, known_texts
 from gradmart.operators.joins import Lookup, size_in_bytes
 from gradmart.session import checkpoint, measured_checkpoint
 
@@ -35,6 +36,7 @@ _LINE_OPENING = rf"\n[\h#*/;%!-]*+(?:{_COPYRIGHT}|{_LIST_MARKER})"
 # "Version 2.0", "v2" and "2" are the same.
 _VERSION_WORDING = r"v(?:ersion)?[\s.]*+(?=\d)|\.0(?!\d)"
 _PUNCTUATION = r"[^a-z0-9\n\p{L}\p{Nd}]+"
+_PARAGRAPH_BREAK = r"\n\n+"
 
 # Room for some 100,000 known texts, which is worth spending so as not to shuffle a digest of every line.
 _BROADCAST_BYTES = 16 * 2**20
@@ -45,6 +47,15 @@ def default_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(map(list, zip(*known_texts()))), ["licence", "terms", "text"]))
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from one file per licence, such as ``GPL-3.0.txt``. Licences unknown to the library have null terms."""
+    licence = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
+    terms = F.map_from_arrays(F.lit(list(LICENCES)), F.lit([terms for terms, _ in LICENCES.values()]))
+    family = F.regexp_replace(licence, r"-(only|or-later)$", "")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(licence.alias("licence"), terms[family].alias("terms"), F.col("value").alias("text"))
+
+
 def canonical_digest(text: Column | str) -> Column:
     """The SHA-256, in hexadecimal, of a text's canonical form."""
     return _digest(_canonical_lines(text))
@@ -59,22 +70,27 @@ def scan_licences(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     A null text matches nothing. Repeated rows are returned each time, and ids may be null. If two licences have the
     same canonical text, both are listed, and the first in alphabetical order is the whole text's.
     """
-    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
-    by_digest = catalog.where(_canonical_lines("text") != "").groupBy(canonical_digest("text").alias("digest"))
-    known = by_digest.agg(F.collect_set(F.struct(strictness, "terms", "licence")).alias("matches"))
-
     parts = F.posexplode_outer(let(_canonical_lines("text"), _parts)).alias("position", "part")
     digests = documents.select("doc_id", F.xxhash64("text").alias("content"), "text").select("doc_id", "content", parts)
     digests = digests.withColumn("digest", _digest(F.col("part"))).drop("part")
     is_whole = F.col("position") == 0
-    found = _with_matches(digests, known).where(is_whole | F.col("matches").isNotNull())
-    scanned = found.groupBy("doc_id", "content").agg(
+    found = _with_matches(digests, _known_pieces(catalog)).where(is_whole | F.col("match").isNotNull())
+
+    # Pieces that follow each other as they do in a wording all point back to the same start.
+    start = F.when(F.col("pieces") > 1, F.col("position") - F.col("piece")).alias("start")
+    runs = found.groupBy("doc_id", "content", "match", "wording", "pieces", start).agg(
         F.count_if(is_whole).cast("int").alias("copies"),
         F.max(F.when(is_whole, F.col("digest"))).alias("digest"),
-        F.max(F.when(is_whole, F.col("matches"))).alias("whole"),
-        F.flatten(F.collect_set("matches")).alias("anywhere"),
+        F.size(F.collect_set("piece")).alias("present"),
     )
-    matches = F.coalesce("whole", "anywhere")
+    complete = F.when(F.col("present") == F.col("pieces"), F.col("match"))
+    scanned = runs.groupBy("doc_id", "content").agg(
+        F.collect_set(F.when(F.col("copies") > 0, complete)).alias("whole"),
+        F.collect_set(complete).alias("anywhere"),
+        F.max("copies").alias("copies"),
+        F.max("digest").alias("digest"),
+    )
+    matches = F.when(F.size("whole") > 0, F.col("whole")).otherwise(F.col("anywhere"))
     finding = F.struct(
         "doc_id",
         "digest",
@@ -85,6 +101,21 @@ def scan_licences(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     return scanned.select(F.inline(F.array_repeat(finding, F.col("copies"))))
 
 
+def _known_pieces(catalog: DataFrame) -> DataFrame:
+    """The ``digest`` of each known text as one piece, and of each of its paragraphs as a ``piece`` of a ``wording``."""
+    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms")).alias("strictness")
+    match = F.struct(strictness, "terms", "licence").alias("match")
+    texts = catalog.select(match, _canonical_lines("text").alias("lines")).where("lines != ''")
+    readings = F.array_distinct(F.array(F.array("lines"), F.split("lines", _PARAGRAPH_BREAK)))
+    pieces = texts.select("match", F.explode(readings).alias("parts")).select(
+        "match",
+        F.when(F.size("parts") > 1, F.xxhash64("parts")).alias("wording"),
+        F.size("parts").alias("pieces"),
+        F.posexplode("parts").alias("piece", "part"),
+    )
+    return pieces.withColumn("digest", _digest(F.col("part"))).drop("part").distinct()
+
+
 def _with_matches(digests: DataFrame, known: DataFrame) -> DataFrame:
     """Left-join the known digests: by broadcast if they measure little, else by a shuffle that salts common lines."""
     known, [size] = measured_checkpoint(known, size_in_bytes(known))
@@ -101,8 +132,10 @@ def _canonical_lines(text: Column | str) -> Column:
 
 
 def _parts(lines: Column) -> Column:
-    """The entire text, followed by those of its paragraphs and lines that differ from it."""
-    return F.array_distinct(F.concat(F.array(lines), F.split(lines, r"\n\n+"), F.split(lines, "\n")))
+    """The entire text, then its paragraphs, then its lines, as far as those differ. Each list ends with a blank."""
+    ended = F.concat(lines, F.lit("\n\n"))
+    readings = F.array(F.array(lines, F.lit("")), F.split(ended, _PARAGRAPH_BREAK), F.split(ended, r"\n+"))
+    return F.flatten(F.array_distinct(readings))
 
 
 def _digest(lines: Column) -> Column:

@@ -4,7 +4,7 @@ import pytest
 
 from gradmart.llm import licence_scan, queries
 from gradmart.llm.licence_catalog import WORDINGS
-from gradmart.llm.licence_scan import canonical_digest, default_catalog, scan_licences
+from gradmart.llm.licence_scan import canonical_digest, default_catalog, read_catalog, scan_licences
 from tests.llm.corpus import documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, read_rows
 
@@ -36,6 +36,32 @@ def test_only_differences_that_do_not_matter_are_ignored(spark, request, monkeyp
     assert_same_rows(scanned, [(number, *found) for number, found in numbered(cases.values())] * 2)
 
 
+def test_a_licence_within_a_longer_text_needs_all_its_paragraphs_in_a_row(spark):
+    grant, condition, disclaimer = MIT.split("\n\n")
+    header = f"\nCopyright 2020 Example Ltd\n\n{WORDINGS['Apache-2.0']}".replace("\n", "\n# ")
+    cases = {
+        (header, "import os"): ["Apache-2.0"],
+        ("Notices", BSD, prose(1, 20)): ["BSD-3-Clause"],
+        (MIT, WORDINGS["BSD-2-Clause"], BSD, MIT): ["BSD-2-Clause", "BSD-3-Clause", "MIT"],
+        (grant,): [],
+        (grant, condition, prose(1, 20)): [],
+        (grant, disclaimer, condition): [],
+        (grant, condition, "It shall be used for good.", disclaimer): [],
+    }
+    table = documents(spark, numbered(map("\n\n".join, cases)) * 2)
+    scanned = scan_licences(table, default_catalog(spark)).select("doc_id", "whole_text_licence", "licences")
+    assert_same_rows(scanned, [(number, None, found) for number, found in numbered(cases.values())] * 2)
+
+
+def test_a_catalog_is_read_from_a_folder_of_licence_texts(spark, tmp_path):
+    texts = {"GPL-3.0-only": f"{prose(1, 50)}\n\n{prose(2, 50)}", "House": prose(3, 50)}
+    for licence, text in texts.items():
+        (tmp_path / f"{licence}.txt").write_text(text)
+    table = documents(spark, numbered(text.upper() for text in texts.values()))
+    scanned = scan_licences(table, default_catalog(spark).union(read_catalog(spark, str(tmp_path))))
+    assert_same_rows(scanned.select("whole_text_licence", "terms"), [("GPL-3.0-only", "copyleft"), ("House", None)])
+
+
 def test_no_two_licences_share_a_digest(spark):
     digests = default_catalog(spark).select(canonical_digest("text"), "licence").distinct().collect()
     assert len(dict(digests)) == len(digests)
