@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradmart.llm.expressions import word_count
-from gradmart.operators.joins import Lookup
+from gradmart.operators.joins import Lookup, join_matching_nulls
 from gradmart.operators.numbering import row_sequence
 from gradmart.operators.running import running_in_slices, sum_so_far
 from gradmart.session import checkpoint
@@ -22,6 +22,9 @@ from gradmart.session import checkpoint
 # Takes one row per ``source`` and adds its ``weight``.
 Weights = Callable[[DataFrame], DataFrame]
 
+# The order in which a source's documents are drawn. Only the repeats of a row tie in it.
+_DRAW_ORDER = ("rank", "doc_id", "content")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -64,49 +67,72 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     and the seed. Null is a source like any other, a document without words gets no copies, ids may be null, and
     repeated rows are taken one by one until the target is met.
     """
-    size = _unused_name(documents)
-    sized = documents.select("*", word_count().alias(size)).select(
+    drawn, _ = _draw(documents, mix)
+    kept = ["doc_id", "source", "content", "size", "source_size", "target", "inclusion"]
+    return drawn.select(*kept, _copies(F.col("sampled")).alias("copies"))
+
+
+def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
+    """The documents with all their columns, each as often as ``plan_mix`` takes it.
+
+    A sample is all that ranks below its source's cut, so a document can tell by itself whether it is drawn. The texts
+    are therefore joined with one row per source, and stay where they are unless those are too many to broadcast.
+    """
+    drawn, targets = _draw(documents, mix)
+    sources = Lookup(join_matching_nulls(targets, _cuts(drawn), ["source"], "left"), ["source"])
+    rows = sources.attach(_sized(documents, mix), ["doc_id", "content"], keys_as_in=documents)
+    ranked, place = _with_pareto_ranks(rows, mix.seed), F.struct(*_DRAW_ORDER)
+    copies = _copies(F.col("cut").isNull() | (place < F.col("cut")))
+    mixed = ranked.select(F.inline(F.array_repeat("document", copies.cast("int"))))
+    if sources.table.where("drawn_at_cut > 0").isEmpty():
+        return mixed
+
+    # A cut falls among the repeats of a row, so they are numbered to draw just as many as planned.
+    tied = ranked.where((place == F.col("cut")) & (F.col("drawn_at_cut") > 0))
+    tied = checkpoint(tied.select("source", "drawn_at_cut", "document", F.monotonically_increasing_id().alias("row")))
+    numbered = running_in_slices(tied, ["source"], ["row"], turn=sum_so_far(F.lit(1)))
+    return mixed.union(numbered.where("turn <= drawn_at_cut").select("document.*"))
+
+
+def _sized(documents: DataFrame, mix: Mix) -> DataFrame:
+    """What decides each row's rank, beside the whole ``document``."""
+    unused = "_" * max(map(len, documents.columns))
+    size, document = f"{unused}size", f"{unused}document"
+    return documents.select("*", word_count().alias(size), F.struct("*").alias(document)).select(
         "doc_id",
         "source",
-        _content().alias("content"),
+        F.xxhash64("source", F.isnull("source"), "text").alias("content"),
         F.col(size).alias("size"),
         F.greatest(mix.importance(F.col(size)), F.lit(1e-9)).alias("importance"),
-        F.monotonically_increasing_id().alias("row"),
+        F.col(document).alias("document"),
     )
-    sized = checkpoint(sized)
+
+
+def _draw(documents: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
+    """Every row, without its text, with its rank and whether it is ``sampled``; and the sources with their targets."""
+    sized = checkpoint(_sized(documents, mix).drop("document").withColumn("row", F.monotonically_increasing_id()))
     # Decimals add up alike in any order, which keeps the probabilities the same on every run.
     weighted_size = F.sum((F.col("size") * F.col("importance")).cast("decimal(38, 12)")).cast("double")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), weighted_size.alias("weighted_size"))
     targets = Lookup(_with_targets(checkpoint(mix.weights(sources)), mix), ["source"])
 
     ranked = _with_pareto_ranks(targets.attach(sized, ["row"]), mix.seed)
-    order = ["rank", "doc_id", "content", "row"]
-    summed = running_in_slices(ranked, ["source"], order, words_so_far=sum_so_far(F.col("size")))
+    summed = running_in_slices(ranked, ["source"], [*_DRAW_ORDER, "row"], words_so_far=sum_so_far(F.col("size")))
     sampled = F.col("words_so_far") - F.col("size") / 2 < F.col("sample_words")
-    copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled.cast("long")).otherwise(0)
-    kept = ["doc_id", "source", "content", "size", "source_size", "target", "inclusion"]
-    return summed.select(*kept, copies.alias("copies"))
+    return summed.withColumn("sampled", sampled), targets.table
 
 
-def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
-    """The documents with all their columns, each as often as ``plan_mix`` takes it."""
-    by_key = plan_mix(documents, mix).groupBy(F.struct("doc_id", "content").alias("key"))
-    taken = by_key.agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    key = F.struct("doc_id", _content().alias("content"))
-    packed = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    # Repeated rows cannot be told apart, so their copies are dealt out among them in turn.
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
-    joined = packed.join(taken.where("copies > 0"), "key")
-    shared = joined.select("document", F.floor((F.col("copies") + turn) / F.col("rows")).cast("int").alias("copies"))
-    return shared.select(F.inline(F.array_repeat("document", F.col("copies"))))
-
-
-def _content() -> Column:
-    return F.xxhash64("source", F.isnull("source"), "text")
+def _cuts(drawn: DataFrame) -> DataFrame:
+    """Each source's ``cut``, the first place in the draw at which a row is left out, and the rows ``drawn_at_cut``."""
+    places = drawn.groupBy("source", F.struct(*_DRAW_ORDER).alias("cut")).agg(
+        F.count_if("sampled").alias("drawn_at_cut"), F.count("*").alias("rows")
+    )
+    first = F.min(F.struct("cut", "drawn_at_cut")).alias("first")
+    return places.where("drawn_at_cut < rows").groupBy("source").agg(first).select("source", "first.*")
 
 
-def _unused_name(rows: DataFrame) -> str:
-    return "_" * (1 + max(map(len, rows.columns)))
+def _copies(sampled: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("whole_copies") + sampled.cast("long")).otherwise(0)
 
 
 def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:

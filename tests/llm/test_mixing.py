@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradmart.llm.mixing import Mix, mix_sources, named_weights, plan_mix
-from gradmart.llm.queries import TRAINING_MIX
-from tests.cluster import assert_distributed, physical_plan, stored_plans
+from gradmart.llm.queries import TRAINING_MIX, read_table
+from tests.cluster import assert_distributed, physical_plan, shuffled_rows, stored_plans
 from tests.llm.corpus import CLASHING, documents, odd_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -64,6 +64,24 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
     assert Counter(row.doc_id for row in everything.collect()) == {1: 30, None: 3}
 
 
+def test_texts_are_mixed_as_planned_without_being_shuffled(spark, sample_dir):
+    table = read_table(spark, sample_dir)
+    mixed = mix_sources(table, TRAINING_MIX)
+    planned = Counter(dict(plan_mix(table, TRAINING_MIX).select("doc_id", "copies").collect()))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+    assert shuffled_rows(mixed) == 0
+
+
+def test_cuts_may_fall_among_the_repeats_of_a_row_that_fills_a_third_of_the_table(spark, spread_out):
+    rows = [(None, "a b c", "en", None)] * 300 + [(5, "d e", "en", "hot")] * 300
+    rows += [(100 + n, "word " * (n % 4), "en", ("hot", "cold", None)[n % 3]) for n in range(300)]
+    table, mix = with_clashing_columns(documents(spark, rows)), Mix(named_weights({"cold": 0.1}, default=1), volume=0.5)
+    plan = plan_mix(table, mix).collect()
+    assert all({row.copies for row in plan if row.doc_id == doc_id} == {0, 1} for doc_id in (None, 5))
+    expected = [(row.doc_id, row.source) for row in plan for _ in range(row.copies)]
+    assert_same_rows(mix_sources(table, mix).select("doc_id", "source"), expected)
+
+
 def test_no_rows_and_no_words(spark, empty):
     assert mix_sources(empty, TRAINING_MIX).collect() == []
     assert_same_rows(plan_mix(documents(spark, [(1, None)]), TRAINING_MIX).select("target", "copies"), [(0.0, 0)])
