@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradmart.operators.joins import Lookup, size_in_bytes
-from gradmart.session import measured_checkpoint
+from gradmart.session import checkpoint, measured_checkpoint, temporary_settings
+
+_STATE = ("effect", "direction", "residual", "diagonal")
 
 
 def fit_term_effects(entries: DataFrame, ridge: float, tolerance: float = 0.01, max_steps: int = 30) -> DataFrame:
@@ -16,6 +18,7 @@ def fit_term_effects(entries: DataFrame, ridge: float, tolerance: float = 0.01,
     """
     weight, residual, diagonal = F.col("weight"), F.col("residual"), F.col("diagonal")
     effect, direction, change = F.col("effect"), F.col("direction"), F.col("change")
+    entries = _stored_by_example(entries.select("example", "term", "weight", "target"))
     terms = entries.groupBy("term").agg(
         exact_sum(weight * F.col("target")).alias("residual"), (F.sum(weight) + ridge).alias("diagonal")
     )
@@ -28,8 +31,9 @@ def fit_term_effects(entries: DataFrame, ridge: float, tolerance: float = 0.01,
             break
         directions = Lookup(terms.select("term", direction), ["term"], stored=True, size=size)
         moved = (weight * exact_sum(direction, Window.partitionBy("example"))).alias("moved")
-        by_term = directions.attach(entries, ["example"]).select("term", moved).groupBy("term")
-        joined = terms.join(by_term.agg(exact_sum(F.col("moved")).alias("moved")).hint("shuffle_hash"), "term")
+        moves = directions.attach(entries, ["example"]).select("term", moved)
+        by_term = terms.select("term", *_STATE).unionByName(moves, allowMissingColumns=True).groupBy("term")
+        joined = by_term.agg(exact_sum(F.col("moved")).alias("moved"), *(F.max(name).alias(name) for name in _STATE))
         terms, [curvature, overlap, spread] = measured_checkpoint(
             joined.withColumn("change", F.col("moved") + ridge * direction).drop("moved"),
             exact_sum(direction * change),
@@ -45,6 +49,12 @@ def fit_term_effects(entries: DataFrame, ridge: float, tolerance: float = 0.01,
     return terms.select("term", "effect")
 
 
+def _stored_by_example(entries: DataFrame) -> DataFrame:
+    """The entries grouped by example once and for all steps. An adaptive plan would not pass that layout on."""
+    with temporary_settings(entries.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(entries.repartition("example").sortWithinPartitions("example"))
+
+
 def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
     """A sum to twelve decimal places that, unlike one of doubles, does not depend on the order of the rows."""
     total = F.sum(value.cast("decimal(38, 12)"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gradmart.models import amounts, careers, categories, forecast, occupations, queries, segments
 from gradmart.operators.ridge import fit_term_effects
 from gradmart.sources.inputs import read_input, read_inputs
+from tests.cluster import stored_plans
 from tests.support import assert_same_rows, day, read_rows, run_sql, sample_folder, table
 
 
@@ -89,6 +90,13 @@ def test_term_effects_solve_the_ridge_equations(spark):
     assert [row.effect for row in sorted(effects.collect())] == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_gradient_step_shuffles_only_sums_by_term(spark):
+    entries = spark.range(60).selectExpr("id DIV 3 AS example", "id % 7 AS term", "1 AS weight", "id DIV 3 AS target")
+    with stored_plans(spark) as plans:
+        fit_term_effects(entries, 1.0, max_steps=2)
+    assert plans[-1].count("Exchange hashpartitioning") == plans[-1].count("Exchange hashpartitioning(term") == 1
+
+
 def test_a_model_query_stores_its_report(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set(queries.REPORTS_SETTING, str(tmp_path))
