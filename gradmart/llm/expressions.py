@@ -16,7 +16,9 @@ def text_or_empty(column: Column | str = "text") -> Column:
 
 def word_count(column: Column | str = "text") -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
-    return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("long")
+    # Splitting at one plain character needs no pattern, and is faster than matching every word.
+    spaced = F.regexp_replace(text_or_empty(column), r"[\x09-\x0D]", " ")
+    return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
