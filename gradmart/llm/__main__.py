@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from gradmart.llm import queries
+from gradmart.llm import queries, rewrites
 from gradmart.session import build_session
 
 QUERIES = (
@@ -19,13 +19,20 @@ QUERIES = (
     queries.secret_findings,
     queries.source_mix,
 )
+REWRITES = (
+    rewrites.mixed_documents,
+    rewrites.without_low_quality,
+    rewrites.without_near_duplicates,
+    rewrites.without_repeated_passages,
+    rewrites.without_secrets,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query over a folder of tables and write its result."""
     parser = argparse.ArgumentParser(prog="python -m gradmart.llm", description="Prepare a text corpus for training.")
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for query in QUERIES:
+    for query in QUERIES + REWRITES:
         command = commands.add_parser(query.__name__, help=inspect.getdoc(query), description=inspect.getdoc(query))
         command.add_argument("tables", help="folder that holds documents.parquet")
         command.add_argument("output", help="new folder to write the result to as Parquet")
