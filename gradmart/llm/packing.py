@@ -1,33 +1,37 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-Documents are sorted by min-hashes of their vocabulary, which brings those with words in common together, and cut into
-shards of bounded size. Each shard has a BM25 inverted index, weighted with the document frequencies of the whole
-corpus. A sequence opens with a seed document, whose whole text is the query; the best unused documents of the shard
-fill the rest. The document that overflows a sequence is the seed of the next, so only a shard's last sequence needs
-padding.
+A sequence opens with a seed document, whose whole text is the query; the unused documents of the whole corpus with the
+best BM25 scores fill the rest. What is left of a document that overflows a sequence is the seed of a later one, or a
+candidate again if there are more such rests than seeds. Only the very last sequence needs padding.
+
+The executors search all shards for a batch of seeds at a time, and the seeds then take their hits in turn. A seed whose
+hits have gone to earlier seeds searches again with the next batch, so it never settles for a worse document. Time grows
+with the square of the corpus. The submitting process holds one batch's terms and hits, and a bit for each document.
 """
 
+import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradmart.llm.block_counts import BLOCK_BYTES, ROW_BYTES, Blocks, Tally, Totals
+from gradmart.llm.block_counts import BLOCK_BYTES, ROW_BYTES, Blocks
 from gradmart.llm.expressions import constant_array, text_or_empty
+from gradmart.llm.retrieval import TEXT_BITS, Bm25Index, Hits
 from gradmart.llm.storage import stored
 from gradmart.llm.tokenizing import ID_TYPE, Encoder
-from gradmart.llm.words import Texts, bounds_of, byte_strings, mix, owners, split_words, text_slices
-
-# The usual BM25 constants: how fast repeats of a term saturate, and how much a document's length counts against it.
-BM25_K1, BM25_B = 1.2, 0.75
+from gradmart.llm.words import bounds_of, byte_strings
+from gradmart.session import shuffle_partitions
 
-# A posting is one number, with a term's hash above this many bits for the text's place in its shard.
-_TEXT_BITS = 20
+# The most seeds in a batch, and the hits that are fetched for all of them together.
+_BATCH_SEEDS, _BATCH_HITS = 2048, 2**20
 
-_CORPUS_SIZE, _DOCUMENT_FREQUENCY = 0, 1
+_PLACES_PER_WRITE = 2**17
+_PLACES = "block int, place long, start long, length long, sequence_id long, offset long, relevance double"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, relevance double, ids binary"
 )
@@ -40,18 +44,21 @@ def pack_documents(
 
     A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids, its ``sequence_id``
     and ``offset`` there, and its ``ids`` as little-endian 32-bit numbers. ``relevance`` is the BM25 score that it was
-    retrieved with, and null for a seed. Sequence ids are unique but have gaps.
+    retrieved with, and null for a seed. Sequences are numbered in the order in which they were filled.
+    ``shard_bytes`` bounds the text that a task holds at a time; neighbours come from all shards.
 
     A null text is the end id alone, and ids may be null. A repeated row is packed each time, but a copy of the seed's
     own text counts as unrelated to it. Equal scores go to the smaller id.
     """
-    if shard_bytes > ROW_BYTES << _TEXT_BITS:
-        raise ValueError(f"A shard holds {ROW_BYTES << _TEXT_BITS} bytes at most.")
+    if shard_bytes > ROW_BYTES << TEXT_BITS:
+        raise ValueError(f"A shard holds {ROW_BYTES << TEXT_BITS} bytes at most.")
     encoder = Encoder(documents.sparkSession, tokenizer_file)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    shards = _lexical_shards(texts, shard_bytes)
-    statistics = shards.add_up(lambda shard: Postings(shard["text"]).tallies())
-    return shards.apply(lambda shard, totals: _pack(shard, totals, encoder, end_id, window), _PIECES, statistics)
+    shards = _ordered_shards(texts, shard_bytes)
+    places = _stored_places(documents.sparkSession, _Packer(Bm25Index(shards, encoder), window).places())
+    by_shard = places.repartitionById(shuffle_partitions(documents.sparkSession), "block").groupBy("block")
+    paired = shards.rows.groupBy("block").cogroup(by_shard)
+    return paired.applyInArrow(lambda shard, own: _cut(shard, own, encoder, end_id), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -65,51 +72,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     return sequences.select("sequence_id", doc_ids, "n_tokens", F.concat(ids, padding).alias("ids"))
 
 
-class Postings:
-    """How often each term, a word with A to Z in lower case, occurs in each text; ordered by term, then text."""
-
-    def __init__(self, texts: Texts):
-        lengths, hashes = [], []
-        for batch in text_slices(pa.table({"text": texts}).to_batches()):
-            words = split_words(pc.ascii_lower(batch["text"]))
-            lengths.append(np.diff(words.bounds))
-            hashes.append(words.hashes())
-        self.lengths = np.concatenate(lengths)
-        occurrences = np.concatenate(hashes) << _TEXT_BITS | np.arange(len(texts), dtype=np.uint64).repeat(self.lengths)
-        entries, self.repeats = np.unique(occurrences, return_counts=True)
-        self.vocabulary, self.holders = np.unique(entries >> _TEXT_BITS << _TEXT_BITS, return_counts=True)
-        self.terms, self.texts = owners(bounds_of(self.holders)), entries.view(np.int64) & 2**_TEXT_BITS - 1
-
-    def tallies(self) -> dict[int, Tally]:
-        """These texts' share of the corpus statistics."""
-        size = Tally(np.arange(2, dtype=np.uint64), np.array([len(self.lengths), self.lengths.sum()]))
-        return {_CORPUS_SIZE: size, _DOCUMENT_FREQUENCY: Tally(self.vocabulary, self.holders)}
-
-
-class Bm25Index:
-    """An inverted index of one shard, weighted for a corpus of so many ``documents`` and ``words``."""
-
-    def __init__(self, postings: Postings, frequencies: np.ndarray, documents: int, words: int):
-        rarity = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
-        damping = BM25_K1 * (1 - BM25_B + BM25_B * postings.lengths * documents / max(words, 1))
-        saturated = postings.repeats * (BM25_K1 + 1) / (postings.repeats + damping[postings.texts])
-        self._weights, self._texts = rarity[postings.terms] * saturated, postings.texts
-        self._holders, self._term_bounds = postings.holders, bounds_of(postings.holders)
-        # A term that no other text of the shard has cannot retrieve anything.
-        by_text = np.sort((postings.texts << 32 | postings.terms)[postings.holders[postings.terms] > 1])
-        self._queries = np.split(by_text & 2**32 - 1, by_text.searchsorted(np.arange(1, len(postings.lengths)) << 32))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every other text for the distinct terms of text ``seed``."""
-        terms = self._queries[seed]
-        sizes = self._holders[terms]
-        entries = np.repeat(self._term_bounds[terms + 1] - sizes.cumsum(), sizes)
-        entries += np.arange(len(entries))
-        return np.bincount(self._texts.take(entries), self._weights.take(entries), len(self._queries)).astype(float)
-
-
-def _lexical_shards(texts: DataFrame, shard_bytes: int) -> Blocks:
-    """Sort by vocabulary, and start a new shard after every ``shard_bytes``."""
+def _ordered_shards(texts: DataFrame, shard_bytes: int) -> Blocks:
+    """Sort by id, and start a new shard after every ``shard_bytes``."""
 
     def number_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position = 0
@@ -118,8 +82,8 @@ def _lexical_shards(texts: DataFrame, shard_bytes: int) -> Blocks:
             position = starts[-1]
             yield batch.append_column("block", pa.array(starts[:-1] // shard_bytes, pa.int32()))
 
-    keyed = texts.withColumn("key", F.arrow_udf(_vocabulary_keys, "long")("text"))
-    ordered = keyed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", "text").drop("key")
+    by_id = F.asc_nulls_last("doc_id")
+    ordered = texts.repartitionByRange(by_id, F.xxhash64("text")).sortWithinPartitions(by_id, "text")
     numbered = ordered.mapInArrow(number_within_task, "doc_id long, text string, block int")
     shards = stored(numbered.withColumn("task", F.spark_partition_id()))
     counts = dict(shards.groupBy("task").agg(F.max("block") + 1).collect())
@@ -128,69 +92,108 @@ def _lexical_shards(texts: DataFrame, shard_bytes: int) -> Blocks:
     return Blocks.numbered(shards.select("doc_id", "text", block.alias("block")), firsts[-1])
 
 
-def _vocabulary_keys(texts: pa.Array) -> pa.Array:
-    """Three min-hashes of each text's words in one number. The more words two texts share, the likelier a long tie."""
-    keys = [np.zeros(0, np.int64)]
-    for batch in text_slices([pa.record_batch({"text": texts})]):
-        words = split_words(pc.ascii_lower(batch["text"]))
-        hashes, filled, key = words.hashes(), np.flatnonzero(np.diff(words.bounds)), np.zeros(len(batch), np.uint64)
-        for _ in range(3):
-            key[filled] = key[filled] << 21 | np.minimum.reduceat(hashes, words.bounds[filled]) & 2**21 - 1
-            hashes = mix(hashes)
-        keys.append(key.astype(np.int64))
-    return pa.array(np.concatenate(keys))
-
-
-def _pack(shard: pa.Table, totals: Totals, encoder: Encoder, end_id: int, window: int) -> pa.Table:
+class _Packer:
+    """Decides where each piece lies, from the numbers, sizes and scores of documents alone."""
+
+    def __init__(self, index: Bm25Index, window: int):
+        self._index, self._window, self._placed = index, window, 0
+        counts = sorted(index.counts.items())
+        self._unfinished = {block: np.packbits(np.ones(count, bool), bitorder="little") for block, count in counts}
+        # Where the rest of each partly placed document starts, and the documents that this batch can no longer take.
+        self._rests: dict[int, int] = {}
+        self._taken: set[int] = set()
+
+    def places(self) -> Iterator[tuple]:
+        """A row of ``_PLACES`` for each piece, sequence by sequence."""
+        wanted = _BATCH_SEEDS
+        while left := self._index.total_size - self._placed:
+            # Batches shrink towards the end, so that enough is left to fill every sequence.
+            seeds = self._seeds(max(1, min(wanted, _BATCH_SEEDS, left // (2 * self._window))))
+            # A lone seed gets a hit for every free position, so it falls short only when the corpus is used up.
+            found = self._index.search(seeds, self._unfinished, max(_BATCH_HITS, self._window) // len(seeds) + 1)
+            self._taken, unfilled = self._rests.keys() & seeds, 0
+            for seed in seeds:
+                size, hits = found[seed]
+                yield from self._whole_windows(seed, size)
+                if not self._is_unfinished(seed):
+                    continue
+                length = size - self._rests.get(seed, 0)
+                neighbours, room = self._choose(seed, hits, self._window - length)
+                if room and len(seeds) > 1:
+                    unfilled += 1
+                    continue
+                yield self._place(seed, size, length)
+                yield from itertools.starmap(self._place, neighbours)
+                for number, size, _, _ in neighbours[-1:]:
+                    yield from self._whole_windows(number, size)
+            # Seeds that compete for the same documents do better in smaller batches, with more hits each.
+            wanted = 2 * (len(seeds) - unfilled)
+
+    def _seeds(self, count: int) -> list[int]:
+        """The oldest rests, and then the first unused documents."""
+        unfinished = (
+            block << TEXT_BITS | place
+            for block, bits in self._unfinished.items()
+            for place in np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist()
+        )
+        unused = (number for number in unfinished if number not in self._rests)
+        return list(itertools.islice(itertools.chain(self._rests, unused), count))
+
+    def _choose(self, seed: int, hits: Hits, room: int) -> tuple[list[tuple], int]:
+        """Number, size, length and score of the best pieces that are still free, and the room that they leave."""
+        chosen = []
+        for score, number, size in zip(*(values.tolist() for values in hits)):
+            if number != seed and number not in self._taken:
+                length = min(room, size - self._rests.get(number, 0))
+                chosen.append((number, size, length, score))
+                if not (room := room - length):
+                    break
+        return chosen, room
+
+    def _whole_windows(self, number: int, size: int) -> Iterator[tuple]:
+        while self._is_unfinished(number) and size - self._rests.get(number, 0) >= self._window:
+            yield self._place(number, size, self._window)
+
+    def _is_unfinished(self, number: int) -> bool:
+        block, place = divmod(number, 2**TEXT_BITS)
+        return bool(self._unfinished[block][place // 8] >> place % 8 & 1)
+
+    def _place(self, number: int, size: int, length: int, relevance: float | None = None) -> tuple:
+        """Put a document's next ``length`` ids behind all that have been placed."""
+        (block, place), start = divmod(number, 2**TEXT_BITS), self._rests.pop(number, 0)
+        if start + length < size:
+            self._rests[number] = start + length
+        else:
+            self._unfinished[block][place // 8] ^= 1 << place % 8
+        self._taken.add(number)
+        self._placed += length
+        return block, place, start, length, *divmod(self._placed - length, self._window), relevance
+
+
+def _stored_places(spark: SparkSession, places: Iterator[tuple]) -> DataFrame:
+    """Hand the places over to the cluster as they are decided."""
+    parts = [spark.createDataFrame([], _PLACES).limit(0)]
+    while some := list(itertools.islice(places, _PLACES_PER_WRITE)):
+        table = pa.table(list(map(pa.array, zip(*some))), parts[0].columns)
+        parts.append(stored(spark.createDataFrame(table, parts[0].schema)))
+    return reduce(lambda left, right: left.union(right), parts)
+
+
+def _cut(shard: pa.Table, places: pa.Table, encoder: Encoder, end_id: int) -> pa.Table:
     ids, bounds = encoder.encode(shard["text"])
     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-    # Arrow would keep what encoding has freed, out of reach of the index, which lives in NumPy's memory.
-    pa.default_memory_pool().release_unused()
-    index = Bm25Index(Postings(shard["text"]), totals.of(_DOCUMENT_FREQUENCY), *totals.of(_CORPUS_SIZE))
-    wordings = shard["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-
-    # Laid end to end in the order chosen, the documents are cut wherever one of them or a window ends.
-    sizes = np.diff(bounds)
-    order, relevance = _fill_windows(index, sizes, wordings, window)
-    placed = bounds_of(sizes[order])
-    cuts = np.union1d(placed, np.arange(0, placed[-1], window))
-    turn = placed.searchsorted(cuts[:-1], "right") - 1
-    document, start, offset = order[turn], cuts[:-1] - placed[turn], cuts[:-1] % window
-    first_ids = bounds[document] + start
-    stretches = np.append(np.sort(first_ids), len(ids))
-    piece_ids = byte_strings(ids.view(np.uint8), stretches * ID_TYPE.itemsize).take(stretches.searchsorted(first_ids))
+    places = places.sort_by([("place", "ascending"), ("start", "ascending")])
+    document = places["place"].to_numpy()
+    cuts = np.append(bounds[document] + places["start"].to_numpy(), len(ids))
     return pa.table(
         {
             "doc_id": shard["doc_id"].take(document),
-            "start": start,
-            "length": np.diff(cuts),
-            "doc_tokens": sizes[document],
-            "sequence_id": (shard["block"][0].as_py() << 32) + cuts[:-1] // window,
-            "offset": offset,
-            "relevance": pa.array(relevance[turn], mask=offset == 0),
-            "ids": piece_ids.cast(pa.binary()),
+            "start": places["start"],
+            "length": places["length"],
+            "doc_tokens": np.diff(bounds)[document],
+            "sequence_id": places["sequence_id"],
+            "offset": places["offset"],
+            "relevance": places["relevance"],
+            "ids": byte_strings(ids.view(np.uint8), cuts * ID_TYPE.itemsize).cast(pa.binary()),
         }
     )
-
-
-def _fill_windows(
-    index: Bm25Index, sizes: np.ndarray, wordings: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which documents fill the windows, and the score that each was retrieved with."""
-    used, order, relevance = np.zeros(len(sizes), bool), [], []
-    filled, scores = 0, None
-    for _ in sizes:
-        if filled and scores is None:
-            scores = index.scores(order[-1])
-            scores[wordings == wordings[order[-1]]] = 0
-            scores[used] = -1
-        chosen = scores.argmax() if filled else used.argmin()
-        order.append(chosen)
-        relevance.append(scores[chosen] if filled else 0.0)
-        used[chosen] = True
-        if filled:
-            scores[chosen] = -1
-        windows_closed, filled = divmod(filled + sizes[chosen], window)
-        if windows_closed:
-            scores = None
-    return np.array(order), np.array(relevance)

@@ -1,5 +1,6 @@
 """Keeping large intermediate results without piling up shuffle files."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gradmart.session import checkpoint, temporary_settings
@@ -18,3 +19,11 @@ def stored(rows: DataFrame) -> DataFrame:
         kept = checkpoint(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return kept
+
+
+def collected(rows: DataFrame) -> pa.Table:
+    """Fetch a result of bounded size, and let Spark drop the shuffles that produced it."""
+    with temporary_settings(rows.sparkSession, _SMALL_BATCHES):
+        table = rows.toArrow()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return table

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gradmart.llm import queries
+from gradmart.llm import packing, queries
 from gradmart.llm.packing import assemble_sequences, pack_documents
 from gradmart.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, folded, numbered, odd_rows, prose, words_of
@@ -80,6 +80,37 @@ def test_neighbours_are_retrieved_with_the_scores_of_the_whole_corpus(spark, sha
     assert np.mean(same_topic) > 0.6
 
 
+@pytest.mark.parametrize("few_hits", [False, True])
+def test_no_unused_document_of_any_shard_beats_a_chosen_neighbour(spark, monkeypatch, few_hits):
+    if few_hits:
+        monkeypatch.setattr(packing, "_BATCH_HITS", 1)
+    texts = [f"{prose(n % 90, 8 + n % 15, 1_500)} {prose(n % 90, 6, 12)}" for n in range(100)]
+    bags = [Counter(words_of(text)) for text in texts]
+    repeats = np.array([[bag[term] for bag in bags] for term in set().union(*bags)])
+    holders, lengths = (repeats > 0).sum(1, keepdims=True), repeats.sum(0)
+    rarity = np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
+    bm25 = (repeats > 0).T @ (rarity * repeats * 2.2 / (repeats + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())))
+    bm25[np.equal.outer(texts, texts)] = 0
+
+    pieces = pack_documents(documents(spark, numbered(texts)), queries.tokenizer_file(), 1, 128, 1_000).collect()
+    sequences = sorted(sequences_of(pieces, 128), key=lambda sequence: sequence[0].sequence_id)
+    unused, is_best = set(range(len(texts))), []
+    for seed, *neighbours in sequences:
+        unused.discard(seed.doc_id)
+        for piece in neighbours:
+            unused.discard(piece.doc_id)
+            assert piece.relevance == pytest.approx(bm25[seed.doc_id, piece.doc_id])
+            best = min(unused | {piece.doc_id}, key=lambda other: (-round(bm25[seed.doc_id, other], 9), other))
+            is_best.append(piece.doc_id == best)
+    assert np.mean(is_best) == 1 and not unused
+    assert all(sum(piece.length for piece in sequence) == 128 for sequence in sequences[:-1])
+
+
+def test_texts_without_words_fill_sequences_in_the_order_of_their_ids(spark):
+    pieces = pack_documents(documents(spark, numbered([""] * 21)), queries.tokenizer_file(), 1, 4, 100).collect()
+    assert sorted((p.doc_id, p.sequence_id, p.offset) for p in pieces) == [(n, *divmod(n, 4)) for n in range(21)]
+
+
 def test_odd_rows_and_no_rows(odd, empty, ids_of):
     packed = pack_documents(odd, queries.tokenizer_file(), 1, window=100, shard_bytes=1_000)
     pieces = packed.collect()
