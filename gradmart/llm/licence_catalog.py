@@ -1,6 +1,7 @@
 """The licence texts and notices that are recognized by default."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # The standard wordings of short licences and of file headers, without their copyright lines.
@@ -76,6 +77,9 @@ WORDINGS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The long licences whose entire texts lie in the folder ``licence_texts``.
+FULL_TEXTS = ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0")
+
 # What licences allow, from the freest to the strictest.
 TERMS = ("permissive", "copyleft", "noncommercial", "reserved")
 
@@ -103,9 +107,12 @@ _VERBS = ("licensed", "released", "distributed", "available")
 _ARTICLES = ("", "the", "the terms of the")
 _RESERVATION = "All rights reserved."
 
+# Many copies stop here, before the advice on how to apply the licence.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
-    """Licence, terms and text of each wording, under its usual headings, and of the usual one-line notices."""
+    """Licence, terms and text of each full text, each wording under its usual headings, and the usual notices."""
     yield "All-Rights-Reserved", "reserved", _RESERVATION
     for licence, (terms, title) in LICENCES.items():
         names = (licence, f"{licence} License", title)
@@ -116,4 +123,7 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         if licence in WORDINGS:
             headings = ("", title, f"The {title}", f"The {title} ({licence})")
             texts += map("\n".join, product(headings, ("", _RESERVATION), [WORDINGS[licence]]))
+        if licence in FULL_TEXTS:
+            full_text = (files(__package__) / "licence_texts" / f"{licence}.txt").read_text(encoding="utf-8")
+            texts += dict.fromkeys([full_text, "".join(full_text.partition(_END_OF_TERMS)[:2])])
         yield from ((licence, terms, text) for text in texts)

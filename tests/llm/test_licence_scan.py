@@ -1,5 +1,7 @@
 """The copyright holders and the house licence here are made up for the test."""
 
+from importlib.resources import files
+
 import pytest
 
 from gradmart.llm import licence_scan, queries
@@ -53,6 +55,19 @@ def test_a_licence_within_a_longer_text_needs_all_its_paragraphs_in_a_row(spark)
     assert_same_rows(scanned, [(number, None, found) for number, found in numbered(cases.values())] * 2)
 
 
+def test_long_licences_are_known_by_their_full_texts(spark):
+    cases = {}
+    for licence in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"):
+        text = (files("gradmart.llm") / "licence_texts" / f"{licence}.txt").read_text(encoding="utf-8")
+        without_advice = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases |= dict.fromkeys([text, text.upper().replace("\n", "\r\n"), without_advice], (licence, [licence]))
+        cases[f"{prose(1, 20)}\n\n{text}\n\n{prose(2, 20)}"] = (None, [licence])
+        cases[text[: len(text) // 2]] = (None, [])
+    scanned = scan_licences(documents(spark, numbered(cases)), default_catalog(spark))
+    expected = [(number, *found) for number, found in numbered(cases.values())]
+    assert_same_rows(scanned.select("doc_id", "whole_text_licence", "licences"), expected)
+
+
 def test_a_catalog_is_read_from_a_folder_of_licence_texts(spark, tmp_path):
     texts = {"GPL-3.0-only": f"{prose(1, 50)}\n\n{prose(2, 50)}", "House": prose(3, 50)}
     for licence, text in texts.items():
