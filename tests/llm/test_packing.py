@@ -3,15 +3,17 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gradmart.llm import packing, queries
+from gradmart.llm import packing, queries, storage
 from gradmart.llm.packing import assemble_sequences, pack_documents
 from gradmart.llm.tokenizing import Encoder
+from gradmart.session import checkpoint, shared_folder
 from tests.llm.corpus import documents, folded, numbered, odd_rows, prose, words_of
 from tests.support import read_rows
 
@@ -111,6 +113,22 @@ def test_texts_without_words_fill_sequences_in_the_order_of_their_ids(spark):
     assert sorted((p.doc_id, p.sequence_id, p.offset) for p in pieces) == [(n, *divmod(n, 4)) for n in range(21)]
 
 
+def test_stored_texts_and_index_together_are_smaller_than_the_plain_texts(spark, sample_dir, monkeypatch):
+    held = []
+
+    def checkpoint_and_hold(rows):
+        held.append(checkpoint(rows))
+        return held[-1]
+
+    monkeypatch.setattr(storage, "checkpoint", checkpoint_and_hold)
+    shared_folder(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(folder.rglob("part-*"))
+    queries.packed_pieces(spark, sample_dir)
+    written = sum(file.stat().st_size for file in set(folder.rglob("part-*")) - earlier)
+    assert 0 < written < sum(len(row["text"].encode()) for row in read_rows(sample_dir, "documents"))
+
+
 def test_odd_rows_and_no_rows(odd, empty, ids_of):
     packed = pack_documents(odd, queries.tokenizer_file(), 1, window=100, shard_bytes=1_000)
     pieces = packed.collect()
