@@ -116,15 +116,20 @@ def fit_randomness_model(samples: DataFrame, class_share: float = 0.3) -> Random
     return RandomnessModel(tuple(round(ratio, 3) for ratio in ratios))
 
 
-def secret_spans(text: Column | str, model: RandomnessModel) -> Column:
+def secret_spans(text: Column | str, model: RandomnessModel, values_only: bool = False) -> Column:
     """The ``kind``, ``start`` and ``end`` of each secret, in code points from 0 with the end exclusive, by start.
 
-    The span of an assignment is its value. Spans of different kinds may overlap, so an assigned value that looks like a
-    real key is listed as ``random`` too. A null text has none.
+    The span of an assignment runs from its keyword to the end of its value; with ``values_only`` it is just the value.
+    Spans of different kinds may overlap, so an assigned value that looks like a real key is listed as ``random`` too.
+    A null text has none.
     """
+
+    def is_long(value: Column) -> Column:
+        return F.length(value) >= MIN_ASSIGNED_LENGTH
+
     text = text_or_empty(text)
     by_kind = [
-        _matches(text, "assign", ASSIGNMENT, group=2, accept=lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH),
+        _matches(text, "assign", ASSIGNMENT, group=2, accept=is_long, group_only=values_only),
         _matches(text, "access", ACCESS_KEY),
         _matches(text, "hex", HEX_STRING),
         model.spans(text),
@@ -140,7 +145,10 @@ def scan_secrets(documents: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
-    """The documents with each secret, or group of overlapping ones, replaced by ``mask``. A null text stays null."""
+    """The documents with each secret, or group of overlapping ones, replaced by ``mask``.
+
+    An assignment keeps its keyword and loses its value. A null text stays null.
+    """
 
     def masked(spans: Column) -> Column:
         reach = running_fold(F.transform(spans, lambda span: span.end), F.greatest)
@@ -157,25 +165,32 @@ def redact_secrets(documents: DataFrame, model: RandomnessModel, mask: str = "[S
         # In a fixed-width encoding a gap is cut out without reading all the text before it.
         return F.when(F.size(spans) > 0, let(F.encode("text", "UTF-32"), between_spans)).otherwise(F.col("text"))
 
-    redacted = F.struct("*").withField("text", let(secret_spans("text", model), masked))
+    redacted = F.struct("*").withField("text", let(secret_spans("text", model, values_only=True), masked))
     return documents.select(F.inline(F.array(redacted)))
 
 
 def _matches(
-    text: Column, kind: str, pattern: str, group: int = 0, accept: Callable[[Column], Column] = F.isnotnull
+    text: Column,
+    kind: str,
+    pattern: str,
+    group: int = 0,
+    accept: Callable[[Column], Column] = F.isnotnull,
+    group_only: bool = False,
 ) -> Column:
-    """The spans of ``group``, which must end the match, in the leftmost matches whose group passes ``accept``."""
+    """The spans of the leftmost matches whose ``group`` passes ``accept``, or of that group, which must end a match."""
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.zip_with(values, running_fold(strides, lambda a, b: a + b), span_of)
+        spanned = values if group_only else matches
+        lengths = F.zip_with(values, spanned, lambda value, part: F.when(accept(value), F.length(part)))
+        spans = F.zip_with(lengths, running_fold(strides, lambda a, b: a + b), span_of)
         found = F.exists(values, lambda value: accept(value))
         return F.when((F.size(matches) > 0) & found, F.filter(spans, lambda span: span.isNotNull()).cast(_SPANS))
 
-    def span_of(value: Column, end: Column) -> Column:
-        return F.when(accept(value), F.struct(end - F.length(value), F.lit(KINDS.index(kind)), end, F.lit(kind)))
+    def span_of(length: Column, end: Column) -> Column:
+        return F.when(length.isNotNull(), F.struct(end - length, F.lit(KINDS.index(kind)), end, F.lit(kind)))
 
     return F.coalesce(let(F.regexp_extract_all(text, F.lit(pattern), 0), located), F.array().cast(_SPANS))
 

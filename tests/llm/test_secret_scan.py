@@ -22,7 +22,7 @@ PLAIN_RULES = [
 
 def plain_spans(text):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -87,6 +87,18 @@ def test_the_query_finds_the_planted_secrets_and_no_others(spark, sample_dir):
     assert_same_rows(queries.secret_findings(spark, sample_dir), expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        "😀 My_PassWord' : 'abcdef' token=short": (1, 0, 0, "assign:5:24"),
+        f"api_key={'a' * 24}": (1, 0, 1, "assign:0:32,hex:8:32"),
+        f"é secret = AKIA{'A' * 16}": (1, 1, 0, "assign:2:31,access:11:31"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, numbered(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, *case[:3], hashlib.sha256(case[3].encode()).hexdigest()) for n, case in enumerate(cases.values())]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)).drop("spans"), expected)
+
+
 def test_odd_rows_and_no_rows(odd, empty):
     for training in (odd, empty):
         trained = fit_randomness_model(labelled_tokens(training))
