@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from gradmart.llm import packing, queries, storage
 from gradmart.llm.packing import assemble_sequences, pack_documents
+from gradmart.llm.retrieval import Bm25Index
 from gradmart.llm.tokenizing import Encoder
 from gradmart.session import checkpoint, shared_folder
 from tests.llm.corpus import documents, folded, numbered, odd_rows, prose, words_of
@@ -129,6 +131,19 @@ def test_stored_texts_and_index_together_are_smaller_than_the_plain_texts(spark,
     assert 0 < written < sum(len(row["text"].encode()) for row in read_rows(sample_dir, "documents"))
 
 
+def test_the_submitting_process_needs_less_memory_than_the_hashes_of_the_seeds_terms(spark):
+    texts = [prose(n, 4_000, 50_000) for n in range(200)]
+    shards = packing._ordered_shards(documents(spark, numbered(texts)).select("doc_id", "text"), 2**20)
+    places = packing._Packer(Bm25Index(shards, Encoder(spark, queries.tokenizer_file())), 2048).places()
+    tracemalloc.start()
+    try:
+        next(places)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * sum(len(set(words_of(text))) for text in texts)
+
+
 def test_odd_rows_and_no_rows(odd, empty, ids_of):
     packed = pack_documents(odd, queries.tokenizer_file(), 1, window=100, shard_bytes=1_000)
     pieces = packed.collect()
