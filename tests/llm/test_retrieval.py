@@ -52,6 +52,17 @@ def test_a_narrowed_index_holds_only_the_available_documents_and_finds_the_best_
     index.widen()
 
 
+def test_copies_of_a_text_are_scored_once(spark):
+    index, numbers = index_of(spark, [prose(n % 3, 20, 30) for n in range(60)], 2**20)
+    asked = retrieval._Queries(*retrieval._loaded(index._queries_of(numbers)["queries"][0]))
+    assert len(asked.wordings) == 3
+    shards = list(retrieval._shards_in(index._shards.toArrow().to_batches()))
+    shard = retrieval._Shard.merged(shards).only(np.arange(60))
+    assert sum(scores.size for scores in shard.scores(asked)) == 3 * 3
+    (hits,) = asked.hits([shard], 60)
+    assert np.sort(hits.numbers).tolist() == [numbers.tolist()] * 60
+
+
 @pytest.mark.parametrize("texts", [mixed_texts(40), [""] * 4_200], ids=["words", "blanks"])
 def test_narrowing_changes_no_piece_and_leaves_nothing_cached(spark, monkeypatch, texts):
     def pieces(narrow):
