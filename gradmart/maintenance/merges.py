upsert_education_costs: merge within the table's buckets

Symptom: Merging 7 MB of cost rows and uploads wrote and read 95 MB of shuffle in 14 exchanges.
Evidence: The table is bucketed by a hash of the offer, but the merge joined and grouped on the six offer columns. Looking up and comparing took 20 MB, writing the changes 6 MB and reading the table back 29 MB.
Fix: Shuffle the source into the buckets once, join on the hash with the offer columns confirming each match, and compare, write and read back in place. Stored tables keep their layout. merge_landed_postings shares this merge.
Effect: at 1 GB of input CPU 686 -> 682 s, shuffle 1.06 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1568 -> 1221 s, shuffle 5.85 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 2.05 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 692 -> 632 s, shuffle 1.09 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -9,8 +9,8 @@ from gradmart.ingest.flatten import flatten_postings
 from gradmart.operators.joins import join_matching_nulls
 from gradmart.operators.picking import last_row_per_key
 from gradmart.schemas import ADVERT_TERMS, ADVERT_TERMS_FIELDS, COST_COLUMNS, COST_FIELDS, COST_HEADERS, COST_OFFER
-from gradmart.session import checkpoint, concurrently
-from gradmart.sources.tables import KeyedTable
+from gradmart.session import checkpoint, concurrently, temporary_settings
+from gradmart.sources.tables import KEY_HASH, KeyedTable
 
 OFFER_KEY = tuple(name for name in COST_HEADERS if name.lower() in COST_OFFER)
 
@@ -42,7 +42,7 @@ def upsert_education_costs(costs: DataFrame, uploads: DataFrame, target: str) ->
 
     def newest_uploaded() -> DataFrame:
         accepted = check_uploads(uploads.select("upload_id", "uploaded_at", "csv_text"), "upload_id").rows
-        return checkpoint(last_row_per_key(accepted, OFFER_KEY, ["uploaded_at", "upload_id", "record_no"]))
+        return last_row_per_key(accepted, OFFER_KEY, ["uploaded_at", "upload_id", "record_no"])
 
     _, source = concurrently(spark, lambda: table.upsert(known, 0), newest_uploaded)
     return merge_into(table, source)
@@ -53,15 +53,24 @@ def merge_into(table: KeyedTable, source: DataFrame, version: str | None = None)
 
     The action is ``inserted``, ``updated`` or ``unchanged``; nulls equal each other. Given a ``version`` column, a
     source row applies only if it is newer than the stored one. Rows that do not change are not written.
+
+    The source is shuffled into the table's buckets once. Comparing, writing and reading back all happen within them.
     """
     details = [name for name in table.changes.schema.names if name not in table.keys]
-    stored = table.read_matching(source).select(*table.keys, F.struct(*details).alias("stored"))
     same = " AND ".join(f"{name} <=> stored.{name}" for name in details if name != version)
     action = F.when(F.col("stored").isNull(), "inserted").when(F.expr(same), "unchanged").otherwise("updated")
     applies = f"stored IS NULL OR {version} > stored.{version}" if version else "action != 'unchanged'"
 
-    compared = join_matching_nulls(source, stored, table.keys, "left").withColumn("action", action)
-    changes = checkpoint(compared.where(applies).drop("stored"))
+    # The checkpoint of an adaptive plan would forget that its rows lie in buckets.
+    with temporary_settings(source.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        bucketed = table.changes.in_buckets(source.select(*table.keys, *details))
+        incoming = checkpoint(bucketed.sortWithinPartitions(KEY_HASH))
+        matching = table.read_matching(incoming, by_hash=True)
+        stored = matching.select(KEY_HASH, *table.keys, F.struct(*details).alias("stored"))
+        compared = join_matching_nulls(incoming, stored, table.keys, "left", by_hash=KEY_HASH)
+        changes = checkpoint(compared.withColumn("action", action).where(applies).drop("stored"))
     table.upsert(changes, table.next_batch())
-    merged = join_matching_nulls(table.read(), changes.select(*table.keys, "action"), table.keys, "left")
-    return merged.fillna({"action": "unchanged"})
+
+    actions = changes.select(KEY_HASH, *table.keys, "action")
+    merged = join_matching_nulls(table.read(by_hash=True), actions, table.keys, "left", by_hash=KEY_HASH)
+    return merged.drop(KEY_HASH).fillna({"action": "unchanged"})

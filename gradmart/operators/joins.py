@@ -16,17 +16,31 @@ _HASHED_BYTES_PER_TASK = 32 * 2**20
 
 
 def join_matching_nulls(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nullable: Sequence[str] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nullable: Sequence[str] | None = None,
+    by_hash: str | None = None,
 ) -> DataFrame:
     """Join on columns of the same name, treating null as a value. The keys appear once in the result.
 
     If only some keys are ``nullable`` on both sides, naming them lets Spark compare the others directly, which is
     faster and makes use of a partitioning that the rows already have.
+
+    ``by_hash`` names a column of both sides that holds a hash of the keys. Rows then meet by that column alone and the
+    keys only confirm a match, so a side that is partitioned by the hash is not shuffled.
     """
     aliases = {key: f"_right_{key}" for key in keys}
-    equals = {key: "<=>" if nullable is None or key in nullable else "=" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` {equals[key]} `{alias}`" for key, alias in aliases.items()))
-    joined = left.join(right.withColumnsRenamed(aliases), matches, how)
+    if by_hash:
+        # Spark would partition by every key that is compared with <=>.
+        matches = [f"coalesce(`{a}` = `{b}`, `{a}` IS NULL AND `{b}` IS NULL)" for a, b in aliases.items()]
+        aliases[by_hash] = f"_right_{by_hash}"
+        matches.append(f"`{by_hash}` = `{aliases[by_hash]}`")
+    else:
+        equals = {key: "<=>" if nullable is None or key in nullable else "=" for key in keys}
+        matches = [f"`{key}` {equals[key]} `{alias}`" for key, alias in aliases.items()]
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
     return joined.drop(*aliases.values())

@@ -22,10 +22,11 @@ from gradmart.session import scratch_folder, shuffle_partitions
 from gradmart.sources import folders
 
 LOAD = "load"
+KEY_HASH = "_key_hash"
 
 _COMPACTED = "-compacted"
 _PART = "part"
-_KEY_HASH = "key_hash"
+_STORED_HASH = "key_hash"
 _BUCKET_COUNT = "_buckets-"
 
 
@@ -141,41 +142,56 @@ class BucketedTable(AppendTable):
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder, buckets = self._draft_folder(), shuffle_partitions(self.spark)
-        hashed = rows.select(*self.schema.names, self._key_hash()).repartition(buckets, _KEY_HASH)
+        hashed = self.in_buckets(rows).select(*self.schema.names, F.col(KEY_HASH).alias(_STORED_HASH))
         with _catalog_entry(self.spark) as name:
-            hashed.write.bucketBy(buckets, _KEY_HASH).saveAsTable(name, "parquet", path=self._uri(folder))
+            hashed.write.bucketBy(buckets, _STORED_HASH).saveAsTable(name, "parquet", path=self._uri(folder))
         folders.create(self.spark, f"{folder}/{_BUCKET_COUNT}{buckets}")
         return folder
 
-    def read_matching(self, rows: DataFrame, loads: Sequence[str] | None = None) -> DataFrame:
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``KEY_HASH``, partitioned like a new load. Rows that lie that way already are not shuffled."""
+        hashed = rows if KEY_HASH in rows.columns else rows.select("*", self._key_hash())
+        return hashed.repartition(shuffle_partitions(self.spark), KEY_HASH)
+
+    def read_in_buckets(self, loads: Sequence[str]) -> DataFrame:
+        """``read_with_load``, ``in_buckets``. This takes a shuffle only if some load has another number of buckets."""
+        return self.in_buckets(reduce(DataFrame.union, map(self._buckets, loads)) if loads else self.read_with_load([]))
+
+    def read_matching(self, rows: DataFrame, loads: Sequence[str] | None = None, by_hash: bool = False) -> DataFrame:
         """The stored rows, with ``load``, whose keys occur in ``rows``. No other stored row is shuffled.
 
-        Few keys are broadcast to the scan, and many are sent to the buckets that would hold them.
+        Few keys are broadcast to the scan, and many are sent to the buckets that would hold them. ``by_hash`` looks
+        just their hashes up in ``read_in_buckets``, and leaves it to the caller to tell apart keys that hash alike.
         """
         loads = self.loads() if loads is None else loads
+        if by_hash:
+            wanted = Lookup(self.in_buckets(rows).select(KEY_HASH).distinct(), [KEY_HASH])
+            return wanted.attach(self.read_in_buckets(loads), [], "inner")
         if not loads:
             return self.read_with_load([])
         wanted = Lookup(rows.select(*self.keys).distinct(), self.keys)
         if wanted.is_small:
             return wanted.attach(self.read_with_load(loads), [], "left_semi")
         hashes = wanted.table.select(self._key_hash()).hint(wanted.strategy)
-        found = (self._buckets(load).join(hashes, _KEY_HASH, "left_semi") for load in loads)
-        return wanted.attach(reduce(DataFrame.union, found).drop(_KEY_HASH), [], "left_semi")
+        found = (self._buckets(load).join(hashes, KEY_HASH, "left_semi") for load in loads)
+        return wanted.attach(reduce(DataFrame.union, found).drop(KEY_HASH), [], "left_semi")
 
     def _buckets(self, load: str) -> DataFrame:
         folder = self.folder(load)
         marks = [name for name in folders.child_names(self.spark, folder) if name.startswith(_BUCKET_COUNT)]
         if not marks:
             return self.read_with_load([load]).select("*", self._key_hash())
-        layout = f"CLUSTERED BY ({_KEY_HASH}) INTO {int(marks[0].removeprefix(_BUCKET_COUNT))} BUCKETS"
+        layout = f"CLUSTERED BY ({_STORED_HASH}) INTO {int(marks[0].removeprefix(_BUCKET_COUNT))} BUCKETS"
         location = self._uri(folder).replace("\\", "\\\\").replace("'", "\\'")
         with _catalog_entry(self.spark) as name:
-            columns = f"{self.schema.toDDL()}, {_KEY_HASH} bigint"
+            columns = f"{self.schema.toDDL()}, {_STORED_HASH} bigint"
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{location}'")
-            return self.spark.table(name).select(*self.schema.names, F.lit(load).alias(LOAD), _KEY_HASH)
+            # A union of loads keeps their partitioning only if its column no longer belongs to one catalog entry.
+            rows = self.spark.table(name).withColumnRenamed(_STORED_HASH, KEY_HASH)
+            return rows.select(*self.schema.names, F.lit(load).alias(LOAD), KEY_HASH)
 
     def _key_hash(self) -> Column:
-        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys)).alias(_KEY_HASH)
+        return F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys)).alias(KEY_HASH)
 
     def _uri(self, folder: str) -> str:
         return folders.qualified(self.spark, folder)
@@ -213,23 +229,29 @@ class KeyedTable:
             self.changes.append(self.read(), batch_load_name(batch) + _COMPACTED)
         return True
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, by_hash: bool = False) -> DataFrame:
+        """The current rows; ``by_hash``, they have ``KEY_HASH`` and stay in their buckets for a join on it."""
         live = self._live_loads()
-        return self._newest(self.changes.read_with_load(live), live)
+        return self._newest(self.changes.read_in_buckets(live) if by_hash else self.changes.read_with_load(live), live)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
         return self.changes.read([batch_load_name(batch)])
 
-    def read_matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or their keys and ``columns``, for the keys that occur in ``rows``."""
+    def read_matching(self, rows: DataFrame, columns: Sequence[str] | None = None, by_hash: bool = False) -> DataFrame:
+        """The current rows, or their keys and ``columns``, for the keys that occur in ``rows``.
+
+        ``by_hash``, they come as in ``read``, and include those of any other keys that hash alike.
+        """
         live = self._live_loads()
-        stored = self.changes.read_matching(rows, live)
-        return self._newest(stored if columns is None else stored.select(*self.keys, *columns, LOAD), live)
+        stored = self.changes.read_matching(rows, live, by_hash)
+        return self._newest(stored if columns is None else stored.select(*self._keys_of(stored), *columns, LOAD), live)
 
     def _newest(self, stored: DataFrame, live: Sequence[str]) -> DataFrame:
-        return (last_row_per_key(stored, self.keys, [LOAD]) if len(live) > 1 else stored).drop(LOAD)
+        return (last_row_per_key(stored, self._keys_of(stored), [LOAD]) if len(live) > 1 else stored).drop(LOAD)
+
+    def _keys_of(self, stored: DataFrame) -> list[str]:
+        return [KEY_HASH, *self.keys] if KEY_HASH in stored.columns else self.keys
 
     def _live_loads(self) -> list[str]:
         loads = self.changes.loads()

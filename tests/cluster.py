@@ -1,12 +1,12 @@
 """Seeing on one machine how jobs would behave on a cluster."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pytest
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
 from gradmart.analytics import estimates
 from gradmart.operators import quantiles, skew
@@ -65,6 +65,13 @@ def shuffled_rows(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def rows_and_shuffles(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[Row], int]:
+    """A job's rows and the number of shuffles that it ran, including those of its checkpoints and writes."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.newShuffleId() + 1
+    return job().collect(), context.newShuffleId() - first
+
+
 def assert_distributed(plans: Iterable[str]) -> None:
     """No plan pairs all rows, calls Python row by row, or sorts all rows in one task, as a window without keys does."""
     for plan in plans:

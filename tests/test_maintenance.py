@@ -5,11 +5,13 @@ import pytest
 from gradmart.maintenance.companies import merge_company_dimension
 from gradmart.maintenance.company_repair import CompanyTables, repair_company_keys
 from gradmart.maintenance.current import CurrentPostings
-from gradmart.maintenance.merges import merge_landed_postings, upsert_education_costs
+from gradmart.maintenance.merges import merge_into, merge_landed_postings, upsert_education_costs
 from gradmart.maintenance.replay import JobMart, replay_rejected_postings
 from gradmart.maintenance.restatement import restate_salaries, salary_table
-from gradmart.sources.tables import SnapshotTable
+from gradmart.session import temporary_settings
+from gradmart.sources.tables import KeyedTable, SnapshotTable
 from gradmart.warehouse.salaries import normalize_salaries, rate_lookup
+from tests.cluster import rows_and_shuffles
 from tests.support import HEADER, assert_same_rows, day, results, table
 
 
@@ -54,6 +56,40 @@ def test_merging_uploads_again_changes_nothing(spark, tmp_path):
         assert_same_rows(merged, [("York", None, actions[0]), ("Bath", 5.0, actions[1])])
 
 
+def test_a_merge_shuffles_its_source_once_and_the_stored_rows_never(spark, spread_out, tmp_path):
+    def prices(start, end, price):
+        return spark.range(start, end).selectExpr("string(id) AS name", "3D AS years", f"{price} AS price")
+
+    offers = KeyedTable(spark, tmp_path, "name string, years double, price int", ["name", "years"])
+    offers.upsert(prices(0, 60, 1), 0)
+    offers.upsert(prices(20, 40, 2), 1)
+    merged, shuffles = rows_and_shuffles(spark, lambda: merge_into(offers, prices(30, 70, 2)))
+    states = [(1, "unchanged")] * 20 + [(2, "unchanged")] * 20 + [(2, "updated")] * 20 + [(2, "inserted")] * 10
+    assert_same_rows(merged, [(str(number), 3.0, *state) for number, state in enumerate(states)])
+    assert shuffles == 1
+
+
+@pytest.mark.parametrize("broadcast_limit, buckets", [("10m", 8), ("-1", 8), ("-1", 3)])
+def test_a_merge_tells_apart_odd_keys_that_hash_alike(spark, tmp_path, broadcast_limit, buckets):
+    fields = "country string, city string, years double, price int"
+    offers = KeyedTable(spark, tmp_path, fields, ["country", "city", "years"], compact_after=2)
+
+    def merge(*rows):
+        merged = merge_into(offers, spark.createDataFrame(list(rows), fields))
+        return merged.selectExpr("country", "city", "string(years)", "price", "action")
+
+    # Hashing skips nulls, so ("X", None) and (None, "X") have the same hash.
+    merge(("X", None, 0.0, 1), (None, None, None, 1), ("", "", float("nan"), 1))
+    source = [(None, "X", 0.0, 2), ("X", None, -0.0, 1), (None, None, None, None), ("", "", float("nan"), 3)]
+    rows = [(None, "X", "0.0", 2), ("X", None, "0.0", 1), (None, None, None, None), ("", "", "NaN", 3)]
+    actions = ["inserted", "unchanged", "updated", "updated"]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.shuffle.partitions": buckets}
+    with temporary_settings(spark, settings):
+        assert_same_rows(merge(*source), [(*row, action) for row, action in zip(rows, actions)])
+        for repeat in (source, []):
+            assert_same_rows(merge(*repeat), [(*row, "unchanged") for row in rows])
+
+
 def test_restating_rewrites_only_countries_with_a_new_rate(spark, tmp_path):
     rates = [("UK", 2.0), ("UK", 4.0), ("UK", 0.0), ("USA", 1.0)]
     costs = table(spark, "education_costs", [{"country": country, "exchange_rate": rate} for country, rate in rates])
