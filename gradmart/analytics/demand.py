@@ -39,16 +39,17 @@ def jobs_near_study_cities(costs: DataFrame, postings: DataFrame, radius_km: flo
     """
     place = list(COST_PLACE)
     adverts = checkpoint(located_adverts(postings, *POSTING_PLACE, "company").withColumnsRenamed(AS_COST_PLACE))
-    medians = exact_medians(adverts, place, {"centre_latitude": "latitude", "centre_longitude": "longitude"})
+    coordinates = {"centre_latitude": "latitude", "centre_longitude": "longitude"}
+    medians = exact_medians(adverts, place, coordinates, stored=True)
     cities = checkpoint(medians.join(costs.select(*place).distinct(), place, "left_semi"))
 
-    # Adverts that share a position and an employer, like cities that share a centre, are measured once.
-    centre = ["centre_latitude", "centre_longitude"]
-    spots = adverts.groupBy("latitude", "longitude", named_company().alias("company")).count()
-    near = within_radius(spots, cities.select(*centre).distinct(), radius_km, ["latitude", "longitude", "company"])
+    # Cities that share a centre are measured once. Grouping the adverts too would take a shuffle of its own.
+    centre = list(coordinates)
+    spots = adverts.select("job_id", "latitude", "longitude", named_company().alias("company"))
+    near = within_radius(spots, cities.select(*centre).distinct(), radius_km, ["job_id"])
     reach = near.groupBy(*centre).agg(
-        F.sum("count").alias("nearby_adverts"), F.count_distinct("company").alias("nearby_companies")
+        F.count("*").alias("nearby_adverts"), F.count_distinct("company").alias("nearby_companies")
     )
     counts = ["nearby_adverts", "nearby_companies"]
     counted = cities.join(reach, centre, "left").select(*place, *centre, *counts).fillna(0, counts)
-    return counted.withColumnsRenamed({"centre_latitude": "latitude", "centre_longitude": "longitude"})
+    return counted.withColumnsRenamed(coordinates)

@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value of a group in one task's memory. Here values are counted first, and
 only groups that prove to have few enough go that way. In a larger group they are ranked by a running total that spans
-many tasks, and just the two around each wanted position are kept.
+many tasks, and just the two around each wanted position are kept. A group that is known to have few rows needs no
+counting of its values.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -27,17 +28,19 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Mapping[str, tuple[str, float]],
     counts: Mapping[str, str] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """One row per group with linearly interpolated quantiles. Nulls are skipped; without values the result is null.
 
     ``quantiles`` maps each result column to a source column and a fraction from 0 to 1. ``counts`` maps further result
     columns to one of those source columns, whose non-null values they count, or to ``ALL_ROWS``.
+
+    Rows that are ``stored`` are cheap to read again, so their groups are sized first and only the values of large ones
+    are counted. That spares a shuffle of nearly every value where few values repeat.
     """
     sources = list(dict.fromkeys(source for source, _ in quantiles.values()))
     values = F.array(*(F.col(source).cast("double") for source in sources))
     stacked = rows.select(*keys, F.posexplode(values).alias("_source", "_value"))
-    by_value = stacked.groupBy(*keys, "_source", "_value").agg(F.count("*").alias("_rows"))
-    tallies, [distinct_values] = measured_checkpoint(by_value, F.count("*"))
 
     def summarize(part: DataFrame, quantile: Callable[[int, float], Column]) -> DataFrame:
         results = [quantile(sources.index(source), at).alias(name) for name, (source, at) in quantiles.items()]
@@ -46,26 +49,47 @@ def exact_quantiles(
             results.append(F.expr(f"sum(if(_source = {index}, {counted}, 0))").alias(name))
         return part.groupBy(*keys).agg(*results)
 
-    if distinct_values <= MAX_VALUES_IN_MEMORY:
-        return summarize(tallies, _gathered_quantile)
-    sizes = tallies.groupBy(*keys).agg(F.count("*").alias("_values"))
-    large = Lookup(sizes.where(F.col("_values") > MAX_VALUES_IN_MEMORY), keys)
-    if large.is_empty:
-        return summarize(tallies, _gathered_quantile)
-
-    small_groups, large_groups = (large.attach(tallies, ["_value"], how) for how in ("left_anti", "left_semi"))
-    weight = F.expr(_NON_NULL_ROWS)
-    ranked = running_in_slices(
-        large_groups, [*keys, "_source"], ["_value"], _reached=sum_so_far(weight), _total=group_sum(weight)
-    )
-    return summarize(small_groups, _gathered_quantile).unionByName(summarize(ranked, _ranked_quantile))
+    def count_and_summarize(part: DataFrame) -> DataFrame:
+        by_value = part.groupBy(*keys, "_source", "_value").agg(F.count("*").alias("_rows"))
+        tallies, [distinct_values] = measured_checkpoint(by_value, F.count("*"))
+        if distinct_values <= MAX_VALUES_IN_MEMORY:
+            return summarize(tallies, _gathered_quantile)
+        large = _large_groups(tallies, keys)
+        if large.is_empty:
+            return summarize(tallies, _gathered_quantile)
+
+        small_groups, large_groups = (large.attach(tallies, ["_value"], how) for how in ("left_anti", "left_semi"))
+        weight = F.expr(_NON_NULL_ROWS)
+        ranked = running_in_slices(
+            large_groups, [*keys, "_source"], ["_value"], _reached=sum_so_far(weight), _total=group_sum(weight)
+        )
+        return summarize(small_groups, _gathered_quantile).unionByName(summarize(ranked, _ranked_quantile))
+
+    if not stored:
+        return count_and_summarize(stacked)
+    # Adding zero turns -0.0 into 0.0, as counting does. Groups that hash alike only seem larger than they are.
+    single = stacked.withColumns({"_value": F.col("_value") + 0.0, "_rows": F.lit(1), "_group": F.xxhash64(*keys)})
+    crowded = _large_groups(single, ["_group"])
+    if crowded.is_empty:
+        return summarize(single, _gathered_quantile)
+    few, many = (crowded.attach(single, ["_value"], how) for how in ("left_anti", "left_semi"))
+    return summarize(few, _gathered_quantile).unionByName(count_and_summarize(many))
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str], counts: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    medians: Mapping[str, str],
+    counts: Mapping[str, str] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """``exact_quantiles`` at one half; ``medians`` maps each result column to its source column."""
-    return exact_quantiles(rows, keys, {name: (source, 0.5) for name, source in medians.items()}, counts)
+    return exact_quantiles(rows, keys, {name: (source, 0.5) for name, source in medians.items()}, counts, stored)
+
+
+def _large_groups(values: DataFrame, keys: Sequence[str]) -> Lookup:
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("_values"))
+    return Lookup(sizes.where(F.col("_values") > MAX_VALUES_IN_MEMORY), keys)
 
 
 def _gathered_quantile(source: int, fraction: float) -> Column:

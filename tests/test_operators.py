@@ -117,7 +117,8 @@ def test_running_does_not_give_a_hot_group_to_one_task(skewed):
     assert largest_task_share(running(skewed, ["key"], ["id"], number=sum_so_far(F.lit(1)))) < 0.3
 
 
-def test_quantiles_of_large_small_and_empty_groups(spark):
+@pytest.mark.parametrize("stored", [False, True])
+def test_quantiles_of_large_small_and_empty_groups(spark, stored):
     draw = random.Random(3)
     groups = {
         None: [draw.gauss(0, 1) for _ in range(500)] + [None],
@@ -133,7 +134,7 @@ def test_quantiles_of_large_small_and_empty_groups(spark):
         known = [value for value in values if value is not None]
         return key, *(np.quantile(known, fractions).tolist() if known else [None] * 4), len(values), len(known)
 
-    found = exact_quantiles(rows, ["key"], wanted, {"rows": ALL_ROWS, "known": "value"})
+    found = exact_quantiles(rows, ["key"], wanted, {"rows": ALL_ROWS, "known": "value"}, stored)
     assert_same_rows(found, itertools.starmap(expected, groups.items()))
 
 
