@@ -20,9 +20,8 @@ def identified(postings: DataFrame) -> DataFrame:
 def latest_adverts(postings: DataFrame, *columns: str) -> DataFrame:
     """``job_id`` and ``columns`` from the latest sighting of each advert. Only these columns are shuffled."""
     needed = dict.fromkeys(("job_id", *SIGHTING_ORDER, *columns))
-    # Ids tend to share their first characters. Leading with a hash lets the sort tell them apart by one comparison.
-    sightings = identified(postings).select(F.xxhash64("job_id").alias("id_hash"), *needed)
-    return last_row_per_key(sightings, ["id_hash", "job_id"], SIGHTING_ORDER).select("job_id", *columns)
+    sightings = identified(postings).select(*needed)
+    return last_row_per_key(sightings, ["job_id"], SIGHTING_ORDER).select("job_id", *columns)
 
 
 def adverts_with_pay(costs: DataFrame, postings: DataFrame, *columns: str) -> DataFrame:

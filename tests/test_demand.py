@@ -1,10 +1,11 @@
 """The demand reports on odd rows, and how much they shuffle."""
 
+import re
 from contextlib import nullcontext
 
 import pytest
 
-from gradmart.analytics.demand import jobs_near_study_cities
+from gradmart.analytics.demand import jobs_near_study_cities, program_job_demand
 from gradmart.session import temporary_settings
 from tests.cluster import large_data_paths, stored_plans
 from tests.support import assert_same_rows, day, table
@@ -12,8 +13,8 @@ from tests.support import assert_same_rows, day, table
 on_small_and_large_paths = pytest.mark.parametrize("paths", [nullcontext, large_data_paths])
 
 
-def study_cities(spark, *cities, program="Biology"):
-    return table(spark, "education_costs", [{"country": "UK", "city": city, "program": program} for city in cities])
+def study_cities(spark, *cities):
+    return table(spark, "education_costs", [{"country": "UK", "city": city, "program": "Biology"} for city in cities])
 
 
 def sighting(job_id, city, company, **details):
@@ -41,3 +42,27 @@ def test_nearby_adverts_count_once_each_even_at_one_spot(spark, paths):
         assert not jobs_near_study_cities(costs, postings.where("job_id IS NULL")).collect()
     assert_same_rows(found, [("UK", city, 0.0, 5.0, 6, 2) for city in ("York", "Bath")])
     assert {str(row.latitude) for row in found} == {"0.0"}
+
+
+def test_sightings_are_shuffled_by_their_id_alone(spark):
+    postings = table(spark, "job_postings", [sighting(job_id, "York", "Acme", title="Biology") for job_id in "aab"])
+    with stored_plans(spark) as plans:
+        found = program_job_demand(study_cities(spark, "York"), postings)
+    assert_same_rows(found, [("UK", "York", "Biology", 2, 2, 1)])
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", "".join(plans)))
+    assert [keys for keys in shuffled_by if "job_id" in keys] == ["job_id"]
+
+
+@on_small_and_large_paths
+def test_demand_follows_the_latest_sighting_even_to_a_null(spark, paths):
+    companies = {"a": "Acme", "A": "Acme", "": "Unknown", "b": None, None: "Beta", "untitled": "Beta", "moved": "Beta"}
+    earlier = [sighting(job_id, "York", company, title="Biology tutor") for job_id, company in companies.items()]
+    later = [
+        sighting("untitled", "York", "Beta", fetched_at=day(1)),
+        sighting("moved", None, "Beta", fetched_at=day(1), title="Biology tutor"),
+    ]
+    postings, costs = table(spark, "job_postings", later + earlier), study_cities(spark, "York", "York", None)
+    with paths(spark):
+        assert_same_rows(program_job_demand(costs, postings.union(postings)), [("UK", "York", "Biology", 5, 4, 1)])
+        nameless = postings.where("job_id IS NULL")
+        assert_same_rows(program_job_demand(costs, nameless), [("UK", "York", "Biology", 0, 0, 0)])
